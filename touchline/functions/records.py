@@ -8,13 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def record_text(columns: Sequence[str]) -> Column:
+    """Join the values by ``||``, skipping nulls."""
+    return F.concat_ws("||", *columns)
+
+
 def record_hash(columns: Sequence[str]) -> Column:
-    """Return the hex SHA-256 of the values joined by ``||``.
+    """Return the hex SHA-256 of the record's text.
 
-    Nulls are skipped, so a value that slips into a neighbouring null field keeps the hash. Use it
-    to label a record, and ``any_differs`` to detect change.
+    A value that slips into a neighbouring null field keeps the hash. So use it to label a record,
+    and ``any_differs`` to detect change.
     """
-    return F.sha2(F.concat_ws("||", *columns), 256)
+    return F.sha2(record_text(columns), 256)
 
 
 def any_differs(left: str, right: str, columns: Sequence[str]) -> Column:

@@ -70,6 +70,18 @@ def collect_children(children: Column | str, distinct: bool = False) -> Column:
     return F.sort_array(F.array_compact(values))
 
 
+def leaves(data_type: DataType, path: str = "") -> dict[str, DataType]:
+    """Return the type at every path of a schema that leads to a plain value."""
+    if isinstance(data_type, ArrayType):
+        return leaves(data_type.elementType, f"{path}[]")
+    if not isinstance(data_type, StructType):
+        return {path: data_type}
+    found = {}
+    for field in data_type.fields:
+        found |= leaves(field.dataType, f"{path}.{field.name}" if path else field.name)
+    return found
+
+
 def narrow_schema(schema: StructType, paths: Iterable[str]) -> StructType:
     """Keep only what lies on the way to the paths, and all that lies below them.
 

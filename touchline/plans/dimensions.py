@@ -306,7 +306,7 @@ PLAYERS = History(
 DIMENSIONS = (CLUBS, SEASONS, MANAGERS, PLAYERS)
 
 
-def club_names(feeds: Feeds, warehouse_root: str | None) -> DataFrame:
+def club_names(feeds: Feeds, warehouse_root: str | None = None) -> DataFrame:
     """Return ``football_club`` by numeric ``club_id``, which the dimension stores as text."""
     clubs = CLUBS.rows(feeds, warehouse_root)
     return clubs.select(F.col("club_id").cast("bigint"), "football_club")

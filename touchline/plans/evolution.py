@@ -10,7 +10,7 @@ only widen, so the newest schema can read every earlier load:
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 from itertools import groupby
@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, Stru
 from touchline.concurrency import run_together
 from touchline.functions import json_shapes
 from touchline.functions.times import instant
+from touchline.operators.nested import leaves
 from touchline.operators.sets import union_all
 from touchline.plans import bronze
 from touchline.plans.bronze import BronzeTable
@@ -81,10 +82,10 @@ def with_new_fields(table: BronzeTable, feed: Feed) -> BronzeTable:
 
     The column is named after the whole path: ``teams[].rating`` becomes ``teams_rating``.
     """
-    declared = set(_leaves(table.entries.feed.payload))
+    declared = leaves(table.entries.feed.payload)
     taken = {name.lower() for name in (*table.entries.fields, *LOAD_ORDER)}
     added = {}
-    for path in _leaves(feed.payload):
+    for path in leaves(feed.payload):
         within = path.rpartition("[]")[0]
         if path not in declared and any(read.startswith(within) for read in table.entries.paths):
             name = path.replace("[]", "").replace(".", "_")
@@ -172,7 +173,7 @@ def _append_feed(
 def _column_report(warehouse: Warehouse, table: BronzeTable) -> DataFrame:
     stored = evolved_table(warehouse, table)
     rows, since = stored.read(), stored.typed_since()
-    declared_types = dict(_typed_leaves(table.entries.feed.payload))
+    declared_types = leaves(table.entries.feed.payload)
     columns = []
     for field in rows.drop("doc_id", "load_ts").schema:
         declared = declared_types.get(table.entries.fields.get(field.name))
@@ -190,17 +191,3 @@ def _column_report(warehouse: Warehouse, table: BronzeTable) -> DataFrame:
         )
     described = rows.agg(F.array(*columns).alias("columns"))
     return described.select(F.lit(f"bronze_{table.name}").alias("table_name"), F.inline("columns"))
-
-
-def _leaves(data_type: DataType) -> list[str]:
-    return [path for path, _ in _typed_leaves(data_type)]
-
-
-def _typed_leaves(data_type: DataType, path: str = "") -> Iterator[tuple[str, DataType]]:
-    if isinstance(data_type, ArrayType):
-        yield from _typed_leaves(data_type.elementType, f"{path}[]")
-    elif isinstance(data_type, StructType):
-        for field in data_type.fields:
-            yield from _typed_leaves(field.dataType, f"{path}.{field.name}".lstrip("."))
-    else:
-        yield path, data_type

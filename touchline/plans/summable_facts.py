@@ -1,19 +1,16 @@
 """Fact tables whose measures can be added up, because no row repeats for each version."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.concurrency import run_together
 from touchline.functions.times import valid_at
 from touchline.operators.joins import fan_out_join, lookup
 from touchline.plans import silver
-from touchline.plans.dimensions import MANAGERS, PLAYERS, History
+from touchline.plans.dimensions import MANAGERS, PLAYERS
 from touchline.plans.results import freshest_standings
 from touchline.plans.run import Run
 from touchline.plans.timelines import spells
-from touchline.scratch import materialize
+from touchline.scratch import materialize_all
 from touchline.sources.feeds import LOAD_ORDER
 
 
@@ -73,13 +70,9 @@ def fact_league_standing_current(
     """
     run = Run.of_all_loads(spark, input_root, warehouse_root)
     measures = ("total_games_played", "goal_difference", "points")
-
-    def current(history: History) -> DataFrame:
-        return history.rows(run.feeds).where("is_current").select("club_id", history.key)
-
+    staff = [history.current(run.feeds, None, "club_id") for history in (MANAGERS, PLAYERS)]
     standings = freshest_standings(run.feeds, *measures, per=["club_id"]).drop(*LOAD_ORDER)
-    sides = (standings, current(MANAGERS), current(PLAYERS))
-    stored = run_together(spark, [partial(materialize, side) for side in sides])
+    stored = materialize_all(standings, *staff)
     weight = (1 / F.col("club_rows")).alias("weight")
     rows = fan_out_join(stored, ["club_id"], size_column="club_rows").select(
         "club_id", "manager_id", "player_id", "season_id", *measures, weight

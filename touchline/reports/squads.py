@@ -1,16 +1,13 @@
 """Who plays together."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.concurrency import run_together
 from touchline.functions.times import instants, utc_date
 from touchline.operators.graph import nearest_sources
 from touchline.plans.silver import PLAYERS, SCORER_ENTRIES
 from touchline.plans.timelines import squad_memberships
-from touchline.scratch import materialize
+from touchline.scratch import materialize_all
 from touchline.sources.feeds import Feeds
 
 DAYS_PER_YEAR = 365.25
@@ -58,11 +55,10 @@ def teammate_distance(spark: SparkSession, input_root: str, star_goals: int = 15
     feeds = Feeds(spark, input_root)
     listed = feeds.entries(PLAYERS.entries.only("player_id", "club_id")).dropna(subset="player_id")
     scorers = feeds.entries(SCORER_ENTRIES.only("player_id", "goals"))
-    inputs = (
+    rosters, prolific = materialize_all(
         listed.select("player_id", "club_id", "load_ts").distinct(),
         scorers.where(F.col("goals") >= star_goals).select("player_id").distinct(),
     )
-    rosters, prolific = run_together(spark, [partial(materialize, rows) for rows in inputs])
     players = rosters.select("player_id").distinct()
     stars = players.join(prolific, "player_id", "left_semi")
     reached = nearest_sources(rosters.dropna(), "player_id", ["club_id", "load_ts"], stars)

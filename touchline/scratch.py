@@ -4,11 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from functools import cache
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from touchline.concurrency import run_together
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,6 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 def materialize_and_measure(
     rows: DataFrame, /, **totals: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

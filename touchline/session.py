@@ -26,14 +26,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("touchline").config(map=merged).getOrCreate()
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session that runs on this machine alone."""
-    spark = build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-        }
-    )
-    spark.sparkContext.setLogLevel("ERROR")
-    return spark
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return build_session({**local, **(settings or {})})

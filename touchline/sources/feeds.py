@@ -2,13 +2,15 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from datetime import datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions.times import instant, instants
+from touchline.functions.times import instant, instants, to_micros
 from touchline.operators.layout import spread
 from touchline.operators.nested import flatten, narrow_schema
 from touchline.operators.sets import union_all
@@ -100,6 +102,12 @@ class Feeds:
     def newest_load(self, *feeds: Feed) -> int | None:
         return max(self.loads(*feeds), default=None)
 
+    def split_at(self, load_ts: datetime | str | None = None) -> tuple[Self, Self]:
+        """Return the loads before the given or newest one, and that load alone."""
+        at = (self.newest_load() or 0) if load_ts is None else to_micros(load_ts)
+        within = partial(type(self), self.spark, self.root)
+        return within(self._first_load, at - 1), within(at, at)
+
     def _scan(self, feed: Feed, paths: Iterable[str] | None) -> DataFrame:
         reader = self.spark.read.schema(document_schema(feed, paths))
         return reader.parquet(table_path(self.root, feed.table))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.scratch import scratch_path
+from touchline.sources.filesystem import escape_glob
 from touchline.sources.tables import BucketedTable, LoadTable, SnapshotTable, no_rows
 
 
@@ -62,6 +63,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
+        if escape_glob(self.root) != self.root:
+            raise ValueError(f"Spark would read the warehouse root {self.root} as a glob pattern")
         # One database per root, so that several warehouses can share a catalog.
         self.database = f"touchline_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self._catalog_tables: dict[str, CatalogTable] = {}
