@@ -60,6 +60,6 @@ def nearest_neighbours(points: dict[int, tuple], k: int) -> list[tuple]:
 
     rows = []
     for key, point in sorted(points.items()):
-        others = sorted((distance(point, at), other) for other, at in points.items() if other != key)
+        others = sorted((distance(point, points[other]), other) for other in points if other != key)
         rows += [(key, rank, other, far) for rank, (far, other) in enumerate(others[:k], start=1)]
     return rows

@@ -65,6 +65,8 @@ class AwkwardInputs:
         "name": ("Ana Maria", " ANA MARIA ", "Ana María", "Anna Maria", "N & S-Bay \tFC", "", " "),
     }
     DATES = ("1999-04-05", "1999-04-05", " 1999-4-5 x", "2025-06", "2024", "1999-02-30", "\t1999")
+    STRAY_VALUES = ("7", "", 7.5, 7.0, True, 2**63, {"z": 1, "a": ["é"]}, [], [1])
+    FIELDS = ("player_name", "position", "player_nationality", "venue", "football_club", "Venue")
     OTHER_TEXTS = ("St. Anne's Park-End", " st. anne's park-end ", "- a b", "")
 
     def __init__(self, seed: int, documents: int = 45):
@@ -103,7 +105,7 @@ class AwkwardInputs:
         if isinstance(data_type, LongType):
             small = (-1, 0, 1, 2, 3, 5, 5, 6, 10, 16)
             return self.random.choice(self.IDS if name in ("id", "founded") else small)
-        if name in ("dateOfBirth", "start", "until"):
+        if name in ("dateOfBirth", "startDate", "start", "until"):
             return self.random.choice(self.DATES)
         # Mostly the first choice, so that a record often stays the same from load to load.
         choices = self.TEXTS.get(name, self.OTHER_TEXTS)
@@ -144,7 +146,7 @@ class AwkwardInputs:
         """Now and then drop, add or retype a field."""
         chance = self.random.random()
         if chance < 0.02:
-            return self.random.choice(["7", "", 7.5, 7.0, True, 2**63, {"z": 1, "a": ["é"]}, [], [1]])
+            return self.random.choice(self.STRAY_VALUES)
         if isinstance(value, list):
             return [self._drifted(element) for element in value]
         if not isinstance(value, dict):
@@ -159,13 +161,12 @@ class AwkwardInputs:
         return day(self.random.choice((0, 15, *self.LOADS, 500)))
 
     def _correction(self, number: int) -> dict:
-        fields = ("player_name", "position", "player_nationality", "venue", "football_club", "Venue")
         return {
             "correction_id": number,
             "entered_at": self._moment(),
             "player_id": self._maybe([*self.IDS[3:8], 99]),
             "club_id": self._maybe([*self.IDS[3:8], 99]),
-            "field_name": self._maybe(fields),
+            "field_name": self._maybe(self.FIELDS),
             "new_value": self._maybe(["goalkeeper", "peru", " Raw Text "]),
         }
 

@@ -25,8 +25,8 @@ def test_one_load_and_a_report_on_the_warehouse(spark, tmp_path, capsys):
 
 
 def test_parameters_reach_the_job(spark, awkward_root, capsys):
-    main(["run", "labelled_corrections", "--input", awkward_root, "--set", "source_label=front desk"])
-    assert "front desk" in capsys.readouterr().out
+    main(["run", "labelled_corrections", "--input", awkward_root, "--set", "source_label=a desk"])
+    assert "a desk" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

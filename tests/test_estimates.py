@@ -16,8 +16,8 @@ def root(request, awkward_root, sample_root):
 
 def test_distinct_players_are_within_five_percent(spark, root):
     players = defaultdict(set)
-    entries = rows_of(defined("cleaned_players", root), "load_ts", "player_nationality", "player_id")
-    for load, nationality, player in entries:
+    entries = defined("cleaned_players", root)
+    for load, nationality, player in rows_of(entries, "load_ts", "player_nationality", "player_id"):
         players[load, nationality].add(player)
     rows = rows_of(estimates.approx_distinct_players(spark, root))
     assert {row[:2] for row in rows} == set(players)

@@ -45,7 +45,8 @@ def test_a_fan_out_join_is_whole_and_shares_the_hot_key_between_tasks(spark):
 
 
 def test_ranks_from_counts_equal_a_window_rank(spark):
-    rows = skewed(spark, 3000, "n").dropna().selectExpr("*", "nullif(n % 7, 3) a", "nullif(n % 4, 1) b")
+    scores = ("nullif(n % 7, 3) AS a", "nullif(n % 4, 1) AS b")
+    rows = skewed(spark, 3000, "n").dropna().selectExpr("*", *scores)
     order = Window.partitionBy("key").orderBy(F.desc_nulls_last("a"), F.desc_nulls_last("b"))
     expected = rows.withColumn("rank", F.rank().over(order))
     assert_same_rows(rank_descending(rows, ["key"], ["a", "b"], "rank"), expected)

@@ -87,18 +87,26 @@ def test_rows_without_a_key_are_set_aside(built, awkward_root, rejects, source,
 
 @pytest.mark.parametrize(
     "report",
-    [scorer_leaderboard, league_table_latest, player_transfers, fact_orphans, manager_contracts_expiring],
+    [
+        scorer_leaderboard,
+        league_table_latest,
+        player_transfers,
+        fact_orphans,
+        manager_contracts_expiring,
+    ],
 )
 def test_reports_are_the_same_from_the_stored_dimensions(spark, built, awkward_root, report):
-    assert_same_rows(report(spark, awkward_root, built.root), defined(report.__name__, awkward_root))
+    from_stored = report(spark, awkward_root, built.root)
+    assert_same_rows(from_stored, defined(report.__name__, awkward_root))
 
 
 def test_a_completed_load_changes_no_file_when_submitted_again(spark, built, awkward_root):
-    files = set(Path(built.root).rglob("*"))
+    folder = Path(built.root.removeprefix("file:"))
+    files = set(folder.rglob("*"))
     feeds = Feeds(spark, awkward_root)
     for again in (feeds, feeds.split_at()[1], feeds.split_at(day(AwkwardInputs.LOADS[1]))[1]):
         assert loading.load(again, Warehouse(spark, built.root)) == []
-    assert set(Path(built.root).rglob("*")) == files
+    assert files and set(folder.rglob("*")) == files
 
 
 def test_loading_in_steps_equals_a_full_build_and_keeps_keys(spark, awkward_root, tmp_path):
@@ -124,9 +132,11 @@ def test_a_run_survives_a_stop_right_after_every_write(spark, awkward_root, tmp_
         return name
 
     monkeypatch.setattr(FolderTable, "_write", write_then_stop)
-    for _ in loading.PHASES:
+    with pytest.raises(InterruptedError):
+        loading.load(Feeds(spark, awkward_root), Warehouse(spark, str(tmp_path)))
+    for _zone in ("silver", "catalog", "gold"):
         with pytest.raises(InterruptedError):
-            loading.load(Feeds(spark, awkward_root), Warehouse(spark, str(tmp_path)))
+            loading.resume(Warehouse(spark, str(tmp_path)))
     warehouse = Warehouse(spark, str(tmp_path))
     loading.resume(warehouse)
     assert_tables_match(warehouse, awkward_root)

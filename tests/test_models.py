@@ -37,7 +37,8 @@ def test_goals_forecast_beats_carrying_the_pace_forward(spark, sample_root):
 def test_manager_risk_ranks_changes_above_stays(spark, sample_root):
     rows = table(manager_change_risk(spark, sample_root("sf0.01")))
     assert rows.risk.between(0, 1).all()
-    left, stayed = (rows.risk[rows.held_out & (rows.changed == c)].to_numpy() for c in (True, False))
+    unseen = rows[rows.held_out]
+    left, stayed = (unseen.risk[unseen.changed == label].to_numpy() for label in (True, False))
     assert (np.sign(left[:, None] - stayed).mean() + 1) / 2 >= 0.6
 
 
@@ -61,7 +62,8 @@ def test_fitting_with_nothing_to_learn_from(frame):
 
 def test_styles_are_close_to_the_best_of_many_plain_k_means_runs(spark, sample_root):
     rows = table(club_style_clusters(spark, sample_root("sf0.01")))
-    points, chance = rows[["scored_per_game", "conceded_per_game"]].to_numpy(), np.random.default_rng(0)
+    points = rows[["scored_per_game", "conceded_per_game"]].to_numpy()
+    chance = np.random.default_rng(0)
 
     def means(labels):
         return np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
@@ -81,7 +83,8 @@ def test_styles_are_close_to_the_best_of_many_plain_k_means_runs(spark, sample_r
 
 
 @pytest.mark.parametrize(
-    "places", [[2.0], [1.0, 2.0, 3.0], [1, 1.0001, 1.0002, 1.0003, 1e12], [1, 1.001, 1.002, 2, 3, 1e6]]
+    "places",
+    [[2], [1, 2, 3], [1, 1.0001, 1.0002, 1.0003, 1e12], [1, 1.001, 1.002, 2, 3, 1e6]],
 )
 def test_every_cluster_is_used_if_there_are_enough_distinct_points(frame, places):
     points = frame("x double, y double", [(float(x), 0.0) for x in places] * 3)

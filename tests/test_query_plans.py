@@ -5,9 +5,11 @@ import re
 import pytest
 
 from touchline.jobs import all_jobs
+from touchline.operators.merge import upsert
 from touchline.plans import bronze
 from touchline.reports.transfers import player_transfers
 from touchline.sources.feeds import Feeds
+from touchline.sources.tables import no_rows
 
 # Jobs that are one lazy plan from the feeds to their result.
 LAZY_JOBS = (
@@ -37,6 +39,11 @@ def test_no_plan_needs_a_broadcast_a_single_task_or_python(spark, awkward_root,
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+def test_the_first_upsert_into_a_table_needs_no_join(spark, settings):
+    rows = spark.range(5)
+    assert "Join" not in plan_of(upsert(no_rows(spark, rows.schema), rows, ["id"]), settings)
+
+
 def test_only_the_leaves_in_use_are_read(spark, awkward_root, settings):
     plan = plan_of(player_transfers(spark, awkward_root), settings)
     assert "teams:array<struct<id:bigint,squad:array<struct<id:bigint>>>>" in plan

@@ -58,7 +58,8 @@ def test_neighbours_are_exact(frame, points):
 def test_similar_scorers(spark, awkward_root, sample_root, size):
     root = sample_root(size) if size else awkward_root
     columns = ("ingestion_ts", "player_id", "total_matches_played", "goals", "assists", "penalties")
-    latest = {row[1]: row[2:] for row in rows_of(defined("silver_fact_top_scorers", root), *columns)}
+    facts = rows_of(defined("silver_fact_top_scorers", root), *columns)
+    latest = {row[1]: row[2:] for row in facts}
     points = {
         player: tuple(counter / matches for counter in counters)
         for player, (matches, *counters) in latest.items()

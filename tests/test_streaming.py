@@ -21,13 +21,13 @@ STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
 class StopsInSecondBatch(StreamOptions):
     """Fails once the second batch is written but before the checkpoint records it."""
 
-    def run(self, stream, warehouse, name, absorb, mode="append"):
+    def run(self, stream, warehouse, name, absorb):
         def absorb_then_stop(batch, batch_id):
             absorb(batch, batch_id)
             if batch_id == 1:
                 raise InterruptedError("stopped on purpose")
 
-        super().run(stream, warehouse, name, absorb_then_stop, mode)
+        super().run(stream, warehouse, name, absorb_then_stop)
 
 
 @pytest.fixture(scope="module")
@@ -58,8 +58,11 @@ def restarted(spark, shuffled_root, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_restarted_stream_loses_and_doubles_nothing(spark, restarted, awkward_root, name):
-    in_one_batch = defined if has_definition(name) else lambda job, root: all_jobs()[job](spark, root)
-    assert_same_rows(restarted[1][name].result(), in_one_batch(name, awkward_root))
+    if has_definition(name):
+        expected = defined(name, awkward_root)
+    else:
+        expected = all_jobs()[name](spark, awkward_root)
+    assert_same_rows(restarted[1][name].result(), expected)
 
 
 def test_each_unusable_row_is_set_aside_once(restarted, awkward_root):
@@ -71,8 +74,8 @@ def test_each_unusable_row_is_set_aside_once(restarted, awkward_root):
         keyless = defined(source, awkward_root)[key].null_count
         assert warehouse.appended("rejects", rejects).read().count() == keyless > 0
 
-    entries = set(rows_of(defined("scorer_entries", awkward_root), "doc_id", "outer_no", "player_id"))
-    keyless = sorted((doc_id,) for doc_id, _, player_id in entries if player_id is None)
+    entries = rows_of(defined("scorer_entries", awkward_root), "doc_id", "outer_no", "player_id")
+    keyless = sorted((doc_id,) for doc_id, _, player_id in set(entries) if player_id is None)
     rejects = warehouse.appended("rejects", "live_fact_top_scorers").read()
     assert rows_of(rejects.where("player_id IS NULL"), "doc_id") == keyless
 

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -47,6 +48,10 @@ def test_a_failed_write_changes_neither_rows_nor_notes(spark, warehouse):
         table.replace(failing(spark.range(3)), step=2)
     assert (table.read().count(), table.notes()) == (3, {"step": 1})
 
+    assert table.obsolete() == []
+    table.replace(spark.range(5))
+    assert len(table.obsolete()) == 2 and table.location() not in table.obsolete()
+
 
 def test_files_without_a_marker_are_not_part_of_the_table(frame, warehouse):
     table, rows = warehouse.appended("silver", "facts"), frame(LOADED, [(day(1), 1), (day(2), 2)])
@@ -107,6 +112,10 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
     assert rows_of(table.read()) == [(key, 2 if key == 7 else 1) for key in range(40)]
     assert len(before - set(table.read().inputFiles())) == 1
 
+    assert table.obsolete() == []
+    table.upsert(ones.where("id = 7"), add_up)
+    assert table.obsolete() == [f"{table.path}/{table.writes()[1]}"]
+
 
 def test_the_catalog_follows_the_files(spark, warehouse):
     table = warehouse.catalog("numbers")
@@ -120,6 +129,12 @@ def test_the_catalog_follows_the_files(spark, warehouse):
     assert Warehouse(spark, warehouse.root).catalog("numbers").read().count() == 3
 
 
+def test_a_relative_root_means_the_same_to_files_and_catalog(spark, tmp_path):
+    relative = Warehouse(spark, os.path.relpath(tmp_path))
+    relative.catalog("numbers").replace(spark.range(3))
+    assert spark.table(f"{Warehouse(spark, str(tmp_path)).database}.numbers").count() == 3
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())

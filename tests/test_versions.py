@@ -50,7 +50,8 @@ def test_versions_equal_a_replay(frame):
 @pytest.mark.parametrize("days", [1, 3, 7, 1000])
 def test_the_period_does_not_change_the_versions(frame, days):
     observed = random_observations()
-    versions = to_versions_by_period(frame(OBSERVATION, observed), KEYS, ["value"], "at", days * DAY)
+    rows = frame(OBSERVATION, observed)
+    versions = to_versions_by_period(rows, KEYS, ["value"], "at", days * DAY)
     assert rows_of(versions, *VERSION) == replay(observed)
 
 
@@ -73,7 +74,7 @@ def test_merging_in_steps_equals_a_replay_and_keeps_keys(frame):
 def test_merging_into_an_irregular_history(frame):
     schema = "sk bigint, id int, value string, valid_from timestamp, valid_to timestamp"
     only_closed = (1, 1, "a", day(0), day(1))
-    rivals = [(2, 2, "a", day(0), None), (3, 2, "typed", day(1), None), (4, 2, "late", day(9), None)]
+    rivals = [(2, 2, "a", day(0), None), (3, 2, "b", day(1), None), (4, 2, "c", day(9), None)]
     target = frame(schema, [only_closed, *rivals]).withColumn("is_current", F.isnull("valid_to"))
     observed = frame("id int, value string, at timestamp", [(1, "a", day(5)), (2, "a", day(5))])
     arriving = to_versions(observed, ["id"], ["value"], "at")

@@ -45,7 +45,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--load-ts", help="apply only this load (ISO 8601); required with --json")
     load.add_argument("--source-label", default=SOURCE_LABEL)
 
-    command("resume", _resume).add_argument("--warehouse", required=True, help="the warehouse root")
+    for name, action in (("resume", _resume), ("obsolete", _list_obsolete)):
+        command(name, action).add_argument("--warehouse", required=True, help="the warehouse root")
 
     run = command("run", _run)
     run.add_argument("job", help="a name that the jobs command lists")
@@ -83,7 +84,10 @@ def _load(options: argparse.Namespace) -> None:
         if options.load_ts:
             _, feeds = feeds.split_at(options.load_ts)
         applied = loading.load(feeds, warehouse, options.source_label)
-    print("\n".join(f"applied {to_datetime(load).isoformat()}" for load in applied) or "no new load")
+    for load in applied:
+        print(f"applied {to_datetime(load).isoformat()}")
+    if not applied:
+        print("no new load")
 
 
 def _resume(options: argparse.Namespace) -> None:
@@ -91,6 +95,12 @@ def _resume(options: argparse.Namespace) -> None:
     loading.resume(Warehouse(_session(), options.warehouse))
 
 
+def _list_obsolete(options: argparse.Namespace) -> None:
+    """List the folders of superseded and failed writes, which are safe to expire."""
+    for folder in Warehouse(_session(), options.warehouse).obsolete_folders():
+        print(folder)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one job."""
     job = all_jobs().get(options.job)

@@ -1,23 +1,42 @@
-"""Submit independent Spark actions side by side."""
+"""Submit independent Spark actions side by side.
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+This keeps the cluster busy while the last tasks of any one job finish. Every action has ended by
+the time a failure is raised, so nothing is still writing when the caller handles it. The caller's
+job group and other local properties carry over.
+"""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_ACTIONS = 12
-
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run the actions concurrently, so that the tail of one job does not leave the cluster idle.
-
-    Every action ends before the first failure is raised: nothing is still writing when the caller
-    handles the error. The caller's job group and other local properties carry over.
-    """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+    """Run all actions at once, and return their results in order."""
+    return list(run_when_ready(spark, dict(enumerate(actions)), after={}).values())
+
+
+def run_when_ready(
+    spark: SparkSession,
+    actions: Mapping[Name, Callable[[], Result]],
+    after: Mapping[Name, Iterable[Name]],
+) -> dict[Name, Result]:
+    """Run each action as soon as the earlier ones that it comes ``after`` have succeeded."""
+
+    def run(action: Callable[[], Result], prerequisites: list[Future]) -> Result:
+        for prerequisite in prerequisites:
+            prerequisite.result()
+        return action()
+
+    futures: dict[Name, Future] = {}
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        for name, action in actions.items():
+            prerequisites = [futures[other] for other in after.get(name, ()) if other in actions]
+            with_properties = inheritable_thread_target(spark)(run)
+            futures[name] = pool.submit(with_properties, action, prerequisites)
+    return {name: future.result() for name, future in futures.items()}

@@ -3,7 +3,7 @@
 Outside DataFrames an instant is held as whole microseconds since the epoch.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -59,8 +59,12 @@ def instant(micros: int | None) -> Column:
 
 def instants(micros: Iterable[int]) -> Column:
     """Return a literal array of timestamps."""
-    listed = ", ".join(f"timestamp_micros({value:d})" for value in micros)
-    return F.expr(f"cast(array({listed}) as array<timestamp>)")
+    return F.expr(f"cast(array({_literals(micros)}) as array<timestamp>)")
+
+
+def is_among(moment: str, micros: Collection[int]) -> Column:
+    """Test a timestamp column against given instants, in a form that a scan can push down."""
+    return F.expr(f"{moment} IN ({_literals(micros)})") if micros else F.lit(False)
 
 
 def to_micros(moment: datetime | str) -> int:
@@ -80,3 +84,7 @@ def valid_at(moment: str, start: str = "valid_from", end: str = "valid_to") -> C
     """Test ``start <= moment < end``, where a null end has no limit."""
     at = F.col(moment)
     return (F.col(start) <= at) & (F.isnull(end) | (at < F.col(end)))
+
+
+def _literals(micros: Iterable[int]) -> str:
+    return ", ".join(f"timestamp_micros({value:d})" for value in micros)

@@ -53,10 +53,11 @@ def feed_anomaly_scores(spark: SparkSession, input_root: str, threshold: float =
     """
     feeds = Feeds(spark, input_root)
     loads = instants(feeds.loads())
-    documents = materialize(union_all(_measure(feeds, feed, loads) for feed in _SUBJECTS).distinct())
+    measured = union_all(_measure(feeds, feed, loads) for feed in _SUBJECTS)
+    documents = materialize(measured.distinct())
 
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in MEASURES]
-    usual = F.struct(*quartiles)
+    quartiles = [0.25, 0.5, 0.75]
+    usual = F.struct(*(F.percentile_approx(name, quartiles, 1000).alias(name) for name in MEASURES))
     own = documents.groupBy("feed", "competition_id").agg(
         F.when(F.count("*") >= MIN_DOCUMENTS, usual).alias("own")
     )

@@ -48,8 +48,8 @@ def manager_change_risk(spark: SparkSession, input_root: str) -> DataFrame:
     rows = materialize(lookup(managed, standings, ["club_id"], condition=valid_at("load_ts")))
 
     training = rows.where("NOT held_out AND changed IS NOT NULL")
-    risk = fit_logistic(training, F.col("changed"), _features())
-    return rows.select("club_id", "load_ts", "manager_id", "changed", "held_out", risk.alias("risk"))
+    risk = fit_logistic(training, F.col("changed"), _features()).alias("risk")
+    return rows.select("club_id", "load_ts", "manager_id", "changed", "held_out", risk)
 
 
 def _features() -> list[Column]:

@@ -58,9 +58,9 @@ def _signatures(texts: DataFrame, block: Sequence[str], segments: int) -> DataFr
 
     Those marked ``own`` are the text's signatures when it is the shorter one itself.
     """
-    alignments = ", ".join(f"struct({more} AS more, {shift} AS shift)" for more, shift in _ALIGNMENTS)
+    alignments = ", ".join(f"struct{alignment}" for alignment in _ALIGNMENTS)
     spoiled = (
-        texts.selectExpr("*", f"inline(array({alignments}))")
+        texts.selectExpr("*", f"inline(array({alignments})) AS (more, shift)")
         .selectExpr("*", "char_length(text) - more AS size")
         .where("size >= 0")
         .selectExpr("*", f"greatest(2, least(size, {segments})) AS parts")
@@ -69,7 +69,8 @@ def _signatures(texts: DataFrame, block: Sequence[str], segments: int) -> DataFr
         # Nothing lies between neighbouring segments, so one shift per length will do.
         .where("j > i + 1 OR shift = least(more, 1)")
     )
-    i_start, i_end, j_start, j_end = (f"(({at}) * size DIV parts)" for at in ("i", "i + 1", "j", "j + 1"))
+    cuts = ("i", "i + 1", "j", "j + 1")
+    i_start, i_end, j_start, j_end = (f"(({cut}) * size DIV parts)" for cut in cuts)
     intact = (
         f"substr(text, 1, {i_start})",
         f"substr(text, 1 + {i_end} + shift, {j_start} - {i_end})",

@@ -6,7 +6,6 @@ through ``lookup``.
 """
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,15 +101,24 @@ def nearest_sources(
         memberships: Stored or materialized rows of member and group; read twice per step.
         sources: One column of distinct members.
     """
+    population = F.approx_count_distinct(member)
+    in_play = memberships.agg(population).first()[0]
     frontier = sources.toDF(member).withColumn("source", F.col(member))
     layers: list[DataFrame] = []
-    for distance in count():
-        frontier, found = materialize_and_measure(
-            frontier.withColumn("distance", F.lit(distance)), members=F.count("*")
-        )
-        layers.append(frontier)
+    finished = 0
+    while True:
+        frontier, found = materialize_and_measure(frontier, members=F.count("*"))
         if not found["members"]:
             break
+        # Whenever half of the members are finished they are dropped, so a long tail of small steps
+        # does not read the whole graph each time.
+        if finished > in_play / 2:
+            rest = lookup(memberships, union_all(layers), [member], "left_anti")
+            memberships, left = materialize_and_measure(rest, members=population)
+            in_play, finished = left["members"], 0
+        layers.append(frontier)
+        finished += found["members"]
+
         smallest = F.min("source").alias("source")
         groups = lookup(memberships, frontier, [member], "inner").groupBy(*group).agg(smallest)
         # Links go both ways, so a neighbour that is not new lies in one of the last two layers.
@@ -120,7 +128,10 @@ def nearest_sources(
             .agg(smallest)
             .join(union_all(layers[-2:]), member, "left_anti")
         )
-    return union_all(layers)
+    return union_all(
+        layer.withColumn("distance", F.lit(distance))
+        for distance, layer in enumerate(layers or [frontier])
+    )
 
 
 def _downward(pairs: DataFrame, one: Column, other: Column) -> DataFrame:

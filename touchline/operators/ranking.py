@@ -22,6 +22,6 @@ def rank_descending(
         .orderBy(F.desc("_score"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    ahead = F.coalesce(F.sum("count").over(better), F.lit(0))
-    ranks = scored.groupBy(*group, "_score").count().select(*group, "_score", (ahead + 1).alias(name))
+    rank = F.coalesce(F.sum("count").over(better), F.lit(0)) + 1
+    ranks = scored.groupBy(*group, "_score").count().select(*group, "_score", rank.alias(name))
     return lookup(scored, ranks, [*group, "_score"], "inner").drop("_score")

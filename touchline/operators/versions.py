@@ -104,9 +104,7 @@ def merge_versions(
     return closed.unionByName(continued).unionByName(conform(keyed, target.schema))
 
 
-def join_abutting(
-    periods: DataFrame, keys: Sequence[str], start: str, end: str
-) -> DataFrame:
+def join_abutting(periods: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Fuse the periods of a key where one ends exactly as the next starts. None may overlap."""
     timeline = Window.partitionBy(*keys).orderBy(start)
     after_gap = ~F.equal_null(F.lag(end).over(timeline), start)

@@ -40,6 +40,10 @@ class BronzeTable:
     children: str | None = None
     distinct_children: bool = False
 
+    @property
+    def step(self) -> str:
+        return f"bronze_{self.name}"
+
     @property
     def columns(self) -> list[str]:
         origin = ["load_ts"] if self.children else ["doc_id", "load_ts"]

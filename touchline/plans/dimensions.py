@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from touchline.concurrency import run_together
 from touchline.functions.times import instant, to_datetime
 from touchline.operators.dedupe import keep_last
+from touchline.operators.joins import lookup
 from touchline.operators.layout import cluster
 from touchline.operators.merge import conform, upsert
 from touchline.operators.surrogate_keys import assign_keys
@@ -37,21 +38,28 @@ from touchline.sources.warehouse import CatalogTable, Warehouse
 
 
 class Dimension(ABC):
-    """A catalog table ``name``, published as ``folder``, that ``feed`` supplies with ``key``."""
+    """A catalog table that one feed's loads are merged into.
+
+    Attributes:
+        name: The table's name in the catalog.
+        folder: The gold folder that it is published to.
+        origin: The stored table that supplies it in a warehouse run.
+    """
 
     name: str
     folder: str
     feed: Feed
+    origin: bronze.BronzeTable | silver.SilverTable
     key: str
     schema: StructType
 
-    @abstractmethod
-    def feed_source(self, feeds: Feeds, source_label: str) -> DataFrame:
-        """Return the source rows, computed straight from the feed."""
+    @property
+    def step(self) -> str:
+        return f"gold_{self.name}"
 
     @abstractmethod
-    def stored_source(self, run: Run) -> DataFrame:
-        """Return the source rows that the run's earlier steps have stored."""
+    def feed_source(self, feeds: Feeds, source_label: str) -> DataFrame:
+        """Return rows like those of ``origin``, computed straight from the feed."""
 
     @abstractmethod
     def derive(self, source: DataFrame) -> DataFrame:
@@ -93,18 +101,23 @@ class Dimension(ABC):
         table.replace(conform(rows, self.schema), loads=taken + pending, clock=pending[-1])
         return table
 
+    def store(self, run: Run, source: DataFrame | None = None) -> None:
+        """Merge the source, by default ``origin``, and set its rows without a key aside.
+
+        Such rows could never be matched again, and would be inserted anew by every load.
+        """
+        if source is None:
+            source = self.origin.read(run.warehouse, run.loads(self.feed))
+        reject = partial(run.warehouse.set_aside, self.folder, source.where(F.isnull(self.key)))
+        run_together(run.spark, [partial(self.merge, run, source), reject])
+
     def publish(self, run: Run) -> None:
         run.warehouse.publish(self.table(run.warehouse), self.folder)
 
-    def published(self, warehouse: Warehouse) -> DataFrame:
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """Scan the published copy."""
         return warehouse.snapshot("gold", self.folder).read()
 
-    def set_aside(self, run: Run, source: DataFrame | None = None) -> None:
-        """Keep the source rows without a key as rejects. They could never be matched again."""
-        if source is None:
-            source = self.feed_source(run.feeds, run.source_label)
-        run.warehouse.set_aside(self.folder, source.where(F.isnull(self.key)))
-
 
 class Clubs(Dimension):
     """One row per club. ``updated_at`` is the last load that listed it, changed or not."""
@@ -112,6 +125,7 @@ class Clubs(Dimension):
     name = "dim_clubs"
     folder = "dim_football_clubs"
     feed = CLUB_INFO
+    origin = silver.DIM_CLUBS
     key = "club_id"
     schema = record(
         club_id=TEXT,
@@ -130,9 +144,6 @@ class Clubs(Dimension):
     def feed_source(self, feeds: Feeds, source_label: str) -> DataFrame:
         return silver.clean_club_entries(feeds.entries(silver.CLUB_ENTRIES), source_label)
 
-    def stored_source(self, run: Run) -> DataFrame:
-        return silver.DIM_CLUBS.read(run.warehouse)
-
     def derive(self, source: DataFrame) -> DataFrame:
         return self.latest(self.candidates(source)).select(*self.schema.names)
 
@@ -162,6 +173,7 @@ class Seasons(Dimension):
     name = "dim_season"
     folder = "dim_season"
     feed = TEAMS
+    origin = silver.DIM_SEASON
     key = "season_id"
     schema = record(
         season_id=BIGINT,
@@ -179,9 +191,6 @@ class Seasons(Dimension):
     def feed_source(self, feeds: Feeds, source_label: str) -> DataFrame:
         return silver.stamp_seasons(feeds.entries(bronze.SEASON_INFO.entries), source_label)
 
-    def stored_source(self, run: Run) -> DataFrame:
-        return silver.DIM_SEASON.read(run.warehouse, run.loads(self.feed))
-
     def derive(self, source: DataFrame) -> DataFrame:
         identified = source.dropna(subset=self.key)
         seasons = keep_last(identified, [self.key], LOAD_ORDER, created_at=F.min("load_ts"))
@@ -203,6 +212,7 @@ class History(Dimension):
         self.name = self.folder = name
         self.people = people
         self.feed = people.entries.feed
+        self.origin = people.bronze
         self.key = people.key
         self.source = source
         self.schema = schema
@@ -211,12 +221,26 @@ class History(Dimension):
     def feed_source(self, feeds: Feeds, source_label: str) -> DataFrame:
         return feeds.entries(self.people.bronze.entries)
 
-    def stored_source(self, run: Run) -> DataFrame:
-        return self.people.bronze.read(run.warehouse, run.loads(self.feed))
+    def store(self, run: Run, source: DataFrame | None = None) -> None:
+        if source is None:
+            # The silver step sets aside the keyless rows of the bronze table.
+            self.merge(run, self.origin.read(run.warehouse, run.loads(self.feed)))
+        else:
+            super().store(run, source)
 
     def derive(self, source: DataFrame) -> DataFrame:
         return self.versions(self.people.observations(source))
 
+    def rows_of(self, feeds: Feeds, warehouse_root: str | None, wanted: DataFrame) -> DataFrame:
+        """Return the versions of the people whose keys are in ``wanted``, and build no others."""
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return lookup(rows, wanted.select(self.key).distinct(), [self.key], "left_semi")
+
+        if warehouse_root:
+            return chosen(self.rows(feeds, warehouse_root))
+        return self.derive(chosen(feeds.entries(self.people.entries)))
+
     def current(self, feeds: Feeds, warehouse_root: str | None, *attributes: str) -> DataFrame:
         """Return the key and some attributes of each person's current version.
 
@@ -226,14 +250,15 @@ class History(Dimension):
             # Hand-entered rows can leave a person with several current ones. The newest counts.
             stored = self.rows(feeds, warehouse_root).where("is_current").dropna(subset=self.key)
             order = ["valid_from", self.surrogate_key]
-            rows = keep_last(stored.select(*{self.key, *attributes, *order}), [self.key], order)
+            needed = dict.fromkeys([self.key, *attributes, *order])
+            rows = keep_last(stored.select(*needed), [self.key], order)
         else:
             people = self.people.only(*attributes)
             rows = people.last_entries(feeds.entries(people.entries))
         return rows.select(self.key, *attributes)
 
     def sightings(self, feeds: Feeds, warehouse_root: str | None, *attributes: str) -> DataFrame:
-        """Return some attributes of each person, at least at every ``load_ts`` that changed them."""
+        """Return some attributes of each person at every ``load_ts`` that may have changed them."""
         if warehouse_root:
             since = F.col("valid_from").alias("load_ts")
             return self.rows(feeds, warehouse_root).select(self.key, *attributes, since)
@@ -347,6 +372,6 @@ def gold_dim_players(
 
 
 def _build(dimension: Dimension, run: Run) -> DataFrame:
-    run_together(run.spark, [partial(dimension.merge, run), partial(dimension.set_aside, run)])
+    dimension.store(run, dimension.feed_source(run.feeds, run.source_label))
     dimension.publish(run)
-    return dimension.published(run.warehouse)
+    return dimension.read(run.warehouse)

@@ -1,7 +1,7 @@
 """Bronze tables that follow the provider when it adds or retypes fields.
 
-Every load is stored with the schema that fits all loads up to it, and is never rewritten. Types
-only widen, so the newest schema can read every earlier load:
+Each run appends its loads with the schema that fits everything seen so far, and rewrites nothing.
+Types only widen, so the newest schema can read every earlier load:
 
 - A new field becomes a column, null in earlier loads. Objects and lists are kept as JSON text.
 - A new number starts as ``bigint``, and widens to ``double`` and to ``string`` as needed.
@@ -10,24 +10,25 @@ only widen, so the newest schema can read every earlier load:
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
-from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from touchline.concurrency import run_together
 from touchline.functions import json_shapes
-from touchline.functions.times import instant
+from touchline.functions.times import is_among
 from touchline.operators.nested import leaves
 from touchline.operators.sets import union_all
 from touchline.plans import bronze
 from touchline.plans.bronze import BronzeTable
 from touchline.scratch import materialize
-from touchline.sources.feeds import LOAD_ORDER, load_times, read_side_input
+from touchline.sources.feeds import LOAD_ORDER
 from touchline.sources.landing import (
     as_documents,
     parse_lines,
@@ -51,6 +52,15 @@ _NEW_FIELD_TYPES = {
 _FIELD_NAME = r"[A-Za-z][A-Za-z0-9_]*"
 
 
+class Sighting(NamedTuple):
+    """The first load with a line that shows a set of kinds at a path."""
+
+    feed: str
+    path: str
+    kinds: int
+    load: int
+
+
 def widen_payload(declared: DataType, kinds: Mapping[str, int], path: str = "") -> DataType:
     """Return the declared type extended to hold the kinds of value seen at each path.
 
@@ -60,7 +70,7 @@ def widen_payload(declared: DataType, kinds: Mapping[str, int], path: str = "")
     if isinstance(declared, ArrayType):
         return ArrayType(widen_payload(declared.elementType, kinds, f"{path}[]"))
     if not isinstance(declared, StructType):
-        return TEXT if kinds.get(path, 0) & ~json_shapes.BIGINT else declared
+        return _widen(declared, kinds.get(path, 0))
 
     prefix = f"{path}." if path else ""
     taken = {name.lower() for name in declared.names + ([] if path else ENVELOPE.names)}
@@ -106,88 +116,89 @@ def bronze_schema_evolution(
     """Append landed JSON to bronze tables that gain and widen columns as the provider changes.
 
     Returns one row per table and column: its ``data_type`` now, whether it is as ``declared``,
-    ``added`` or ``retyped``, the load since which it has that type, and how many of the rows read
-    back over all loads fill it.
+    ``added`` or ``retyped``, the load that first called for that change, and how many of the rows
+    read back over all loads fill it.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    lines = read_side_input(spark, input_root, "landing_lines")
-    sightings, loads = run_together(
-        spark, [partial(_sightings, read_lines(spark, input_root)), partial(load_times, lines)]
+    stored = [evolved_table(warehouse, table) for table in bronze.TABLES]
+    done = set.intersection(*(set(table.loads()) for table in stored))
+    lines = read_lines(spark, input_root).where(~is_among("load_ts", done))
+
+    # Written first, so the sightings in its notes always cover the schemas of the tables.
+    quarantine = warehouse.appended("quarantine", "evolved_lines")
+    earlier = {Sighting(*seen) for seen in quarantine.notes().get("sightings", [])}
+    sightings = _first_of_each(earlier | _sightings(lines))
+    feeds = {
+        feed: replace(feed, payload=widen_payload(feed.payload, _kinds(sightings, feed)))
+        for feed in FEEDS
+    }
+    parsed = materialize(without_usable_text(parse_lines(lines, list(feeds.values()))))
+    quarantine.append(unusable_lines(parsed).hint("rebalance", "load_ts"), sightings=sightings)
+
+    def append(declared: BronzeTable, target: WideningTable) -> DataFrame:
+        feed = feeds[declared.entries.feed]
+        table = with_new_fields(declared, feed)
+        entries = table.entries.of(as_documents(parsed, feed))
+        target.append(table.rows(entries).select(*table.columns))
+        return _column_report(table, target.read(), sightings)
+
+    appends = [partial(append, *pair) for pair in zip(bronze.TABLES, stored, strict=True)]
+    return union_all(run_together(spark, appends))
+
+
+def _sightings(lines: DataFrame) -> set[Sighting]:
+    """Look through the lines that have entries. The fields of an error message are no data."""
+    entry_path = F.coalesce(
+        *(F.when(F.col("feed") == feed.name, f"{feed.outer_list}[]") for feed in FEEDS)
     )
-    appends = [partial(_append_feed, warehouse, lines, feed, sightings, loads) for feed in FEEDS]
-    run_together(spark, appends)
-    return union_all(_column_report(warehouse, table) for table in bronze.TABLES)
-
-
-def _sightings(lines: DataFrame) -> list[Row]:
-    """Find the first load that shows each set of kinds at each path of each feed."""
+    plain_path = F.col("path").rlike(rf"\A(?:{_FIELD_NAME}+(?:\[\])?\.?)+\z")
     found = (
-        lines.where(F.col("feed").isin([feed.name for feed in FEEDS]))
-        .select("feed", "load_ts", F.inline(json_shapes.path_kinds("body")))
-        .where((F.col("kinds") != 0) & F.col("path").rlike(rf"\A(?:{_FIELD_NAME}+(?:\[\])?\.?)+\z"))
+        lines.select("feed", "load_ts", json_shapes.path_kinds("body").alias("shape"))
+        .withColumn("shape", F.when(F.array_contains("shape.path", entry_path), F.col("shape")))
+        .select("feed", "load_ts", F.inline("shape"))
         .groupBy("feed", "path", "kinds")
-        .agg(F.unix_micros(F.min("load_ts")).alias("load"))
+        .agg(F.unix_micros(F.min("load_ts")))
+        .where((F.col("kinds") != 0) & plain_path)
         .take(MAX_SIGHTINGS + 1)
     )
     if len(found) > MAX_SIGHTINGS:
         raise ValueError(f"the landed lines have over {MAX_SIGHTINGS} different fields")
-    return found
-
-
-def _append_feed(
-    warehouse: Warehouse, lines: DataFrame, feed: Feed, sightings: list[Row], loads: list[int]
-) -> None:
-    """Append a feed's new loads, in one write per table for each stretch with the same schema."""
-    tables = [table for table in bronze.TABLES if table.entries.feed == feed]
-    # Written last for each stretch, so its notes say how far all tables of the feed have come.
-    quarantine = warehouse.appended("quarantine", f"evolved_{feed.name}")
-    notes = quarantine.notes()
-    done = notes.get("loads", [])
-
-    def kinds_until(load: int) -> dict[str, int]:
-        kinds = dict(notes.get("kinds", {}))
-        for seen in sightings:
-            if seen.feed == feed.name and seen.load <= load:
-                kinds[seen.path] = kinds.get(seen.path, 0) | seen.kinds
-        return kinds
-
-    def append(payload: StructType, stretch: list[int]) -> None:
-        first, last = min(stretch, default=1), max(stretch, default=0)
-        chosen = lines.where(F.col("feed") == feed.name)
-        chosen = chosen.where(F.col("load_ts").between(instant(first), instant(last)))
-        widened = replace(feed, payload=payload)
-        parsed = materialize(without_usable_text(parse_lines(chosen, [widened])))
-        for table in (with_new_fields(table, widened) for table in tables):
-            entries = table.entries.of(as_documents(parsed, widened))
-            evolved_table(warehouse, table).append(table.rows(entries).select(*table.columns))
-        done.extend(stretch)
-        quarantine.append(unusable_lines(parsed), loads=done, kinds=kinds_until(last))
-
-    pending = sorted(set(loads) - set(done))
-    if not pending and not quarantine.exists():
-        append(feed.payload, [])
-    for payload, stretch in groupby(pending, lambda at: widen_payload(feed.payload, kinds_until(at))):
-        append(payload, list(stretch))
-
-
-def _column_report(warehouse: Warehouse, table: BronzeTable) -> DataFrame:
-    stored = evolved_table(warehouse, table)
-    rows, since = stored.read(), stored.typed_since()
-    declared_types = leaves(table.entries.feed.payload)
+    return {Sighting(*seen) for seen in found}
+
+
+def _first_of_each(sightings: set[Sighting]) -> list[Sighting]:
+    return sorted({seen[:3]: seen for seen in sorted(sightings, reverse=True)}.values())
+
+
+def _kinds(sightings: list[Sighting], feed: Feed) -> dict[str, int]:
+    kinds = defaultdict(int)
+    for seen in sightings:
+        if seen.feed == feed.name:
+            kinds[seen.path] |= seen.kinds
+    return kinds
+
+
+def _column_report(table: BronzeTable, rows: DataFrame, sightings: list[Sighting]) -> DataFrame:
+    feed, types = table.entries.feed, dict(rows.dtypes)
+    declared = leaves(feed.payload)
     columns = []
-    for field in rows.drop("doc_id", "load_ts").schema:
-        declared = declared_types.get(table.entries.fields.get(field.name))
-        retyped = declared == BIGINT and field.dataType != BIGINT
-        change = "added" if declared is None else "retyped" if retyped else "declared"
+    for name, path in table.entries.fields.items():
+        causes = [
+            seen.load
+            for seen in sightings
+            if (seen.feed, seen.path) == (feed.name, path)
+            and (path not in declared or _widen(declared[path], seen.kinds) != declared[path])
+        ]
+        change = "declared" if not causes else "retyped" if path in declared else "added"
         columns.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.lit(change).alias("change"),
-                instant(since.get(field.name)).alias("since_load_ts"),
-                F.count("*").alias("row_count"),
-                F.count(field.name).alias("filled_rows"),
-            )
+            f"""struct('{name}' AS column_name, '{types[name]}' AS data_type, '{change}' AS change,
+                timestamp_micros({min(causes, default="NULL")}) AS changed_at,
+                count(*) AS row_count, count(`{name}`) AS filled_rows)"""
         )
-    described = rows.agg(F.array(*columns).alias("columns"))
-    return described.select(F.lit(f"bronze_{table.name}").alias("table_name"), F.inline("columns"))
+    described = rows.selectExpr(f"array({', '.join(columns)}) AS columns")
+    return described.select(F.lit(table.step).alias("table_name"), F.inline("columns"))
+
+
+def _widen(declared: DataType, kinds: int) -> DataType:
+    """Return the type that holds the kinds in place of a declared integer or string."""
+    return TEXT if kinds & ~json_shapes.BIGINT else declared

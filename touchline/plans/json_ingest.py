@@ -70,7 +70,7 @@ def bronze_from_json_files(
     run_together(spark, [partial(table.store, run) for table in bronze.TABLES])
     subjects = [
         table.read(warehouse).select(
-            F.lit(f"bronze_{table.name}").alias("table_name"),
+            F.lit(table.step).alias("table_name"),
             "load_ts",
             F.col(_SUBJECTS[table.name]).alias("subject"),
         )

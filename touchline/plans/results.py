@@ -14,7 +14,9 @@ _TABLE_ENTRIES = Entries(
     STANDINGS,
     "standings[].table[]",
     {
+        "competition_id": "competition_id",
         "season_id": "season.id",
+        "season_start": "season.startDate",
         "winner": "season.winner",
         "type": "standings[].type",
         "club_id": "standings[].table[].team.id",

@@ -75,9 +75,10 @@ class People:
         return rows.withColumns({name: rule(column) for name, (column, rule) in self.rules.items()})
 
     def last_entries(self, rows: DataFrame, *per: str) -> DataFrame:
-        """Keep and clean the last bronze row of each person, or of each person and load or fetch."""
+        """Keep and clean each person's last bronze row, overall or ``per`` load or fetch."""
         identified = rows.select(*self.entries.fields, *LOAD_ORDER).dropna(subset=self.key)
-        return self.clean(keep_last(identified, [self.key, *per], FETCH_ORDER if per else LOAD_ORDER))
+        order = FETCH_ORDER if per else LOAD_ORDER
+        return self.clean(keep_last(identified, [self.key, *per], order))
 
     def observations(self, rows: DataFrame, at: str = "load_ts") -> DataFrame:
         """Say what each person's attributes were at each load, or at each fetch."""
@@ -202,11 +203,13 @@ class SilverTable:
     """A bronze table after ``refine``, which takes its rows and the source label.
 
     Attributes:
+        step: What the job and the warehouse step that build the table are called.
         appended: The table keeps every load. Otherwise each run replaces it.
         key: Bronze rows with a null in this column are set aside as rejects.
         technical: Stored columns that serve only later steps.
     """
 
+    step: str
     name: str
     bronze: BronzeTable
     refine: Callable[[DataFrame, str], DataFrame]
@@ -232,15 +235,23 @@ class SilverTable:
             run.warehouse.snapshot("silver", self.name).replace(rows)
 
     def _set_aside(self, run: Run) -> None:
-        rejects = self.bronze.read(run.warehouse).where(F.isnull(self.key))
+        loads = run.loads(self.bronze.entries.feed) if self.bronze.appended else None
+        rejects = self.bronze.read(run.warehouse, loads).where(F.isnull(self.key))
         run.warehouse.set_aside(self.name, rejects)
 
 
-DIM_CLUBS = SilverTable("dim_football_clubs", bronze.CLUBS_INFO, clean_clubs)
-DIM_MANAGERS = SilverTable("dim_managers", MANAGERS.bronze, MANAGERS.latest, key=MANAGERS.key)
-DIM_PLAYERS = SilverTable("dim_players", PLAYERS.bronze, PLAYERS.latest, key=PLAYERS.key)
-DIM_SEASON = SilverTable("dim_season", bronze.SEASON_INFO, stamp_seasons, appended=True)
+DIM_CLUBS = SilverTable("silver_dim_clubs", "dim_football_clubs", bronze.CLUBS_INFO, clean_clubs)
+DIM_MANAGERS = SilverTable(
+    "silver_dim_managers", "dim_managers", MANAGERS.bronze, MANAGERS.latest, key=MANAGERS.key
+)
+DIM_PLAYERS = SilverTable(
+    "silver_dim_players", "dim_players", PLAYERS.bronze, PLAYERS.latest, key=PLAYERS.key
+)
+DIM_SEASON = SilverTable(
+    "silver_dim_season", "dim_season", bronze.SEASON_INFO, stamp_seasons, appended=True
+)
 FACT_LEAGUE_STANDING = SilverTable(
+    "silver_fact_league_standing",
     "fact_league_standing",
     bronze.LEAGUE_STANDING,
     lambda rows, _label: standing_facts(rows),
@@ -248,6 +259,7 @@ FACT_LEAGUE_STANDING = SilverTable(
     technical=(),
 )
 FACT_TOP_SCORERS = SilverTable(
+    "silver_fact_top_scorers",
     "fact_top_scorers",
     bronze.TOP_SCORERS,
     lambda rows, _label: scorer_facts(rows, "load_ts"),
@@ -255,15 +267,7 @@ FACT_TOP_SCORERS = SilverTable(
     key="player_id",
 )
 
-# Each table under the name of the job that builds it.
-TABLES = {
-    "silver_dim_clubs": DIM_CLUBS,
-    "silver_dim_managers": DIM_MANAGERS,
-    "silver_dim_players": DIM_PLAYERS,
-    "silver_dim_season": DIM_SEASON,
-    "silver_fact_league_standing": FACT_LEAGUE_STANDING,
-    "silver_fact_top_scorers": FACT_TOP_SCORERS,
-}
+TABLES = (DIM_CLUBS, DIM_MANAGERS, DIM_PLAYERS, DIM_SEASON, FACT_LEAGUE_STANDING, FACT_TOP_SCORERS)
 
 
 def silver_dim_clubs(

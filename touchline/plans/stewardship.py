@@ -12,7 +12,7 @@ from touchline.operators.joins import lookup
 from touchline.operators.merge import conform, update_matched
 from touchline.operators.surrogate_keys import assign_keys, highest_key
 from touchline.plans import silver
-from touchline.plans.dimensions import CLUBS, PLAYERS
+from touchline.plans.dimensions import CLUBS, PLAYERS, club_names
 from touchline.plans.run import Run
 from touchline.sources.feeds import LOAD_ORDER, Feeds, read_side_input
 from touchline.sources.warehouse import CatalogTable
@@ -107,9 +107,9 @@ def player_corrections_merge(
     Applying the same corrections again finds nothing to change.
     """
     table = PLAYERS.merge(Run.of_all_loads(spark, input_root, warehouse_root))
-    if table.exists():
+    if loads := table.notes().get("loads"):
         corrections = read_side_input(spark, input_root, "corrections")
-        correct_players(table, corrections, _correction_time(table))
+        correct_players(table, corrections, max(loads) + CORRECTION_DELAY)
     return table.read()
 
 
@@ -118,12 +118,48 @@ def club_corrections_merge(
 ) -> DataFrame:
     """Overwrite club attributes with stewards' corrections, a day after the newest load."""
     table = CLUBS.merge(Run.of_all_loads(spark, input_root, warehouse_root))
-    if table.exists():
+    if loads := table.notes().get("loads"):
         corrections = read_side_input(spark, input_root, "corrections")
-        correct_clubs(table, corrections, _correction_time(table))
+        correct_clubs(table, corrections, max(loads) + CORRECTION_DELAY)
     return table.read()
 
 
+def corrections_triage(
+    spark: SparkSession, input_root: str, warehouse_root: str | None = None
+) -> DataFrame:
+    """Tell stewards what the merges make of each correction, so that none is ignored unnoticed.
+
+    The ``outcome`` is the first that applies of ``not_correctable`` (the field), ``no_record`` (no
+    id of the field's kind), ``unknown_record``, ``superseded`` and ``applied``.
+    """
+    feeds, field = Feeds(spark, input_root), F.col("field_name")
+    entity = F.when(field.isin(*CORRECTABLE_PLAYER_FIELDS), "player").when(
+        field.isin(*CORRECTABLE_CLUB_FIELDS), "club"
+    )
+    corrections = (
+        read_side_input(spark, input_root, "corrections")
+        .withColumn("entity", entity)
+        .withColumn("record_id", F.expr("decode(entity, 'player', player_id, 'club', club_id)"))
+    )
+    players = PLAYERS.current(feeds, warehouse_root).selectExpr("'player'", "player_id")
+    clubs = club_names(feeds, warehouse_root).selectExpr("'club'", "club_id")
+    target = ["entity", "record_id"]
+    winners = (
+        corrections.groupBy(*target, "field_name")
+        .agg(F.max_by("correction_id", F.struct("entered_at", "correction_id")).alias("winner"))
+        .join(players.union(clubs).toDF(*target), target, "left_semi")
+    )
+    outcome = (
+        F.when(F.isnull("entity"), "not_correctable")
+        .when(F.isnull("record_id"), "no_record")
+        .when(F.isnull("winner"), "unknown_record")
+        .when(F.col("winner") != F.col("correction_id"), "superseded")
+        .otherwise("applied")
+    )
+    judged = lookup(corrections, winners, [*target, "field_name"])
+    return judged.select("correction_id", *target, "field_name", outcome.alias("outcome"))
+
+
 def player_merge_preview(spark: SparkSession, input_root: str) -> DataFrame:
     """Say for each player what merging the newest load would do, without writing anything.
 
@@ -133,8 +169,8 @@ def player_merge_preview(spark: SparkSession, input_root: str) -> DataFrame:
     """
     feeds, players = Feeds(spark, input_root), silver.PLAYERS
     arriving = F.col("load_ts") == instant(feeds.newest_load(PLAYERS.feed))
-    entries = feeds.entries(players.entries).dropna(subset="player_id")
-    last = keep_last(entries.withColumn("arriving", arriving), ["player_id", "arriving"], LOAD_ORDER)
+    entries = feeds.entries(players.entries).withColumn("arriving", arriving)
+    last = keep_last(entries.dropna(subset="player_id"), ["player_id", "arriving"], LOAD_ORDER)
     state = F.struct(*players.attributes, record_hash(players.hashed).alias("hash"))
     sides = (
         players.clean(last)
@@ -159,7 +195,3 @@ def player_merge_preview(spark: SparkSession, input_root: str) -> DataFrame:
         F.col("old.hash").alias("old_hash"),
         F.col("new.hash").alias("new_hash"),
     )
-
-
-def _correction_time(table: CatalogTable) -> int:
-    return max(table.notes()["loads"]) + CORRECTION_DELAY

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from touchline.operators.dedupe import keep_last
 from touchline.operators.joins import lookup
 from touchline.operators.versions import join_abutting, to_versions, to_versions_by_period
-from touchline.plans.silver import MANAGERS, PLAYERS
-from touchline.sources.feeds import FETCH_ORDER, Entries, Feeds
+from touchline.plans.run import SOURCE_LABEL
+from touchline.plans.silver import CLUB_ENTRIES, MANAGERS, PLAYERS, clean_club_entries
+from touchline.sources.feeds import FETCH_ORDER, LOAD_ORDER, Entries, Feeds
 from touchline.sources.schemas import PLAYER_DETAILS
 
+_CLUB_TRACKED = ("football_club", "club_abbreviation", "venue", "club_website")
 _SQUADS = Entries(
     PLAYER_DETAILS, "teams[]", {"club_id": "teams[].id", "squad": "teams[].squad[].id"}
 )
@@ -82,6 +84,15 @@ def dim_players_with_departures(spark: SparkSession, input_root: str) -> DataFra
     return squad_memberships(Feeds(spark, input_root))
 
 
+def club_history(spark: SparkSession, input_root: str) -> DataFrame:
+    """Keep what the club dimension overwrites: each club's names, venues and sites over time."""
+    clubs = clean_club_entries(Feeds(spark, input_root).entries(CLUB_ENTRIES), SOURCE_LABEL)
+    listed = clubs.dropna(subset="club_id").select("club_id", *_CLUB_TRACKED, *LOAD_ORDER)
+    observed = keep_last(listed, ["club_id", "load_ts"], FETCH_ORDER).drop(*FETCH_ORDER)
+    versions = to_versions(observed, ["club_id"], _CLUB_TRACKED, at="load_ts")
+    return versions.select("club_id", *_CLUB_TRACKED, "valid_from", "valid_to", "is_current")
+
+
 def manager_spells(spark: SparkSession, input_root: str) -> DataFrame:
     """List who was in charge of each club, until the club named someone else or nobody."""
     return spells(Feeds(spark, input_root))

@@ -28,7 +28,8 @@ def standings_validation(
     document, so nothing but the failures is shuffled, to drop those of repeated documents.
     """
     entry = "standings[].table[]"
-    fields = {"club_id": f"{entry}.team.id"} | {name: f"{entry}.{name}" for name in PROVIDER_COUNTERS}
+    counters = {name: f"{entry}.{name}" for name in PROVIDER_COUNTERS}
+    fields = {"club_id": f"{entry}.team.id"} | counters
     entries = flatten(
         Feeds(spark, input_root).documents(STANDINGS, fields.values()),
         entry,
@@ -36,9 +37,8 @@ def standings_validation(
         keep=["doc_id", "load_ts"],
         positions=["group_no", "entry_no"],
     )
-    broken = F.array(*(F.when(test, rule) for rule, test in _standing_rules().items()))
     failing = (
-        entries.withColumn("rules", F.array_compact(broken))
+        entries.withColumn("rules", _broken(_standing_rules()))
         .where(F.size("rules") > 0)
         .drop("clubs_in_table")
         .distinct()
@@ -50,6 +50,28 @@ def standings_validation(
     )
 
 
+def scorers_validation(spark: SparkSession, input_root: str) -> DataFrame:
+    """Check scorer entries as the standings are checked, and list each broken rule.
+
+    A repeated document is checked once. Null assists and penalties mean 0 and break no rule.
+    """
+    view = silver.SCORER_ENTRIES.plus(players_in_list="scorers.player.id")
+    rules = {
+        "missing": F.greatest(*map(F.isnull, ("player_id", "club_id", "playedMatches", "goals"))),
+        "negative": F.least("playedMatches", "goals", "assists", "penalties") < 0,
+        "more_penalties_than_goals": F.col("penalties") > F.col("goals"),
+        "goals_without_matches": (F.col("goals") > 0) & (F.col("playedMatches") == 0),
+        "repeated_player": _stands_earlier("player_id", "players_in_list"),
+    }
+    return (
+        Feeds(spark, input_root)
+        .entries(view)
+        .withColumnRenamed("outer_no", "entry_no")
+        .select("doc_id", "entry_no", "player_id", F.explode(_broken(rules)).alias("rule"))
+        .distinct()
+    )
+
+
 def key_conflicts(spark: SparkSession, input_root: str) -> DataFrame:
     """Find players and managers that one load describes in several ways, even after cleaning.
 
@@ -108,13 +130,22 @@ def _standing_rules() -> dict[str, Column]:
         "games": exact["won"] + exact["draw"] + exact["lost"] != exact["playedGames"],
         "points": 3 * exact["won"] + exact["draw"] != exact["points"],
         "goal_difference": exact["goalsFor"] - exact["goalsAgainst"] != exact["goalDifference"],
-        "repeated_club": F.array_position("clubs_in_table", F.col("club_id")) < F.col("entry_no"),
+        "repeated_club": _stands_earlier("club_id", "clubs_in_table"),
     }
 
 
+def _stands_earlier(key: str, keys_in_list: str) -> Column:
+    return F.array_position(keys_in_list, F.col(key)) < F.col("entry_no")
+
+
+def _broken(rules: dict[str, Column]) -> Column:
+    return F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items())))
+
+
 def _freshest_clubs(feeds: Feeds, feed: Feed, fields: tuple[str, ...], name: str) -> DataFrame:
     """Return each club's most recently fetched fields, as a map column of the given name."""
     club = feed.club_path.removesuffix(".id")
     view = Entries.of_clubs(feed).plus(**{field: f"{club}.{field}" for field in fields})
     last = keep_last(feeds.entries(view).dropna(subset="club_id"), ["club_id"], FETCH_ORDER)
-    return last.select("club_id", F.map_from_arrays(F.lit(list(fields)), F.array(*fields)).alias(name))
+    by_field = F.map_from_arrays(F.lit(list(fields)), F.array(*fields))
+    return last.select("club_id", by_field.alias(name))

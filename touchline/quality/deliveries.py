@@ -48,7 +48,10 @@ def feed_delivery_report(spark: SparkSession, input_root: str) -> DataFrame:
     arrived = (
         lookup(documents, load_calendar(spark, loads), ["load_ts"])
         .groupBy(*slot)
-        .agg(*(c.alias(name) for name, c in counts.items()), F.max("fetched_at").alias("newest_fetch"))
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.max("fetched_at").alias("newest_fetch"),
+        )
     )
     expected = (
         delivered.select("competition_id")

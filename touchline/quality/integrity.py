@@ -37,9 +37,10 @@ def audit_history(versions: DataFrame, people: silver.People) -> DataFrame:
         | (F.min(start).over(from_last.rowsBetween(*before)) < end)
     )
     keyed = F.isnotnull(key)
+    rivalled = F.sum("current.rows").over(person) > 1
     problems = {
         "null_key": F.when(~keyed, F.col("all")),
-        "several_current": F.when(keyed & (F.sum("current.rows").over(person) > 1), F.col("current")),
+        "several_current": F.when(keyed & rivalled, F.col("current")),
         "overlap": F.when(keyed & overlaps, F.col("all")),
         "bad_hash": F.when(keyed, F.col("bad_hash")),
     }
@@ -87,10 +88,10 @@ def fact_orphans(
         F.lit("league_standing").alias("fact"),
         F.col("load_ts"),
     )
-    players = PLAYERS.rows(feeds, warehouse_root)
+    players = PLAYERS.sightings(feeds, warehouse_root, "club_id")
     known = [
         _ids(players, [("players", "player_id"), ("players", "club_id")]),
-        _ids(MANAGERS.rows(feeds, warehouse_root), [("managers", "club_id")]),
+        _ids(MANAGERS.sightings(feeds, warehouse_root, "club_id"), [("managers", "club_id")]),
         _ids(club_names(feeds, warehouse_root), [("clubs", "club_id")]),
     ]
     return (

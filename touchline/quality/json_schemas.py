@@ -40,7 +40,7 @@ def feed_schema_inference(spark: SparkSession, input_root: str) -> DataFrame:
 
 
 def feed_schema_drift(spark: SparkSession, input_root: str) -> DataFrame:
-    """Report per load the fields that the provider has ``added``, ``retyped`` or left ``missing``."""
+    """Report per load which fields of the JSON are ``added``, ``retyped`` or ``missing``."""
     declared = {feed.name: feed.payload for feed in FEEDS}
     findings = json_shapes.departures("body", "feed", declared)
     return (

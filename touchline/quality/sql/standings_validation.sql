@@ -4,7 +4,8 @@ SELECT doc_id, outer_no::INT AS group_no, inner_no::INT AS entry_no, team.id AS
             [team.id, playedGames, won, draw, lost, points, goalsFor, goalsAgainst, goalDifference],
             lambda value: value IS NULL
         )) > 0, 'missing', NULL),
-        if(least(playedGames, won, draw, lost, points, goalsFor, goalsAgainst) < 0, 'negative', NULL),
+        if(least(playedGames, won, draw, lost, points, goalsFor, goalsAgainst) < 0,
+            'negative', NULL),
         if(won::HUGEINT + draw + lost <> playedGames, 'games', NULL),
         if(3 * won::HUGEINT + draw <> points, 'points', NULL),
         if(goalsFor::HUGEINT - goalsAgainst <> goalDifference, 'goal_difference', NULL),

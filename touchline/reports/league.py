@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import rate
+from touchline.functions.times import parse_date
 from touchline.operators.dedupe import keep_last
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import rank_descending
 from touchline.plans.dimensions import SEASONS, club_names
 from touchline.plans.results import freshest_scorers, freshest_standings, table_entries
 from touchline.plans.silver import STANDING_COUNTERS
+from touchline.scratch import materialize
 from touchline.sources.feeds import FETCH_ORDER, LIST_POSITION, Feeds
 
 # What orders a league table, most important first.
@@ -50,7 +52,7 @@ def form(feeds: Feeds) -> DataFrame:
 def league_table_latest(
     spark: SparkSession, input_root: str, warehouse_root: str | None = None
 ) -> DataFrame:
-    """Rank every season's clubs by their freshest standing. Clubs level on all counts share a rank."""
+    """Rank every season's clubs by their freshest standing. Level clubs share a rank."""
     feeds = Feeds(spark, input_root)
     standings = freshest_standings(feeds, "position", *STANDING_COUNTERS)
     ranked = rank_descending(standings, ["season_id"], TABLE_ORDER, "table_rank")
@@ -72,6 +74,24 @@ def club_form(spark: SparkSession, input_root: str) -> DataFrame:
     return form(Feeds(spark, input_root))
 
 
+def club_competition_moves(spark: SparkSession, input_root: str) -> DataFrame:
+    """List the competitions that each club ``joined`` or ``left`` from one year to the next.
+
+    A season belongs to the year in which it starts. A year in which the club is in no table at all
+    is a gap in the coverage, not a move.
+    """
+    entries = table_entries(Feeds(spark, input_root), "competition_id", "season_start")
+    year = F.year(parse_date("season_start")).alias("year")
+    played = materialize(entries.select("club_id", "competition_id", year).dropna().distinct())
+    covered = played.select("club_id", "year").distinct()
+    a_year_on = {"year": F.col("year") + 1}
+    expected = played.withColumns(a_year_on)
+    joined = played.exceptAll(expected).withColumn("move", F.lit("joined"))
+    left = expected.exceptAll(played).withColumn("move", F.lit("left"))
+    comparable = covered.intersect(covered.withColumns(a_year_on))
+    return lookup(joined.union(left), comparable, ["club_id", "year"], "left_semi")
+
+
 def home_away_split(spark: SparkSession, input_root: str) -> DataFrame:
     """Compare each club's home and away record, from the freshest document that has both."""
     measures = {"games": "total_games_played", "points": "points", "goals": "total_goals_scored"}

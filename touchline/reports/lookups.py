@@ -20,10 +20,10 @@ def player_version_history(
 ) -> DataFrame:
     """List all versions of each player requested by id, numbered from the oldest."""
     number = F.row_number().over(Window.partitionBy("player_id").orderBy("valid_from"))
-    versions = PLAYERS.rows(Feeds(spark, input_root), warehouse_root).select(
+    requests = _requests(spark, input_root).select("lookup_id", "player_id")
+    versions = PLAYERS.rows_of(Feeds(spark, input_root), warehouse_root, requests).select(
         "player_id", number.cast("bigint").alias("version_no"), "player_name", *_VALIDITY
     )
-    requests = _requests(spark, input_root).select("lookup_id", "player_id")
     return lookup(requests, versions, ["player_id"], "inner").select(
         "lookup_id", "version_no", "player_id", "player_name", *_VALIDITY
     )
@@ -54,8 +54,8 @@ def player_as_of_lookup(
     spark: SparkSession, input_root: str, warehouse_root: str | None = None
 ) -> DataFrame:
     """Say what the warehouse held about each requested player at a moment, by default now."""
-    versions = PLAYERS.rows(Feeds(spark, input_root), warehouse_root)
     requests = _requests(spark, input_root).drop("player_name").dropna(subset="player_id")
+    versions = PLAYERS.rows_of(Feeds(spark, input_root), warehouse_root, requests)
     then_valid = F.nvl2("as_of", valid_at("as_of"), "is_current")
     return lookup(requests, versions, ["player_id"], condition=then_valid).select(
         "lookup_id",

@@ -1,6 +1,6 @@
 """Results and contracts of the managers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import rate
@@ -12,28 +12,36 @@ from touchline.reports.league import form
 from touchline.sources.feeds import Feeds
 
 
+def spell_results(feeds: Feeds) -> DataFrame:
+    """Credit each spell with the ``games`` and ``points`` that were loaded during it."""
+    per_load = (
+        form(feeds)
+        .groupBy("club_id", "load_ts")
+        .agg(F.sum("games").alias("games"), F.sum("points_gained").alias("points"))
+    )
+    in_charge = valid_at("load_ts", "spell_start", "spell_end")
+    return (
+        lookup(spells(feeds), per_load, ["club_id"], condition=in_charge)
+        .groupBy("club_id", "manager_id", "spell_start")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("games", "points")))
+    )
+
+
 def manager_records(
     spark: SparkSession, input_root: str, warehouse_root: str | None = None
 ) -> DataFrame:
     """Total each manager's games and points over all clubs, credited by who was then in charge."""
     feeds = Feeds(spark, input_root)
-    results = form(feeds).select("club_id", "load_ts", "games", "points_gained")
-    in_charge = valid_at("load_ts", "spell_start", "spell_end")
-    per_club = (
-        lookup(spells(feeds), results, ["club_id"], condition=in_charge)
-        .groupBy("manager_id", "club_id")
+    records = (
+        spell_results(feeds)
+        .groupBy("manager_id")
         .agg(
-            F.count_distinct("spell_start").alias("spells"),
+            F.count("*").alias("spells"),
+            F.count_distinct("club_id").alias("clubs"),
             F.sum("games").alias("games"),
-            F.sum("points_gained").alias("points"),
+            F.sum("points").alias("points"),
         )
     )
-    records = per_club.fillna(0, ["games", "points"]).groupBy("manager_id").agg(
-        F.sum("spells").alias("spells"),
-        F.count("*").alias("clubs"),
-        F.sum("games").alias("games"),
-        F.sum("points").alias("points"),
-    )
     names = MANAGERS.current(feeds, warehouse_root, "manager_name")
     return records.join(names, "manager_id", "left").select(
         "manager_id",
@@ -43,6 +51,22 @@ def manager_records(
     )
 
 
+def manager_change_effect(spark: SparkSession, input_root: str) -> DataFrame:
+    """Compare each new manager's points per game with those of the club's previous manager."""
+    club = Window.partitionBy("club_id").orderBy("spell_start")
+    pace = rate("points", "games")
+    changes = spell_results(Feeds(spark, input_root)).select(
+        "club_id",
+        F.col("spell_start").alias("changed_at"),
+        F.lag("manager_id").over(club).alias("old_manager_id"),
+        F.col("manager_id").alias("new_manager_id"),
+        F.lag("games").over(club).alias("games_before"),
+        F.col("games").alias("games_after"),
+        (pace - F.lag(pace).over(club)).alias("points_per_game_gained"),
+    )
+    return changes.where("old_manager_id != new_manager_id")
+
+
 def manager_contracts_expiring(
     spark: SparkSession, input_root: str, warehouse_root: str | None = None, within_days: int = 365
 ) -> DataFrame:

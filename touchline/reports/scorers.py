@@ -20,10 +20,11 @@ _CONTRIBUTIONS = ("goals", "assists", "penalties")
 def scorer_leaderboard(
     spark: SparkSession, input_root: str, warehouse_root: str | None = None, places: int = 10
 ) -> DataFrame:
-    """List every season's leading scorers by goals, then assists. Ties share a place and all stay."""
+    """List every season's leading scorers by goals, then assists. Ties share a place."""
     feeds = Feeds(spark, input_root)
-    scorers = freshest_scorers(feeds, "club_id", "playedMatches", "assists", "penalties")
-    ranked = rank_descending(clean_scorers(scorers), ["season_id"], ["goals", "assists"], "scorer_rank")
+    entries = freshest_scorers(feeds, "club_id", "playedMatches", "assists", "penalties")
+    scorers = clean_scorers(entries)
+    ranked = rank_descending(scorers, ["season_id"], ["goals", "assists"], "scorer_rank")
     leaders = ranked.where(F.col("scorer_rank") <= places)
     players = PLAYERS.current(feeds, warehouse_root, "player_name", "position")
     with_players = lookup(leaders, players, ["player_id"])
@@ -40,7 +41,9 @@ def scorer_leaderboard(
     )
 
 
-def goals_cube(spark: SparkSession, input_root: str, warehouse_root: str | None = None) -> DataFrame:
+def goals_cube(
+    spark: SparkSession, input_root: str, warehouse_root: str | None = None
+) -> DataFrame:
     """Total goals, assists and penalties by competition, position and nationality in every mix.
 
     ``grouping_level`` has a bit for each column that is summed over: 4, 2 and 1 in that order.

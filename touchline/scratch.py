@@ -15,7 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in the folder that the cluster shares.
+    """Return an unused path in the folder that the cluster shares, filed under this application.
 
     Only a session that runs on one machine may leave that folder unset. It then gets a temporary
     one, which is removed when the process ends.
@@ -25,7 +25,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _temporary_folder()
-    return f"{shared.rstrip('/')}/touchline/{purpose}-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    return f"{shared.rstrip('/')}/touchline-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ class Feeds:
 
     def entries(self, view: Entries) -> DataFrame:
         """Flatten a feed, reading only the leaves that the view names."""
-        return view.of(spread(self.documents(view.feed, view.paths), _DOCUMENT_BYTES_PER_TASK))
+        return view.of(spread_documents(self.documents(view.feed, view.paths)))
 
     def loads(self, *feeds: Feed) -> list[int]:
         """Return the load times of the given feeds, or of all five, oldest first."""
@@ -113,6 +113,11 @@ class Feeds:
         return reader.parquet(table_path(self.root, feed.table))
 
 
+def spread_documents(documents: DataFrame) -> DataFrame:
+    """Share a small scan out between the cores before its lists multiply the rows."""
+    return spread(documents, _DOCUMENT_BYTES_PER_TASK)
+
+
 def read_side_input(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(SIDE_INPUTS[table]).parquet(table_path(root, table))
 
@@ -137,5 +142,5 @@ def load_times(rows: DataFrame) -> list[int]:
 
 def load_calendar(spark: SparkSession, loads: list[int]) -> DataFrame:
     """Return each ``load_ts`` but the first with its ``previous_load_ts``."""
-    pairs = F.arrays_zip(instants(loads[1:]), instants(loads[:-1]))
-    return spark.range(1, numPartitions=1).select(F.inline(pairs).alias("load_ts", "previous_load_ts"))
+    pairs = F.inline(F.arrays_zip(instants(loads[1:]), instants(loads[:-1])))
+    return spark.range(1, numPartitions=1).select(pairs.alias("load_ts", "previous_load_ts"))

@@ -13,13 +13,14 @@ def escape_glob(path: str) -> str:
 
 
 class Folder:
-    """A folder given by URI. It need not exist yet; all names are relative to it."""
+    """A folder that need not exist yet. ``path`` is its full URI; all names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path_class(self.path).getFileSystem(settings)
+        given = self._path_class(path)
+        self._files = given.getFileSystem(settings)
+        self.path = self._files.makeQualified(given).toString().rstrip("/")
 
     def find(self, pattern: str) -> list[str]:
         """Return the sorted relative paths that match a glob pattern."""
@@ -39,6 +40,10 @@ class Folder:
         """Create a new file. An existing one is an error and is left as it is."""
         self._create(name, json.dumps(value).encode())
 
+    def make_folder(self, name: str) -> str:
+        self._files.mkdirs(self._child(name))
+        return f"{self.path}/{name}"
+
     def touch(self, name: str) -> None:
         """Create a new empty marker file."""
         self._create(name, b"")

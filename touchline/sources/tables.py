@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.functions.times import is_among
 from touchline.operators.merge import conform
 from touchline.operators.sets import union_all
 from touchline.scratch import materialize_and_measure
@@ -42,6 +43,8 @@ class SchemaMismatchError(ValueError):
 class FolderTable:
     """What all tables share: a sequence of complete writes, each with its schema and notes."""
 
+    kind: str
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
@@ -49,7 +52,7 @@ class FolderTable:
 
     def writes(self) -> list[str]:
         """Name the subfolders of the complete writes, oldest first."""
-        return [marker.split("/")[0] for marker in self._folder.find("*/_SUCCESS")]
+        return [_write_of(marker) for marker in self._folder.find("*/_SUCCESS")]
 
     def exists(self) -> bool:
         return bool(self.writes())
@@ -62,6 +65,20 @@ class FolderTable:
     def schema(self, write: str | None = None) -> StructType:
         return StructType.fromJson(self._description(write or self._last_write())["schema"])
 
+    def obsolete(self) -> list[str]:
+        """List the folders of superseded and failed writes, for a retention policy to expire."""
+        writes = self.writes()
+        if not writes:
+            return []
+        kind = self._description(writes[-1])["kind"]
+        in_use = set(writes if kind == LoadTable.kind else writes[-1:])
+        if kind == BucketedTable.kind:
+            in_use |= {_write_of(name) for name in dict(self._parts()).values()}
+        begun = map(_write_of, self._folder.find(f"*/{_DESCRIPTION}"))
+        # A write with a number beyond the last complete one may still be going on.
+        ended = {write for write in begun if _number(write) <= _number(writes[-1])}
+        return [f"{self.path}/{write}" for write in sorted(ended - in_use)]
+
     def _last_write(self) -> str:
         writes = self.writes()
         if not writes:
@@ -74,10 +91,14 @@ class FolderTable:
     def _write(self, rows: DataFrame, notes: dict[str, Any]) -> str:
         """Add a write, with one subfolder per value of the part column if there is one."""
         earlier = self.writes()
-        number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
+        number = _number(earlier[-1]) + 1 if earlier else 1
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         schema = rows.drop(_PART).schema.toNullable()
-        description = {"schema": schema.jsonValue(), "notes": self.notes() | notes}
+        description = {
+            "kind": self.kind,
+            "schema": schema.jsonValue(),
+            "notes": (self._description(earlier[-1])["notes"] if earlier else {}) | notes,
+        }
         self._folder.write_json(f"{name}/{_DESCRIPTION}", description)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             f"{self.path}/{name}",
@@ -90,7 +111,7 @@ class FolderTable:
         """List the value and the subfolder of every completely written part, oldest first."""
         complete = set(self.writes())
         found = self._folder.find(f"*/{_PART}=*")
-        return [(int(name.split("=")[1]), name) for name in found if name.split("/")[0] in complete]
+        return [(int(name.split("=")[1]), name) for name in found if _write_of(name) in complete]
 
     def _scan(self, subfolders: Sequence[str], schema: StructType) -> DataFrame:
         if not subfolders:
@@ -102,6 +123,8 @@ class FolderTable:
 class SnapshotTable(FolderTable):
     """A table whose rows and schema are replaced by every write."""
 
+    kind = "snapshot"
+
     def replace(self, rows: DataFrame, split_by: Column | None = None, **notes: Any) -> None:
         """Make ``rows`` the content, in separate files for each value of ``split_by`` if given."""
         self._write(rows if split_by is None else rows.withColumn(_PART, split_by), notes)
@@ -118,10 +141,12 @@ class SnapshotTable(FolderTable):
 class LoadTable(FolderTable):
     """A table that grows load by load, with each load in folders of its own."""
 
+    kind = "appended"
+
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add the rows of those loads (``load_ts``) that the table does not hold yet."""
         if stored := self.loads():
-            rows = rows.where(f"unix_micros(load_ts) NOT IN ({', '.join(map(str, stored))})")
+            rows = rows.where(~is_among("load_ts", stored))
         self._add(rows, notes)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -168,27 +193,13 @@ class WideningTable(LoadTable):
 
     def read(self, loads: Collection[int] | None = None) -> DataFrame:
         """Scan each write with its own schema, and present all in the newest one."""
-        newest = self.schema()
+        newest, schemas = self.schema(), {write: self.schema(write) for write in self.writes()}
         by_schema = defaultdict(list)
-        for load, name, schema in self._typed_parts():
-            if loads is None or load in loads:
-                by_schema[schema].append(name)
+        for name in self._folders(loads):
+            by_schema[schemas[_write_of(name)]].append(name)
         scans = [conform(self._scan(names, schema), newest) for schema, names in by_schema.items()]
         return union_all(scans or [no_rows(self.spark, newest)])
 
-    def typed_since(self) -> dict[str, int]:
-        """Return for each column the oldest load that is stored with its present type."""
-        newest, since = self.schema(), {}
-        for load, _, schema in self._typed_parts():
-            for field in schema.fields:
-                if field in newest.fields:
-                    since[field.name] = min(load, since.get(field.name, load))
-        return since
-
-    def _typed_parts(self) -> list[tuple[int, str, StructType]]:
-        schemas = {write: self.schema(write) for write in self.writes()}
-        return [(load, name, schemas[name.split("/")[0]]) for load, name in self._parts()]
-
     def _admit(self, rows: DataFrame) -> DataFrame:
         """Refuse rows whose schema could not present the earlier loads."""
         arriving = dict(rows.dtypes)
@@ -206,6 +217,8 @@ class BucketedTable(FolderTable):
     The number of buckets is fixed by the first write. It defaults to the cluster's cores.
     """
 
+    kind = "bucketed"
+
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None
     ):
@@ -241,4 +254,13 @@ class BucketedTable(FolderTable):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a relation that the optimizer knows to be empty, and removes from joins."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    nulls = spark.range(1).select(F.lit(None).cast(schema.toNullable()).alias("row"))
+    return nulls.select("row.*").where(F.lit(False))
+
+
+def _number(write: str) -> int:
+    return int(write.split("-")[0])
+
+
+def _write_of(relative_path: str) -> str:
+    return relative_path.split("/")[0]

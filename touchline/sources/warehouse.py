@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.scratch import scratch_path
-from touchline.sources.filesystem import escape_glob
-from touchline.sources.tables import BucketedTable, LoadTable, SnapshotTable, no_rows
+from touchline.sources.filesystem import Folder, escape_glob
+from touchline.sources.tables import BucketedTable, FolderTable, LoadTable, SnapshotTable, no_rows
 
 
 class CatalogTable(SnapshotTable):
@@ -29,7 +29,7 @@ class CatalogTable(SnapshotTable):
         if self.exists():
             self._register(self.location(), self.schema())
         else:
-            self._register(f"{self.path}/empty", schema)
+            self._register(self._folder.make_folder("empty"), schema)
 
     def replace(self, rows: DataFrame, split_by: Column | None = None, **notes: Any) -> None:
         super().replace(rows, split_by, **notes)
@@ -62,7 +62,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
+        # As a full URI, because the catalog would resolve a relative path against its own folder.
+        self.root = Folder(spark, root or scratch_path(spark, "warehouse")).path
         if escape_glob(self.root) != self.root:
             raise ValueError(f"Spark would read the warehouse root {self.root} as a glob pattern")
         # One database per root, so that several warehouses can share a catalog.
@@ -101,6 +102,15 @@ class Warehouse:
         """Keep the rows that a step cannot use, once per load and gathered into few files."""
         self.appended(zone, name).append(rows.hint("rebalance", "load_ts"))
 
+    def obsolete_folders(self) -> list[str]:
+        """List what no table needs any more. Removing it is left to the warehouse's owner."""
+        tables = Folder(self.spark, self.root).find("*/*")
+        return [
+            folder
+            for table in tables
+            for folder in FolderTable(self.spark, f"{self.root}/{table}").obsolete()
+        ]
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -12,7 +12,7 @@ from touchline.operators.surrogate_keys import assign_keys, highest_key
 from touchline.plans import silver
 from touchline.plans.dimensions import CLUBS, PLAYERS, Dimension
 from touchline.plans.run import SOURCE_LABEL
-from touchline.sources.feeds import FETCH_ORDER, LOAD_ORDER
+from touchline.sources.feeds import FETCH_ORDER, LOAD_ORDER, spread_documents
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.runner import DEFAULT_OPTIONS, StreamOptions
 
@@ -54,15 +54,15 @@ def stream_dim_players_history(
     every load is kept, and the buckets that a batch touches are versioned again from these. A
     version that remains keeps its surrogate key, and no key is ever given out twice.
     """
-    warehouse = Warehouse(spark, warehouse_root)
+    warehouse, view = Warehouse(spark, warehouse_root), PLAYERS.origin.entries
     key, surrogate_key, people = PLAYERS.key, PLAYERS.surrogate_key, PLAYERS.people
     listings = warehouse.bucketed("live", "player_listings", [key], options.buckets)
     history = warehouse.bucketed("live", PLAYERS.name, [key], listings.buckets)
     last_per_load = partial(keep_last, keys=[key, "load_ts"], order=FETCH_ORDER)
 
     def restate(entries: DataFrame) -> None:
-        listed = people.last_entries(entries, "load_ts").select(key, *people.attributes, *LOAD_ORDER)
-        touched = listings.upsert(listed, last_per_load)
+        last = people.last_entries(entries, "load_ts")
+        touched = listings.upsert(last.select(key, *people.attributes, *LOAD_ORDER), last_per_load)
         versions = PLAYERS.versions(listings.read(touched))
         if history.exists():
             known = history.read(touched).select(key, "valid_from", surrogate_key)
@@ -71,13 +71,13 @@ def stream_dim_players_history(
         keyed = conform(assign_keys(versions, surrogate_key, after=given), PLAYERS.schema)
         history.replace_buckets(keyed, highest_key=max(given, highest_key(keyed, surrogate_key)))
 
-    def absorb(entries: DataFrame, batch_id: int) -> None:
+    def absorb(documents: DataFrame, batch_id: int) -> None:
+        entries = view.of(spread_documents(documents))
         set_aside = partial(_set_aside, warehouse, PLAYERS, entries, batch_id)
         run_together(spark, [partial(restate, entries), set_aside])
 
-    view = people.bronze.entries
-    entries = view.of(options.documents(spark, input_root, view.feed, view.paths))
-    options.run(entries, warehouse, PLAYERS.name, absorb)
+    documents = options.documents(spark, input_root, view.feed, view.paths)
+    options.run(documents, warehouse, PLAYERS.name, absorb)
     return history.read()
 
 

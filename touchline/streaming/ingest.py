@@ -37,8 +37,7 @@ def stream_json_ingest(
         parsed = materialize(batch)
         entries = view.of(as_documents(parsed, PLAYER_DETAILS))
         rows = entries.select(F.col("doc_id").alias("line_id"), "load_ts", *view.fields)
-        appends = [(players, rows), (quarantine, unusable_lines(parsed))]
-        run_together(spark, [partial(table.append_batch, new, batch_id) for table, new in appends])
+        _append_each({players: rows, quarantine: unusable_lines(parsed)}, batch_id)
 
     lines = options.read(spark, input_root, "landing_lines", SIDE_INPUTS["landing_lines"])
     parsed = parse_lines(lines.where(F.col("feed") == PLAYER_DETAILS.name), [PLAYER_DETAILS])
@@ -69,10 +68,9 @@ def stream_fact_top_scorers(
         placed = entries.withColumn("place", F.when(F.isnull("player_id"), F.col("outer_no")))
         scorers = keep_last(placed, ["doc_id", "player_id", "place"], LIST_POSITION)
         new = _unseen(silver.clean_scorers(scorers), ["doc_id"], [facts, rejects], batch_id)
-        linked = materialize(lookup(new, players, ["player_id"]).select(*columns, "player_valid_from"))
-        known = F.isnotnull("player_sk")
-        appends = [(facts, linked.where(known)), (rejects, linked.where(~known))]
-        run_together(spark, [partial(table.append_batch, rows, batch_id) for table, rows in appends])
+        linked = lookup(new, players, ["player_id"]).select(*columns, "player_valid_from")
+        linked, known = materialize(linked), F.isnotnull("player_sk")
+        _append_each({facts: linked.where(known), rejects: linked.where(~known)}, batch_id)
 
     view = silver.SCORER_ENTRIES
     entries = view.of(options.documents(spark, input_root, view.feed, view.paths))
@@ -102,7 +100,8 @@ def stream_feed_activity(
         return rows.groupBy(*keys).agg(documents, entries, worst_delay)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        ledger.append_batch(_unseen(batch.distinct(), ["feed", "doc_id"], [ledger], batch_id), batch_id)
+        unseen = _unseen(batch.distinct(), ["feed", "doc_id"], [ledger], batch_id)
+        ledger.append_batch(unseen, batch_id)
         if batch_id > activity.notes().get("batch_id", -1):
             new = ledger.read_last_write().withColumn("documents", F.lit(1))
             activity.upsert(total(new), total, batch_id=batch_id)
@@ -125,6 +124,11 @@ def stream_feed_activity(
     return weekly.agg(documents, F.count("*").alias("competitions"), entries, worst_delay)
 
 
+def _append_each(additions: dict[LoadTable, DataFrame], batch_id: int) -> None:
+    appends = [partial(table.append_batch, rows, batch_id) for table, rows in additions.items()]
+    run_together(next(iter(additions)).spark, appends)
+
+
 def _unseen(rows: DataFrame, keys: list[str], tables: list[LoadTable], batch_id: int) -> DataFrame:
     """Drop the documents that earlier batches have put into any of the tables.
 

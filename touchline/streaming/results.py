@@ -28,20 +28,17 @@ def stream_league_table(
     warehouse_root: str | None = None,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Keep the freshest standing of every season and club. Stale documents never overwrite it.
-
-    The streaming state holds one row per season and club, like the table itself.
-    """
+    """Keep the freshest standing of every season and club. Stale documents never overwrite it."""
     warehouse, keys = Warehouse(spark, warehouse_root), ["season_id", "club_id"]
     table = warehouse.bucketed("live", "league_table", keys, options.buckets)
     freshest = partial(keep_last, keys=keys, order=FETCH_ORDER)
 
-    def absorb(updated: DataFrame, _batch_id: int) -> None:
-        table.upsert(updated, freshest)
+    def absorb(entries: DataFrame, _batch_id: int) -> None:
+        table.upsert(freshest(entries), freshest)
 
     view = table_view("position", *STANDING_COUNTERS)
     entries = named_entries(view.of(options.documents(spark, input_root, view.feed, view.paths)))
-    options.run(freshest(entries.drop("type")), warehouse, "league_table", absorb, mode="update")
+    options.run(entries.drop("type"), warehouse, "league_table", absorb)
     return table.read().select(*keys, "fetched_at", "position", *STANDING_COUNTERS)
 
 
@@ -123,8 +120,8 @@ def _new_bests(reports: DataFrame) -> DataFrame:
     )
     excess = F.col("goals") - F.coalesce(F.max("goals").over(earlier), F.lit(0))
     origin = ("first.club_id", "first.doc_id", "first.fetched_at")
-    events = first_reports.select("season_id", "player_id", "goals", excess.alias("new_goals"), *origin)
-    return events.where("new_goals > 0")
+    events = first_reports.withColumn("new_goals", excess).where("new_goals > 0")
+    return events.select("season_id", "player_id", "goals", "new_goals", *origin)
 
 
 def _filed(documents: DataFrame, is_table: bool, clubs: str) -> DataFrame:

@@ -50,10 +50,9 @@ class StreamOptions:
         warehouse: Warehouse,
         name: str,
         absorb: Callable[[DataFrame, int], None],
-        mode: str = "append",
     ) -> None:
         """Hand each micro-batch and its id to ``absorb``, going on from the last checkpoint."""
-        writer = stream.writeStream.outputMode(mode).foreachBatch(absorb)
+        writer = stream.writeStream.foreachBatch(absorb)
         writer = writer.option("checkpointLocation", warehouse.path("checkpoints", name))
         if self.poll_interval:
             writer = writer.trigger(processingTime=self.poll_interval)
