@@ -44,6 +44,11 @@ def test_a_fan_out_join_is_whole_and_shares_the_hot_key_between_tasks(spark):
     assert max(shares) < 0.4 * sum(shares)
 
 
+def test_a_fan_out_join_drops_a_hot_key_that_one_side_lacks(spark):
+    left, right = skewed(spark, 3000, "a"), skewed(spark, 90, "b").where("key > 0")
+    assert_same_rows(fan_out_join([left, right], ["key"], cell_rows=100), left.join(right, "key"))
+
+
 def test_ranks_from_counts_equal_a_window_rank(spark):
     scores = ("nullif(n % 7, 3) AS a", "nullif(n % 4, 1) AS b")
     rows = skewed(spark, 3000, "n").dropna().selectExpr("*", *scores)

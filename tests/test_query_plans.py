@@ -47,7 +47,7 @@ def test_the_first_upsert_into_a_table_needs_no_join(spark, settings):
 def test_only_the_leaves_in_use_are_read(spark, awkward_root, settings):
     plan = plan_of(player_transfers(spark, awkward_root), settings)
     assert "teams:array<struct<id:bigint,squad:array<struct<id:bigint>>>>" in plan
-    assert "partial_max_by" in plan
+    assert "partial_max(" in plan
 
 
 def test_one_load_is_flattened_without_a_shuffle_or_other_loads(spark, awkward_root, settings):

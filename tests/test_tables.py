@@ -113,8 +113,9 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
     assert len(before - set(table.read().inputFiles())) == 1
 
     assert table.obsolete() == []
+    superseded = f"{table.path}/{table.last_write()}"
     table.upsert(ones.where("id = 7"), add_up)
-    assert table.obsolete() == [f"{table.path}/{table.writes()[1]}"]
+    assert table.obsolete() == [superseded]
 
 
 def test_the_catalog_follows_the_files(spark, warehouse):

@@ -16,10 +16,10 @@ def keep_last(
     """Keep, whole, each key's row that sorts last by ``order``. Null is a key like any other.
 
     ``totals`` are aggregates over all rows of the key. Each adds a column, or replaces the kept
-    row's column of that name. Works on streams too.
+    row's column of that name. Ties in ``order`` are decided by the remaining columns.
     """
     payload = [name for name in rows.columns if name not in keys and name not in totals]
-    last = F.max_by(F.struct(*payload), F.struct(*order)).alias("_last")
+    last = F.max(F.struct(*dict.fromkeys([*order, *payload]))).alias("_last")
     named = [total.alias(name) for name, total in totals.items()]
     columns = dict.fromkeys([*rows.columns, *totals])
     return (

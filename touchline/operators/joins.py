@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from touchline.operators.sets import union_all
 from touchline.scratch import materialize_and_measure
 
-# Output rows for which one more task is worth starting, and the most that one should produce.
+# The rows for which one more task is worth starting, and the most that one should handle.
 _MIN_TASK_ROWS = 50_000
 _MAX_TASK_ROWS = 5_000_000
 
@@ -59,23 +59,23 @@ def fan_out_join(
     Args:
         size_column: Adds a column of this name with the number of output rows of the row's key.
     """
-    sizes, output_rows = _measure_keys(sides, keys, cell_rows)
-    grids = sizes.where(F.col("_rows") > cell_rows).drop("_rows")
+    sides = [side.dropna(subset=list(keys)) for side in sides]
+    sizes, work = _measure_keys(sides, keys, cell_rows)
+    grids = sizes.where(F.col("_work") > cell_rows).select(*keys, "_slices")
     if size_column:
-        totals = sizes.select(*keys, F.col("_rows").alias(size_column))
-        sides = [sides[0].join(totals, list(keys)), *sides[1:]]
-    cores = sides[0].sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, output_rows // _MIN_TASK_ROWS), output_rows // _MAX_TASK_ROWS, 1)
+        sides[0] = sides[0].join(sizes.select(*keys, F.col("_rows").alias(size_column)), list(keys))
+    tasks = _tasks_for(work, cores=sizes.sparkSession.sparkContext.defaultParallelism)
     axes = [f"_axis_{number}" for number in range(len(sides))]
 
     placed = []
     for own_axis, side in enumerate(sides):
         row_hash = F.xxhash64(*side.columns)
-        side = side.join(grids, list(keys), "left")
+        # A hot key that some side lacks yields nothing, and is not shuffled at all.
+        side = side.join(grids, list(keys), "left").where("array_contains(_slices, 0) IS NOT TRUE")
         for number, axis in enumerate(axes):
-            slices = F.coalesce(F.col("_slices")[number], F.lit(1))
-            every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-            own_slice = F.pmod(row_hash, slices)
+            slices = f"greatest(_slices[{number}], 1)"
+            every_slice = F.expr(f"explode(sequence(0, {slices} - 1))")
+            own_slice = F.pmod(row_hash, F.expr(slices))
             side = side.withColumn(axis, own_slice if number == own_axis else every_slice)
         placed.append(side.drop("_slices").repartition(tasks, *keys, *axes))
     return reduce(lambda left, right: left.join(right, [*keys, *axes]), placed).drop(*axes)
@@ -83,19 +83,26 @@ def fan_out_join(
 
 def _measure_keys(
     sides: Sequence[DataFrame], keys: Sequence[str], cell_rows: int
-) -> tuple[DataFrame, int]:
-    """Return each key's output rows and slices per side, and the output rows of the whole join."""
+) -> tuple[DataFrame, float]:
+    """Return each key's output rows, work (rows in and out) and slices, and the total work."""
     slice_rows = math.ceil(cell_rows ** (1 / len(sides)))
     tagged = [side.select(*keys, F.lit(number).alias("_side")) for number, side in enumerate(sides)]
     counts = [F.count_if(F.col("_side") == number) for number in range(len(sides))]
-    sized = (
+    rows = reduce(mul, (count.cast("double") for count in counts))
+    sizes = (
         union_all(tagged)
-        .dropna(subset=list(keys))
         .groupBy(*keys)
         .agg(
+            rows.alias("_rows"),
+            (rows + F.count("*")).alias("_work"),
             F.array(*(F.ceil(count / slice_rows) for count in counts)).alias("_slices"),
-            reduce(mul, (count.cast("double") for count in counts)).alias("_rows"),
         )
     )
-    sized, measured = materialize_and_measure(sized, rows=F.sum("_rows"))
-    return sized, int(measured["rows"] or 0)
+    sizes, measured = materialize_and_measure(sizes, work=F.sum("_work"))
+    return sizes, measured["work"] or 0
+
+
+def _tasks_for(work: float, cores: int) -> int:
+    """Use fewer tasks than cores for little work, and whole waves of them otherwise."""
+    waves = math.ceil(work / (cores * _MAX_TASK_ROWS))
+    return max(1, min(waves * cores, int(work // _MIN_TASK_ROWS)))

@@ -56,9 +56,11 @@ def with_file_numbers(stored: DataFrame, order_by: str) -> DataFrame:
 def spread(scan: DataFrame, bytes_per_task: int) -> DataFrame:
     """Deal a small input out to idle cores ahead of work that costs far more than reading it.
 
-    A large input already has enough splits and is returned as it is, without a shuffle.
+    An input that is large or has many files already keeps them busy, and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size >= cores * _SMALL_INPUT_BYTES:
+        return scan
     tasks = min(cores, size // bytes_per_task)
-    return scan.repartition(tasks) if tasks > 1 and size < cores * _SMALL_INPUT_BYTES else scan
+    return scan.repartition(tasks) if tasks >= 2 * max(1, len(scan.inputFiles())) else scan

@@ -14,7 +14,7 @@ def rank_descending(
     """Add 1 plus the number of the group's rows that are strictly ahead. Nulls rank last.
 
     The rows are counted per distinct score, and only these counts are sorted. So a group's window
-    is as long as its range of scores, however many rows it has.
+    is as long as its range of scores, however many rows it has. Groups must not be null.
     """
     scored = rows.withColumn("_score", F.struct(*scores))
     better = (

@@ -102,7 +102,7 @@ def fact_orphans(
             F.min("load_ts").alias("first_load_ts"),
             F.max("load_ts").alias("last_load_ts"),
         )
-        .join(union_all(known).distinct().hint("merge"), ["id", "dimension", "column"], "left_anti")
+        .join(union_all(known).distinct(), ["id", "dimension", "column"], "left_anti")
         .withColumnRenamed("id", "missing_id")
         .select("fact", "dimension", "missing_id", "row_count", "first_load_ts", "last_load_ts")
     )

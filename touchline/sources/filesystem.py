@@ -29,6 +29,9 @@ class Folder:
         paths = (match.getPath().toString() for match in matches or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._child(name))
         try:

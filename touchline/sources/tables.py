@@ -13,7 +13,7 @@ a stopped run leaves that state in place. A table takes one writer at a time.
 
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,7 @@ from touchline.operators.sets import union_all
 from touchline.scratch import materialize_and_measure
 from touchline.sources.filesystem import Folder
 
+_WRITE = "[0-9]*-*"
 _DESCRIPTION = "_write.json"
 _PART = "table_part"
 _WIDENINGS = (
@@ -50,54 +51,64 @@ class FolderTable:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def writes(self) -> list[str]:
-        """Name the subfolders of the complete writes, oldest first."""
-        return [_write_of(marker) for marker in self._folder.find("*/_SUCCESS")]
+    def last_write(self) -> str | None:
+        """Name the subfolder of the newest complete write."""
+        return next(self._writes(), None)
 
     def exists(self) -> bool:
-        return bool(self.writes())
+        return self.last_write() is not None
 
     def notes(self) -> dict[str, Any]:
         """Return the writers' bookkeeping, which changes together with the rows or not at all."""
-        writes = self.writes()
-        return self._description(writes[-1])["notes"] if writes else {}
+        write = self.last_write()
+        return self._description(write)["notes"] if write else {}
 
     def schema(self, write: str | None = None) -> StructType:
-        return StructType.fromJson(self._description(write or self._last_write())["schema"])
+        return StructType.fromJson(self._description(write or self._required_write())["schema"])
+
+    def read_last_write(self) -> DataFrame:
+        write = self._required_write()
+        return self._scan([write], self.schema(write))
 
     def obsolete(self) -> list[str]:
         """List the folders of superseded and failed writes, for a retention policy to expire."""
-        writes = self.writes()
-        if not writes:
+        last = self.last_write()
+        if last is None:
             return []
-        kind = self._description(writes[-1])["kind"]
-        in_use = set(writes if kind == LoadTable.kind else writes[-1:])
-        if kind == BucketedTable.kind:
-            in_use |= {_write_of(name) for name in dict(self._parts()).values()}
-        begun = map(_write_of, self._folder.find(f"*/{_DESCRIPTION}"))
+        description, in_use = self._description(last), {last}
+        if description["kind"] == LoadTable.kind:
+            in_use.update(self._writes())
+        if description["kind"] == BucketedTable.kind:
+            buckets = range(description["notes"]["buckets"])
+            in_use.update(map(_write_of, self._newest_parts(buckets)))
         # A write with a number beyond the last complete one may still be going on.
-        ended = {write for write in begun if _number(write) <= _number(writes[-1])}
+        ended = {write for write in self._folder.find(_WRITE) if _number(write) <= _number(last)}
         return [f"{self.path}/{write}" for write in sorted(ended - in_use)]
 
-    def _last_write(self) -> str:
-        writes = self.writes()
-        if not writes:
+    def _writes(self) -> Iterator[str]:
+        """Yield the complete writes, newest first."""
+        return filter(self._is_complete, reversed(self._folder.find(_WRITE)))
+
+    def _is_complete(self, write: str) -> bool:
+        return self._folder.has(f"{write}/_SUCCESS")
+
+    def _required_write(self) -> str:
+        write = self.last_write()
+        if write is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return writes[-1]
+        return write
 
     def _description(self, write: str) -> dict[str, Any]:
         return self._folder.read_json(f"{write}/{_DESCRIPTION}")
 
     def _write(self, rows: DataFrame, notes: dict[str, Any]) -> str:
         """Add a write, with one subfolder per value of the part column if there is one."""
-        earlier = self.writes()
-        number = _number(earlier[-1]) + 1 if earlier else 1
-        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        schema = rows.drop(_PART).schema.toNullable()
+        last = self.last_write()
+        name = f"{_number(last) + 1 if last else 1:08d}-{uuid.uuid4().hex[:8]}"
         description = {
             "kind": self.kind,
-            "schema": schema.jsonValue(),
-            "notes": (self._description(earlier[-1])["notes"] if earlier else {}) | notes,
+            "schema": rows.drop(_PART).schema.toNullable().jsonValue(),
+            "notes": (self._description(last)["notes"] if last else {}) | notes,
         }
         self._folder.write_json(f"{name}/{_DESCRIPTION}", description)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
@@ -107,11 +118,17 @@ class FolderTable:
         )
         return name
 
-    def _parts(self) -> list[tuple[int, str]]:
-        """List the value and the subfolder of every completely written part, oldest first."""
-        complete = set(self.writes())
-        found = self._folder.find(f"*/{_PART}=*")
-        return [(int(name.split("=")[1]), name) for name in found if _write_of(name) in complete]
+    def _parts(self, write: str) -> dict[int, str]:
+        return {_part_of(name): name for name in self._folder.find(f"{write}/{_PART}=*")}
+
+    def _newest_parts(self, wanted: Collection[int]) -> list[str]:
+        """Find the newest subfolder of each wanted part, going back only as far as is needed."""
+        found: dict[int, str] = {}
+        for write in self._writes():
+            found = self._parts(write) | found
+            if all(part in found for part in wanted):
+                break
+        return [found[part] for part in wanted if part in found]
 
     def _scan(self, subfolders: Sequence[str], schema: StructType) -> DataFrame:
         if not subfolders:
@@ -131,11 +148,10 @@ class SnapshotTable(FolderTable):
 
     def location(self) -> str:
         """Return the plain Parquet folder that holds the current content."""
-        return f"{self.path}/{self._last_write()}"
+        return f"{self.path}/{self._required_write()}"
 
     def read(self) -> DataFrame:
-        write = self._last_write()
-        return self._scan([write], self.schema(write))
+        return self.read_last_write()
 
 
 class LoadTable(FolderTable):
@@ -155,7 +171,7 @@ class LoadTable(FolderTable):
             self._add(rows, {"batch_id": batch_id})
 
     def loads(self) -> list[int]:
-        return sorted({load for load, _ in self._parts()})
+        return sorted(set(map(_part_of, self._folders(None))))
 
     def read(self, loads: Collection[int] | None = None) -> DataFrame:
         """Scan the table, or only the folders of the given loads."""
@@ -163,17 +179,16 @@ class LoadTable(FolderTable):
 
     def read_before_batch(self, batch_id: int, loads: Collection[int]) -> DataFrame:
         """Scan loads as they were before a micro-batch, even when that is being replayed."""
-        folders, last = self._folders(loads), self._last_write()
+        folders, last = self._folders(loads), self.last_write()
         if self.notes().get("batch_id") == batch_id:
-            folders = [name for name in folders if not name.startswith(last)]
+            folders = [name for name in folders if _write_of(name) != last]
         return self._scan(folders, self.schema())
 
-    def read_last_write(self) -> DataFrame:
-        write = self._last_write()
-        return self._scan([write], self.schema(write))
-
     def _folders(self, loads: Collection[int] | None) -> list[str]:
-        return [name for load, name in self._parts() if loads is None or load in loads]
+        found = self._folder.find(f"{_WRITE}/{_PART}=*")
+        wanted = [name for name in found if loads is None or _part_of(name) in loads]
+        complete = set(filter(self._is_complete, set(map(_write_of, wanted))))
+        return [name for name in wanted if _write_of(name) in complete]
 
     def _add(self, rows: DataFrame, notes: dict[str, Any]) -> None:
         self._write(self._admit(rows).withColumn(_PART, F.unix_micros("load_ts")), notes)
@@ -193,7 +208,7 @@ class WideningTable(LoadTable):
 
     def read(self, loads: Collection[int] | None = None) -> DataFrame:
         """Scan each write with its own schema, and present all in the newest one."""
-        newest, schemas = self.schema(), {write: self.schema(write) for write in self.writes()}
+        newest, schemas = self.schema(), {write: self.schema(write) for write in self._writes()}
         by_schema = defaultdict(list)
         for name in self._folders(loads):
             by_schema[schemas[_write_of(name)]].append(name)
@@ -228,9 +243,8 @@ class BucketedTable(FolderTable):
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """Scan the newest content of every bucket, or of the given ones."""
-        newest = dict(self._parts())
-        wanted = [name for bucket, name in newest.items() if buckets is None or bucket in buckets]
-        return self._scan(wanted, self.schema())
+        wanted = range(self.buckets) if buckets is None else buckets
+        return self._scan(self._newest_parts(wanted), self.schema())
 
     def upsert(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
@@ -248,8 +262,7 @@ class BucketedTable(FolderTable):
     def replace_buckets(self, rows: DataFrame, **notes: Any) -> list[int]:
         """Make ``rows`` the whole content of the buckets they fall in, and return these."""
         bucketed = rows.withColumn(_PART, self._bucket).hint("rebalance", _PART)
-        write = self._write(bucketed, {"buckets": self.buckets, **notes})
-        return [bucket for bucket, name in self._parts() if name.startswith(write)]
+        return list(self._parts(self._write(bucketed, {"buckets": self.buckets, **notes})))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -264,3 +277,7 @@ def _number(write: str) -> int:
 
 def _write_of(relative_path: str) -> str:
     return relative_path.split("/")[0]
+
+
+def _part_of(relative_path: str) -> int:
+    return int(relative_path.split("=")[1])

@@ -94,7 +94,7 @@ class Warehouse:
 
     def publish(self, table: CatalogTable, folder: str) -> None:
         """Copy a catalog table to a gold folder, unless that already holds this state of it."""
-        published, state = self.snapshot("gold", folder), table.writes()[-1:]
+        published, state = self.snapshot("gold", folder), table.last_write() or "empty"
         if published.notes().get("copy_of") != state:
             published.replace(table.read(), copy_of=state)
 

@@ -83,4 +83,4 @@ def stream_dim_players_history(
 
 def _set_aside(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, batch_id: int) -> None:
     rejects = warehouse.appended("rejects", f"live_{dimension.name}")
-    rejects.append_batch(rows.where(F.isnull(dimension.key)), batch_id)
+    rejects.append_batch(rows.where(F.isnull(dimension.key)).hint("rebalance", "load_ts"), batch_id)

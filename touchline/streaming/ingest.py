@@ -37,7 +37,8 @@ def stream_json_ingest(
         parsed = materialize(batch)
         entries = view.of(as_documents(parsed, PLAYER_DETAILS))
         rows = entries.select(F.col("doc_id").alias("line_id"), "load_ts", *view.fields)
-        _append_each({players: rows, quarantine: unusable_lines(parsed)}, batch_id)
+        appends = [(players, rows), (quarantine, unusable_lines(parsed).hint("rebalance"))]
+        run_together(spark, [partial(table.append_batch, new, batch_id) for table, new in appends])
 
     lines = options.read(spark, input_root, "landing_lines", SIDE_INPUTS["landing_lines"])
     parsed = parse_lines(lines.where(F.col("feed") == PLAYER_DETAILS.name), [PLAYER_DETAILS])
@@ -69,8 +70,11 @@ def stream_fact_top_scorers(
         scorers = keep_last(placed, ["doc_id", "player_id", "place"], LIST_POSITION)
         new = _unseen(silver.clean_scorers(scorers), ["doc_id"], [facts, rejects], batch_id)
         linked = lookup(new, players, ["player_id"]).select(*columns, "player_valid_from")
-        linked, known = materialize(linked), F.isnotnull("player_sk")
-        _append_each({facts: linked.where(known), rejects: linked.where(~known)}, batch_id)
+        linked = materialize(linked)
+        facts.append_batch(linked.dropna(subset="player_sk"), batch_id)
+        # The rest is judged by what was stored: a replayed batch may meet a newer dimension.
+        rest = linked.join(facts.read_last_write(), ["doc_id", "player_id"], "left_anti")
+        rejects.append_batch(rest.drop("player_sk", "player_valid_from"), batch_id)
 
     view = silver.SCORER_ENTRIES
     entries = view.of(options.documents(spark, input_root, view.feed, view.paths))
@@ -124,11 +128,6 @@ def stream_feed_activity(
     return weekly.agg(documents, F.count("*").alias("competitions"), entries, worst_delay)
 
 
-def _append_each(additions: dict[LoadTable, DataFrame], batch_id: int) -> None:
-    appends = [partial(table.append_batch, rows, batch_id) for table, rows in additions.items()]
-    run_together(next(iter(additions)).spark, appends)
-
-
 def _unseen(rows: DataFrame, keys: list[str], tables: list[LoadTable], batch_id: int) -> DataFrame:
     """Drop the documents that earlier batches have put into any of the tables.
 
