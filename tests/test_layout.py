@@ -1,5 +1,6 @@
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
@@ -14,6 +15,14 @@ def file_ranges(rows, column: str) -> list[tuple]:
     return rows_of(rows.groupBy("file_no").agg(F.count("*"), F.min(column), F.max(column)))
 
 
+def test_a_merge_stores_the_players_in_id_order(spark, sample_root, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    gold_dim_players(spark, sample_root("sf0.001"), str(tmp_path))
+    files = sorted(tmp_path.glob("catalog/dim_players/*/*.parquet"))
+    ids = [key for file in files for key in pq.read_table(file)["player_id"].to_pylist()]
+    assert len(files) > 1 and ids == sorted(ids)
+
+
 def test_compaction_gives_even_files_with_disjoint_ranges(spark, sample_root):
     files = file_ranges(dim_players_compaction(spark, sample_root("sf0.01")), "player_id")
     numbers, sizes, _, _ = zip(*files, strict=True)

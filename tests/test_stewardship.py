@@ -4,9 +4,12 @@ from tests.compare import assert_same_rows, defined, rows_of
 from tests.inputs import AwkwardInputs, day, document, player, squad, write_inputs
 from touchline.plans import silver
 from touchline.plans.dimensions import gold_dim_players
+from touchline.plans.journal import Journal
+from touchline.plans.loading import warehouse_full_build
 from touchline.plans.run import OutOfOrderError
 from touchline.plans.stewardship import dim_players_manual_insert, player_corrections_merge
 from touchline.quality.integrity import audit_history, dim_history_audit
+from touchline.sources.warehouse import Warehouse
 
 
 def test_corrections_keep_keys_and_change_nothing_the_second_time(spark, awkward_root, tmp_path):
@@ -19,7 +22,8 @@ def test_corrections_keep_keys_and_change_nothing_the_second_time(spark, awkward
     before_the_corrections = document(1, AwkwardInputs.LOADS[-1] + 0.5, teams=[squad(1, player(1))])
     root = write_inputs(tmp_path / "next", raw_player_details=[before_the_corrections])
     with pytest.raises(OutOfOrderError):
-        gold_dim_players(spark, root, warehouse)
+        warehouse_full_build(spark, root, warehouse)
+    assert Journal(Warehouse(spark, warehouse)).unfinished() == []
 
 
 def test_an_insert_leaves_stored_rows_alone_and_shows_in_the_audit(spark, awkward_root, tmp_path):

@@ -7,8 +7,8 @@ time and return a short summary of it; all counting is left to Spark.
 
 import json
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,7 +21,8 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, String
 STRUCT, ARRAY, BOOLEAN, STRING, BIGINT, DOUBLE = 1, 2, 4, 8, 16, 32
 
 _VALUE_KINDS = {dict: STRUCT, list: ARRAY, bool: BOOLEAN, str: STRING, int: BIGINT, float: DOUBLE}
-_DECLARED_KINDS = {StructType: dict, ArrayType: list, StringType: str, LongType: int}
+_DECLARED_KINDS = {StructType: STRUCT, ArrayType: ARRAY, StringType: STRING, LongType: BIGINT}
+_BIGINT_RANGE = range(-(2**63), 2**63)
 
 # Executors receive these functions with the job and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,7 +43,7 @@ def departures(body: Column | str, schema: Column | str, schemas: dict[str, Stru
     """List each ``path`` and ``finding`` where the object departs from the schema of that name."""
 
     def compare(value: dict, name: str) -> list[tuple[str, str]]:
-        found = _departures(value, schemas[name], "")
+        found = _departures([value], schemas[name], "")
         return sorted({(_printable(path), finding) for path, finding in found})
 
     summary = StructType().add("path", StringType()).add("finding", StringType())
@@ -69,53 +70,68 @@ def _parse_object(text: str | None) -> dict | None:
     if text is None:
         return None
     try:
-        value = json.loads(text, parse_int=_parse_integer, parse_constant=_refuse_constant)
+        value = json.loads(text, parse_constant=_refuse_constant)
     except (ValueError, RecursionError):
         return None
     return value if isinstance(value, dict) else None
 
 
-def _parse_integer(digits: str) -> int | float:
-    """Integers beyond 64 bits count as ordinary numbers."""
-    if len(digits) <= 20 and -(2**63) <= (value := int(digits)) < 2**63:
-        return value
-    return float(digits)
-
-
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not standard JSON")
 
 
 def _path_kinds(document: dict) -> list[tuple[str, int]]:
-    kinds: dict[str, int] = {}
-    pending = [(f".{name}", value) for name, value in document.items()]
+    found: dict[str, int] = defaultdict(int)
+    pending = [("", [document])]
     while pending:
-        path, value = pending.pop()
-        kind = _VALUE_KINDS.get(type(value), 0)
-        kinds[path] = kinds.get(path, 0) | kind
-        if kind == STRUCT:
-            pending += [(f"{path}.{name}", child) for name, child in value.items()]
-        elif kind == ARRAY:
-            pending += [(f"{path}[]", child) for child in value]
-    return [(_printable(path), found) for path, found in kinds.items()]
-
-
-def _departures(value: Any, declared: DataType, path: str) -> Iterator[tuple[str, str]]:
-    if value is None:
-        return
-    if type(value) is not _DECLARED_KINDS[type(declared)]:
+        path, values = pending.pop()
+        kinds = _kinds(values)
+        if path:
+            found[_printable(path)] |= kinds
+        if kinds & STRUCT:
+            pending += [(f"{path}.{name}", below) for name, below in _fields(values).items()]
+        if kinds & ARRAY and (elements := _elements(values)):
+            pending.append((f"{path}[]", elements))
+    return list(found.items())
+
+
+def _departures(values: list, declared: DataType, path: str) -> Iterator[tuple[str, str]]:
+    """Compare all of a line's values at one path with the type declared there."""
+    expected = _DECLARED_KINDS[type(declared)]
+    if _kinds(values) & ~expected:
         yield path, "retyped"
-    elif isinstance(value, list):
-        for element in value:
-            yield from _departures(element, declared.elementType, f"{path}[]")
-    elif isinstance(value, dict):
-        for name in value.keys() - declared.names:
+    if expected == ARRAY:
+        yield from _departures(_elements(values), declared.elementType, f"{path}[]")
+    if expected == STRUCT:
+        fields, objects = _fields(values), sum(type(value) is dict for value in values)
+        for name in fields.keys() - declared.names:
             yield f"{path}.{name}", "added"
         for field in declared.fields:
-            if field.name in value:
-                yield from _departures(value[field.name], field.dataType, f"{path}.{field.name}")
-            else:
+            if len(fields[field.name]) < objects:
                 yield f"{path}.{field.name}", "missing"
+            yield from _departures(fields[field.name], field.dataType, f"{path}.{field.name}")
+
+
+def _kinds(values: list) -> int:
+    """Return the set of the values' kinds. An integer beyond 64 bits is also a double."""
+    kinds = sum(_VALUE_KINDS.get(found, 0) for found in set(map(type, values)))
+    if kinds & BIGINT and any(type(v) is int and v not in _BIGINT_RANGE for v in values):
+        kinds |= DOUBLE
+    return kinds
+
+
+def _fields(values: list) -> dict[str, list]:
+    """Gather what the objects among the values hold under each name."""
+    fields = defaultdict(list)
+    for value in values:
+        if type(value) is dict:
+            for name, child in value.items():
+                fields[name].append(child)
+    return fields
+
+
+def _elements(values: list) -> list:
+    return [element for value in values if type(value) is list for element in value]
 
 
 def _printable(path: str) -> str:

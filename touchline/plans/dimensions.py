@@ -80,25 +80,28 @@ class Dimension(ABC):
             return Warehouse(feeds.spark, warehouse_root).catalog(self.name).read()
         return self.derive(self.feed_source(feeds, SOURCE_LABEL))
 
+    def pending(self, warehouse: Warehouse, loads: list[int]) -> list[int]:
+        """Return the loads that the table lacks. All must be later than its last change."""
+        notes = warehouse.catalog(self.name).notes()
+        pending, clock = sorted(set(loads) - set(notes.get("loads", []))), notes.get("clock")
+        if pending and clock is not None and pending[0] <= clock:
+            raise OutOfOrderError(
+                f"{self.name} stands at {to_datetime(clock)} and cannot take the load of "
+                f"{to_datetime(pending[0])}"
+            )
+        return pending
+
     def merge(self, run: Run, source: DataFrame | None = None) -> CatalogTable:
         """Merge the loads that the table lacks, in one write. The source defaults to the feed."""
         table = self.table(run.warehouse)
-        notes = table.notes()
-        taken, clock = notes.get("loads", []), notes.get("clock")
-        pending = sorted(set(run.loads(self.feed)) - set(taken))
+        pending = self.pending(run.warehouse, run.loads(self.feed))
         if not pending:
             return table
         if source is None:
             source = self.feed_source(run.feeds, run.source_label)
-        if clock is not None:
-            if pending[0] <= clock:
-                raise OutOfOrderError(
-                    f"{self.name} stands at {to_datetime(clock)} and cannot take the load of "
-                    f"{to_datetime(pending[0])}"
-                )
-            source = source.where(F.col("load_ts") > instant(clock))
-        rows = self.merged(table, self.derive(source), pending[-1])
-        table.replace(conform(rows, self.schema), loads=taken + pending, clock=pending[-1])
+        arriving = self.derive(source.where(F.col("load_ts") >= instant(pending[0])))
+        rows = conform(self.merged(table, arriving, pending[-1]), self.schema)
+        table.replace(rows, loads=table.notes().get("loads", []) + pending, clock=pending[-1])
         return table
 
     def store(self, run: Run, source: DataFrame | None = None) -> None:

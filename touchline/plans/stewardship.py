@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.records import differences, record_hash
-from touchline.functions.times import DAY, instant
+from touchline.functions.times import HOUR, instant
 from touchline.operators.dedupe import keep_last
 from touchline.operators.joins import lookup
 from touchline.operators.merge import conform, update_matched
@@ -21,8 +21,9 @@ from touchline.sources.warehouse import CatalogTable
 CORRECTABLE_PLAYER_FIELDS = ("player_name", "position", "player_nationality")
 CORRECTABLE_CLUB_FIELDS = ("venue", "football_club", "club_website")
 
-# Corrections are merged this long after the newest load.
-CORRECTION_DELAY = DAY
+# Corrections are dated this long after the newest load. Where loads are daily or more frequent,
+# choose less: the player history refuses a load that is not later than its last change.
+CORRECTION_DELAY_HOURS = 24
 
 
 def insert_rows(table: CatalogTable, rows: DataFrame, surrogate_key: str) -> None:
@@ -100,27 +101,33 @@ def dim_players_manual_insert(
 
 
 def player_corrections_merge(
-    spark: SparkSession, input_root: str, warehouse_root: str | None = None
+    spark: SparkSession,
+    input_root: str,
+    warehouse_root: str | None = None,
+    delay_hours: float = CORRECTION_DELAY_HOURS,
 ) -> DataFrame:
-    """Merge stewards' corrections into the player history, a day after the newest load.
+    """Merge stewards' corrections into the player history, dated after the newest load.
 
     Applying the same corrections again finds nothing to change.
     """
     table = PLAYERS.merge(Run.of_all_loads(spark, input_root, warehouse_root))
     if loads := table.notes().get("loads"):
         corrections = read_side_input(spark, input_root, "corrections")
-        correct_players(table, corrections, max(loads) + CORRECTION_DELAY)
+        correct_players(table, corrections, max(loads) + int(delay_hours * HOUR))
     return table.read()
 
 
 def club_corrections_merge(
-    spark: SparkSession, input_root: str, warehouse_root: str | None = None
+    spark: SparkSession,
+    input_root: str,
+    warehouse_root: str | None = None,
+    delay_hours: float = CORRECTION_DELAY_HOURS,
 ) -> DataFrame:
-    """Overwrite club attributes with stewards' corrections, a day after the newest load."""
+    """Overwrite club attributes with stewards' corrections, dated after the newest load."""
     table = CLUBS.merge(Run.of_all_loads(spark, input_root, warehouse_root))
     if loads := table.notes().get("loads"):
         corrections = read_side_input(spark, input_root, "corrections")
-        correct_clubs(table, corrections, max(loads) + CORRECTION_DELAY)
+        correct_clubs(table, corrections, max(loads) + int(delay_hours * HOUR))
     return table.read()
 
 
@@ -133,13 +140,13 @@ def corrections_triage(
     id of the field's kind), ``unknown_record``, ``superseded`` and ``applied``.
     """
     feeds, field = Feeds(spark, input_root), F.col("field_name")
-    entity = F.when(field.isin(*CORRECTABLE_PLAYER_FIELDS), "player").when(
-        field.isin(*CORRECTABLE_CLUB_FIELDS), "club"
-    )
-    corrections = (
-        read_side_input(spark, input_root, "corrections")
-        .withColumn("entity", entity)
-        .withColumn("record_id", F.expr("decode(entity, 'player', player_id, 'club', club_id)"))
+    of_player = field.isin(*CORRECTABLE_PLAYER_FIELDS)
+    of_club = field.isin(*CORRECTABLE_CLUB_FIELDS)
+    corrections = read_side_input(spark, input_root, "corrections").withColumns(
+        {
+            "entity": F.when(of_player, "player").when(of_club, "club"),
+            "record_id": F.when(of_player, F.col("player_id")).when(of_club, F.col("club_id")),
+        }
     )
     players = PLAYERS.current(feeds, warehouse_root).selectExpr("'player'", "player_id")
     clubs = club_names(feeds, warehouse_root).selectExpr("'club'", "club_id")

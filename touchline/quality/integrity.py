@@ -58,12 +58,15 @@ def dim_history_audit(
 ) -> DataFrame:
     """Check the player history for null keys, rival current rows, overlaps and wrong hashes.
 
-    Without a warehouse, checks the history as it would be with the hand-entered rows inserted.
+    Without a warehouse, checks the history as it would be with the hand-entered rows inserted. Only
+    the players that they name can then be affected.
     """
-    versions = PLAYERS.rows(Feeds(spark, input_root), warehouse_root)
-    if warehouse_root is None:
-        entries = read_side_input(spark, input_root, "manual_players")
-        versions = versions.unionByName(manual_versions(entries))
+    feeds = Feeds(spark, input_root)
+    if warehouse_root:
+        versions = PLAYERS.rows(feeds, warehouse_root)
+    else:
+        entered = manual_versions(read_side_input(spark, input_root, "manual_players"))
+        versions = PLAYERS.rows_of(feeds, None, entered).unionByName(entered)
     return audit_history(versions, silver.PLAYERS)
 
 

@@ -38,15 +38,21 @@ def player_name_lookup(
         .select("lookup_id", normalize("player_name").alias("player_name"))
         .where("player_name != ''")
     )
-    versions = PLAYERS.rows(Feeds(spark, input_root), warehouse_root)
-    asked_for = lookup(
-        versions.select("player_id", *_ATTRIBUTES, *_VALIDITY),
-        requests.select("player_name").distinct(),
-        ["player_name"],
-        "left_semi",
-    )
+
+    def asked_for(rows: DataFrame) -> DataFrame:
+        return lookup(rows, requests.select("player_name").distinct(), ["player_name"], "left_semi")
+
+    feeds = Feeds(spark, input_root)
+    if warehouse_root:
+        versions = PLAYERS.rows(feeds, warehouse_root)
+    else:
+        # History is built only for the players who were ever listed under a requested name.
+        names = PLAYERS.people.only("player_name")
+        bearers = asked_for(names.clean(feeds.entries(names.entries))).select("player_id")
+        versions = PLAYERS.rows_of(feeds, None, materialize(bearers.distinct()))
+    named = materialize(asked_for(versions).select("player_id", *_ATTRIBUTES, *_VALIDITY))
     # A common name can have both many requests and many bearers.
-    matches = fan_out_join([requests, materialize(asked_for)], ["player_name"])
+    matches = fan_out_join([requests, named], ["player_name"])
     return matches.select("lookup_id", "player_id", *_ATTRIBUTES, *_VALIDITY)
 
 
