@@ -67,7 +67,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         nodes=F.count("*"),
         sinks=F.count_if(F.isnull("degree")),
     )
-    size = totals["nodes"] or 1
+    size = totals["nodes"]
+    if not size:
+        return state.selectExpr("node", "received AS score")
 
     # A score is what the node received over edges plus a base that all nodes share. The base needs
     # one sum over the sinks, which is measured while the iteration is being written.

@@ -1,5 +1,5 @@
 WITH years AS (
-    SELECT entry.team.id AS club_id, year(date) AS year,
+    SELECT entry.team.id AS club_id, year(date)::INT AS year,
         list(DISTINCT competition_id) AS competitions
     FROM standing_entries
     JOIN parsed_dates ON text = season.startDate AND date IS NOT NULL
