@@ -1,11 +1,15 @@
-"""Joins and ranks stay right, and stay parallel, when one key has a third of the rows."""
+"""Results stay right, and work stays parallel, when one key has a large share of the rows."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
+from tests.inputs import document, write_inputs
 from touchline.operators.joins import fan_out_join, lookup
 from touchline.operators.ranking import rank_descending
+from touchline.quality.consistency import standings_validation
+from touchline.sources.schemas import PROVIDER_COUNTERS
+from touchline.streaming.results import stream_scorers_with_standings
 
 
 def skewed(spark, rows: int, name: str):
@@ -49,6 +53,20 @@ def test_a_fan_out_join_drops_a_hot_key_that_one_side_lacks(spark):
     assert_same_rows(fan_out_join([left, right], ["key"], cell_rows=100), left.join(right, "key"))
 
 
+def test_one_very_long_list_is_not_copied_for_each_of_its_entries(spark, tmp_path):
+    clubs = [*range(40_000), 7]
+    table = [{"team": {"id": club}} | dict.fromkeys(PROVIDER_COUNTERS, 0) for club in clubs]
+    scorers = [{"team": {"id": club}, "goals": 1} for club in clubs]
+    root = write_inputs(
+        tmp_path,
+        raw_standings=[document(1, 1, standings=[{"type": "TOTAL", "table": table}])],
+        raw_scorers=[document(2, 1, scorers=scorers)],
+    )
+    assert rows_of(standings_validation(spark, root)) == [(1, 1, len(clubs), 7, "repeated_club")]
+    compared = stream_scorers_with_standings(spark, root).groupBy("listed_goals", "table_goals")
+    assert rows_of(compared.count()) == [(1, 0, 39_999), (2, 0, 1)]
+
+
 def test_ranks_from_counts_equal_a_window_rank(spark):
     scores = ("nullif(n % 7, 3) AS a", "nullif(n % 4, 1) AS b")
     rows = skewed(spark, 3000, "n").dropna().selectExpr("*", *scores)

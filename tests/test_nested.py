@@ -1,7 +1,14 @@
 import pytest
 
 from tests.compare import rows_of
-from touchline.operators.nested import collect_children, flatten, leaves, narrow_schema, values_at
+from touchline.operators.nested import (
+    collect_children,
+    flatten,
+    leaves,
+    mark_repeats,
+    narrow_schema,
+    values_at,
+)
 from touchline.sources.schemas import TEAMS
 
 FIELDS = {"team": "teams[].id", "name": "teams[].squad[].name"}
@@ -42,6 +49,12 @@ def test_children_are_collected_sorted_and_without_nulls(documents):
     assert tuple(collected.first()) == (["a", "b", "b", "c"], ["a", "b", "c"])
 
 
+def test_only_later_copies_of_a_key_are_marked(frame):
+    lists = frame("keys array<int>", [([3, None, 1, 3, None, 3],), ([],), (None,)])
+    marked = lists.select(mark_repeats(lists["keys"], lists["keys"])["repeated"])
+    assert rows_of(marked) == [(None,), ([],), ([False, False, False, True, False, True],)]
+
+
 def test_a_narrow_schema_has_only_the_named_leaves_and_subtrees():
     narrow = narrow_schema(TEAMS.payload, ["season.id", "teams[].coach.contract"])
     contract = "teams[].coach.contract"

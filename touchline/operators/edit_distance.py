@@ -15,11 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.layout import spread
 from touchline.operators.sets import union_all
 from touchline.scratch import materialize, materialize_and_measure
 
 MAX_EDITS = 2
 
+_CROWDED_BYTES_PER_TASK = 10_000
+
 # How much longer than its partner a text is, and how far the part between the edits has moved.
 _ALIGNMENTS = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
 
@@ -31,7 +34,8 @@ def close_texts(texts: DataFrame, block: Sequence[str], column: str, crowd: int
 
     Args:
         texts: Stored or materialized rows, distinct in block and text.
-        crowd: The most texts that a signature may join before finer segments take over.
+        crowd: The most texts that a signature may join before finer segments take over. It grows
+            with each pass as the signatures per text do, so that refining stays the cheaper way.
     """
     remaining = texts.select(*block, F.col(column).alias("text"))
     segments, found = MAX_EDITS + 1, []
@@ -45,12 +49,16 @@ def close_texts(texts: DataFrame, block: Sequence[str], column: str, crowd: int
             .where(F.col("count") > crowd),
             signatures=F.count("*"),
         )
-        found.append(_matches(index.join(crowded, "signature", "left_anti"), probes, block))
+        found.append(_candidates(index.join(crowded, "signature", "left_anti"), probes, block))
         if not measured["signatures"]:
-            return union_all(found).distinct()
+            break
         in_a_crowd = probes.join(crowded, "signature", "left_semi")
         remaining = materialize(in_a_crowd.select(*block, "text").distinct())
-        segments *= 2
+        remaining = spread(remaining, _CROWDED_BYTES_PER_TASK)
+        segments, crowd = 2 * segments, 4 * crowd
+
+    edits = F.levenshtein("text_a", "text_b", MAX_EDITS)
+    return union_all(found).distinct().withColumn("edits", edits).where("edits > 0")
 
 
 def _signatures(texts: DataFrame, block: Sequence[str], segments: int) -> DataFrame:
@@ -76,24 +84,27 @@ def _signatures(texts: DataFrame, block: Sequence[str], segments: int) -> DataFr
         f"substr(text, 1 + {i_end} + shift, {j_start} - {i_end})",
         f"substr(text, 1 + {j_end} + more)",
     )
-    signature = F.xxhash64(*block, "size", "i", "j", *map(F.expr, intact))
-    own = F.expr("more = 0 AND shift = 0")
-    return spoiled.select(*block, "text", signature.alias("signature"), own.alias("own"))
+    rest = (
+        f"substr(text, 1 + {i_start}, {i_end} - {i_start} + shift) ||"
+        f" substr(text, 1 + {j_start} + shift, {j_end} - {j_start} + more - shift)"
+    )
+    return spoiled.select(
+        *block,
+        "text",
+        F.xxhash64(*block, "size", "i", "j", *map(F.expr, intact)).alias("signature"),
+        F.expr(rest).alias("rest"),
+        F.expr("more = 0 AND shift = 0").alias("own"),
+    )
 
 
-def _matches(index: DataFrame, probes: DataFrame, block: Sequence[str]) -> DataFrame:
-    shorter = index.select("signature", *block, F.col("text").alias("shorter"))
-    edits = F.levenshtein("shorter", "text", MAX_EDITS)
+def _candidates(index: DataFrame, probes: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Pair the texts that share a signature and are close in the short rest that it leaves out."""
+    shorter = index.selectExpr("signature", *block, "text AS shorter", "rest AS shorter_rest")
     return (
         # The size of exploded rows is underestimated, which must not tempt Spark to broadcast them.
         shorter.hint("merge")
         .join(probes, ["signature", *block])
-        .where("char_length(shorter) < char_length(text) OR shorter < text")
-        .select(
-            *block,
-            F.least("shorter", "text").alias("text_a"),
-            F.greatest("shorter", "text").alias("text_b"),
-            edits.alias("edits"),
-        )
-        .where("edits > 0")
+        .where("shorter != text AND (shorter < text OR char_length(shorter) < char_length(text))")
+        .where(F.levenshtein("shorter_rest", "rest", MAX_EDITS) >= 0)
+        .selectExpr(*block, "least(shorter, text) AS text_a", "greatest(shorter, text) AS text_b")
     )

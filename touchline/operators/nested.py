@@ -30,19 +30,22 @@ def flatten(
         outer: Give a row of nulls for a null or empty list instead of no row.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    lists = grain.split("[]")[:-1]
-    rows, opened = documents, {}
-    for level in range(len(lists)):
-        path = "[]".join(lists[: level + 1])
-        elements = explode(_at(path, opened)).alias(f"_index_{level}", f"_element_{level}")
-        rows = rows.select("*", elements)
-        opened[f"{path}[]"] = f"_element_{level}"
+    steps = grain.split("[]")[:-1]
+    rows, parent, carried, waiting = documents, "", list(keep), dict(fields)
+    for level in range(len(steps)):
+        # A parent's own fields are lifted first, so that no element carries the whole list.
+        elements = "[]".join(steps[: level + 1]) + "[]"
+        own = [name for name, path in waiting.items() if not path.startswith(elements)]
+        lifted = [_below(parent, waiting.pop(name)).alias(name) for name in own]
+        rows = rows.select(*carried, *lifted, _below(parent, elements).alias("_list"))
+        rows = rows.select("*", explode("_list").alias(f"_index_{level}", "_element"))
+        parent, carried = elements, [*carried, *own, f"_index_{level}"]
+    innermost = {name: _below(parent, path).alias(name) for name, path in waiting.items()}
     numbers = [
-        (F.col(f"_index_{level}") + 1 if level < len(lists) else F.lit(0)).alias(name)
+        (F.col(f"_index_{level}") + 1 if level < len(steps) else F.lit(0)).alias(name)
         for level, name in enumerate(positions)
     ]
-    values = [_at(path, opened).alias(name) for name, path in fields.items()]
-    return rows.select(*keep, *values, *numbers)
+    return rows.select(*keep, *(innermost.get(name, name) for name in fields), *numbers)
 
 
 def values_at(path: str) -> Column:
@@ -57,6 +60,26 @@ def values_at(path: str) -> Column:
     return values
 
 
+def mark_repeats(entries: Column, keys: Column) -> Column:
+    """Wrap each ``entry`` of a list with whether its key is ``repeated`` from an earlier one.
+
+    ``keys`` is the list of the entries' keys. It is sorted once, so no exploded row has to carry
+    the whole list to search it. A null key repeats nothing.
+    """
+    placed = F.sort_array(
+        F.transform(keys, lambda key, place: F.struct(key.alias("key"), place.alias("place")))
+    )
+    before = F.slice(F.concat(F.array(F.lit(None)), placed["key"]), 1, F.size(keys))
+    compared = F.zip_with(
+        placed, before, lambda this, key: F.struct(this.place, (this.key == key).alias("same"))
+    )
+    return F.zip_with(
+        entries,
+        F.sort_array(compared)["same"],
+        lambda entry, same: F.struct(entry.alias("entry"), same.eqNullSafe(True).alias("repeated")),
+    )
+
+
 def collect_children(children: Column | str, distinct: bool = False) -> Column:
     """Aggregate a group's arrays into one sorted array without nulls.
 
@@ -104,10 +127,7 @@ def _narrow(data_type: DataType, routes: list[list[str]]) -> DataType:
     return StructType(fields)
 
 
-def _at(path: str, opened: Mapping[str, str]) -> Column:
-    """Resolve a path from the innermost exploded list that it passes through."""
-    for prefix, element in reversed(opened.items()):
-        if path.startswith(prefix):
-            path = element + path.removeprefix(prefix)
-            break
-    return F.col(path.replace("[]", ""))
+def _below(parent: str, path: str) -> Column:
+    """Resolve a path from the exploded element at ``parent``, or else from the document."""
+    route = f"_element{path.removeprefix(parent)}" if parent else path
+    return F.col(route.replace("[]", ""))

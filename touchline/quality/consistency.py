@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import normalize
 from touchline.operators.dedupe import keep_last
-from touchline.operators.nested import flatten
+from touchline.operators.nested import flatten, mark_repeats
 from touchline.operators.sets import union_all
 from touchline.plans import silver
 from touchline.sources.feeds import FETCH_ORDER, Entries, Feeds
-from touchline.sources.schemas import CLUB_INFO, PROVIDER_COUNTERS, STANDINGS, TEAMS, Feed
+from touchline.sources.schemas import CLUB_INFO, PROVIDER_COUNTERS, SCORERS, STANDINGS, TEAMS, Feed
 from touchline.sources.warehouse import Warehouse
 
 # The club fields that each feed has in common with the master data.
@@ -27,20 +27,24 @@ def standings_validation(
     The failing entries are quarantined with their values. Every rule looks only at the entry's own
     document, so nothing but the failures is shuffled, to drop those of repeated documents.
     """
-    entry = "standings[].table[]"
-    counters = {name: f"{entry}.{name}" for name in PROVIDER_COUNTERS}
-    fields = {"club_id": f"{entry}.team.id"} | counters
+    fields = {"club_id": "team.id"} | {name: name for name in PROVIDER_COUNTERS}
+    grain = "standings[].table[]"
+    documents = Feeds(spark, input_root).documents(STANDINGS, _below(grain, fields).values())
+    marked = F.transform(
+        "standings",
+        lambda group: F.struct(mark_repeats(group.table, group.table.team.id).alias("table")),
+    )
     entries = flatten(
-        Feeds(spark, input_root).documents(STANDINGS, fields.values()),
-        entry,
-        fields | {"clubs_in_table": "standings[].table.team.id"},
+        documents.withColumn("standings", marked),
+        grain,
+        _below(f"{grain}.entry", fields) | {"repeated": f"{grain}.repeated"},
         keep=["doc_id", "load_ts"],
         positions=["group_no", "entry_no"],
     )
     failing = (
         entries.withColumn("rules", _broken(_standing_rules()))
         .where(F.size("rules") > 0)
-        .drop("clubs_in_table")
+        .drop("repeated")
         .distinct()
     )
     quarantine = Warehouse(spark, warehouse_root).snapshot("quarantine", "league_standing")
@@ -55,21 +59,25 @@ def scorers_validation(spark: SparkSession, input_root: str) -> DataFrame:
 
     A repeated document is checked once. Null assists and penalties mean 0 and break no rule.
     """
-    view = silver.SCORER_ENTRIES.plus(players_in_list="scorers.player.id")
+    counters = ("playedMatches", "goals", "assists", "penalties")
+    fields = {"player_id": "player.id", "club_id": "team.id"} | {name: name for name in counters}
+    documents = Feeds(spark, input_root).documents(SCORERS, _below("scorers[]", fields).values())
+    entries = flatten(
+        documents.withColumn("scorers", mark_repeats(F.col("scorers"), F.col("scorers.player.id"))),
+        "scorers[]",
+        _below("scorers[].entry", fields) | {"repeated": "scorers[].repeated"},
+        keep=["doc_id"],
+        positions=["entry_no"],
+    )
     rules = {
         "missing": F.greatest(*map(F.isnull, ("player_id", "club_id", "playedMatches", "goals"))),
-        "negative": F.least("playedMatches", "goals", "assists", "penalties") < 0,
+        "negative": F.least(*counters) < 0,
         "more_penalties_than_goals": F.col("penalties") > F.col("goals"),
         "goals_without_matches": (F.col("goals") > 0) & (F.col("playedMatches") == 0),
-        "repeated_player": _stands_earlier("player_id", "players_in_list"),
+        "repeated_player": F.col("repeated"),
     }
-    return (
-        Feeds(spark, input_root)
-        .entries(view)
-        .withColumnRenamed("outer_no", "entry_no")
-        .select("doc_id", "entry_no", "player_id", F.explode(_broken(rules)).alias("rule"))
-        .distinct()
-    )
+    rule = F.explode(_broken(rules)).alias("rule")
+    return entries.select("doc_id", "entry_no", "player_id", rule).distinct()
 
 
 def key_conflicts(spark: SparkSession, input_root: str) -> DataFrame:
@@ -130,12 +138,12 @@ def _standing_rules() -> dict[str, Column]:
         "games": exact["won"] + exact["draw"] + exact["lost"] != exact["playedGames"],
         "points": 3 * exact["won"] + exact["draw"] != exact["points"],
         "goal_difference": exact["goalsFor"] - exact["goalsAgainst"] != exact["goalDifference"],
-        "repeated_club": _stands_earlier("club_id", "clubs_in_table"),
+        "repeated_club": F.col("repeated"),
     }
 
 
-def _stands_earlier(key: str, keys_in_list: str) -> Column:
-    return F.array_position(keys_in_list, F.col(key)) < F.col("entry_no")
+def _below(parent: str, fields: dict[str, str]) -> dict[str, str]:
+    return {column: f"{parent}.{path}" for column, path in fields.items()}
 
 
 def _broken(rules: dict[str, Column]) -> Column:

@@ -164,21 +164,22 @@ def _nearest_tables(documents: DataFrame) -> DataFrame:
 
 
 def _compare_goals(documents: DataFrame) -> DataFrame:
-    tables = documents.where("is_table").selectExpr(
-        *_SLOT_KEYS, "doc_id AS standings_doc_id", "clubs AS table"
+    entries = (
+        documents.select(*_SLOT_KEYS, "at", "is_table", "doc_id", F.posexplode("clubs"))
+        .select("*", "col.*")
+        .dropna(subset="club_id")
     )
-    lists = documents.where("NOT is_table")
-    paired = lookup(lists, _nearest_tables(documents), [*_SLOT_KEYS, "at"], "inner")
-    return (
-        lookup(paired, tables, [*_SLOT_KEYS, "standings_doc_id"], "inner")
-        .withColumn("club_id", F.explode(F.array_distinct(F.array_compact("clubs.club_id"))))
-        .selectExpr(
-            "doc_id AS scorers_doc_id",
-            "club_id",
-            *_SLOT_KEYS,
-            "standings_doc_id",
-            """aggregate(filter(clubs, s -> s.club_id = club_id), 0L,
-                (total, s) -> total + coalesce(s.goals, 0)) AS listed_goals""",
-            "try_element_at(filter(table, e -> e.club_id = club_id), -1).goals AS table_goals",
-        )
+    listed = (
+        entries.where("NOT is_table")
+        .groupBy(*_SLOT_KEYS, "at", F.col("doc_id").alias("scorers_doc_id"), "club_id")
+        .agg(F.sum(F.coalesce("goals", F.lit(0))).alias("listed_goals"))
+    )
+    tabled = (
+        entries.where("is_table")
+        .groupBy(F.col("doc_id").alias("standings_doc_id"), "club_id")
+        .agg(F.max_by("goals", "pos").alias("table_goals"))
+    )
+    paired = lookup(listed, _nearest_tables(documents), [*_SLOT_KEYS, "at"], "inner")
+    return lookup(paired, tabled, ["standings_doc_id", "club_id"]).select(
+        "scorers_doc_id", "club_id", *_SLOT_KEYS, "standings_doc_id", "listed_goals", "table_goals"
     )
