@@ -75,7 +75,10 @@ class Dimension(ABC):
         return table
 
     def rows(self, feeds: Feeds, warehouse_root: str | None = None) -> DataFrame:
-        """Read the dimension from a warehouse or, without one, derive it without writing."""
+        """Read the dimension from a warehouse or, without one, derive it without writing.
+
+        Derived rows lack what only a merge gives them: surrogate keys and a season's update time.
+        """
         if warehouse_root:
             return Warehouse(feeds.spark, warehouse_root).catalog(self.name).read()
         return self.derive(self.feed_source(feeds, SOURCE_LABEL))

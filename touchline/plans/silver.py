@@ -38,6 +38,11 @@ STANDING_COUNTERS = tuple(COUNTER_NAMES.values())
 SCORER_COUNTERS = ("total_matches_played", "goals", "assists", "penalties")
 VERSION_COLUMNS = ("valid_from", "valid_to", "is_current", "ingestion_ts", "source", "record_hash")
 
+# What cleaning takes out of venues and out of club names.
+VENUE_PUNCTUATION = "'-"
+CLUB_NAME_PUNCTUATION = "&-"
+CLUB_NAME_SUFFIX = "fc"
+
 # The parts of the bronze views that reach silver, for jobs that start from the feeds.
 CLUB_ENTRIES = bronze.CLUBS_INFO.entries.without("name", "clubColors")
 STANDING_ENTRIES = bronze.LEAGUE_STANDING.entries.only("id", *COUNTER_NAMES)
@@ -159,7 +164,7 @@ def clean_clubs(rows: DataFrame, source_label: str) -> DataFrame:
         normalize("address").alias("club_address"),
         F.trim("website").alias("club_website"),
         "founded",
-        remove_chars(normalize("venue"), "'-").alias("venue"),
+        remove_chars(normalize("venue"), VENUE_PUNCTUATION).alias("venue"),
         F.col("load_ts").alias("ingestion_ts"),
         F.lit(source_label).alias("data_source"),
         *LOAD_ORDER,
@@ -327,13 +332,13 @@ def silver_fact_top_scorers(
 def scorer_labels_cleaned(spark: SparkSession, input_root: str) -> DataFrame:
     """Label every scorer entry with a short club name and a position without hyphens."""
     view = bronze.TOP_SCORERS.entries.only("player_id", "club_id", "football_club", "section")
-    club = remove_chars(strip_final_word(normalize("football_club"), "fc"), "&-")
+    club = strip_final_word(normalize("football_club"), CLUB_NAME_SUFFIX)
     entries = Feeds(spark, input_root).entries(view)
     return entries.select(
         "doc_id",
         "player_id",
         "club_id",
-        club.alias("football_club"),
+        remove_chars(club, CLUB_NAME_PUNCTUATION).alias("football_club"),
         hyphens_to_spaces("section").alias("position"),
     )
 

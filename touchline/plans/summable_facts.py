@@ -22,7 +22,8 @@ def fact_top_scorers_as_of(
     Facts of players who were unknown at the time stay, without a version.
     """
     run = Run.of_all_loads(spark, input_root, warehouse_root)
-    versions = PLAYERS.merge(run).read().select(
+    players = PLAYERS.merge(run).read()
+    versions = players.select(
         "player_id",
         "player_sk",
         F.col("club_id").alias("registered_club_id"),

@@ -30,7 +30,7 @@ def searched_names(spark: SparkSession, input_root: str) -> DataFrame:
 def venue_spellings(spark: SparkSession, input_root: str) -> DataFrame:
     """Show each delivered spelling of a venue beside its form without apostrophes and hyphens."""
     venues = _clubs(spark, input_root, "venue").select("venue").distinct()
-    return venues.withColumn("cleaned", remove_chars(normalize("venue"), "'-"))
+    return venues.withColumn("cleaned", remove_chars(normalize("venue"), silver.VENUE_PUNCTUATION))
 
 
 def position_spellings(spark: SparkSession, input_root: str) -> DataFrame:
@@ -43,7 +43,8 @@ def position_spellings(spark: SparkSession, input_root: str) -> DataFrame:
 def club_name_spellings(spark: SparkSession, input_root: str) -> DataFrame:
     """Show each delivered club name beside its form without a final "FC"."""
     names = _clubs(spark, input_root, "name").select("name").distinct()
-    return names.withColumn("cleaned", strip_final_word(normalize("name"), "fc"))
+    cleaned = strip_final_word(normalize("name"), silver.CLUB_NAME_SUFFIX)
+    return names.withColumn("cleaned", cleaned)
 
 
 def contract_end_spellings(spark: SparkSession, input_root: str) -> DataFrame:
