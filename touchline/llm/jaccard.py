@@ -230,9 +230,9 @@ def _as_other() -> list[Column]:
 
 def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair each document with two pivots of its buckets. A pivot is the least odd member."""
-    pivot = F.struct("oddness", *_as_other())
+    pivot = F.struct(F.col("oddness").alias("other_oddness"), *_as_other())
     pivots = members.groupBy("bucket").agg(F.min(pivot).alias("pivot")).select("bucket", "pivot.*")
-    choice = F.struct("oddness", "other_id")
+    choice = F.struct("other_oddness", "other_id")
     return (
         lookup(members, pivots, ["bucket"], "inner", _may_link(similarity))
         .groupBy("id")
