@@ -55,3 +55,13 @@ def over_runs(reducer: np.ufunc, values: np.ndarray, heads: np.ndarray) -> np.nd
     """Give every row the reduction of the values of its run."""
     starts = np.flatnonzero(heads)
     return np.repeat(reducer.reduceat(values, starts), np.diff(starts, append=len(values)))
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct values in order, one place of each, and every value's rank among them."""
+    order = np.argsort(values)
+    ordered = values[order]
+    heads = run_heads(ordered)
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(heads) - 1
+    return ordered[heads], order[heads], ranks

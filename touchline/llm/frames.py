@@ -30,13 +30,18 @@ def ids_and_texts(docs: DataFrame, id_column: str, text_column: str, **more: Col
     return spread(chosen, _BYTES_PER_TASK)
 
 
-def without_ids(docs: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
-    """Drop the rows whose id is in the only column of ``ids``. Null is an id like any other.
+def identity(id_column: str, text_column: str) -> Column:
+    """Return the id of a document, or a hash of its text if it has none."""
+    return F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text_column))
 
-    The ids are stored first, so that Spark knows their size and broadcasts them only if it may.
+
+def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """Drop the rows whose key is in the only column of ``unwanted``.
+
+    Those keys are stored first, so that Spark knows their size and broadcasts them only if it may.
     """
-    unwanted = store(ids.toDF("id").distinct())
-    return docs.join(unwanted, docs[id_column].eqNullSafe(unwanted["id"]), "left_anti")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return rows.join(store(unwanted.toDF("key").distinct()), "key", "left_anti").select("row.*")
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:

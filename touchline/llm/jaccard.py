@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import list_sums, mix, offsets_of, over_runs, run_heads
+from touchline.llm.arrays import list_sums, mix, offsets_of
 from touchline.llm.blocks import BLOCK_BYTES, Block, Blocks
 from touchline.llm.frames import ids_and_texts, store, store_and_measure
 from touchline.llm.signatures import Similarity
@@ -176,19 +176,20 @@ def _shingle_buckets(blocks: Blocks, similarity: Similarity) -> DataFrame:
     """Put each set into the buckets of its rarest shingles.
 
     ``room`` is the most that it can have in common with a set whose rarest common shingle this is.
-    ``oddness`` is the share of its shingles that no other of these sets has.
+    ``oddness`` is the mean rarity of its shingles, which is least for the original of many copies.
     """
 
     def choose(block: Block) -> pa.Table:
         sets = similarity.sets(block.rows["text"])
-        places, rows, ranks = similarity.shingle_keys(sets).rarest_shared(block.counts(sets.members))
+        counts = block.counts(sets.members)
+        places, rows, ranks = similarity.shingle_keys(sets).rarest_shared(counts)
         return pa.table(
             {
                 "bucket": sets.members[places].view(np.int64),
                 "id": block.rows["id"].take(rows),
                 "size": sets.sizes[rows],
                 "room": sets.sizes[rows] - ranks,
-                "oddness": over_runs(np.minimum, ranks, run_heads(rows)) / sets.sizes[rows],
+                "oddness": (list_sums(1 / counts, sets.sizes) / sets.sizes)[rows],
             }
         )
 

@@ -1,17 +1,29 @@
 """Each corpus operator as a job over the tables in a folder, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.decontamination import Decontaminator
 from touchline.llm.frames import read_table
 from touchline.llm.jaccard import similarity_groups
+from touchline.llm.language_model import LanguageModel
 from touchline.llm.mixing import Mixer
+from touchline.llm.pii import replace_personal_data
 from touchline.llm.repeats import remove_repeats
+from touchline.llm.secret_scan import RULES, TAGGED, fit_secret_tagger, scan_secrets
+from touchline.llm.subwords import read_vocabulary
+from touchline.llm.toxicity import ToxicityFilter
+from touchline.llm.unigram import unigram_scores
 from touchline.llm.urls import ALLOW, BLOCK, judge_urls
 from touchline.llm.vantage import VantageIndex
 
 MIXER = Mixer(weights=(5, 2, 1), budget=1.5, max_repeats=2)
 
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.touchline.surrogates.secret"
+# Public, and so fit only for trying the jobs out.
+_TRIAL_KEY = "touchline"
+
 # Host, path and verdict.
 URL_RULES = (
     ("org", "/", ALLOW),
@@ -22,6 +34,41 @@ URL_RULES = (
 )
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    return spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY).encode()
+
+
+def toxicity_labels(spark: SparkSession, input_root: str) -> DataFrame:
+    """Return the labels to learn from. A fifth is held out, to measure the classifier on."""
+    return read_table(spark, input_root, "labels").where(~_held_out(5)).select("doc_id", "toxic")
+
+
+def benchmark_items(spark: SparkSession, input_root: str) -> DataFrame:
+    return read_table(spark, input_root, "benchmark").select("item_id", "text")
+
+
+def toxicity_scores(spark: SparkSession, input_root: str) -> DataFrame:
+    """Score every document, and judge it both at one half and at its language's threshold."""
+    docs = read_table(spark, input_root, "documents")
+    judged = ToxicityFilter().judge(docs, toxicity_labels(spark, input_root))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    held_out = _held_out(5).alias("held_out")
+    return judged.select("doc_id", held_out, "score", predicted, "threshold", "rejected")
+
+
+def benchmark_contamination(spark: SparkSession, input_root: str) -> DataFrame:
+    """Say of every document whether it holds a benchmark item."""
+    docs = read_table(spark, input_root, "documents")
+    return Decontaminator().flags(docs, benchmark_items(spark, input_root))
+
+
+def pseudonymized_texts(spark: SparkSession, input_root: str) -> DataFrame:
+    """Return every text with surrogates for its personal data, and the number of these."""
+    docs = read_table(spark, input_root, "documents").select("doc_id", "text")
+    replaced = replace_personal_data(docs, surrogate_key(spark), spans_column="spans")
+    return replaced.select("doc_id", "text", F.size("spans").cast("long").alias("n_replaced"))
+
+
 def source_mix(spark: SparkSession, input_root: str) -> DataFrame:
     """Say how many words of each document go into a mix of one and a half times the corpus."""
     return MIXER.plan(read_table(spark, input_root, "documents"))
@@ -54,3 +101,46 @@ def url_verdicts(spark: SparkSession, input_root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, input_root: str) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles."""
     return similarity_groups(read_table(spark, input_root, "documents"))
+
+
+def secret_spans(spark: SparkSession, input_root: str) -> DataFrame:
+    """List the secrets of every document, with counts and a digest of those that rules found."""
+    docs = read_table(spark, input_root, "documents")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column | str) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    by_rule = F.filter("spans", lambda span: span["kind"] != TAGGED)
+    return scan_secrets(docs, fit_secret_tagger(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def language_model_scores(
+    spark: SparkSession, input_root: str, vocabulary_path: str | None = None
+) -> DataFrame:
+    """Score every document by word frequencies and by the attention model. A tenth is held out."""
+    docs, held_out = read_table(spark, input_root, "documents"), _held_out(10)
+    base = unigram_scores(docs, ~held_out).withColumnRenamed("score", "base_score")
+    learned = LanguageModel(read_vocabulary(vocabulary_path)).scores(docs, ~held_out)
+    return base.join(learned.dropDuplicates(["doc_id"]), "doc_id", "left").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def _held_out(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0

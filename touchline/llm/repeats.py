@@ -23,7 +23,16 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from touchline.llm.arrays import GOLDEN, mix, offsets_of, over_runs, owners_of, ranges, run_heads
+from touchline.llm.arrays import (
+    GOLDEN,
+    distinct,
+    mix,
+    offsets_of,
+    over_runs,
+    owners_of,
+    ranges,
+    run_heads,
+)
 from touchline.llm.blocks import BLOCK_BYTES, Block, Blocks
 from touchline.llm.frames import ids_and_texts
 from touchline.llm.texts import Texts
@@ -151,9 +160,7 @@ class PrefixFreeParser:
         """Say how far around each entry's trigger the strings of earlier documents extend."""
         phrase, suffix_ranks = self._sort_dictionary(entries)
         sequel, sequel_classes = self._sort_parse(entries)
-        _, example, place = np.unique(
-            phrase * len(entries) + sequel, return_index=True, return_inverse=True
-        )
+        _, example, place = distinct(phrase * len(entries) + sequel)
         first_doc = np.full(len(example), _LAST_ID)
         np.minimum.at(first_doc, place, entries["doc"])
 
@@ -228,13 +235,11 @@ class PrefixFreeParser:
 
         content = texts.hashes(start - lead, start + self.width + trail)
         content += lead.astype(np.uint64) * GOLDEN
-        distinct, entry = np.unique(content, return_inverse=True)
-        example = np.empty(len(distinct), np.int64)
-        example[entry] = np.arange(len(entry))
+        contents, example, entry = distinct(content)
         doc = block.rows["id"].fill_null(_LAST_ID).to_numpy()[row]
-        first_doc = np.full(len(distinct), _LAST_ID)
+        first_doc = np.full(len(example), _LAST_ID)
         np.minimum.at(first_doc, entry, doc)
-        route = np.where(crowded[example], distinct, trigger[example])
+        route = np.where(crowded[example], contents, trigger[example])
         return _Parse(start, lead, trail, doc, entry, example, first_doc, route)
 
     def _sort_dictionary(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -264,9 +269,5 @@ def _rank_rows(rows: np.ndarray, sizes: np.ndarray | None = None) -> tuple[np.nd
     """Return the dense rank of byte rows by content and then size, and one row of every rank."""
     if sizes is not None:
         rows = np.hstack([rows, sizes.astype(">u2")[:, None].view(np.uint8)])
-    strings = np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel()
-    order = np.argsort(strings)
-    heads = run_heads(strings[order])
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(heads) - 1
-    return ranks, order[heads]
+    _, examples, ranks = distinct(np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel())
+    return ranks, examples

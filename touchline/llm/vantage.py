@@ -22,6 +22,7 @@ from touchline.operators.joins import lookup
 _COSINE_SLACK = 1e-12
 _DISTANCE_SLACK = 1e-6
 
+_CANDIDATES = 8
 _NO_ID = np.iinfo(np.int64).max
 _TREES = (
     "dimensions int, part long, vectors array<double>, copies array<long>, ids array<long>, "
@@ -162,15 +163,17 @@ class _Tree(NamedTuple):
         distinct, place, copies = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
         scaled, norms = _scaled(distinct)
         units = scaled / norms[:, None]
-        order = np.arange(len(distinct))
+        order, random = np.arange(len(distinct)), np.random.default_rng(0)
         nodes, radii = [[0, len(order), 0]], []
         for node in nodes:
             start, end, _ = node
             if end - start <= max(leaf_size, 2):
                 radii.append(0.0)
                 continue
-            # The vector farthest from the last vantage point lies at the rim, and is the next one.
-            order[[start, end - 1]] = order[[end - 1, start]]
+            # The best vantage point is one from which the distances spread the most.
+            drawn = random.integers(start, end, _CANDIDATES)
+            best = drawn[_distances(units[order[drawn]] @ units[order[start:end]].T).var(1).argmax()]
+            order[[start, best]] = order[[best, start]]
             others = order[start + 1 : end]
             distances = _distances(units[others] @ units[order[start]])
             nearest_first, half = np.argsort(distances, kind="stable"), len(others) // 2
