@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.llm.prose import Prose
-from touchline.llm.decontamination import WINDOW_WORDS, Decontaminator
+from touchline.llm.decontamination import WINDOW_SIZES, Decontaminator
 
 ITEMS = "item_id long, text string"
 
@@ -17,7 +18,9 @@ def words_of(text):
 
 
 def fingerprints(words, size):
-    hashes = np.array([xxhash.xxh64_intdigest(word.encode(), seed=42) for word in words], np.uint64)
+    digest = xxhash.xxh64_intdigest
+    pairs = pairwise(word.encode() for word in words)
+    hashes = np.array([digest(second, digest(first, 42)) for first, second in pairs], np.uint64)
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
     return sliding_window_view(votes, size, axis=0).sum(axis=2) > size // 2
 
@@ -32,8 +35,10 @@ def brute_force(rows, items, radius, stride):
     """Compare every window of every document with every window of every item."""
     best = {}
     for item_id, item in ((item_id, words_of(text)) for item_id, text in items if words_of(text)):
-        size = max(w for w in WINDOW_WORDS if w + stride - 1 <= len(item))
-        for id, words in ((id, words_of(text)) for id, text in rows if len(words_of(text)) >= size):
+        sizes = [size for size in WINDOW_SIZES if size + stride <= len(item)][-2:]
+        for size, (id, text) in product(sizes, rows):
+            if len(words := words_of(text)) <= size:
+                continue
             apart = fingerprints(words, size)[::stride, None] != fingerprints(item, size)
             for window, offset in np.argwhere(apart.sum(axis=2) <= radius):
                 start = window * stride - offset
@@ -51,7 +56,7 @@ def test_every_window_within_the_radius_is_found_and_verified(documents, frame):
         texts += [item, item.split(" ", 2)[2], prose.around(shuffled)]
         texts += [prose.around(prose.edited(item, changes % 4), 30) for changes in range(24)]
     rows = list(enumerate(texts))
-    search = Decontaminator(max_index_rows=2000)
+    search = Decontaminator(max_index_rows=5000)
     found = search.matches(documents(rows), frame(ITEMS, items)).collect()
     expected = brute_force(rows, items, search.radius, stride=4)
     assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected)

@@ -1,7 +1,7 @@
 """Find benchmark items inside documents, with DataFrame functions only.
 
-Windows about as long as the items slide over each document and get a 64-bit SimHash of their words
-(Charikar, 2002). Fingerprints within the radius of each other are close in at least one of their four
+Windows about as long as the items slide over each document and get a 64-bit SimHash of their word
+pairs (Charikar, 2002). Fingerprints within the radius of each other are close in at least one of their four
 16-bit blocks, so an equi-join on blocks finds them all (Norouzi et al., "Fast Search in Hamming Space
 with Multi-Index Hashing", 2012). Each hit is then verified on the whole item.
 
@@ -12,7 +12,8 @@ this search.
 
 import math
 from dataclasses import dataclass
-from itertools import combinations, zip_longest
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from touchline.llm.frames import identity, ids_and_texts, store, store_and_measu
 from touchline.operators.joins import lookup
 from touchline.operators.sets import union_all
 
-# Odd, so that no vote is tied. A longer item is covered by overlapping windows of the last size.
-WINDOW_WORDS = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
+# In votes, and odd so that none is tied. An item is indexed in the two largest sizes that fit it, which
+# gives an edited copy several chances.
+WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 
 _MAX_STRIDE = 4
 _BLOCKS, _BLOCK_BITS = 4, 16
@@ -62,7 +64,7 @@ class Decontaminator:
             .where(F.size("words") > 0)
             .distinct()
             .withColumns({"length": F.size("words"), "item": F.xxhash64("words")}),
-            lengths=F.collect_set(F.least("length", F.lit(WINDOW_WORDS[-1] + _MAX_STRIDE))),
+            lengths=F.collect_set(F.least("length", F.lit(WINDOW_SIZES[-1] + _MAX_STRIDE))),
         )
         hits = self._hits(rows, items, list(found["lengths"]) or [1])
         places = F.collect_set(F.struct("item", "start", "length")).alias("places")
@@ -113,11 +115,16 @@ class Decontaminator:
 
     def _hits(self, rows: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
         """Return the ``start`` that an ``item`` of some ``length`` would have in a document."""
+        # Single words would let "the" outvote the rest, so they serve only if an item is that short.
+        width = min(2, *lengths)
         stride = max(1, min(_MAX_STRIDE, min(lengths) // 3))
-        sizes = sorted({max(w for w in WINDOW_WORDS if w + stride <= n + 1) for n in lengths})
-        own_size = F.array_max(F.filter(F.lit(sizes), lambda w: w + stride <= F.col("length") + 1))
-        indexed = _fingerprints(items.selectExpr("item AS id", "words").distinct(), sizes, 1)
-        windows, measured = store_and_measure(indexed.where(F.col("size") == own_size), n=F.count("*"))
+        fitting = [[size for size in WINDOW_SIZES if size + stride + width <= n + 2] for n in lengths]
+        sizes = sorted({size for own in fitting for size in own[-2:]})
+        own = F.filter(F.lit(sizes[::-1]), lambda size: size + stride <= F.col("length") + 1)
+        indexed = _fingerprints(items.selectExpr("item AS id", "words").distinct(), width, sizes, 1)
+        windows, measured = store_and_measure(
+            indexed.where(F.array_contains(F.slice(own, 1, 2), F.col("size"))), n=F.count("*")
+        )
 
         flips = [
             sum(1 << bit for bit in bits)
@@ -125,14 +132,14 @@ class Decontaminator:
             for bits in combinations(range(_BLOCK_BITS), count)
         ]
         parts = max(1, math.ceil(measured["n"] * _BLOCKS * len(flips) / self.max_index_rows))
-        probes = _by_block(_fingerprints(rows.select("id", self._words()), sizes, stride))
+        probes = _by_block(_fingerprints(rows.select("id", self._words()), width, sizes, stride))
         is_near = F.expr(f"key = item_key AND bit_count(fingerprint ^ item_print) <= {self.radius}")
         hits = []
         for part in range(parts):
             index = (
                 _by_block(windows.where(F.pmod(F.xxhash64("id", "at"), F.lit(parts)) == part))
                 .withColumn("flip", F.explode(F.lit(flips)))
-                .selectExpr("key ^ flip", "fingerprint", "id", "at", "length")
+                .selectExpr("key ^ flip", "fingerprint", "id", "at", f"length + {width - 1}")
                 .toDF("item_key", "item_print", "item", "offset", "length")
             )
             hits.append(probes.drop("length").join(F.broadcast(index), is_near))
@@ -165,28 +172,31 @@ def _weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0.0), add)
 
 
-def _fingerprints(rows: DataFrame, sizes: list[int], stride: int) -> DataFrame:
-    """Return the ``fingerprint`` of the ``size`` words ``at`` every stride of each ``id``.
+def _fingerprints(rows: DataFrame, width: int, sizes: list[int], stride: int) -> DataFrame:
+    """Return the ``fingerprint`` of ``size`` runs of ``width`` words ``at`` every stride of each ``id``.
 
     The votes for all 64 bits are counted at once: column ``plane_n`` holds bit n of each count. The
     windows of one start share their counts, each going on where the shorter one stopped.
     """
-    hashes = f"concat(transform(words, word -> xxhash64(word)), array_repeat(0L, {sizes[-1]}))"
-    rows = rows.selectExpr("id", f"{hashes} AS hashes", "size(words) AS length")
+    runs = "transform(words, word -> xxhash64(word))"
+    if width == 2:
+        runs = "transform(words, (word, n) -> xxhash64(word, get(words, n + 1)))"
+    hashes = f"concat({runs}, array_repeat(0L, {sizes[-1]})) AS hashes"
+    rows = rows.selectExpr("id", hashes, f"greatest(size(words) - {width - 1}, 0) AS length")
     rows = rows.withColumn("at", F.expr(f"explode(sequence(0, length, {stride}))"))
     planes, prints, counted = [], [], 0
     for size in sizes:
         while counted < size:
-            votes = [f"hashes[at + {n}]" for n in range(counted, size)][:_VOTES_PER_STEP]
-            counted += len(votes)
-            sums = _add_votes(planes + ["0L"] * (counted.bit_length() - len(planes)), votes)
+            places = range(counted, size)[:_VOTES_PER_STEP]
+            counted += len(places)
+            sums = _add_votes(planes, [F.expr(f"hashes[at + {n}]") for n in places], counted)
             planes = [f"plane_{n}" for n in range(len(sums))]
-            named = [f"{total} AS {name}" for total, name in zip(sums, planes)]
-            rows = rows.selectExpr("id", "hashes", "length", "at", *prints, *named)
+            named = [total.alias(name) for total, name in zip(sums, planes)]
+            rows = rows.select("id", "hashes", "length", "at", *prints, *named)
             # A generator starts a new Java method. All steps in one would be too long for the JIT.
             rows = rows.withColumn("once", F.explode(F.lit([0])))
         prints.append(f"print_{size}")
-        rows = rows.withColumn(prints[-1], F.expr(_at_least(planes, size // 2 + 1)))
+        rows = rows.withColumn(prints[-1], _at_least(planes, size // 2 + 1))
     return (
         rows.select("id", "length", "at", F.posexplode(F.array(*prints)).alias("n", "fingerprint"))
         .select("id", "length", "at", F.lit(sizes)[F.col("n")].alias("size"), "fingerprint")
@@ -194,24 +204,28 @@ def _fingerprints(rows: DataFrame, sizes: list[int], stride: int) -> DataFrame:
     )
 
 
-def _add_votes(planes: list[str], votes: list[str]) -> list[str]:
-    """Return SQL for the planes after the votes are added, two at a time, with full adders."""
+def _add_votes(planes: list[str], votes: list[Column], most: int) -> list[Column]:
+    """Return the planes after the votes are added, as adder circuits do. No count exceeds ``most``."""
     sums = []
-    for plane in planes:
-        carries = []
-        for one, other in zip_longest(votes[::2], votes[1::2], fillvalue="0L"):
-            carries.append(f"(({one} & {other}) | ({plane} & ({one} ^ {other})))")
-            plane = f"({plane} ^ ({one} ^ {other}))"
-        sums.append(plane)
-        votes = carries
+    for bit in range(most.bit_length()):
+        total, *others = [*map(F.col, planes[bit : bit + 1]), *votes]
+        votes = []
+        for first in range(0, len(others), 2):
+            carries = []
+            for vote in others[first : first + 2]:
+                carries.append(total.bitwiseAND(vote))
+                total = total.bitwiseXOR(vote)
+            # Two additions in a row carry at most once.
+            votes.append(reduce(lambda one, other: one.bitwiseOR(other), carries))
+        sums.append(total)
     return sums
 
 
-def _at_least(planes: list[str], least: int) -> str:
-    """Return SQL for the bits whose count is at least ``least``."""
-    reached = "-1L"
-    for bit, plane in enumerate(planes):
-        reached = f"({plane} {'&' if least >> bit & 1 else '|'} {reached})"
+def _at_least(planes: list[str], least: int) -> Column:
+    """Return the bits whose count is at least ``least``."""
+    reached = F.lit(-1).cast("long")
+    for bit, plane in enumerate(map(F.col, planes)):
+        reached = plane.bitwiseAND(reached) if least >> bit & 1 else plane.bitwiseOR(reached)
     return reached
 
 
