@@ -47,18 +47,19 @@ def test_extreme_magnitudes_and_empty_tables(frame):
 
 def test_a_larger_factor_trades_recall_for_work():
     class Counting(_Search):
-        visits = 0
+        comparisons = 0
 
         def _visit(self, node, askers):
-            self.visits += len(askers)
+            start, end, inner = self.tree.nodes[node]
+            self.comparisons += len(askers) * (1 if inner else end - start)
             return super()._visit(node, askers)
 
     vectors, ids = np.random.default_rng(2).normal(size=(5000, 6)), np.arange(5000)
     tree = _Tree.build(ids, vectors, leaf_size=16)
-    found, visits = {}, {}
+    found, work = {}, {}
     for relax in (1, 1.5, 8):
         search = Counting(tree, ids[:200], vectors[:200], 5, exclude_own=True)
         found[relax] = {(row["query_id"], row["vec_id"]) for row in search.run(relax).to_pylist()}
-        visits[relax] = search.visits
-    assert 200 * len(tree.nodes) / 5 > visits[1] > visits[1.5] > visits[8]
+        work[relax] = search.comparisons
+    assert 200 * len(vectors) / 5 > work[1] > work[1.5] > work[8]
     assert len(found[1.5] & found[1]) >= 0.9 * len(found[1]) > len(found[8] & found[1])

@@ -26,6 +26,7 @@ from touchline.llm.signatures import Similarity
 from touchline.llm.texts import small_batches
 from touchline.operators.graph import connected_components
 from touchline.operators.joins import fan_out_join, lookup
+from touchline.scratch import scratch_scope
 
 # Rough figures for prose. They only decide into how many shards the counting is cut.
 _BYTES_PER_SHINGLE = 6
@@ -68,12 +69,12 @@ def similarity_groups(
     chosen = classes.where("id = class AND size > 0").selectExpr("id AS class", "version AS chosen")
     # No version is above the chosen one. Unlike "=", this keeps the join partitioned by id alone.
     representatives = rows.join(chosen, F.expr("id = class AND version >= chosen"), "left_semi")
-    blocks = Blocks.of(representatives.select("id", "text").dropDuplicates(["id"]), block_bytes)
-
-    suspects = store(_suspects(blocks, similarity, crowd))
-    crowded = Blocks.of(suspects.where("crowded").select("id", "text"), block_bytes)
-    members = store(_signature_buckets(suspects).union(_shingle_buckets(crowded, similarity)))
-    labels = _connect(members, suspects.select("id", "text"), similarity)
+    with scratch_scope(docs.sparkSession) as keep:
+        blocks = Blocks.of(representatives.select("id", "text").dropDuplicates(["id"]), block_bytes)
+        suspects = store(_suspects(blocks, similarity, crowd))
+        crowded = Blocks.of(suspects.where("crowded").select("id", "text"), block_bytes)
+        members = store(_signature_buckets(suspects).union(_shingle_buckets(crowded, similarity)))
+        labels = keep(_connect(members, suspects.select("id", "text"), similarity))
     return lookup(classes, labels.withColumnRenamed("id", "class"), ["class"]).select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
@@ -201,9 +202,8 @@ def _shingle_buckets(blocks: Blocks, similarity: Similarity) -> DataFrame:
 
 def _connect(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Return ``id`` and ``component`` for every member that has a link."""
-    labels = members.selectExpr("id", "id AS component").limit(0)
     members = members.withColumn("component", F.col("id"))
-    open_pairs = float("inf")
+    labels, open_pairs = None, float("inf")
     while True:
         labels = _relabel(labels, _links(_pivot_pairs(members, similarity), texts, similarity))
         members, left = _open_members(members, labels, similarity)
@@ -309,10 +309,10 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     return both.mapInArrow(verify, "id long, other_id long")
 
 
-def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
+def _relabel(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     links, found = store_and_measure(links, links=F.count("*"))
-    if not found["links"]:
+    if labels is not None and not found["links"]:
         return labels
-    edges = links.union(labels)
+    edges = links if labels is None else links.union(labels)
     nodes = edges.select(F.explode(F.array(*edges.columns))).distinct()
     return store(connected_components(nodes, edges).selectExpr("node AS id", "component"))

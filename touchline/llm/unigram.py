@@ -13,6 +13,7 @@ from touchline.llm.arrays import distinct, list_sums
 from touchline.llm.blocks import KEYS_PER_SHARD, Block, Blocks, totals_by_key
 from touchline.llm.frames import ids_and_texts, store_and_measure
 from touchline.llm.texts import Texts
+from touchline.scratch import scratch_scope
 
 _WORDS = "words"
 _QUESTION = np.dtype([("key", "u8"), ("count", "u4")])
@@ -52,14 +53,16 @@ def unigram_scores(
         return pa.table(columns, ["id", "train", "words", "known", "owned", "logs"])
 
     rows = ids_and_texts(docs, id_column, text_column, train=F.coalesce(train, F.lit(False)))
-    blocks = Blocks.of(rows, block_bytes)
-    shards = blocks.text_bytes / _BYTES_PER_QUESTION / KEYS_PER_SHARD
-    sums, total = store_and_measure(
-        blocks.consult(_WORDS, _ask, _answer, (_QUESTION, _ANSWER), shards).map(add_up, _SUMS),
-        ends=F.count_if("train"),
-        tokens=F.sum(F.expr("IF(train, words + 1, 0)")),
-        distinct=F.sum("owned"),
-    )
+    with scratch_scope(docs.sparkSession) as keep:
+        blocks = Blocks.of(rows, block_bytes)
+        shards = blocks.text_bytes / _BYTES_PER_QUESTION / KEYS_PER_SHARD
+        sums, total = store_and_measure(
+            blocks.consult(_WORDS, _ask, _answer, (_QUESTION, _ANSWER), shards).map(add_up, _SUMS),
+            ends=F.count_if("train"),
+            tokens=F.sum(F.expr("IF(train, words + 1, 0)")),
+            distinct=F.sum("owned"),
+        )
+        keep(sums)
     tokens, end_is_known = total["tokens"] or 0, int(total["ends"] > 0)
     scale = math.log10(tokens + smoothing * ((total["distinct"] or 0) + end_is_known + 1))
     n_tokens = F.col("words") + 1
