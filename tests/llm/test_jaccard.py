@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.prose import Prose, words_of
 from touchline.llm import jaccard
+from touchline.llm.components import label_components
 from touchline.llm.jaccard import drop_near_duplicates, similarity_groups
 from touchline.llm.signatures import Sets, Similarity
 
@@ -77,6 +78,14 @@ def test_crowds_are_settled_without_comparing_all_pairs(documents, monkeypatch):
     assert sum(compared) < 3 * len(texts)
 
 
+@pytest.mark.parametrize("links_per_task", [1000, 20])
+def test_chains_are_labelled_within_and_across_tasks(frame, links_per_task):
+    ids = Prose(5).sample(range(40), 40)
+    links = frame("one long, other long", zip(ids, ids[4:]))
+    labels = label_components(links, 36, links_per_task).collect()
+    assert sorted(labels) == sorted((id, min(ids[place % 4 :: 4])) for place, id in enumerate(ids))
+
+
 def test_an_empty_table_gives_no_rows(documents):
     assert similarity_groups(documents([])).collect() == []
 

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import list_sums, mix, offsets_of
 from touchline.llm.blocks import BLOCK_BYTES, Block, Blocks
+from touchline.llm.components import label_components
 from touchline.llm.frames import ids_and_texts, store, store_and_measure
 from touchline.llm.signatures import Similarity
 from touchline.llm.texts import small_batches
-from touchline.operators.graph import connected_components
 from touchline.operators.joins import fan_out_join, lookup
+from touchline.operators.sets import union_all
 from touchline.scratch import scratch_scope
 
 # Rough figures for prose. They only decide into how many shards the counting is cut.
@@ -202,15 +203,22 @@ def _shingle_buckets(blocks: Blocks, similarity: Similarity) -> DataFrame:
 
 def _connect(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Return ``id`` and ``component`` for every member that has a link."""
-    members = members.withColumn("component", F.col("id"))
-    labels, open_pairs = None, float("inf")
+    rounds, counts = [], []
+
+    def relabel(pairs: DataFrame) -> DataFrame:
+        links, found = store_and_measure(_links(pairs, texts, similarity), links=F.count("*"))
+        rounds.append(links)
+        counts.append(found["links"])
+        return store(label_components(union_all(rounds), sum(counts)))
+
+    members, open_pairs = members.withColumn("component", F.col("id")), float("inf")
     while True:
-        labels = _relabel(labels, _links(_pivot_pairs(members, similarity), texts, similarity))
+        labels = relabel(_pivot_pairs(members, similarity))
         members, left = _open_members(members, labels, similarity)
         if not left["pairs"]:
             return labels
         if left["pairs"] <= _PAIRS_PER_MEMBER * left["members"] or left["pairs"] > open_pairs / 2:
-            return _relabel(labels, _links(_open_pairs(members, similarity), texts, similarity))
+            return relabel(_open_pairs(members, similarity))
         open_pairs = left["pairs"]
 
 
@@ -307,12 +315,3 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     halves = lookup(pairs, texts, ["id"], "inner")
     both = lookup(halves, texts.toDF("other_id", "other_text"), ["other_id"], "inner")
     return both.mapInArrow(verify, "id long, other_id long")
-
-
-def _relabel(labels: DataFrame | None, links: DataFrame) -> DataFrame:
-    links, found = store_and_measure(links, links=F.count("*"))
-    if labels is not None and not found["links"]:
-        return labels
-    edges = links if labels is None else links.union(labels)
-    nodes = edges.select(F.explode(F.array(*edges.columns))).distinct()
-    return store(connected_components(nodes, edges).selectExpr("node AS id", "component"))
