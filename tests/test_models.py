@@ -112,3 +112,9 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark, tmp_path):
     assert scores.count() == 41
     flagged = dict(rows_of(scores.where("suspicious"), "doc_id", "reason"))
     assert flagged == {row["doc_id"]: reason for reason, row in planted.items()}
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    rows = spark.range(100).selectExpr("id AS x", "id % 7 + id / 20 > 5 AS y")
+    with pytest.raises(RuntimeError, match="converge"):
+        fit_logistic(rows, rows.y, [rows.x], max_iterations=1)

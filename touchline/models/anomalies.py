@@ -28,9 +28,6 @@ MEASURES = {
     "loads_missed": Measure(0.2),
 }
 
-# A competition with fewer documents is compared with its whole feed instead.
-MIN_DOCUMENTS = 5
-
 # The records that each feed is about. All have an id and a name.
 _SUBJECTS = {
     PLAYER_DETAILS: "teams[].squad[]",
@@ -43,13 +40,18 @@ _SUBJECTS = {
 _QUARTILE_SPAN = 1.349
 
 
-def feed_anomaly_scores(spark: SparkSession, input_root: str, threshold: float = 4.0) -> DataFrame:
+def feed_anomaly_scores(
+    spark: SparkSession, input_root: str, threshold: float = 4.0, feed_weight: float = 3.0
+) -> DataFrame:
     """Score every document by how far it lies from its competition's usual delivery.
 
     Documents are measured by size, by their shares of missing ids, repeated ids and missing names,
     and by the loads they missed on their way. What is usual is learned as median and quartiles,
     which bad documents hardly move. ``score`` is the largest deviation in standard deviations and
     ``reason`` names its measure; the document is ``suspicious`` above the threshold.
+
+    A competition's quartiles are blended with those of its whole feed, which count as ``feed_weight``
+    documents. ``own_share`` says how much of the blend is the competition's.
     """
     feeds = Feeds(spark, input_root)
     loads = instants(feeds.loads())
@@ -59,25 +61,22 @@ def feed_anomaly_scores(spark: SparkSession, input_root: str, threshold: float =
     quartiles = [0.25, 0.5, 0.75]
     usual = F.struct(*(F.percentile_approx(name, quartiles, 1000).alias(name) for name in MEASURES))
     own = documents.groupBy("feed", "competition_id").agg(
-        F.when(F.count("*") >= MIN_DOCUMENTS, usual).alias("own")
+        usual.alias("own"), (F.count("*") / (F.count("*") + feed_weight)).alias("own_share")
     )
     overall = documents.groupBy("feed").agg(usual.alias("overall"))
     compared = lookup(lookup(documents, own, ["feed", "competition_id"]), overall, ["feed"])
 
     worst = F.greatest(*(_deviation(name, measure) for name, measure in MEASURES.items()))
-    return (
-        compared.withColumn("usual", F.coalesce("own", "overall"))
-        .withColumn("worst", worst)
-        .select(
-            "feed",
-            "doc_id",
-            "competition_id",
-            "load_ts",
-            "entries",
-            "worst.score",
-            F.when(F.col("worst.score") > 0, F.col("worst.reason")).alias("reason"),
-            (F.col("worst.score") > threshold).alias("suspicious"),
-        )
+    return compared.withColumn("worst", worst).select(
+        "feed",
+        "doc_id",
+        "competition_id",
+        "load_ts",
+        "entries",
+        "worst.score",
+        F.when(F.col("worst.score") > 0, F.col("worst.reason")).alias("reason"),
+        (F.col("worst.score") > threshold).alias("suspicious"),
+        "own_share",
     )
 
 
@@ -101,7 +100,10 @@ def _measure(feeds: Feeds, feed: Feed, loads: Column) -> DataFrame:
 
 
 def _deviation(name: str, measure: Measure) -> Column:
-    lower, median, upper = (F.col(f"usual.{name}")[index] for index in range(3))
+    lower, median, upper = (
+        F.expr(f"own_share * own.{name}[{index}] + (1 - own_share) * overall.{name}[{index}]")
+        for index in range(3)
+    )
     spread = F.greatest((upper - lower) / _QUARTILE_SPAN, F.lit(measure.least_spread))
     excess = (F.col(name) - median) / spread
     score = F.abs(excess) if measure.low_is_odd else F.greatest(excess, F.lit(0.0))

@@ -2,6 +2,9 @@
 
 Carrying the current pace forward trusts a few games too much. Both models predict what is still to
 come from paces that are damped by some imaginary extra games, and learn how to blend them.
+
+So that a mistyped counter cannot bend a model, the paces that it reads and learns to predict are held
+within ``max_pace`` per game. The returned counters are never changed.
 """
 
 from collections.abc import Sequence
@@ -20,13 +23,15 @@ from touchline.sources.feeds import FETCH_ORDER, Entries, Feeds
 from touchline.sources.schemas import STANDINGS
 
 _IMAGINARY_GAMES = (3, 12)
-# No real pace of points or goals per game lies beyond this. Mistyped counters are limited to it.
-_MAX_PACE = 5.0
+# No real pace of points or goals per game lies beyond this.
+MAX_PACE = 5.0
 
 _SEASON_WINNERS = Entries(STANDINGS, "", {"season_id": "season.id", "winner": "season.winner"})
 
 
-def final_points_forecast(spark: SparkSession, input_root: str) -> DataFrame:
+def final_points_forecast(
+    spark: SparkSession, input_root: str, max_pace: float = MAX_PACE
+) -> DataFrame:
     """Predict each club's final points from every earlier standing of a finished season.
 
     The inputs are the points and goals so far and the length of the season. Seasons marked
@@ -47,10 +52,13 @@ def final_points_forecast(spark: SparkSession, input_root: str) -> DataFrame:
         progress=("games_played", "final_games"),
         total="points",
         evidence=("total_goals_scored", "total_goals_conceded"),
+        max_pace=max_pace,
     )
 
 
-def scorer_goals_forecast(spark: SparkSession, input_root: str) -> DataFrame:
+def scorer_goals_forecast(
+    spark: SparkSession, input_root: str, max_pace: float = MAX_PACE
+) -> DataFrame:
     """Predict each scorer's final goals from every earlier matchday of a finished season.
 
     The inputs are the player's counters so far and the length of the season. Seasons marked
@@ -72,7 +80,8 @@ def scorer_goals_forecast(spark: SparkSession, input_root: str) -> DataFrame:
         .withColumns({"final_matchday": final["matchday"], "final_goals": final["goals"]})
         .where("NOT finished AND matchday < final_matchday")
     )
-    return _forecast(examples, "player_id", ("matchday", "final_matchday"), "goals", evidence)
+    progress = ("matchday", "final_matchday")
+    return _forecast(examples, "player_id", progress, "goals", evidence, max_pace)
 
 
 def _forecast(
@@ -81,6 +90,7 @@ def _forecast(
     progress: tuple[str, str],
     total: str,
     evidence: Sequence[str],
+    max_pace: float,
 ) -> DataFrame:
     """Add ``predicted_<total>`` to examples that have ``final_<total>`` as their label.
 
@@ -96,11 +106,11 @@ def _forecast(
     played, whole = (F.col(name).cast("double") for name in progress)
     so_far, to_play = F.col(total).cast("double"), whole - played
     paces = [
-        clip(F.coalesce(name, F.lit(0)) / (played + games), -_MAX_PACE, _MAX_PACE)
+        clip(F.coalesce(name, F.lit(0)) / (played + games), -max_pace, max_pace)
         for name in (total, *evidence, progress[0])
         for games in _IMAGINARY_GAMES
     ]
-    gain = to_play * clip((F.col(label) - so_far) / to_play, -_MAX_PACE, _MAX_PACE)
+    gain = to_play * clip((F.col(label) - so_far) / to_play, -max_pace, max_pace)
     features = [to_play, *(to_play * pace for pace in paces)]
     expected_gain = fit_linear(examples.where("NOT held_out"), gain, features)
     if expected_gain is None:

@@ -6,7 +6,6 @@ and Spark then refines the best of them on all points.
 """
 
 from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 GRID_CELLS = 4096
 
 _STARTS = 24
-_START_STEPS = 40
-_MAX_PASSES = 10
 # A pass that lowers the sum of squares by less than this share is the last.
 _MIN_GAIN = 1e-3
 # Sums of floats depend on their order in the last bits. Means are cut to this many decimals.
@@ -66,14 +63,13 @@ def _best_start(means: np.ndarray, weights: np.ndarray, k: int) -> Centres:
         while len(centres) < k:
             centres = np.vstack([centres, random.choice(means, p=odds / odds.sum())])
             odds = weights * squares(centres).min(axis=1)
-        for _ in range(_START_STEPS):
+        previous_cost = float("inf")
+        while (cost := weights @ squares(centres).min(axis=1)) < previous_cost:
             shares = np.eye(k)[squares(centres).argmin(axis=1)].T * weights
             mass = shares.sum(axis=1, keepdims=True)
-            moved = np.divide(shares @ means, mass, out=centres.copy(), where=mass > 0)
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return weights @ squares(centres).min(axis=1), sorted(map(tuple, centres.tolist()))
+            centres = np.divide(shares @ means, mass, out=centres.copy(), where=mass > 0)
+            previous_cost = cost
+        return cost, sorted(map(tuple, centres.tolist()))
 
     return min(map(attempt, range(_STARTS)))[1]
 
@@ -81,7 +77,7 @@ def _best_start(means: np.ndarray, weights: np.ndarray, k: int) -> Centres:
 def _refine(points: DataFrame, axes: Sequence[str], centres: Centres, k: int) -> Centres:
     """Move the centres to their clusters' means, and split a cluster while there are too few."""
     previous_cost = float("inf")
-    for passes in count(1):
+    while True:
         square = F.col("nearest.square")
         point = F.array(*axes)
         clusters = (
@@ -98,8 +94,7 @@ def _refine(points: DataFrame, axes: Sequence[str], centres: Centres, k: int) ->
         cost = sum(cluster.cost for cluster in clusters)
         outliers = sorted((c.farthest for c in clusters if c.divisible), reverse=True)
         splits = [tuple(place) for _, place in outliers[: k - len(clusters)]]
-        settled = passes >= _MAX_PASSES or cost >= previous_cost * (1 - _MIN_GAIN)
-        if settled and not splits:
+        if cost >= previous_cost * (1 - _MIN_GAIN) and not splits:
             break
         centres, previous_cost = sorted([tuple(c.mean) for c in clusters] + splits), cost
     return centres

@@ -30,16 +30,21 @@ def fit_linear(training: DataFrame, label: Column, features: Sequence[Column]) -
     return _weighted_sum(model, features)
 
 
-def fit_logistic(training: DataFrame, label: Column, features: Sequence[Column]) -> Column:
+def fit_logistic(
+    training: DataFrame, label: Column, features: Sequence[Column], max_iterations: int = 500
+) -> Column:
     """Return the probability that the label is true.
 
     Unless both labels occur there is nothing to learn, and every row gets the smoothed base rate.
+    A fit that has not converged after ``max_iterations`` is an error.
     """
     rows, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
-    estimator = LogisticRegression(regParam=1e-2, maxIter=25, tol=1e-5)
+    estimator = LogisticRegression(regParam=1e-2, maxIter=max_iterations, tol=1e-5)
     model = estimator.fit(_examples(training, label, features))
+    if model.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"the logistic model did not converge in {max_iterations} iterations")
     return 1 / (1 + F.exp(-_weighted_sum(model, features)))
 
 

@@ -20,12 +20,13 @@ _TYPICAL_POINTS_PER_GAME = 1.4
 _STANDING = ("total_games_played", "points", "goal_difference", "position", "winner")
 
 
-def manager_change_risk(spark: SparkSession, input_root: str) -> DataFrame:
+def manager_change_risk(spark: SparkSession, input_root: str, max_pace: float = 3.0) -> DataFrame:
     """Score the risk that a club's next listing names another manager, or none.
 
     A row's inputs are the club's standing as last loaded by then and whether its manager is new,
     so nothing is known that was not known at the time. Clubs marked ``held_out`` take no part in
-    training, and ``changed`` is null where there is no next listing yet.
+    training, and ``changed`` is null where there is no next listing yet. Points and goal difference
+    per game enter the model as at most ``max_pace``, so that a mistyped counter cannot bend it.
     """
     feeds = Feeds(spark, input_root)
     club = Window.partitionBy("club_id").orderBy("load_ts")
@@ -48,14 +49,14 @@ def manager_change_risk(spark: SparkSession, input_root: str) -> DataFrame:
     rows = materialize(lookup(managed, standings, ["club_id"], condition=valid_at("load_ts")))
 
     training = rows.where("NOT held_out AND changed IS NOT NULL")
-    risk = fit_logistic(training, F.col("changed"), _features()).alias("risk")
+    risk = fit_logistic(training, F.col("changed"), _features(max_pace)).alias("risk")
     return rows.select("club_id", "load_ts", "manager_id", "changed", "held_out", risk)
 
 
-def _features() -> list[Column]:
-    earned = clip(rate("points", "total_games_played"), 0, 3)
+def _features(max_pace: float) -> list[Column]:
+    earned = clip(rate("points", "total_games_played"), 0, max_pace)
     points = F.coalesce(earned, F.lit(_TYPICAL_POINTS_PER_GAME))
-    margin = clip(rate("goal_difference", "total_games_played"), -3, 3)
+    margin = clip(rate("goal_difference", "total_games_played"), -max_pace, max_pace)
     return [
         points,
         points < 1,
