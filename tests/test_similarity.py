@@ -1,10 +1,13 @@
 import random
+import string
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import defined, rows_of
+from touchline.operators import edit_distance
 from touchline.operators.edit_distance import close_texts
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.reports.scorers import similar_scorers
@@ -36,6 +39,22 @@ def test_close_texts_are_exactly_those_within_two_edits(frame, crowd):
     assert rows_of(close_texts(rows, ["block"], "name", crowd)) == expected
 
 
+def test_a_crowd_with_a_common_beginning_is_not_compared_pair_by_pair(frame, monkeypatch):
+    chance, busiest, join = random.Random(3), [], edit_distance.fan_out_join
+    ends = {"".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(20_000)}
+    names = [(1, f"maria del carmen fernandez {end}") for end in {*ends, "abcdefg", "abdefgh"}]
+
+    def counting(sides, keys):
+        pairs = join(sides, keys)
+        busiest.append(pairs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return pairs
+
+    monkeypatch.setattr(edit_distance, "fan_out_join", counting)
+    found = rows_of(close_texts(materialize(frame("block int, name string", names)), ["block"], "name"))
+    assert ("abcdefg", "abdefgh", 2) in [(one[-7:], other[-7:], edits) for _, one, other, edits in found]
+    assert len(busiest) == 1 and busiest[0] < 20 * len(names)
+
+
 def scattered_points() -> dict[int, tuple]:
     chance = random.Random(2)
     copies = [(0.5, 0.0)] * 100

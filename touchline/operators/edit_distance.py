@@ -6,18 +6,19 @@ lies between shifted by at most one place (after Li et al., "Pass-Join", 2011).
 these *signatures*, and only the matches are compared.
 
 A signature that many texts share would bring back all pairs. Its texts go through a further pass
-with finer segments instead. Once segments are single characters a shared signature proves a match,
-so the passes end and no pair is lost.
+instead, with finer segments and without the beginning and end that all of them share. Once segments
+are single characters a shared signature proves a match, so the passes end and no pair is lost.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import fan_out_join, lookup
 from touchline.operators.layout import spread
 from touchline.operators.sets import union_all
-from touchline.scratch import materialize, materialize_and_measure
+from touchline.scratch import materialize, materialize_all, materialize_and_measure
 
 MAX_EDITS = 2
 
@@ -37,7 +38,7 @@ def close_texts(texts: DataFrame, block: Sequence[str], column: str, crowd: int
         crowd: The most texts that a signature may join before finer segments take over. It grows
             with each pass as the signatures per text do, so that refining stays the cheaper way.
     """
-    remaining = texts.select(*block, F.col(column).alias("text"))
+    remaining = texts.select(*block, F.col(column).alias("whole"), F.col(column).alias("text"))
     segments, found = MAX_EDITS + 1, []
     while True:
         probes = _signatures(remaining, block, segments)
@@ -49,18 +50,34 @@ def close_texts(texts: DataFrame, block: Sequence[str], column: str, crowd: int
             .where(F.col("count") > crowd),
             signatures=F.count("*"),
         )
-        found.append(_candidates(index.join(crowded, "signature", "left_anti"), probes, block))
+        uncrowded = index.join(crowded, "signature", "left_anti")
+        found.append(_candidates(uncrowded, probes, block, split=bool(found)))
         if not measured["signatures"]:
             break
         in_a_crowd = probes.join(crowded, "signature", "left_semi")
-        remaining = materialize(in_a_crowd.select(*block, "text").distinct())
-        remaining = spread(remaining, _CROWDED_BYTES_PER_TASK)
+        remaining = materialize(in_a_crowd.select(*block, "whole", "text").distinct())
+        remaining = spread(materialize(_trimmed(remaining, block)), _CROWDED_BYTES_PER_TASK)
         segments, crowd = 2 * segments, 4 * crowd
 
     edits = F.levenshtein("text_a", "text_b", MAX_EDITS)
     return union_all(found).distinct().withColumn("edits", edits).where("edits > 0")
 
 
+def _trimmed(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Cut off what all texts of a block begin and end with, which changes no edit distance."""
+
+    def shared(text: str) -> Column:
+        first, last = f"min({text})", f"max({text})"
+        lengths = f"sequence(0, char_length({first}))"
+        return F.expr(f"array_max(filter({lengths}, n -> startswith({last}, left({first}, n))))")
+
+    head = shared("text")
+    tail = F.least(shared("reverse(text)"), F.min(F.length("text")) - head)
+    ends = texts.groupBy(*block).agg(head.alias("head"), tail.alias("tail"))
+    core = F.expr("substr(text, head + 1, char_length(text) - head - tail)")
+    return lookup(texts, ends, block, "inner").select(*block, "whole", core.alias("text"))
+
+
 def _signatures(texts: DataFrame, block: Sequence[str], segments: int) -> DataFrame:
     """List the signatures that a partner no longer than the text could have.
 
@@ -90,6 +107,7 @@ def _signatures(texts: DataFrame, block: Sequence[str], segments: int) -> DataFr
     )
     return spoiled.select(
         *block,
+        "whole",
         "text",
         F.xxhash64(*block, "size", "i", "j", *map(F.expr, intact)).alias("signature"),
         F.expr(rest).alias("rest"),
@@ -97,14 +115,23 @@ def _signatures(texts: DataFrame, block: Sequence[str], segments: int) -> DataFr
     )
 
 
-def _candidates(index: DataFrame, probes: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Pair the texts that share a signature and are close in the short rest that it leaves out."""
-    shorter = index.selectExpr("signature", *block, "text AS shorter", "rest AS shorter_rest")
-    return (
+def _candidates(
+    index: DataFrame, probes: DataFrame, block: Sequence[str], split: bool
+) -> DataFrame:
+    """Pair the texts that share a signature and are close in the short rest that it leaves out.
+
+    With ``split``, the pairs of a large signature are spread over many tasks.
+    """
+    keys = ["signature", *block]
+    shorter = index.selectExpr(*keys, "whole AS shorter", "rest AS shorter_rest")
+    longer = probes.select(*keys, "whole", "rest")
+    if split:
+        pairs = fan_out_join(materialize_all(shorter, longer), keys)
+    else:
         # The size of exploded rows is underestimated, which must not tempt Spark to broadcast them.
-        shorter.hint("merge")
-        .join(probes, ["signature", *block])
-        .where("shorter != text AND (shorter < text OR char_length(shorter) < char_length(text))")
+        pairs = shorter.hint("merge").join(longer, keys)
+    return (
+        pairs.where("shorter < whole OR char_length(shorter) < char_length(whole)")
         .where(F.levenshtein("shorter_rest", "rest", MAX_EDITS) >= 0)
-        .selectExpr(*block, "least(shorter, text) AS text_a", "greatest(shorter, text) AS text_b")
+        .selectExpr(*block, "least(shorter, whole) AS text_a", "greatest(shorter, whole) AS text_b")
     )
