@@ -68,6 +68,7 @@ def test_job_matches_its_definition(results, roots, name, data):
 @pytest.mark.parametrize(
     "name",
     [name for name in all_jobs() if name not in DEFINED_JOBS]
+    + ["gold_from_stored_silver", "gold_club_overview"]
     + ["warehouse_incremental_load", "player_corrections_merge", "club_style_clusters"],
 )
 def test_job_runs_on_empty_tables(spark, tmp_path, name):

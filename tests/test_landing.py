@@ -12,8 +12,10 @@ from tests.inputs import add_file, day, player, squad, write_inputs
 from touchline.plans import bronze
 from touchline.plans.evolution import bronze_schema_evolution, evolved_table
 from touchline.plans.json_ingest import bronze_from_json_files, json_line_validation
+from touchline.plans.schemaless import bronze_schemaless_tables
 from touchline.quality.json_schemas import feed_schema_drift, feed_schema_inference
 from touchline.recipes.storage import inferred_json_fields
+from touchline.sources.landing import read_json_folders
 from touchline.sources.schemas import FEEDS
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.ingest import stream_json_ingest
@@ -204,12 +206,93 @@ def test_bronze_follows_added_and_retyped_fields_from_run_to_run(spark, tmp_path
         (4, "5", None, None),
     ]
     assert rows_of(report.where("change != 'declared'").drop("table_name")) == [
-        ("club_id", "string", "retyped", day(3), 4, 4),
-        ("teams_meta", "string", "added", day(3), 4, 1),
-        ("teams_squad_shirt", "double", "added", day(2), 4, 2),
+        ("club_id", "string", "retyped", day(3), 4, 4, "teams[].id"),
+        ("teams_a_b", "bigint", "added", day(3), 4, 1, "teams[].a b"),
+        ("teams_meta", "string", "added", day(3), 4, 1, "teams[].meta"),
+        ("teams_squad_shirt", "double", "added", day(2), 4, 2, "teams[].squad[].shirt"),
     ]
 
 
+def test_no_field_is_lost_for_its_name_or_their_number(spark, tmp_path):
+    odd = {"shirt-number": 1, "_rev": 2, "año": 3, "2ndName": 4, "height": 5, "ID": 6, "a.b": 7}
+    many = {f"key {number}": number for number in range(20_001)}
+    no_entries = {"feed": "teams", "body": '{"season": {"id": 1, "stage": "FINAL"}}'}
+    lines = [squad_line(1, [squad(1, player(1) | odd)]), squad_line(2, [squad(1, player(2) | many)])]
+    root = write_inputs(tmp_path / "in", landing_lines=[*lines, squad_line(3, None) | no_entries])
+    report = bronze_schema_evolution(spark, root, str(tmp_path / "out"))
+
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    first, second = evolved_table(warehouse, bronze.PLAYERS_DETAILS).read().orderBy("doc_id").collect()
+    columns = dict(rows_of(report.where("change = 'added'"), "provider_field", "column_name"))
+    assert {name: first[columns[f"teams[].squad[].{name}"]] for name in odd} == odd
+    assert json.loads(second.teams_squad_other_fields) == many
+    assert evolved_table(warehouse, bronze.SEASON_INFO).read().first()[columns["season.stage"]] == "FINAL"
+
+
+def test_a_line_cannot_imitate_the_end_of_a_line(spark, tmp_path):
+    # The broken lines are made up for the test.
+    line = squad_line(1, [squad(1, player(1))])
+    bodies = [
+        line["body"] + ',{"end_of_line":true}]}',
+        line["body"] + '],"landed_line":[' + line["body"],
+        line["body"][:-1] + ',"end_of_line":"yes"}',
+    ]
+    lines = [line | {"line_id": number, "body": body} for number, body in enumerate(bodies)]
+    rated = json_line_validation(spark, write_inputs(tmp_path, landing_lines=lines))
+    assert rows_of(rated, "line_id", "status") == [(0, "malformed"), (1, "malformed"), (2, "ok")]
+
+
+def test_lines_are_numbered_by_file_name_and_place(spark, tmp_path, settings):
+    files = {"new+feed 2/x.json": 2, "teams/a.json": 3, "teams/b.json": 900, "teams/c/d.json": 40}
+    expected = []
+    for name, size in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("".join(f"{name} {n}\n" for n in range(size)))
+        expected += [(name.split("/")[0], f"{name} {n}") for n in range(size)]
+    settings({"spark.sql.files.maxPartitionBytes": 4000})
+    lines = rows_of(read_json_folders(spark, str(tmp_path), day(1)), "line_id", "feed", "body")
+    assert lines == [(number, *line) for number, line in enumerate(expected)]
+
+
+def test_schemaless_tables_hold_every_value(spark, root, lines):
+    rows, values = Counter(), defaultdict(list)
+    for line in lines:
+        document = parse(line["body"])
+        rows[line["feed"], "rejects" if document is None else "documents"] += 1
+        for path, value in walk(document):
+            table = line["feed"], "".join(path.rpartition("[]")[:2]) or "documents"
+            rows[table] += path.endswith("[]")
+            if kind(value) not in (None, "struct", "array"):
+                values[table].append(path)
+    expected = [(*table, n, len(values[table]), sorted(set(values[table]))) for table, n in rows.items()]
+    assert rows_of(bronze_schemaless_tables(spark, root)) == sorted(expected)
+
+
+def test_schemaless_rows_link_to_their_parents_whatever_their_names(spark, tmp_path):
+    body = {"a.b": 1, "a": {"b": 2}, "": True, "l": [{"`x`": 7, "m": [[0.5, None]]}, {"`x`": 8}, None]}
+    body |= {f"key {number}": "v" for number in range(3000)}
+    line = {"line_id": 5, "load_ts": day(1), "feed": "../é", "body": json.dumps(body)}
+    root, warehouse = write_inputs(tmp_path / "in", landing_lines=[line]), str(tmp_path / "out")
+    report = bronze_schemaless_tables(spark, root, warehouse, max_tables=3, max_columns=2)
+    assert rows_of(report, "table_name", "row_count", "value_count") == [
+        ("documents", 1, 3003),
+        ("l[]", 3, 2),
+        ("l[].m[]", 1, 0),
+        ("l[].m[][]", 2, 1),
+    ]
+
+    def stored(name: str):
+        return Warehouse(spark, warehouse).snapshot("schemaless", name).read()
+
+    directory = {row.path: row for row in stored("directory").collect()}
+    for path, expected in [
+        ("l[].`x`", [(5, [1], 7), (5, [2], 8), (5, [3], None)]),
+        ("l[].m[][]", [(5, [1, 1, 1], 0.5), (5, [1, 1, 2], None)]),
+    ]:
+        field = directory[path]
+        assert rows_of(stored(field.folder), "line_id", "positions", field.column) == expected
+
+
 def test_evolution_loses_no_row_that_the_declared_schemas_accept(spark, root, parsed_root):
     report = bronze_schema_evolution(spark, root)
     for name, rows in dict(rows_of(report, "table_name", "row_count")).items():
@@ -217,9 +300,17 @@ def test_evolution_loses_no_row_that_the_declared_schemas_accept(spark, root, pa
 
 
 def test_inferred_fields_are_counted(spark, tmp_path):
-    teams = [{"id": 1, "squad": [{"id": 1}, {"id": None}, {"id": 2.5}]}, {"id": 2}]
-    root = write_inputs(tmp_path, landing_lines=[squad_line(1, teams), squad_line(2, None)])
-    assert rows_of(inferred_json_fields(spark, root, "player_details")) == [
-        ("teams[].id", "bigint", 2),
-        ("teams[].squad[].id", "double", 2),
+    teams = [{"id": 1, "squad": [{"id": 1}, {"id": None}, {"id": 2, "height": 1.8}]}, {"id": 2}]
+    lines = [squad_line(1, teams), squad_line(2, None), squad_line(3, "gone")]
+    lines += [squad_line(4, [{"id": 3}]) | {"feed": "teams"}, squad_line(5, None) | {"body": "<html>"}]
+    assert rows_of(inferred_json_fields(spark, write_inputs(tmp_path, landing_lines=lines))) == [
+        ("player_details", "malformed", None, None, 1),
+        ("player_details", "usable", None, None, 2),
+        ("player_details", "usable", "teams[].id", "bigint", 2),
+        ("player_details", "usable", "teams[].squad[].height", "double", 1),
+        ("player_details", "usable", "teams[].squad[].id", "bigint", 2),
+        ("player_details", "wrong_type", None, None, 1),
+        ("player_details", "wrong_type", "teams", "string", 1),
+        ("teams", "usable", None, None, 1),
+        ("teams", "usable", "teams[].id", "bigint", 1),
     ]

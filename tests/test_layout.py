@@ -1,12 +1,14 @@
 from itertools import pairwise
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from touchline.operators.layout import spread
 from touchline.plans.dimensions import PLAYERS, gold_dim_players
 from touchline.plans.maintenance import dim_players_compaction, fact_scorers_two_key_layout
+from touchline.plans.stewardship import dim_players_release
 from touchline.sources.warehouse import Warehouse
 
 
@@ -18,13 +20,15 @@ def file_ranges(rows, column: str) -> list[tuple]:
 def test_a_merge_stores_the_players_in_id_order(spark, sample_root, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     gold_dim_players(spark, sample_root("sf0.001"), str(tmp_path))
-    files = sorted(tmp_path.glob("catalog/dim_players/*/*.parquet"))
-    ids = [key for file in files for key in pq.read_table(file)["player_id"].to_pylist()]
-    assert len(files) > 1 and ids == sorted(ids)
+    for folder in [*tmp_path.glob("catalog/dim_players/*/*/"), tmp_path / "gold/dim_players"]:
+        files = sorted(folder.glob("*.parquet"))
+        ids = [key for file in files for key in pq.read_table(file)["player_id"].to_pylist()]
+        assert len(files) > 1 and ids == sorted(ids)
 
 
-def test_compaction_gives_even_files_with_disjoint_ranges(spark, sample_root):
-    files = file_ranges(dim_players_compaction(spark, sample_root("sf0.01")), "player_id")
+@pytest.mark.parametrize("job", [dim_players_compaction, dim_players_release])
+def test_compaction_gives_even_files_with_disjoint_ranges(spark, sample_root, job):
+    files = file_ranges(job(spark, sample_root("sf0.01")), "player_id")
     numbers, sizes, _, _ = zip(*files, strict=True)
     assert numbers == tuple(range(16))
     assert max(sizes) <= sum(sizes) / 8
@@ -34,8 +38,9 @@ def test_compaction_gives_even_files_with_disjoint_ranges(spark, sample_root):
 def test_compaction_keeps_every_row_and_key(spark, awkward_root, tmp_path):
     before = rows_of(gold_dim_players(spark, awkward_root, str(tmp_path)))
     dim_players_compaction(spark, awkward_root, str(tmp_path), max_files=3)
-    after = PLAYERS.table(Warehouse(spark, str(tmp_path))).read()
-    assert rows_of(after) == before and len(after.inputFiles()) == 3
+    warehouse = Warehouse(spark, str(tmp_path))
+    for after in (PLAYERS.table(warehouse).read(), PLAYERS.read(warehouse)):
+        assert rows_of(after) == before and len(after.inputFiles()) == 3
 
 
 def test_lookups_by_either_key_skip_most_files(spark, sample_root):

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from touchline import scratch
 from touchline.jobs import all_jobs
 from touchline.operators.merge import upsert
 from touchline.plans import bronze
+from touchline.reports import league, scorers
 from touchline.reports.transfers import player_transfers
 from touchline.sources.feeds import Feeds
 from touchline.sources.tables import no_rows
@@ -39,6 +41,22 @@ def test_no_plan_needs_a_broadcast_a_single_task_or_python(spark, awkward_root,
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize(
+    "module, name, feed",
+    [(league, "league_table_latest", "raw_standings"), (scorers, "scorer_leaderboard", "raw_scorers")],
+)
+def test_a_ranking_scans_its_feed_once(spark, awkward_root, settings, monkeypatch, module, name, feed):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows, settings))
+        return scratch.materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", recording)
+    recording(all_jobs()[name](spark, awkward_root))
+    assert "".join(plans).count(f"{feed}.parquet") == 1
+
+
 def test_the_first_upsert_into_a_table_needs_no_join(spark, settings):
     rows = spark.range(5)
     assert "Join" not in plan_of(upsert(no_rows(spark, rows.schema), rows, ["id"]), settings)

@@ -1,37 +1,80 @@
+from itertools import pairwise
+
 import pytest
 
 from tests.compare import assert_same_rows, defined, rows_of
-from tests.inputs import AwkwardInputs, day, document, player, squad, write_inputs
+from tests.inputs import add_file, day, document, player, squad, write_inputs
 from touchline.plans import silver
-from touchline.plans.dimensions import gold_dim_players
-from touchline.plans.journal import Journal
-from touchline.plans.loading import warehouse_full_build
-from touchline.plans.run import OutOfOrderError
-from touchline.plans.stewardship import dim_players_manual_insert, player_corrections_merge
+from touchline.plans.dimensions import PLAYERS, gold_dim_players
+from touchline.plans.loading import warehouse_incremental_load
+from touchline.plans.stewardship import (
+    club_corrections_merge,
+    dim_players_manual_insert,
+    player_corrections_merge,
+)
+from touchline.plans.summable_facts import fact_top_scorers_as_of
 from touchline.quality.integrity import audit_history, dim_history_audit
+from touchline.reports.lookups import player_as_of_lookup, player_change_log
 from touchline.sources.warehouse import Warehouse
 
+NEW_NAME = {"correction_id": 1, "entered_at": day(1), "field_name": "player_name", "new_value": "x"}
+
+
+def test_corrections_keep_keys_and_write_nothing_the_second_time(spark, awkward_root, tmp_path):
+    warehouse, key = str(tmp_path), ("player_sk", "player_id", "valid_from")
+    before = rows_of(gold_dim_players(spark, awkward_root, warehouse), *key)
+    jobs = {"dim_players": player_corrections_merge, "dim_football_clubs": club_corrections_merge}
+    for folder, job in jobs.items():
+        once, files = rows_of(job(spark, awkward_root, warehouse)), set(tmp_path.rglob("*"))
+        assert rows_of(spark.read.parquet(f"{warehouse}/gold/{folder}")) == once
+        assert rows_of(job(spark, awkward_root, warehouse)) == once
+        assert set(tmp_path.rglob("*")) == files
+    assert set(before) < set(rows_of(PLAYERS.read(Warehouse(spark, warehouse)), *key))
+
+
+@pytest.mark.parametrize("next_load", [1.5, 2, 3])
+def test_corrections_do_not_hold_up_the_next_load(spark, tmp_path, next_load):
+    def listing(load: float, club: int) -> list[dict]:
+        return [document(club, load, teams=[squad(club, player(1), player(2))])]
+
+    fixes, warehouse = [NEW_NAME | {"player_id": 1}], str(tmp_path / "out")
+    root = write_inputs(tmp_path / "in", raw_player_details=listing(1, 10), corrections=fixes)
+    player_corrections_merge(spark, root, warehouse)
+    add_file(root, "raw_player_details", listing(next_load, 20))
+    versions = gold_dim_players(spark, root, warehouse)
+
+    current = rows_of(versions.where("is_current"), "player_id", "club_id", "valid_from")
+    assert current == [(1, 20, day(max(next_load, 2))), (2, 20, day(next_load))]
+    lasting = versions.where("player_id = 1 AND (is_current OR valid_from < valid_to)")
+    assert all(one[1] == later[0] for one, later in pairwise(rows_of(lasting, "valid_from", "valid_to")))
+
 
-def test_corrections_keep_keys_and_change_nothing_the_second_time(spark, awkward_root, tmp_path):
-    warehouse, key = str(tmp_path / "warehouse"), ("player_sk", "player_id", "valid_from")
-    before = gold_dim_players(spark, awkward_root, warehouse)
-    once = player_corrections_merge(spark, awkward_root, warehouse)
-    assert set(rows_of(before, *key)) < set(rows_of(once, *key))
-    assert rows_of(player_corrections_merge(spark, awkward_root, warehouse)) == rows_of(once)
+def test_a_load_takes_no_credit_for_what_stewards_did(spark, tmp_path):
+    first = [document(1, 1, teams=[squad(1, player(1))])]
+    typed = [{"entry_id": 1, "entered_at": day(1.5), "player_id": 9}]
+    root = write_inputs(tmp_path / "in", raw_player_details=first, manual_players=typed)
+    dim_players_manual_insert(spark, root, str(tmp_path / "out"))
+    second = [document(2, 2, teams=[squad(1, player(1), player(2))])]
+    root = write_inputs(tmp_path / "next", raw_player_details=second)
+    report = warehouse_incremental_load(spark, root, str(tmp_path / "out"))
+    assert ("gold_dim_players", 2, 1, 0, 3) in rows_of(report)
 
-    before_the_corrections = document(1, AwkwardInputs.LOADS[-1] + 0.5, teams=[squad(1, player(1))])
-    root = write_inputs(tmp_path / "next", raw_player_details=[before_the_corrections])
-    with pytest.raises(OutOfOrderError):
-        warehouse_full_build(spark, root, warehouse)
-    assert Journal(Warehouse(spark, warehouse)).unfinished() == []
 
+def test_an_insert_is_published_and_audited_and_misleads_no_reader(spark, awkward_root, tmp_path):
+    places = (spark, awkward_root, str(tmp_path))
+    before = rows_of(gold_dim_players(*places))
+    after = rows_of(dim_players_manual_insert(*places))
+    assert set(before) < set(after)
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert rows_of(PLAYERS.read(warehouse)) == after
+    assert PLAYERS.table(warehouse).read_last_write().count() == len(after) - len(before)
+    assert_same_rows(dim_history_audit(*places), defined("dim_history_audit", awkward_root))
 
-def test_an_insert_leaves_stored_rows_alone_and_shows_in_the_audit(spark, awkward_root, tmp_path):
-    before = gold_dim_players(spark, awkward_root, str(tmp_path))
-    after = dim_players_manual_insert(spark, awkward_root, str(tmp_path))
-    assert set(rows_of(before)) < set(rows_of(after))
-    audit = dim_history_audit(spark, awkward_root, str(tmp_path))
-    assert_same_rows(audit, defined("dim_history_audit", awkward_root))
+    facts = defined("silver_fact_top_scorers", awkward_root)
+    assert_same_rows(fact_top_scorers_as_of(*places), facts)
+    requests = defined("player_as_of_lookup", awkward_root).select(["lookup_id"])
+    assert_same_rows(player_as_of_lookup(*places), requests)
+    assert player_change_log(*places).where("player_id IS NULL").isEmpty()
 
 
 def test_the_audit_finds_overlaps_among_closed_versions(frame):

@@ -1,9 +1,12 @@
 """Arrival order, batch sizes and restarts do not change what a stream ends up with."""
 
 import random
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,6 +14,7 @@ from tests.compare import assert_same_rows, defined, rows_of
 from tests.inputs import add_file, day, document, player, squad, write_inputs
 from touchline.definitions import has_definition
 from touchline.jobs import all_jobs
+from touchline.sources.schemas import FEEDS
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.dimensions import stream_dim_players_history
 from touchline.streaming.runner import StreamOptions
@@ -49,8 +53,8 @@ def restarted(spark, shuffled_root, tmp_path_factory):
     def stop_and_restart(name: str):
         job = partial(all_jobs()[name], spark, shuffled_root, warehouse.root)
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            job(options=StopsInSecondBatch(files_per_batch=1, buckets=3))
-        return job(options=StreamOptions(files_per_batch=1))
+            job(options=StopsInSecondBatch(files_per_batch=1))
+        return job(options=StreamOptions(files_per_batch=1, max_layers=2))
 
     with ThreadPoolExecutor(4) as pool:
         return warehouse, {name: pool.submit(stop_and_restart, name) for name in STREAMS}
@@ -93,3 +97,30 @@ def test_late_documents_restate_history_but_never_move_a_key(spark, tmp_path):
     kept, moved, returned = deliver((4, 2, 30))
     assert kept == first and (moved[:2], returned[:2]) == ((day(2), 30), (day(3), 10))
     assert len({first[2], second[2], moved[2], returned[2]}) == 4
+
+
+def test_a_later_batch_writes_what_it_brings_and_leaves_no_scratch(spark, sample_root, tmp_path):
+    root, live = write_inputs(tmp_path / "in"), tmp_path / "out" / "live"
+    keyed = set(STREAMS) - {"stream_json_ingest", "stream_fact_top_scorers"}
+
+    def run_all() -> set[Path]:
+        with ThreadPoolExecutor(len(keyed)) as pool:
+            list(pool.map(lambda name: all_jobs()[name](spark, root, str(live.parent)), keyed))
+        return set(live.rglob("*.parquet"))
+
+    def rows_in(files: set[Path], table: Path) -> int:
+        return sum(pq.read_metadata(file).num_rows for file in files if table in file.parents)
+
+    samples = {feed.table: f"{sample_root('sf0.01')}/{feed.table}.parquet" for feed in FEEDS}
+    for table, sample in samples.items():
+        shutil.copy(sample, f"{root}/{table}.parquet")
+    filled = run_all()
+    scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*"))
+    for table, sample in samples.items():
+        add_file(root, table, [pq.read_table(sample)[:1].to_pylist()[0] | {"doc_id": -1}])
+    added = run_all() - filled
+
+    assert rows_in(added, live / "dim_players") > 0
+    for table in live.iterdir():
+        assert rows_in(added, table) <= rows_in(filled, table) / 10, table.name
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*")) == scratch

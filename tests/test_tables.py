@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.inputs import day
 from touchline.functions.times import to_micros
-from touchline.scratch import materialize, scratch_path
-from touchline.sources.tables import SchemaMismatchError, WideningTable
+from touchline.scratch import materialize, materialize_all, scratch_path, scratch_scope
+from touchline.sources.filesystem import Folder
+from touchline.sources.tables import KeyedTable, SchemaMismatchError, WideningTable
 from touchline.sources.warehouse import Warehouse
 
 LOADED = "load_ts timestamp, id bigint"
@@ -100,22 +101,50 @@ def test_a_widening_table_presents_old_loads_in_the_newest_schema(spark, frame,
         table.append(frame(f"{LOADED}, new double", [(day(3), 3, 0.5)]))
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
+def test_an_upsert_writes_only_the_keys_it_touches(spark, warehouse):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    ones = spark.range(40).withColumn("n", F.lit(1).cast("bigint"))
-    assert len(warehouse.bucketed("live", "sums", ["id"], buckets=5).upsert(ones, add_up)) == 5
-    table = warehouse.bucketed("live", "sums", ["id"], buckets=9)
-    before = set(table.read().inputFiles())
-    assert len(table.upsert(ones.where("id = 7"), add_up)) == 1
-    assert rows_of(table.read()) == [(key, 2 if key == 7 else 1) for key in range(40)]
-    assert len(before - set(table.read().inputFiles())) == 1
+    ones = spark.range(20_000).withColumn("n", F.lit(1).cast("bigint"))
+    table = KeyedTable(spark, warehouse.path("live", "sums"), ["id"], max_layers=3)
+    table.upsert(ones, add_up)
+    first = set(table.read().inputFiles())
+    for _ in range(4):
+        table.upsert(ones.where("id % 800 = 0"), add_up)
+        assert table.read_last_write().count() == 25
+    assert rows_of(table.read()) == [(key, 1 if key % 800 else 5) for key in range(20_000)]
+    assert first < set(table.read().inputFiles())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert len(table.obsolete()) == 4
 
+
+def test_a_write_can_keep_earlier_folders(spark, warehouse):
+    table = warehouse.catalog("numbers")
+    table.replace(spark.range(4), split_by=F.col("id") % 2)
+    table.replace(spark.range(7, 8), keep=table.settled(0))
+    assert rows_of(spark.table(table.name)) == [(0,), (2,), (7,)]
     assert table.obsolete() == []
-    superseded = f"{table.path}/{table.last_write()}"
-    table.upsert(ones.where("id = 7"), add_up)
-    assert table.obsolete() == [superseded]
+
+
+def test_a_published_table_keeps_its_path_through_a_stop(spark, warehouse, monkeypatch):
+    table, move = warehouse.catalog("numbers"), Folder.move
+    table.replace(spark.range(3))
+    warehouse.publish(table, "numbers")
+    warehouse.expose("served", "numbers", warehouse.path("gold", "numbers"), table.schema())
+    assert spark.table("served.numbers").count() == 3
+
+    def move_then_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    table.replace(spark.range(5))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", move_then_stop)
+        warehouse.publish(table, "numbers")
+    warehouse.publish(table, "numbers")
+    assert spark.read.parquet(warehouse.path("gold", "numbers")).count() == 5
+    assert spark.table("served.numbers").count() == 5
+    assert sum("/retired/" in folder for folder in warehouse.obsolete_folders()) == 1
 
 
 def test_the_catalog_follows_the_files(spark, warehouse):
@@ -141,6 +170,17 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def is_there(files):
+        return Path(files[0].removeprefix("file://")).exists()
+
+    earlier = materialize(spark.range(1)).inputFiles()
+    with scratch_scope(spark) as keep:
+        kept, spent = materialize_all(spark.range(2), spark.range(3))
+        kept, spent = keep(kept).inputFiles(), spent.inputFiles()
+    assert [is_there(files) for files in (earlier, kept, spent)] == [True, True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

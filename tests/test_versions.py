@@ -12,6 +12,7 @@ from touchline.operators.versions import (
     merge_versions,
     to_versions,
     to_versions_by_period,
+    without_overlaps,
 )
 
 OBSERVATION = "league int, id int, value string, at timestamp"
@@ -89,6 +90,21 @@ def test_merging_into_an_irregular_history(frame):
     ]
 
 
+def test_of_overlapping_versions_the_newest_counts(frame):
+    periods = [(1, 1, 0, None), (2, 1, 2, 4), (3, 1, 6, None), (4, 1, 6, None), (5, 1, 9, 9)]
+    periods += [(6, 2, 0, 1), (7, 2, 3, 5), (8, None, 0, None)]
+    rows = [(sk, key, day(start), end and day(end), end is None) for sk, key, start, end in periods]
+    versions = frame("sk int, id int, valid_from timestamp, valid_to timestamp, is_current boolean", rows)
+    assert rows_of(without_overlaps(versions, "id", "sk").drop("id")) == [
+        (1, day(0), day(2), False),
+        (1, day(4), day(6), False),
+        (2, day(2), day(4), False),
+        (4, day(6), None, True),
+        (6, day(0), day(1), False),
+        (7, day(3), day(5), False),
+    ]
+
+
 def test_only_abutting_periods_are_joined(frame):
     periods = frame("id int, start int, end int", [(1, 1, 2), (1, 2, 4), (1, 5, 6), (1, 6, None)])
     assert rows_of(join_abutting(periods, ["id"], "start", "end")) == [(1, 1, 4), (1, 5, None)]

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from touchline.functions.times import to_datetime
+from touchline.functions.times import to_datetime, to_micros
 from touchline.jobs import all_jobs
-from touchline.plans import json_ingest, loading
+from touchline.plans import json_ingest, layers, loading, serving
 from touchline.plans.run import SOURCE_LABEL, OutOfOrderError
 from touchline.session import build_session
 from touchline.sources.feeds import Feeds
@@ -35,18 +35,30 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         return added
 
+    def on_warehouse(name: str, action) -> argparse.ArgumentParser:
+        added = command(name, action)
+        added.add_argument("--warehouse", required=True, help="the warehouse root")
+        return added
+
     command("jobs", _list_jobs)
 
-    load = command("load", _load)
-    load.add_argument("--warehouse", required=True, help="the warehouse root")
+    load = on_warehouse("load", _load)
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help="the folder of the feed tables")
     source.add_argument("--json", help="a folder with one folder of JSON files per feed")
-    load.add_argument("--load-ts", help="apply only this load (ISO 8601); required with --json")
+    load.add_argument("--load-ts", help="the last load to apply (ISO 8601); required with --json")
     load.add_argument("--source-label", default=SOURCE_LABEL)
 
-    for name, action in (("resume", _resume), ("obsolete", _list_obsolete)):
-        command(name, action).add_argument("--warehouse", required=True, help="the warehouse root")
+    silver, gold = on_warehouse("silver", _silver), on_warehouse("gold", _gold)
+    silver.add_argument("--source-label", default=SOURCE_LABEL)
+    gold.add_argument("--clock", required=True, help="the time of this run (ISO 8601)")
+    for layer in (silver, gold):
+        layer.add_argument("--table", help="run only this table of the layer")
+    publish = on_warehouse("publish", _publish)
+    publish.add_argument("--database", help="also name the six gold tables in this database")
+    on_warehouse("withdraw", _withdraw).add_argument("--load-ts", required=True)
+    on_warehouse("resume", _resume)
+    on_warehouse("obsolete", _list_obsolete)
 
     run = command("run", _run)
     run.add_argument("job", help="a name that the jobs command lists")
@@ -80,9 +92,8 @@ def _load(options: argparse.Namespace) -> None:
             warehouse, options.json, options.load_ts, options.source_label
         )
     else:
-        feeds = Feeds(warehouse.spark, options.input)
-        if options.load_ts:
-            _, feeds = feeds.split_at(options.load_ts)
+        last_load = to_micros(options.load_ts) if options.load_ts else None
+        feeds = Feeds(warehouse.spark, options.input, last_load=last_load)
         applied = loading.load(feeds, warehouse, options.source_label)
     for load in applied:
         print(f"applied {to_datetime(load).isoformat()}")
@@ -90,6 +101,29 @@ def _load(options: argparse.Namespace) -> None:
         print("no new load")
 
 
+def _silver(options: argparse.Namespace) -> None:
+    """Bring the silver tables up to date with stored bronze."""
+    layers.run_silver(Warehouse(_session(), options.warehouse), options.source_label, options.table)
+
+
+def _gold(options: argparse.Namespace) -> None:
+    """Merge stored silver into the dimensions, rebuild the facts and publish them."""
+    layers.run_gold(Warehouse(_session(), options.warehouse), options.clock, options.table)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Copy the dimensions that have changed to their gold folders."""
+    warehouse = Warehouse(_session(), options.warehouse)
+    serving.publish(warehouse)
+    if options.database:
+        serving.serve(warehouse, options.database)
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Restate the warehouse as if a load had never come."""
+    loading.withdraw(Warehouse(_session(), options.warehouse), options.load_ts)
+
+
 def _resume(options: argparse.Namespace) -> None:
     """Finish a run that was stopped."""
     loading.resume(Warehouse(_session(), options.warehouse))

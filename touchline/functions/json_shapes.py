@@ -1,8 +1,8 @@
-"""The three things about a JSON line that Spark's parser cannot tell.
+"""What Spark's parser cannot tell about a JSON line, or do with it.
 
 It reports neither the kind of every value at any depth, nor whether a field is absent or null, nor
-what is left when a repeated name overrides a bad value. These Arrow functions look at one line at a
-time and return a short summary of it; all counting is left to Spark.
+what is left when a repeated name overrides a bad value, and it needs all names in advance. These Arrow
+functions look at one line at a time; all counting is left to Spark.
 """
 
 import json
@@ -15,7 +15,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructType,
+)
 
 # The kinds of JSON value, as bits so that a set of them is one integer. Null has no bit.
 STRUCT, ARRAY, BOOLEAN, STRING, BIGINT, DOUBLE = 1, 2, 4, 8, 16, 32
@@ -50,6 +58,66 @@ def departures(body: Column | str, schema: Column | str, schemas: dict[str, Stru
     return _summarize(body, compare, ArrayType(summary), schema)
 
 
+def undeclared(body: Column | str, schema: Column | str, schemas: dict[str, StructType]) -> Column:
+    """List what the schema of that name does not provide for, each with the ``kinds`` found.
+
+    A new field has the ``path`` of its declared object, ending in a dot unless empty, and its ``name``
+    as a JSON string. Nothing below it is listed. A declared value or list entry has no name.
+    """
+
+    def compare(value: dict, name: str) -> list[tuple[str, str | None, int]]:
+        return [found for found in _undeclared([value], schemas[name], "") if found[2] or not found[1]]
+
+    summary = StructType().add("path", StringType()).add("name", StringType())
+    return _summarize(body, compare, ArrayType(summary.add("kinds", IntegerType())), schema)
+
+
+def with_names(
+    body: Column | str,
+    schema: Column | str,
+    schemas: dict[str, StructType],
+    names: dict[tuple[str, str, str], str],
+    others: str,
+) -> Column:
+    """Return the object as JSON with its new fields renamed by schema, path and name.
+
+    The new fields that ``names`` lacks are gathered in an object called ``others``.
+    """
+
+    def rename(value: object, declared: DataType, name: str, path: str = "") -> object:
+        if isinstance(declared, ArrayType) and type(value) is list:
+            return [rename(element, declared.elementType, name, f"{path}[]") for element in value]
+        if not isinstance(declared, StructType) or type(value) is not dict:
+            return value
+        prefix, renamed = path and f"{path}.", {}
+        for field, child in value.items():
+            if field in declared.names:
+                renamed[field] = rename(child, declared[field].dataType, name, prefix + field)
+            elif column := names.get((name, prefix, json.dumps(field))):
+                renamed[column] = child
+            elif child is not None:
+                renamed.setdefault(others, {})[field] = child
+        return renamed
+
+    def rewrite(value: dict, name: str) -> str:
+        return json.dumps(rename(value, schemas[name], name), separators=(",", ":"))
+
+    return _summarize(body, rewrite, StringType(), schema)
+
+
+def flat_rows(body: Column | str) -> Column:
+    """List the object and every element of its lists as a row.
+
+    A row has the ``path`` of its list, or an empty one, its ``positions`` from 1 in the lists on the
+    way, and as ``cells`` the strings, numbers and booleans that lie in no deeper list. A cell has a
+    ``path``, its ``value`` as text, its ``kinds``, and is ``repeated`` if the row had its path before.
+    """
+    cell = StructType().add("path", StringType()).add("value", StringType())
+    cell.add("kinds", IntegerType()).add("repeated", BooleanType())
+    row = StructType().add("path", StringType()).add("positions", ArrayType(IntegerType()))
+    return _summarize(body, _flat_rows, ArrayType(row.add("cells", ArrayType(cell))))
+
+
 def _summarize(
     body: Column | str, summary: Callable, result: DataType, *extra: Column | str
 ) -> Column:
@@ -112,6 +180,38 @@ def _departures(values: list, declared: DataType, path: str) -> Iterator[tuple[s
             yield from _departures(fields[field.name], field.dataType, f"{path}.{field.name}")
 
 
+def _undeclared(values: list, declared: DataType, path: str) -> Iterator[tuple]:
+    if values:
+        yield path, None, _kinds(values)
+    if isinstance(declared, ArrayType):
+        yield from _undeclared(_elements(values), declared.elementType, f"{path}[]")
+    if isinstance(declared, StructType):
+        prefix = path and f"{path}."
+        for name, below in _fields(values).items():
+            if name in declared.names:
+                yield from _undeclared(below, declared[name].dataType, prefix + name)
+            else:
+                yield prefix, json.dumps(name), _kinds(below)
+
+
+def _flat_rows(document: dict) -> list[tuple]:
+    rows, pending = [], [("", (), document)]
+    while pending:
+        list_path, positions, element = pending.pop()
+        cells, seen, inside = [], set(), [(list_path, element)]
+        for path, value in inside:
+            if type(value) is dict:
+                inside += [(f"{path}.{name}", child) for name, child in value.items()]
+            elif type(value) is list:
+                pending += [(f"{path}[]", (*positions, n), child) for n, child in enumerate(value, 1)]
+            elif value is not None:
+                text, path = value if type(value) is str else json.dumps(value), _printable(path)
+                cells.append((path, text.encode(errors="replace"), _kinds([value]), path in seen))
+                seen.add(path)
+        rows.append((_printable(list_path), positions, cells))
+    return rows
+
+
 def _kinds(values: list) -> int:
     """Return the set of the values' kinds. An integer beyond 64 bits is also a double."""
     kinds = sum(_VALUE_KINDS.get(found, 0) for found in set(map(type, values)))

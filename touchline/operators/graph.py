@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
 from touchline.operators.sets import union_all
-from touchline.scratch import materialize, materialize_and_measure
+from touchline.scratch import materialize, materialize_and_measure, release
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -26,9 +26,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         nodes: One column of distinct nodes, including the ends of all edges.
         edges: Two columns of linked nodes, in any direction and with any repeats.
     """
-    links = _downward(edges.toDF("a", "b"), F.col("a"), F.col("b"))
+    links = materialize(_downward(edges.toDF("a", "b"), F.col("a"), F.col("b")))
     while True:
-        links = materialize(links)
         neighbourhoods, found = materialize_and_measure(
             _neighbourhoods(links), unsettled=F.count_if("unsettled")
         )
@@ -36,11 +35,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
         # Large star: every node hands its larger neighbours to the smallest node that it knows.
         least = neighbourhoods.select(F.col("node").alias("low"), "least")
-        links = _downward(lookup(links, least, ["low"], "inner"), F.col("high"), F.col("least"))
+        stars = _downward(lookup(links, least, ["low"], "inner"), F.col("high"), F.col("least"))
         # Small star: every node hands its smaller neighbours, and itself, to the smallest of them.
-        least = links.groupBy("high").agg(F.min("low").alias("least"))
+        least = stars.groupBy("high").agg(F.min("low").alias("least"))
         moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-        links = _downward(lookup(links, least, ["high"], "inner"), moved, F.col("least"))
+        stars = _downward(lookup(stars, least, ["high"], "inner"), moved, F.col("least"))
+        spent, links = links, materialize(stars)
+        release(spent)
+        release(neighbourhoods)
 
     sizes = neighbourhoods.select(F.col("node").alias("component"), "degree")
     labelled = (
@@ -80,13 +82,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
             "target AS node", "NULL AS degree", "share * count AS received"
         )
         base = (1 - damping + damping * (received_by_sinks + base * totals["sinks"])) / size
+        spent = state
         state, measured = materialize_and_measure(
-            state.selectExpr("node", "degree", "0D AS received")
+            spent.selectExpr("node", "degree", "0D AS received")
             .union(sent)
             .groupBy("node")
             .agg(F.max("degree").alias("degree"), F.sum("received").alias("received")),
             by_sinks=F.sum(F.when(F.isnull("degree"), F.col("received"))),
         )
+        release(spent)
         received_by_sinks = measured["by_sinks"] or 0.0
     return state.select("node", (F.col("received") + base).alias("score"))
 

@@ -15,6 +15,8 @@ def rank_descending(
 
     The rows are counted per distinct score, and only these counts are sorted. So a group's window
     is as long as its range of scores, however many rows it has. Groups must not be null.
+
+    The rows are read twice, so pass stored or materialized ones.
     """
     scored = rows.withColumn("_score", F.struct(*scores))
     better = (

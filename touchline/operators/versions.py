@@ -76,6 +76,7 @@ def merge_versions(
     tracked: Sequence[str],
     surrogate_key: str,
     stamped_on_close: Sequence[str] = (),
+    last_key: int | None = None,
 ) -> DataFrame:
     """Continue a stored history with the versions made from later observations.
 
@@ -85,6 +86,7 @@ def merge_versions(
 
     Args:
         stamped_on_close: Audit columns that receive the closing time along with ``valid_to``.
+        last_key: The greatest surrogate key ever given, if ``target`` may not hold it.
     """
     arriving = materialize(arriving.withColumn("_first", _is_first(keys)))
     current, closed = target.where("is_current"), target.where("is_current IS NOT TRUE")
@@ -100,10 +102,37 @@ def merge_versions(
     )
 
     opened = unmatched_rows(current, arriving, keys, F.col("_first") & ~differs).drop("_first")
-    keyed = assign_keys(opened, surrogate_key, after=highest_key(target, surrogate_key))
+    keyed = assign_keys(opened, surrogate_key, after=last_key or highest_key(target, surrogate_key))
     return closed.unionByName(continued).unionByName(conform(keyed, target.schema))
 
 
+def without_overlaps(versions: DataFrame, key: str, tie_breaker: str) -> DataFrame:
+    """Cut rival versions so that a key has at most one at any moment. Null keys are dropped.
+
+    Where versions overlap, the one that began last counts, and of those the greatest ``tie_breaker``.
+    If it ends first, the longest lasting of the earlier ones resumes from there, as a further row. A
+    history without overlaps is returned as it is.
+    """
+    timeline = Window.partitionBy(key).orderBy("valid_from", tie_breaker)
+    lasts = F.expr("valid_to IS NULL OR valid_from < valid_to")
+    lasting = F.struct(
+        F.isnull("valid_to"), "valid_to", "valid_from", tie_breaker, F.struct("*").alias("row")
+    )
+    placed = versions.where(F.isnotnull(key) & lasts).select(
+        F.struct("*").alias("own"),
+        F.max(lasting).over(timeline)["row"].alias("lasting"),
+        F.lead("valid_from").over(timeline).alias("next"),
+    )
+    resumed = F.col("lasting").withField("valid_from", F.col("own.valid_to"))
+    return (
+        placed.select(F.inline(F.array("own", resumed)), "next")
+        .withColumn("valid_to", F.least("valid_to", "next"))
+        .where(F.isnotnull("valid_from") & lasts)
+        .withColumn("is_current", F.isnull("valid_to"))
+        .drop("next")
+    )
+
+
 def join_abutting(periods: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Fuse the periods of a key where one ends exactly as the next starts. None may overlap."""
     timeline = Window.partitionBy(*keys).orderBy(start)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.nested import collect_children
-from touchline.plans.run import Run
+from touchline.plans.run import Run, Withdrawal
 from touchline.sources.feeds import FETCH_ORDER, Entries
 from touchline.sources.schemas import (
     CLUB_INFO,
@@ -20,6 +20,7 @@ from touchline.sources.schemas import (
     STANDINGS,
     TEAMS,
 )
+from touchline.sources.tables import LoadTable, SnapshotTable
 from touchline.sources.warehouse import Warehouse
 
 
@@ -66,18 +67,28 @@ class BronzeTable:
             .select(*self.columns, "_last.*")
         )
 
+    def table(self, warehouse: Warehouse) -> LoadTable | SnapshotTable:
+        return (warehouse.appended if self.appended else warehouse.snapshot)("bronze", self.name)
+
     def store(self, run: Run) -> None:
-        rows = self.rows(run.feeds.entries(self.entries))
+        """Write the run's rows. A run without documents of the feed leaves the table as it is."""
+        if not self.table(run.warehouse).exists() or run.loads(self.entries.feed):
+            self._write(run)
+
+    def restate(self, run: Withdrawal) -> None:
         if self.appended:
-            run.warehouse.appended("bronze", self.name).append(rows)
+            self.table(run.warehouse).withdraw(run.load)
         else:
-            run.warehouse.snapshot("bronze", self.name).replace(rows)
+            self._write(run)
 
     def read(self, warehouse: Warehouse, loads: list[int] | None = None) -> DataFrame:
         """Scan the stored table. An appended one can be limited to some of its loads."""
-        if self.appended:
-            return warehouse.appended("bronze", self.name).read(loads)
-        return warehouse.snapshot("bronze", self.name).read()
+        table = self.table(warehouse)
+        return table.read(loads) if self.appended else table.read()
+
+    def _write(self, run: Run) -> None:
+        table, rows = self.table(run.warehouse), self.rows(run.feeds.entries(self.entries))
+        (table.append if self.appended else table.replace)(rows)
 
 
 def _under(parent: str, *names: str, **renamed: str) -> dict[str, str]:

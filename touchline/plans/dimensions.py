@@ -6,21 +6,23 @@ second time changes nothing. Consumers read the published copy in the gold zone.
 
 from abc import ABC, abstractmethod
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.concurrency import run_together
-from touchline.functions.times import instant, to_datetime
+from touchline.functions.times import instant, is_among, to_datetime
 from touchline.operators.dedupe import keep_last
 from touchline.operators.joins import lookup
 from touchline.operators.layout import cluster
 from touchline.operators.merge import conform, upsert
-from touchline.operators.surrogate_keys import assign_keys
-from touchline.operators.versions import merge_versions, to_versions
+from touchline.operators.surrogate_keys import assign_keys, highest_key
+from touchline.operators.versions import merge_versions, to_versions, without_overlaps
 from touchline.plans import bronze, silver
-from touchline.plans.run import SOURCE_LABEL, OutOfOrderError, Run
+from touchline.plans.run import SOURCE_LABEL, OutOfOrderError, Run, Withdrawal
+from touchline.scratch import materialize
 from touchline.sources.feeds import LOAD_ORDER, Feeds
 from touchline.sources.schemas import (
     BIGINT,
@@ -36,6 +38,9 @@ from touchline.sources.schemas import (
 )
 from touchline.sources.warehouse import CatalogTable, Warehouse
 
+# The part of a stored history that holds closed versions, which no merge changes.
+_CLOSED = 0
+
 
 class Dimension(ABC):
     """A catalog table that one feed's loads are merged into.
@@ -44,12 +49,14 @@ class Dimension(ABC):
         name: The table's name in the catalog.
         folder: The gold folder that it is published to.
         origin: The stored table that supplies it in a warehouse run.
+        silver_table: The stored table that supplies it when the gold layer is run on its own.
     """
 
     name: str
     folder: str
     feed: Feed
     origin: bronze.BronzeTable | silver.SilverTable
+    silver_table: silver.SilverTable
     key: str
     schema: StructType
 
@@ -66,8 +73,13 @@ class Dimension(ABC):
         """Return the rows that the source alone would put into an empty dimension."""
 
     @abstractmethod
-    def merged(self, table: CatalogTable, arriving: DataFrame, clock: int) -> DataFrame:
-        """Return the table's next state, given ``derive`` of the loads up to ``clock``."""
+    def as_one_load(self, silver_rows: DataFrame, clock: int) -> DataFrame:
+        """Return what ``derive`` would if all rows of ``silver_table`` came in one load."""
+
+    def absorb(self, table: CatalogTable, arriving: DataFrame, clock: int, **notes: Any) -> None:
+        """Write the table's next state, given ``derive`` of the loads up to ``clock``."""
+        rows = upsert(table.read(), arriving, [self.key], insert_only=["created_at"])
+        self._replace(table, rows, clock, **notes)
 
     def table(self, warehouse: Warehouse) -> CatalogTable:
         table = warehouse.catalog(self.name)
@@ -84,12 +96,13 @@ class Dimension(ABC):
         return self.derive(self.feed_source(feeds, SOURCE_LABEL))
 
     def pending(self, warehouse: Warehouse, loads: list[int]) -> list[int]:
-        """Return the loads that the table lacks. All must be later than its last change."""
+        """Return the loads that the table has never had. All must be later than its last one."""
         notes = warehouse.catalog(self.name).notes()
-        pending, clock = sorted(set(loads) - set(notes.get("loads", []))), notes.get("clock")
-        if pending and clock is not None and pending[0] <= clock:
+        applied = notes.get("loads", [])
+        pending = sorted(set(loads) - {*applied, *notes.get("withdrawn", [])})
+        if pending and applied and pending[0] < applied[-1]:
             raise OutOfOrderError(
-                f"{self.name} stands at {to_datetime(clock)} and cannot take the load of "
+                f"{self.name} stands at {to_datetime(applied[-1])} and cannot take the load of "
                 f"{to_datetime(pending[0])}"
             )
         return pending
@@ -97,16 +110,32 @@ class Dimension(ABC):
     def merge(self, run: Run, source: DataFrame | None = None) -> CatalogTable:
         """Merge the loads that the table lacks, in one write. The source defaults to the feed."""
         table = self.table(run.warehouse)
-        pending = self.pending(run.warehouse, run.loads(self.feed))
-        if not pending:
-            return table
-        if source is None:
-            source = self.feed_source(run.feeds, run.source_label)
-        arriving = self.derive(source.where(F.col("load_ts") >= instant(pending[0])))
-        rows = conform(self.merged(table, arriving, pending[-1]), self.schema)
-        table.replace(rows, loads=table.notes().get("loads", []) + pending, clock=pending[-1])
+        if pending := self.pending(run.warehouse, run.loads(self.feed)):
+            if source is None:
+                source = self.feed_source(run.feeds, run.source_label)
+            arriving = self.derive(source.where(is_among("load_ts", pending)))
+            self.absorb(table, arriving, pending[-1], loads=_loads(table) + pending)
         return table
 
+    def merge_silver(self, warehouse: Warehouse, clock: int) -> None:
+        """Merge all of ``silver_table`` as the load of ``clock``, unless that has been merged."""
+        table = self.table(warehouse)
+        if self.pending(warehouse, [clock]):
+            arriving = self.as_one_load(self.silver_table.read(warehouse), clock)
+            self.absorb(table, arriving, clock, loads=[*_loads(table), clock])
+
+    def restate(self, run: Withdrawal) -> None:
+        """Derive the records that the withdrawn load names anew, from the remaining loads."""
+        table = self.table(run.warehouse)
+        if run.load not in _loads(table):
+            return
+        named = self.feed_source(run.withdrawn, run.source_label).select(self.key)
+        named = materialize(named.dropna().distinct())
+        derived = self.derive(lookup(self.origin.read(run.warehouse), named, [self.key], "left_semi"))
+        loads = [load for load in _loads(table) if load != run.load]
+        withdrawn = [*table.notes().get("withdrawn", []), run.load]
+        self._substitute(table, named, derived, loads=loads, withdrawn=withdrawn)
+
     def store(self, run: Run, source: DataFrame | None = None) -> None:
         """Merge the source, by default ``origin``, and set its rows without a key aside.
 
@@ -117,12 +146,24 @@ class Dimension(ABC):
         reject = partial(run.warehouse.set_aside, self.folder, source.where(F.isnull(self.key)))
         run_together(run.spark, [partial(self.merge, run, source), reject])
 
-    def publish(self, run: Run) -> None:
-        run.warehouse.publish(self.table(run.warehouse), self.folder)
+    def publish(self, warehouse: Warehouse) -> None:
+        warehouse.publish(self.table(warehouse), self.folder)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """Scan the published copy."""
-        return warehouse.snapshot("gold", self.folder).read()
+        return warehouse.published(self.folder).read()
+
+    def _replace(self, table: CatalogTable, rows: DataFrame, clock: int | None, **notes: Any) -> None:
+        table.replace(conform(rows, self.schema), clock=clock, **notes)
+
+    def _substitute(
+        self, table: CatalogTable, keys: DataFrame, derived: DataFrame, **notes: Any
+    ) -> None:
+        """Put the derived rows in place of all that the table holds of the keys."""
+        typed = keys.select(F.col(self.key).cast(self.schema[self.key].dataType))
+        others = table.read().join(typed, self.key, "left_anti")
+        rows = others.unionByName(conform(derived, self.schema))
+        self._replace(table, rows, max(notes["loads"], default=None), **notes)
 
 
 class Clubs(Dimension):
@@ -131,7 +172,7 @@ class Clubs(Dimension):
     name = "dim_clubs"
     folder = "dim_football_clubs"
     feed = CLUB_INFO
-    origin = silver.DIM_CLUBS
+    origin = silver_table = silver.DIM_CLUBS
     key = "club_id"
     schema = record(
         club_id=TEXT,
@@ -153,8 +194,9 @@ class Clubs(Dimension):
     def derive(self, source: DataFrame) -> DataFrame:
         return self.latest(self.candidates(source)).select(*self.schema.names)
 
-    def merged(self, table: CatalogTable, arriving: DataFrame, clock: int) -> DataFrame:
-        return upsert(table.read(), arriving, [self.key], insert_only=["created_at"])
+    def as_one_load(self, silver_rows: DataFrame, clock: int) -> DataFrame:
+        stamps = dict.fromkeys(("created_at", "updated_at"), instant(clock))
+        return self.derive(silver_rows).withColumns(stamps)
 
     def candidates(self, source: DataFrame) -> DataFrame:
         """Shape each source row as the dimension row it would be if it were the only one."""
@@ -179,7 +221,7 @@ class Seasons(Dimension):
     name = "dim_season"
     folder = "dim_season"
     feed = TEAMS
-    origin = silver.DIM_SEASON
+    origin = silver_table = silver.DIM_SEASON
     key = "season_id"
     schema = record(
         season_id=BIGINT,
@@ -202,9 +244,12 @@ class Seasons(Dimension):
         seasons = keep_last(identified, [self.key], LOAD_ORDER, created_at=F.min("load_ts"))
         return seasons.drop("ingestion_ts", *LOAD_ORDER)
 
-    def merged(self, table: CatalogTable, arriving: DataFrame, clock: int) -> DataFrame:
-        seasons = upsert(table.read(), arriving, [self.key], insert_only=["created_at"])
-        return seasons.withColumn("updated_at", F.nullif(instant(clock), "created_at"))
+    def as_one_load(self, silver_rows: DataFrame, clock: int) -> DataFrame:
+        return self.derive(silver_rows).withColumn("created_at", instant(clock))
+
+    def _replace(self, table: CatalogTable, rows: DataFrame, clock: int | None, **notes: Any) -> None:
+        stamped = rows.withColumn("updated_at", F.nullif(instant(clock), "created_at"))
+        super()._replace(table, stamped, clock, **notes)
 
 
 class History(Dimension):
@@ -212,6 +257,9 @@ class History(Dimension):
 
     The source is the bronze table, passed through the silver rules load by load. The silver table
     itself keeps only the last of several loads and would hide the versions in between.
+
+    Closed versions lie in folders of their own, which later merges keep. A merge writes only the
+    current rows and those that it closes.
     """
 
     def __init__(self, name: str, people: silver.People, source: str, schema: StructType):
@@ -219,6 +267,7 @@ class History(Dimension):
         self.people = people
         self.feed = people.entries.feed
         self.origin = people.bronze
+        self.silver_table = next(table for table in silver.TABLES if table.bronze is people.bronze)
         self.key = people.key
         self.source = source
         self.schema = schema
@@ -237,30 +286,49 @@ class History(Dimension):
     def derive(self, source: DataFrame) -> DataFrame:
         return self.versions(self.people.observations(source))
 
-    def rows_of(self, feeds: Feeds, warehouse_root: str | None, wanted: DataFrame) -> DataFrame:
-        """Return the versions of the people whose keys are in ``wanted``, and build no others."""
+    def as_one_load(self, silver_rows: DataFrame, clock: int) -> DataFrame:
+        observed = instant(clock).alias("load_ts")
+        return self.versions(silver_rows.select(self.key, *self.people.attributes, observed))
 
-        def chosen(rows: DataFrame) -> DataFrame:
-            return lookup(rows, wanted.select(self.key).distinct(), [self.key], "left_semi")
+    def publish(self, warehouse: Warehouse) -> None:
+        warehouse.publish(self.table(warehouse), self.folder, cluster_by=self.key)
 
-        if warehouse_root:
-            return chosen(self.rows(feeds, warehouse_root))
-        return self.derive(chosen(feeds.entries(self.people.entries)))
+    def rows(self, feeds: Feeds, warehouse_root: str | None = None) -> DataFrame:
+        """Return a history in which a person has at most one version at any moment.
 
-    def current(self, feeds: Feeds, warehouse_root: str | None, *attributes: str) -> DataFrame:
-        """Return the key and some attributes of each person's current version.
+        Hand-entered rows can lack a key or overlap others. The first are left out, and of the second
+        the newest counts.
+        """
+        rows = super().rows(feeds, warehouse_root)
+        return without_overlaps(rows, self.key, self.surrogate_key) if warehouse_root else rows
+
+    def rows_of(self, feeds: Feeds, warehouse_root: str | None, wanted: DataFrame) -> DataFrame:
+        """Return the versions of the people whose keys are in ``wanted``, and build no others."""
+        if warehouse_root:
+            stored = self._among(super().rows(feeds, warehouse_root), wanted)
+            return without_overlaps(stored, self.key, self.surrogate_key)
+        return self.derive(self._among(feeds.entries(self.people.entries), wanted))
+
+    def current(
+        self,
+        feeds: Feeds,
+        warehouse_root: str | None,
+        *attributes: str,
+        wanted: DataFrame | None = None,
+    ) -> DataFrame:
+        """Return the key and some attributes of the current version of all or the wanted people.
 
         Without a warehouse no history is built: the last entry has the same values.
         """
         if warehouse_root:
             # Hand-entered rows can leave a person with several current ones. The newest counts.
-            stored = self.rows(feeds, warehouse_root).where("is_current").dropna(subset=self.key)
+            stored = super().rows(feeds, warehouse_root).where("is_current").dropna(subset=self.key)
             order = ["valid_from", self.surrogate_key]
             needed = dict.fromkeys([self.key, *attributes, *order])
-            rows = keep_last(stored.select(*needed), [self.key], order)
+            rows = keep_last(self._among(stored, wanted).select(*needed), [self.key], order)
         else:
             people = self.people.only(*attributes)
-            rows = people.last_entries(feeds.entries(people.entries))
+            rows = people.last_entries(self._among(feeds.entries(people.entries), wanted))
         return rows.select(self.key, *attributes)
 
     def sightings(self, feeds: Feeds, warehouse_root: str | None, *attributes: str) -> DataFrame:
@@ -276,19 +344,69 @@ class History(Dimension):
         versions = to_versions(observations, [self.key], self.people.attributes, at="load_ts")
         return self.people.stamp(versions, self.source)
 
-    def merged(self, table: CatalogTable, arriving: DataFrame, clock: int) -> DataFrame:
-        if table.exists():
-            rows = merge_versions(
-                table.read(),
-                arriving,
-                [self.key],
-                self.people.attributes,
-                self.surrogate_key,
-                stamped_on_close=["ingestion_ts"],
-            )
-        else:
-            rows = assign_keys(arriving, self.surrogate_key)
-        return cluster(rows, [self.key])
+    def last_key(self, table: CatalogTable) -> int:
+        """Return the greatest surrogate key ever given, also to a version that was withdrawn."""
+        return max(highest_key(table.read(), self.surrogate_key), table.notes().get("last_key", 0))
+
+    def absorb(self, table: CatalogTable, arriving: DataFrame, clock: int, **notes: Any) -> None:
+        if not table.exists():
+            self._replace(table, assign_keys(arriving, self.surrogate_key), clock, **notes)
+            return
+        earlier_clock = table.notes().get("clock") or clock
+        if earlier_clock > max(_loads(table), default=earlier_clock):
+            arriving = self._after_corrections(table, arriving)
+        settled = table.settled(_CLOSED)
+        rows = merge_versions(
+            table.read_except(settled),
+            arriving,
+            [self.key],
+            self.people.attributes,
+            self.surrogate_key,
+            stamped_on_close=["ingestion_ts"],
+            last_key=self.last_key(table),
+        )
+        self._replace(table, materialize(rows), max(clock, earlier_clock), keep=settled, **notes)
+
+    def _after_corrections(self, table: CatalogTable, arriving: DataFrame) -> DataFrame:
+        """Let what is said about a corrected person take effect no earlier than the correction.
+
+        Corrections are dated ahead of the last load, so the next load may be older than they are.
+        """
+        ahead = F.col("valid_to") > F.greatest("valid_from", instant(_loads(table)[-1]))
+        corrected = table.read().where(ahead).groupBy(self.key).agg(F.max("valid_to").alias("at"))
+        delayed = (
+            arriving.join(corrected, self.key, "left")
+            .withColumn("valid_from", F.greatest("valid_from", "at"))
+            .where("is_current OR valid_from < valid_to")
+        )
+        return self.people.stamp(delayed, self.source)
+
+    def _replace(self, table: CatalogTable, rows: DataFrame, clock: int | None, **notes: Any) -> None:
+        part = F.col("is_current").cast("int")
+        ordered = cluster(conform(rows, self.schema), [self.key]).sortWithinPartitions(part, self.key)
+        table.replace(ordered, split_by=part, clock=clock, max_files=None, **notes)
+
+    def _substitute(
+        self, table: CatalogTable, keys: DataFrame, derived: DataFrame, **notes: Any
+    ) -> None:
+        """Versions that remain keep their surrogate keys, and hand-entered rows stay."""
+        stored, last_key = table.read(), self.last_key(table)
+        replaced = self._among(stored.where(F.col("source") == self.source), keys)
+        version, surrogate_key = [self.key, "valid_from"], self.surrogate_key
+        known = replaced.groupBy(*version).agg(F.min(surrogate_key).alias(surrogate_key))
+        keyed = assign_keys(derived.join(known, version, "left"), surrogate_key, after=last_key)
+        rows = stored.join(replaced.select(surrogate_key), surrogate_key, "left_anti")
+        clock = table.notes()["clock"]
+        self._replace(table, rows.unionByName(keyed), clock, last_key=last_key, **notes)
+
+    def _among(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        if wanted is None:
+            return rows
+        return lookup(rows, wanted.select(self.key).distinct(), [self.key], "left_semi")
+
+
+def _loads(table: CatalogTable) -> list[int]:
+    return table.notes().get("loads", [])
 
 
 _VERSION_FIELDS = {
@@ -379,5 +497,5 @@ def gold_dim_players(
 
 def _build(dimension: Dimension, run: Run) -> DataFrame:
     dimension.store(run, dimension.feed_source(run.feeds, run.source_label))
-    dimension.publish(run)
+    dimension.publish(run.warehouse)
     return dimension.read(run.warehouse)

@@ -3,26 +3,32 @@
 Each run appends its loads with the schema that fits everything seen so far, and rewrites nothing.
 Types only widen, so the newest schema can read every earlier load:
 
-- A new field becomes a column, null in earlier loads. Objects and lists are kept as JSON text.
+- A new field becomes a column, null in earlier loads. Objects and lists are kept as JSON text. A
+  name that no column could have is spelled with plain letters, digits and underscores.
+- Where names are data, as in a map, no table can follow. Such fields are kept together, as one JSON
+  object in the column ``other_fields``.
 - A new number starts as ``bigint``, and widens to ``double`` and to ``string`` as needed.
 - A declared integer that arrives as anything else becomes ``string``, which keeps ids exact.
 - A line whose declared lists or objects changed kind cannot be flattened and is quarantined.
 """
 
+import json
 import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from touchline.concurrency import run_together
 from touchline.functions import json_shapes
-from touchline.functions.times import is_among
+from touchline.functions.times import instant, is_among
 from touchline.operators.nested import leaves
 from touchline.operators.sets import union_all
 from touchline.plans import bronze
@@ -40,8 +46,7 @@ from touchline.sources.schemas import BIGINT, BOOLEAN, ENVELOPE, FEEDS, TEXT, Fe
 from touchline.sources.tables import WideningTable
 from touchline.sources.warehouse import Warehouse
 
-# More than this means that the provider uses data as field names, which no table can follow.
-MAX_SIGHTINGS = 20_000
+OTHER_FIELDS = "other_fields"
 
 _NEW_FIELD_TYPES = {
     json_shapes.BOOLEAN: BOOLEAN,
@@ -49,7 +54,10 @@ _NEW_FIELD_TYPES = {
     json_shapes.DOUBLE: DoubleType(),
     json_shapes.BIGINT | json_shapes.DOUBLE: DoubleType(),
 }
-_FIELD_NAME = r"[A-Za-z][A-Za-z0-9_]*"
+_DECLARED = {feed.name: feed.payload for feed in FEEDS}
+
+# The plain name of each new field, by feed, the path of its object, and its name as a JSON string.
+Names = dict[tuple[str, str, str], str]
 
 
 class Sighting(NamedTuple):
@@ -64,8 +72,7 @@ class Sighting(NamedTuple):
 def widen_payload(declared: DataType, kinds: Mapping[str, int], path: str = "") -> DataType:
     """Return the declared type extended to hold the kinds of value seen at each path.
 
-    New fields go first, so the outer list stays last. A field is left out if its name could not be
-    a column's, or differs from another only in case.
+    New fields go first, so the outer list stays last.
     """
     if isinstance(declared, ArrayType):
         return ArrayType(widen_payload(declared.elementType, kinds, f"{path}[]"))
@@ -73,13 +80,11 @@ def widen_payload(declared: DataType, kinds: Mapping[str, int], path: str = "")
         return _widen(declared, kinds.get(path, 0))
 
     prefix = f"{path}." if path else ""
-    taken = {name.lower() for name in declared.names + ([] if path else ENVELOPE.names)}
-    added = []
-    for seen, found in sorted(kinds.items()):
-        match = re.fullmatch(f"{re.escape(prefix)}({_FIELD_NAME})", seen)
-        if match and match[1].lower() not in taken:
-            taken.add(match[1].lower())
-            added.append(StructField(match[1], _NEW_FIELD_TYPES.get(found, TEXT)))
+    added = [
+        StructField(match[1], _NEW_FIELD_TYPES.get(found, TEXT))
+        for seen, found in sorted(kinds.items())
+        if (match := re.fullmatch(rf"{re.escape(prefix)}(\w+)", seen)) and match[1] not in declared.names
+    ]
     kept = [
         StructField(field.name, widen_payload(field.dataType, kinds, prefix + field.name))
         for field in declared.fields
@@ -111,13 +116,20 @@ def evolved_table(warehouse: Warehouse, table: BronzeTable) -> WideningTable:
 
 
 def bronze_schema_evolution(
-    spark: SparkSession, input_root: str, warehouse_root: str | None = None
+    spark: SparkSession,
+    input_root: str,
+    warehouse_root: str | None = None,
+    max_new_fields: int = 200,
 ) -> DataFrame:
     """Append landed JSON to bronze tables that gain and widen columns as the provider changes.
 
     Returns one row per table and column: its ``data_type`` now, whether it is as ``declared``,
     ``added`` or ``retyped``, the load that first called for that change, and how many of the rows
-    read back over all loads fill it.
+    read back over all loads fill it. ``provider_field`` is the path as the provider spells it.
+
+    Args:
+        max_new_fields: The most columns that a feed gains, the earliest and commonest first. Further
+            fields, and those of a line with more than this many, go into ``other_fields``.
     """
     warehouse = Warehouse(spark, warehouse_root)
     stored = [evolved_table(warehouse, table) for table in bronze.TABLES]
@@ -127,43 +139,99 @@ def bronze_schema_evolution(
     # Written first, so the sightings in its notes always cover the schemas of the tables.
     quarantine = warehouse.appended("quarantine", "evolved_lines")
     earlier = {Sighting(*seen) for seen in quarantine.notes().get("sightings", [])}
-    sightings = _first_of_each(earlier | _sightings(lines))
+    findings = materialize(_findings(lines, max_new_fields))
+    names = {tuple(field): name for *field, name in quarantine.notes().get("names", [])}
+    names = _with_new_names(names, findings, max_new_fields)
+    sightings = _first_of_each(earlier | _sightings(findings, names))
     feeds = {
         feed: replace(feed, payload=widen_payload(feed.payload, _kinds(sightings, feed)))
         for feed in FEEDS
     }
-    parsed = materialize(without_usable_text(parse_lines(lines, list(feeds.values()))))
-    quarantine.append(unusable_lines(parsed).hint("rebalance", "load_ts"), sightings=sightings)
+    parsed = materialize(without_usable_text(_parse_renamed(lines, list(feeds.values()), names)))
+    notes = {"sightings": sightings, "names": [(*field, name) for field, name in names.items()]}
+    quarantine.append(unusable_lines(parsed).hint("rebalance", "load_ts"), **notes)
 
     def append(declared: BronzeTable, target: WideningTable) -> DataFrame:
         feed = feeds[declared.entries.feed]
         table = with_new_fields(declared, feed)
         entries = table.entries.of(as_documents(parsed, feed))
         target.append(table.rows(entries).select(*table.columns))
-        return _column_report(table, target.read(), sightings)
+        return _column_report(table, target.read(), sightings, names)
 
     appends = [partial(append, *pair) for pair in zip(bronze.TABLES, stored, strict=True)]
     return union_all(run_together(spark, appends))
 
 
-def _sightings(lines: DataFrame) -> set[Sighting]:
-    """Look through the lines that have entries. The fields of an error message are no data."""
-    entry_path = F.coalesce(
-        *(F.when(F.col("feed") == feed.name, f"{feed.outer_list}[]") for feed in FEEDS)
+def _findings(lines: DataFrame, max_new_fields: int) -> DataFrame:
+    """Sum up the fields of the lines that yield a stored row. An error message's are no data."""
+    grains = {(table.entries.feed.name, table.entries.grain) for table in bronze.TABLES}
+    shapes = lines.where(F.col("feed").isin(*_DECLARED)).select(
+        "feed", "load_ts", json_shapes.undeclared("body", "feed", _DECLARED).alias("shape")
     )
-    plain_path = F.col("path").rlike(rf"\A(?:{_FIELD_NAME}+(?:\[\])?\.?)+\z")
-    found = (
-        lines.select("feed", "load_ts", json_shapes.path_kinds("body").alias("shape"))
-        .withColumn("shape", F.when(F.array_contains("shape.path", entry_path), F.col("shape")))
-        .select("feed", "load_ts", F.inline("shape"))
-        .groupBy("feed", "path", "kinds")
-        .agg(F.unix_micros(F.min("load_ts")))
-        .where((F.col("kinds") != 0) & plain_path)
-        .take(MAX_SIGHTINGS + 1)
+
+    def is_grain(found: Column) -> Column:
+        place = F.concat_ws(" ", "feed", found["path"])
+        return found["name"].isNull() & place.isin([" ".join(grain) for grain in grains])
+
+    is_map = F.size(F.array_compact("shape.name")) > max_new_fields
+    stored = F.when(F.exists("shape", is_grain), F.col("shape"))
+    judged = shapes.withColumns({"is_map": is_map, "shape": stored})
+    found = judged.select("feed", "load_ts", "is_map", F.inline_outer("shape"))
+    name = F.when(F.col("is_map") & F.isnotnull("name"), "").otherwise(F.col("name"))
+    return found.groupBy("feed", "path", name.alias("name"), "kinds").agg(
+        F.unix_micros(F.min("load_ts")).alias("load"), F.count("*").alias("lines")
     )
-    if len(found) > MAX_SIGHTINGS:
-        raise ValueError(f"the landed lines have over {MAX_SIGHTINGS} different fields")
-    return {Sighting(*seen) for seen in found}
+
+
+def _with_new_names(names: Names, findings: DataFrame, max_new_fields: int) -> Names:
+    """Give plain names to the new fields, as long as their feed has room for columns."""
+    turn = Window.partitionBy("feed").orderBy(F.min("load"), F.sum("lines").desc(), "path", "name")
+    fields = findings.where("name != ''").groupBy("feed", "path", "name")
+    queue = fields.agg(F.row_number().over(turn).alias("turn")).where(F.col("turn") <= max_new_fields)
+    names = dict(names)
+    for feed, parent, name, _ in sorted(queue.collect(), key=lambda field: field.turn):
+        own = {field: plain for field, plain in names.items() if field[0] == feed}
+        if (feed, parent, name) not in own and len(own) < max_new_fields:
+            siblings = [plain for field, plain in own.items() if field[1] == parent]
+            names[feed, parent, name] = _plain_name(name, siblings + _declared_names(feed, parent))
+    return names
+
+
+def _declared_names(feed: str, parent: str) -> list[str]:
+    below = (path.removeprefix(parent) for path in leaves(_DECLARED[feed]) if path.startswith(parent))
+    return [re.match(r"\w+", path)[0] for path in below] + ([] if parent else ENVELOPE.names)
+
+
+def _plain_name(name: str, taken: list[str]) -> str:
+    """Spell a name so that a column can have it, and so that it differs from others beyond case."""
+    letters = unicodedata.normalize("NFKD", json.loads(name)).encode("ascii", "ignore").decode()
+    plain = re.sub(r"\W", "_", letters[:64])
+    plain = plain if plain[:1].isalpha() else f"field_{plain.lstrip('_')}"
+    lowered = {other.lower() for other in (*taken, OTHER_FIELDS)}
+    return next(p for n in count(1) if (p := plain if n == 1 else f"{plain}_{n}").lower() not in lowered)
+
+
+def _readable(escaped: str) -> str:
+    return json.loads(f'"{escaped}"').encode(errors="replace").decode()
+
+
+def _sightings(findings: DataFrame, names: Names) -> set[Sighting]:
+    """Fetch the kinds at each declared path and each named field, and whether there are others."""
+    named = json.dumps({" ".join(field): plain for field, plain in names.items()})
+    plain = F.from_json(F.lit(named), "map<string, string>")[F.concat_ws(" ", "feed", "path", "name")]
+    is_other = F.isnotnull("name") & plain.isNull()
+    path = F.concat_ws("", "path", F.when(is_other, OTHER_FIELDS).otherwise(plain))
+    kinds = F.when(is_other, json_shapes.STRUCT).otherwise(F.col("kinds"))
+    found = findings.where("kinds != 0").groupBy("feed", path, kinds).agg(F.min("load"))
+    return {Sighting(*seen) for seen in found.collect()}
+
+
+def _parse_renamed(lines: DataFrame, feeds: list[Feed], names: Names) -> DataFrame:
+    """Parse the lines with plain names for their new fields. Their ``body`` stays as it came."""
+    known = F.when(F.col("feed").isin(*_DECLARED), F.col("body"))
+    renamed = json_shapes.with_names(known, "feed", _DECLARED, names, OTHER_FIELDS)
+    both = lines.withColumns({"delivered": F.col("body"), "body": F.coalesce(renamed, "body")})
+    return parse_lines(both, feeds).withColumn("body", F.col("delivered")).drop("delivered")
 
 
 def _first_of_each(sightings: set[Sighting]) -> list[Sighting]:
@@ -178,9 +246,16 @@ def _kinds(sightings: list[Sighting], feed: Feed) -> dict[str, int]:
     return kinds
 
 
-def _column_report(table: BronzeTable, rows: DataFrame, sightings: list[Sighting]) -> DataFrame:
+def _column_report(
+    table: BronzeTable, rows: DataFrame, sightings: list[Sighting], names: Names
+) -> DataFrame:
     feed, types = table.entries.feed, dict(rows.dtypes)
     declared = leaves(feed.payload)
+    spellings = {
+        parent + plain: parent + name[1:-1]
+        for (own_feed, parent, name), plain in names.items()
+        if own_feed == feed.name
+    }
     columns = []
     for name, path in table.entries.fields.items():
         causes = [
@@ -190,12 +265,17 @@ def _column_report(table: BronzeTable, rows: DataFrame, sightings: list[Sighting
             and (path not in declared or _widen(declared[path], seen.kinds) != declared[path])
         ]
         change = "declared" if not causes else "retyped" if path in declared else "added"
-        columns.append(
-            f"""struct('{name}' AS column_name, '{types[name]}' AS data_type, '{change}' AS change,
-                timestamp_micros({min(causes, default="NULL")}) AS changed_at,
-                count(*) AS row_count, count(`{name}`) AS filled_rows)"""
-        )
-    described = rows.selectExpr(f"array({', '.join(columns)}) AS columns")
+        facts = {
+            "column_name": F.lit(name),
+            "data_type": F.lit(types[name]),
+            "change": F.lit(change),
+            "changed_at": instant(min(causes, default=None)),
+            "row_count": F.count("*"),
+            "filled_rows": F.count(name),
+            "provider_field": F.lit(_readable(spellings.get(path, path))),
+        }
+        columns.append(F.struct(*(fact.alias(label) for label, fact in facts.items())))
+    described = rows.select(F.array(*columns).alias("columns"))
     return described.select(F.lit(table.step).alias("table_name"), F.inline("columns"))
 
 

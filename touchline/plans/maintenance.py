@@ -13,21 +13,26 @@ from touchline.scratch import materialize
 from touchline.sources.tables import SnapshotTable
 
 
-def compact(table: SnapshotTable, columns: list[str], max_files: int) -> None:
+def compact(table: SnapshotTable, columns: list[str], max_files: int | None) -> None:
     """Replace a table's files by at most ``max_files`` that are clustered on the columns.
 
-    The old files stay the table's content until the new ones are complete.
+    The old files stay the table's content until the new ones are complete. Without a limit, which
+    takes a single column, files are sized by their bytes.
     """
-    table.replace(cluster(table.read(), columns, max_files))
+    table.replace(cluster(table.read(), columns, max_files), max_files=max_files)
 
 
 def dim_players_compaction(
-    spark: SparkSession, input_root: str, warehouse_root: str | None = None, max_files: int = 16
+    spark: SparkSession,
+    input_root: str,
+    warehouse_root: str | None = None,
+    max_files: int | None = 16,
 ) -> DataFrame:
     """Compact the player dimension into files with disjoint id ranges; say where each version is.
 
     A warehouse without the dimension first gets it with the versions of each load in separate
-    files, as load-by-load inserts leave them. Choose ``max_files`` to suit the table's size.
+    files, as load-by-load inserts leave them. The result is published. For a large table, set
+    ``max_files`` to None.
     """
     run = Run.of_all_loads(spark, input_root, warehouse_root)
     table = PLAYERS.table(run.warehouse)
@@ -41,6 +46,7 @@ def dim_players_compaction(
             clock=max(loads, default=None),
         )
     compact(table, ["player_id"], max_files)
+    PLAYERS.publish(run.warehouse)
     return with_file_numbers(table.read(), "player_id").select(
         "player_id", "club_id", "valid_from", "valid_to", "is_current", "record_hash", "file_no"
     )
@@ -52,6 +58,6 @@ def fact_scorers_two_key_layout(
     """Store the scorer fact tiled by player and club, so a lookup by either reads few files."""
     run = Run.of_all_loads(spark, input_root, warehouse_root)
     facts = materialize(silver.scorer_facts(run.feeds.entries(silver.SCORER_ENTRIES)))
-    table = run.warehouse.snapshot("gold", "fact_top_scorers_clustered")
+    table = run.warehouse.published("fact_top_scorers_clustered")
     table.replace(cluster(facts, ["player_id", "club_id"], max_files))
     return with_file_numbers(table.read(), "player_id")

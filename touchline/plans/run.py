@@ -15,7 +15,7 @@ SOURCE_LABEL = "football-data.org"
 
 
 class OutOfOrderError(ValueError):
-    """A change is dated before one that the warehouse has already taken in."""
+    """A load comes after a later one, or would pass over an earlier one that is waiting."""
 
 
 @dataclass(frozen=True)
@@ -46,3 +46,11 @@ class Run:
         if self.planned_loads is None:
             return self.feeds.loads(feed)
         return self.planned_loads[feed.name]
+
+
+@dataclass(frozen=True, kw_only=True)
+class Withdrawal(Run):
+    """A run that takes one ``load`` back out. Its ``feeds`` are all the loads that remain."""
+
+    load: int
+    withdrawn: Feeds

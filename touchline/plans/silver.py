@@ -19,8 +19,9 @@ from touchline.functions.times import parse_date
 from touchline.operators.dedupe import keep_last
 from touchline.plans import bronze
 from touchline.plans.bronze import BronzeTable
-from touchline.plans.run import SOURCE_LABEL, Run
+from touchline.plans.run import SOURCE_LABEL, Run, Withdrawal
 from touchline.sources.feeds import FETCH_ORDER, LOAD_ORDER, Entries, Feeds
+from touchline.sources.tables import LoadTable, SnapshotTable
 from touchline.sources.warehouse import Warehouse
 
 # The warehouse's name for each of the provider's standings counters.
@@ -222,27 +223,39 @@ class SilverTable:
     key: str | None = None
     technical: tuple[str, ...] = LOAD_ORDER
 
-    def store(self, run: Run) -> None:
-        writes = [self._write, self._set_aside] if self.key else [self._write]
-        run_together(run.spark, [partial(write, run) for write in writes])
+    def table(self, warehouse: Warehouse) -> LoadTable | SnapshotTable:
+        return (warehouse.appended if self.appended else warehouse.snapshot)("silver", self.name)
 
-    def read(self, warehouse: Warehouse, loads: list[int] | None = None) -> DataFrame:
-        """Scan the stored table. An appended one can be limited to some of its loads."""
-        if self.appended:
-            return warehouse.appended("silver", self.name).read(loads)
-        return warehouse.snapshot("silver", self.name).read()
+    def refresh(self, warehouse: Warehouse, source_label: str) -> None:
+        """Bring the table and its rejects up to date with stored bronze, unless they are."""
+        rows, rejects = self.bronze.read(warehouse), warehouse.appended("rejects", self.name)
+        origin = [self.bronze.table(warehouse).last_write(), source_label]
+
+        def write(table: LoadTable | SnapshotTable, content: DataFrame) -> None:
+            if table.notes().get("origin") != origin:
+                put = table.append if isinstance(table, LoadTable) else table.replace
+                put(content, origin=origin)
 
-    def _write(self, run: Run) -> None:
-        rows = self.refine(self.bronze.read(run.warehouse), run.source_label)
+        writes = [partial(write, self.table(warehouse), self.refine(rows, source_label))]
+        if self.key:
+            keyless = rows.where(F.isnull(self.key)).hint("rebalance", "load_ts")
+            writes.append(partial(write, rejects, keyless))
+        run_together(warehouse.spark, writes)
+
+    def store(self, run: Run) -> None:
+        self.refresh(run.warehouse, run.source_label)
+
+    def restate(self, run: Withdrawal) -> None:
+        run.warehouse.appended("rejects", self.name).withdraw(run.load)
         if self.appended:
-            run.warehouse.appended("silver", self.name).append(rows)
+            self.table(run.warehouse).withdraw(run.load)
         else:
-            run.warehouse.snapshot("silver", self.name).replace(rows)
+            self.store(run)
 
-    def _set_aside(self, run: Run) -> None:
-        loads = run.loads(self.bronze.entries.feed) if self.bronze.appended else None
-        rejects = self.bronze.read(run.warehouse, loads).where(F.isnull(self.key))
-        run.warehouse.set_aside(self.name, rejects)
+    def read(self, warehouse: Warehouse, loads: list[int] | None = None) -> DataFrame:
+        """Scan the stored table. An appended one can be limited to some of its loads."""
+        table = self.table(warehouse)
+        return table.read(loads) if self.appended else table.read()
 
 
 DIM_CLUBS = SilverTable("silver_dim_clubs", "dim_football_clubs", bronze.CLUBS_INFO, clean_clubs)

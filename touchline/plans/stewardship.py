@@ -1,6 +1,6 @@
 """Changes that people make to the dimensions, and a preview of those the next load will make."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +9,14 @@ from touchline.functions.records import differences, record_hash
 from touchline.functions.times import HOUR, instant
 from touchline.operators.dedupe import keep_last
 from touchline.operators.joins import lookup
+from touchline.operators.layout import with_file_numbers
 from touchline.operators.merge import conform, update_matched
-from touchline.operators.surrogate_keys import assign_keys, highest_key
+from touchline.operators.surrogate_keys import assign_keys
 from touchline.plans import silver
-from touchline.plans.dimensions import CLUBS, PLAYERS, club_names
+from touchline.plans.dimensions import CLUBS, PLAYERS, History, club_names
+from touchline.plans.maintenance import compact
 from touchline.plans.run import Run
+from touchline.scratch import materialize_and_measure
 from touchline.sources.feeds import LOAD_ORDER, Feeds, read_side_input
 from touchline.sources.warehouse import CatalogTable
 
@@ -21,16 +24,15 @@ from touchline.sources.warehouse import CatalogTable
 CORRECTABLE_PLAYER_FIELDS = ("player_name", "position", "player_nationality")
 CORRECTABLE_CLUB_FIELDS = ("venue", "football_club", "club_website")
 
-# Corrections are dated this long after the newest load. Where loads are daily or more frequent,
-# choose less: the player history refuses a load that is not later than its last change.
+# Corrections are dated this long after the newest load. A load that comes sooner takes effect for a
+# corrected player at the time of the correction.
 CORRECTION_DELAY_HOURS = 24
 
 
-def insert_rows(table: CatalogTable, rows: DataFrame, surrogate_key: str) -> None:
-    """Insert rows by column name, as they are. The surrogate key is generated."""
-    stored = table.read()
-    keyed = assign_keys(rows, surrogate_key, after=highest_key(stored, surrogate_key))
-    table.replace(stored.unionByName(conform(keyed, stored.schema)))
+def insert_rows(history: History, table: CatalogTable, rows: DataFrame) -> None:
+    """Append rows by column name, as they are. The surrogate key is generated."""
+    keyed = assign_keys(rows, history.surrogate_key, after=history.last_key(table))
+    table.replace(conform(keyed, history.schema), keep=table.folders())
 
 
 def manual_versions(entries: DataFrame) -> DataFrame:
@@ -71,10 +73,15 @@ def correct_players(table: CatalogTable, corrections: DataFrame, at: int) -> Non
     fixed = lookup(table.read().where("is_current"), fixes, ["player_id"], "inner")
     # Hand-entered rows can leave a player with several current ones. The newest is corrected.
     newest = keep_last(fixed, ["player_id"], ["valid_from", "player_sk"])
-    observed = newest.withColumns(corrected_values(fields)).select(
-        "player_id", *silver.PLAYERS.attributes, instant(at).alias("load_ts")
+    corrected = newest.withColumn("before", F.struct(*fields)).withColumns(corrected_values(fields))
+    observed, found = materialize_and_measure(
+        corrected.where(F.col("before") != F.struct(*fields)).select(
+            "player_id", *silver.PLAYERS.attributes, instant(at).alias("load_ts")
+        ),
+        players=F.count("*"),
     )
-    table.replace(PLAYERS.merged(table, PLAYERS.versions(observed), at), clock=at)
+    if found["players"]:
+        PLAYERS.absorb(table, PLAYERS.versions(observed), at)
 
 
 def correct_clubs(table: CatalogTable, corrections: DataFrame, at: int) -> None:
@@ -83,20 +90,23 @@ def correct_clubs(table: CatalogTable, corrections: DataFrame, at: int) -> None:
     keyed = corrections.withColumn("club_id", F.col("club_id").cast("string"))
     fixes = winning_corrections(keyed, "club_id", fields)
     assignments = corrected_values(fields) | {"updated_at": instant(at)}
-    table.replace(update_matched(table.read(), fixes, ["club_id"], assignments))
+    named = table.read().join(fixes, "club_id")
+    if not named.where(F.struct(*assignments) != F.struct(*assignments.values())).isEmpty():
+        table.replace(update_matched(table.read(), fixes, ["club_id"], assignments))
 
 
 def dim_players_manual_insert(
     spark: SparkSession, input_root: str, warehouse_root: str | None = None
 ) -> DataFrame:
-    """Insert the hand-entered players into the player dimension, exactly as they were typed.
+    """Insert the hand-entered players into the player dimension as they were typed, and publish it.
 
     Like any insert, this checks nothing, closes no version and adds the rows again if repeated.
     ``dim_history_audit`` shows what that does to the history.
     """
-    table = PLAYERS.merge(Run.of_all_loads(spark, input_root, warehouse_root))
-    entries = read_side_input(spark, input_root, "manual_players")
-    insert_rows(table, manual_versions(entries), PLAYERS.surrogate_key)
+    run = Run.of_all_loads(spark, input_root, warehouse_root)
+    table = PLAYERS.merge(run)
+    _insert_manual_players(run, table)
+    PLAYERS.publish(run.warehouse)
     return table.read()
 
 
@@ -108,26 +118,49 @@ def player_corrections_merge(
 ) -> DataFrame:
     """Merge stewards' corrections into the player history, dated after the newest load.
 
-    Applying the same corrections again finds nothing to change.
+    The result is published. Applying the same corrections again writes nothing.
     """
-    table = PLAYERS.merge(Run.of_all_loads(spark, input_root, warehouse_root))
-    if loads := table.notes().get("loads"):
-        corrections = read_side_input(spark, input_root, "corrections")
-        correct_players(table, corrections, max(loads) + int(delay_hours * HOUR))
+    run = Run.of_all_loads(spark, input_root, warehouse_root)
+    table = PLAYERS.merge(run)
+    _correct(run, table, correct_players, delay_hours)
+    PLAYERS.publish(run.warehouse)
     return table.read()
 
 
+def dim_players_release(
+    spark: SparkSession,
+    input_root: str,
+    warehouse_root: str | None = None,
+    max_files: int | None = 16,
+    delay_hours: float = CORRECTION_DELAY_HOURS,
+) -> DataFrame:
+    """Correct the player dimension, insert the hand-entered rows, compact it and publish it.
+
+    Returns the rows as consumers find them in the gold folder, with the number of their file.
+    """
+    run = Run.of_all_loads(spark, input_root, warehouse_root)
+    table = PLAYERS.merge(run)
+    _correct(run, table, correct_players, delay_hours)
+    _insert_manual_players(run, table)
+    compact(table, [PLAYERS.key], max_files)
+    PLAYERS.publish(run.warehouse)
+    return with_file_numbers(PLAYERS.read(run.warehouse), PLAYERS.key)
+
+
 def club_corrections_merge(
     spark: SparkSession,
     input_root: str,
     warehouse_root: str | None = None,
     delay_hours: float = CORRECTION_DELAY_HOURS,
 ) -> DataFrame:
-    """Overwrite club attributes with stewards' corrections, dated after the newest load."""
-    table = CLUBS.merge(Run.of_all_loads(spark, input_root, warehouse_root))
-    if loads := table.notes().get("loads"):
-        corrections = read_side_input(spark, input_root, "corrections")
-        correct_clubs(table, corrections, max(loads) + int(delay_hours * HOUR))
+    """Overwrite club attributes with stewards' corrections, dated after the newest load.
+
+    The result is published. Applying the same corrections again writes nothing.
+    """
+    run = Run.of_all_loads(spark, input_root, warehouse_root)
+    table = CLUBS.merge(run)
+    _correct(run, table, correct_clubs, delay_hours)
+    CLUBS.publish(run.warehouse)
     return table.read()
 
 
@@ -202,3 +235,19 @@ def player_merge_preview(spark: SparkSession, input_root: str) -> DataFrame:
         F.col("old.hash").alias("old_hash"),
         F.col("new.hash").alias("new_hash"),
     )
+
+
+def _correct(
+    run: Run,
+    table: CatalogTable,
+    apply: Callable[[CatalogTable, DataFrame, int], None],
+    delay_hours: float,
+) -> None:
+    if loads := table.notes().get("loads"):
+        corrections = read_side_input(run.spark, run.feeds.root, "corrections")
+        apply(table, corrections, max(loads) + int(delay_hours * HOUR))
+
+
+def _insert_manual_players(run: Run, table: CatalogTable) -> None:
+    entries = read_side_input(run.spark, run.feeds.root, "manual_players")
+    insert_rows(PLAYERS, table, manual_versions(entries))

@@ -1,8 +1,11 @@
 """Fact tables whose measures can be added up, because no row repeats for each version."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.concurrency import run_together
 from touchline.functions.times import valid_at
 from touchline.operators.joins import fan_out_join, lookup
 from touchline.plans import silver
@@ -22,8 +25,8 @@ def fact_top_scorers_as_of(
     Facts of players who were unknown at the time stay, without a version.
     """
     run = Run.of_all_loads(spark, input_root, warehouse_root)
-    players = PLAYERS.merge(run).read()
-    versions = players.select(
+    PLAYERS.merge(run)
+    versions = PLAYERS.rows(run.feeds, run.warehouse.root).select(
         "player_id",
         "player_sk",
         F.col("club_id").alias("registered_club_id"),
@@ -55,7 +58,10 @@ def fact_league_standing_as_of(
     standings = freshest_standings(run.feeds, *measures, per=("club_id", "season_id", "load_ts"))
     in_charge = valid_at("load_ts", "spell_start", "spell_end")
     managed = lookup(standings, spells(run.feeds), ["club_id"], condition=in_charge)
-    names = MANAGERS.rows(run.feeds).select("manager_id", "manager_name", "valid_from", "valid_to")
+    if warehouse_root:
+        MANAGERS.merge(run)
+    versions = MANAGERS.rows(run.feeds, warehouse_root)
+    names = versions.select("manager_id", "manager_name", "valid_from", "valid_to")
     rows = lookup(managed, names, ["manager_id"], condition=valid_at("load_ts")).select(
         "load_ts", "season_id", "club_id", *measures, "manager_id", "manager_name"
     )
@@ -71,7 +77,10 @@ def fact_league_standing_current(
     """
     run = Run.of_all_loads(spark, input_root, warehouse_root)
     measures = ("total_games_played", "goal_difference", "points")
-    staff = [history.current(run.feeds, None, "club_id") for history in (MANAGERS, PLAYERS)]
+    histories = (MANAGERS, PLAYERS)
+    if warehouse_root:
+        run_together(spark, [partial(history.merge, run) for history in histories])
+    staff = [history.current(run.feeds, warehouse_root, "club_id") for history in histories]
     standings = freshest_standings(run.feeds, *measures, per=["club_id"]).drop(*LOAD_ORDER)
     stored = materialize_all(standings, *staff)
     weight = (1 / F.col("club_rows")).alias("weight")
@@ -82,6 +91,6 @@ def fact_league_standing_current(
 
 
 def _store(run: Run, name: str, rows: DataFrame) -> DataFrame:
-    table = run.warehouse.snapshot("gold", name)
+    table = run.warehouse.published(name)
     table.replace(rows)
     return table.read()

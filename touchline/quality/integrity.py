@@ -9,6 +9,7 @@ from touchline.plans import silver
 from touchline.plans.dimensions import MANAGERS, PLAYERS, club_names
 from touchline.plans.stewardship import manual_versions
 from touchline.sources.feeds import Feeds, read_side_input
+from touchline.sources.warehouse import Warehouse
 
 
 def audit_history(versions: DataFrame, people: silver.People) -> DataFrame:
@@ -63,7 +64,7 @@ def dim_history_audit(
     """
     feeds = Feeds(spark, input_root)
     if warehouse_root:
-        versions = PLAYERS.rows(feeds, warehouse_root)
+        versions = Warehouse(spark, warehouse_root).catalog(PLAYERS.name).read()
     else:
         entered = manual_versions(read_side_input(spark, input_root, "manual_players"))
         versions = PLAYERS.rows_of(feeds, None, entered).unionByName(entered)

@@ -1,33 +1,56 @@
 """Recipes for reading, writing and publishing tables."""
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.concurrency import run_together
 from touchline.functions.json_shapes import rewritten_object
 from touchline.operators.nested import leaves, values_at
+from touchline.operators.sets import union_all
 from touchline.plans import bronze, silver
 from touchline.plans.dimensions import CLUBS, MANAGERS, PLAYERS, SEASONS
 from touchline.plans.maintenance import compact
 from touchline.plans.results import table_entries
 from touchline.plans.run import Run
 from touchline.plans.stewardship import insert_rows, manual_versions
-from touchline.scratch import scratch_path
+from touchline.scratch import materialize, scratch_path
 from touchline.sources.feeds import Feeds, read_side_input
+from touchline.sources.filesystem import Folder
+from touchline.sources.landing import USABLE, parse_lines, read_lines
 from touchline.sources.warehouse import Warehouse
 
 
-def inferred_json_fields(spark: SparkSession, input_root: str, feed: str = "scorers") -> DataFrame:
-    """Read a feed's landed objects without a schema, and count the values of each inferred field.
+def inferred_json_fields(spark: SparkSession, input_root: str) -> DataFrame:
+    """Read every feed's landed objects without a schema, and count the values of each field.
 
-    This is what a plain ``spark.read.json`` makes of the files. One line with text in place of a
-    list turns the whole list into text, which is why the warehouse declares its schemas.
+    This is what a plain ``spark.read.json`` makes of the files. One line with text in place of a list
+    turns the whole list into text, so the ``usable`` lines and those of a ``wrong_type`` are read
+    apart. A row without a path counts the lines of each feed and status, also those left unread.
     """
-    folder = scratch_path(spark, "json")
-    lines = read_side_input(spark, input_root, "landing_lines").where(F.col("feed") == feed)
-    lines.select(rewritten_object("body").alias("body")).dropna().write.text(folder)
-    documents = spark.read.json(folder)
+    status = F.when(F.col("status").isin(*USABLE), "usable").otherwise(F.col("status"))
+    rated = parse_lines(read_lines(spark, input_root)).select("feed", status.alias("status"), "body")
+    lines, folder = materialize(rated), Folder(spark, scratch_path(spark, "json"))
+    objects = lines.where(F.col("status").isin("usable", "wrong_type"))
+    objects = objects.withColumn("body", rewritten_object("body"))
+    objects.write.partitionBy("feed", "status").text(folder.path)
+
+    def describe(subfolder: str) -> DataFrame:
+        origin = (part.split("=") for part in subfolder.split("/"))
+        fields = _field_counts(spark.read.json(f"{folder.path}/{subfolder}"))
+        return fields.withColumns({name: F.lit(value) for name, value in origin})
+
+    nothing = F.lit(None).cast("string")
+    totals = lines.groupBy("feed", "status").agg(
+        nothing.alias("path"), nothing.alias("type"), F.count("*").alias("values")
+    )
+    readings = [partial(describe, subfolder) for subfolder in folder.find("feed=*/status=*")]
+    return union_all([totals, *run_together(spark, readings)])
+
+
+def _field_counts(documents: DataFrame) -> DataFrame:
     fields = []
     for path, data_type in leaves(documents.schema).items():
         if not re.fullmatch(r"\w+(\[\])?(\.\w+(\[\])?)*", path):
@@ -63,7 +86,7 @@ def newest_bronze_scorers(spark: SparkSession, input_root: str) -> DataFrame:
     """Store the earlier loads and then the newest in a replaced table. Only the newest remains."""
     warehouse, table = Warehouse(spark), bronze.TOP_SCORERS
     for feeds in Feeds(spark, input_root).split_at():
-        table.store(Run(feeds, warehouse))
+        table.table(warehouse).replace(feeds.entries(table.entries))
     return table.read(warehouse).select(*table.columns)
 
 
@@ -96,21 +119,22 @@ def hand_entered_dimension(spark: SparkSession, input_root: str) -> DataFrame:
     """Insert the hand-entered players into an empty dimension, which generates their keys."""
     table = PLAYERS.table(Warehouse(spark))
     entries = read_side_input(spark, input_root, "manual_players")
-    insert_rows(table, manual_versions(entries), PLAYERS.surrogate_key)
+    insert_rows(PLAYERS, table, manual_versions(entries))
     return table.read()
 
 
 def published_managers(spark: SparkSession, input_root: str) -> DataFrame:
     """Publish a dimension, and read its current rows as any Parquet consumer would."""
     run = Run.of_all_loads(spark, input_root)
-    run.warehouse.publish(MANAGERS.merge(run), MANAGERS.folder)
-    published = spark.read.parquet(run.warehouse.snapshot("gold", MANAGERS.folder).location())
+    MANAGERS.merge(run)
+    MANAGERS.publish(run.warehouse)
+    published = spark.read.parquet(run.warehouse.path("gold", MANAGERS.folder))
     return published.where("is_current").select("manager_id", "manager_name", "club_id")
 
 
 def clustered_standings(spark: SparkSession, input_root: str, max_files: int = 16) -> DataFrame:
     """Rewrite stored standings so that a lookup by season or by club skips most files."""
-    table = Warehouse(spark).snapshot("gold", "standings")
+    table = Warehouse(spark).snapshot("silver", "standings")
     entries = table_entries(Feeds(spark, input_root), "points")
     table.replace(entries.select("season_id", "club_id", "fetched_at", "points"))
     compact(table, ["season_id", "club_id"], max_files)

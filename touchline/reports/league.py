@@ -12,7 +12,7 @@ from touchline.plans.dimensions import SEASONS, club_names
 from touchline.plans.results import freshest_scorers, freshest_standings, table_entries
 from touchline.plans.silver import STANDING_COUNTERS
 from touchline.scratch import materialize
-from touchline.sources.feeds import FETCH_ORDER, LIST_POSITION, Feeds
+from touchline.sources.feeds import FETCH_ORDER, LIST_POSITION, LOAD_ORDER, Feeds
 
 # What orders a league table, most important first.
 TABLE_ORDER = ("points", "goal_difference", "total_goals_scored")
@@ -54,7 +54,8 @@ def league_table_latest(
 ) -> DataFrame:
     """Rank every season's clubs by their freshest standing. Level clubs share a rank."""
     feeds = Feeds(spark, input_root)
-    standings = freshest_standings(feeds, "position", *STANDING_COUNTERS)
+    standings = freshest_standings(feeds, "position", *STANDING_COUNTERS).drop(*LOAD_ORDER)
+    standings = materialize(standings)
     ranked = rank_descending(standings, ["season_id"], TABLE_ORDER, "table_rank")
     seasons = SEASONS.rows(feeds, warehouse_root).select("season_id", "season_name")
     with_clubs = lookup(ranked, club_names(feeds, warehouse_root), ["club_id"])

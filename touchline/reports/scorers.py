@@ -1,13 +1,12 @@
 """Who scores the goals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import rate
 from touchline.operators.dedupe import keep_last
 from touchline.operators.joins import lookup
 from touchline.operators.neighbours import nearest_neighbours
-from touchline.operators.ranking import rank_descending
 from touchline.plans.dimensions import PLAYERS, club_names
 from touchline.plans.results import freshest_scorers
 from touchline.plans.silver import SCORER_ENTRIES, clean_scorers
@@ -23,14 +22,15 @@ def scorer_leaderboard(
     """List every season's leading scorers by goals, then assists. Ties share a place."""
     feeds = Feeds(spark, input_root)
     entries = freshest_scorers(feeds, "club_id", "playedMatches", "assists", "penalties")
-    scorers = clean_scorers(entries)
-    ranked = rank_descending(scorers, ["season_id"], ["goals", "assists"], "scorer_rank")
-    leaders = ranked.where(F.col("scorer_rank") <= places)
-    players = PLAYERS.current(feeds, warehouse_root, "player_name", "position")
+    # With a limit on the rank, every task drops its own also-rans before a season is brought together.
+    best_first = Window.partitionBy("season_id").orderBy(F.desc("goals"), F.desc("assists"))
+    ranked = clean_scorers(entries).withColumn("scorer_rank", F.rank().over(best_first))
+    leaders = materialize(ranked.where(F.col("scorer_rank") <= places).drop(*LOAD_ORDER))
+    players = PLAYERS.current(feeds, warehouse_root, "player_name", "position", wanted=leaders)
     with_players = lookup(leaders, players, ["player_id"])
     return lookup(with_players, club_names(feeds, warehouse_root), ["club_id"]).select(
         "season_id",
-        "scorer_rank",
+        F.col("scorer_rank").cast("bigint"),
         "player_id",
         "player_name",
         "position",

@@ -4,15 +4,25 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache, partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from touchline.concurrency import run_together
+from touchline.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A local property, so that it reaches the threads that a scope starts and no others.
+_SCOPE_PROPERTY = "touchline.scratch.scope"
+
+_paths_by_scope: dict[str, list[str]] = {}
+_paths_by_scan: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the folder that the cluster shares, filed under this application.
@@ -26,7 +36,38 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _temporary_folder()
     application = spark.sparkContext.applicationId
-    return f"{shared.rstrip('/')}/touchline-{application}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared.rstrip('/')}/touchline-{application}/{purpose}-{uuid.uuid4().hex}"
+    _paths_in_scope(spark).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables that are made inside the block, when it ends.
+
+    Yields a function that saves a result of ``materialize`` from this, and returns it.
+    """
+    context, outer_paths = spark.sparkContext, _paths_in_scope(spark)
+    outer, scope = context.getLocalProperty(_SCOPE_PROPERTY), uuid.uuid4().hex
+    paths = _paths_by_scope[scope] = []
+
+    def keep(scan: DataFrame) -> DataFrame:
+        paths.remove(_paths_by_scan[scan])
+        outer_paths.append(_paths_by_scan[scan])
+        return scan
+
+    context.setLocalProperty(_SCOPE_PROPERTY, scope)
+    try:
+        yield keep
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        for path in _paths_by_scope.pop(scope):
+            Folder(spark, path).remove()
+
+
+def release(scan: DataFrame) -> None:
+    """Remove the table behind a result of ``materialize``, which must not be read again."""
+    Folder(scan.sparkSession, _paths_by_scan.pop(scan)).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,7 +78,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    scan = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _paths_by_scan[scan] = path
+    return scan
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -54,6 +97,10 @@ def materialize_and_measure(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def _paths_in_scope(spark: SparkSession) -> list[str]:
+    return _paths_by_scope.get(spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY), [])
+
+
 @cache
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="touchline-")

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,8 +104,17 @@ class Feeds:
     def split_at(self, load_ts: datetime | str | None = None) -> tuple[Self, Self]:
         """Return the loads before the given or newest one, and that load alone."""
         at = (self.newest_load() or 0) if load_ts is None else to_micros(load_ts)
-        within = partial(type(self), self.spark, self.root)
-        return within(self._first_load, at - 1), within(at, at)
+        return self.between(self._first_load, at - 1), self.between(at, at)
+
+    def between(self, first_load: int | None, last_load: int | None) -> Self:
+        """Return another range of the loads under the same root. None is no limit."""
+        return type(self)(self.spark, self.root, first_load, last_load)
+
+    def left_out(self, after: int | None) -> list[int]:
+        """Return the loads under the root that lie before this range, and ``after`` a given one."""
+        if self._first_load is None:
+            return []
+        return self.between(None if after is None else after + 1, self._first_load - 1).loads()
 
     def _scan(self, feed: Feed, paths: Iterable[str] | None) -> DataFrame:
         reader = self.spark.read.schema(document_schema(feed, paths))

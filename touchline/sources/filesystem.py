@@ -32,6 +32,21 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """Return the bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.has(new_name) or not self._files.rename(self._child(name), target):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
+
+    def remove(self) -> None:
+        """Remove this folder. Only scratch folders that this process has made may be removed."""
+        self._files.delete(self._path_class(self.path), True)
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._child(name))
         try:

@@ -7,8 +7,8 @@ Every write goes to a new numbered subfolder of the table and counts once Spark
     dim_players/00000002-91be77d0/   no marker: the run stopped, readers ignore it
     dim_players/00000002-0c44d8a3/   current
 
-Nothing is overwritten, moved or deleted. So a table can be computed from its own earlier state, and
-a stopped run leaves that state in place. A table takes one writer at a time.
+Nothing is overwritten or deleted. So a table can be computed from its own earlier state, and a
+stopped run leaves that state in place. A table takes one writer at a time.
 """
 
 import uuid
@@ -16,18 +16,21 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.times import is_among
 from touchline.operators.merge import conform
 from touchline.operators.sets import union_all
-from touchline.scratch import materialize_and_measure
+from touchline.scratch import materialize
 from touchline.sources.filesystem import Folder
 
+DESCRIPTION = "_write.json"
+# A table that builds on more earlier writes than this folds the newest of them into one.
+MAX_LAYERS = 8
+
 _WRITE = "[0-9]*-*"
-_DESCRIPTION = "_write.json"
 _PART = "table_part"
 _WIDENINGS = (
     ("bigint", "double"),
@@ -75,12 +78,9 @@ class FolderTable:
         last = self.last_write()
         if last is None:
             return []
-        description, in_use = self._description(last), {last}
-        if description["kind"] == LoadTable.kind:
+        in_use = {last, *map(_write_of, self._kept())}
+        if self._description(last)["kind"] == LoadTable.kind:
             in_use.update(self._writes())
-        if description["kind"] == BucketedTable.kind:
-            buckets = range(description["notes"]["buckets"])
-            in_use.update(map(_write_of, self._newest_parts(buckets)))
         # A write with a number beyond the last complete one may still be going on.
         ended = {write for write in self._folder.find(_WRITE) if _number(write) <= _number(last)}
         return [f"{self.path}/{write}" for write in sorted(ended - in_use)]
@@ -99,7 +99,7 @@ class FolderTable:
         return write
 
     def _description(self, write: str) -> dict[str, Any]:
-        return self._folder.read_json(f"{write}/{_DESCRIPTION}")
+        return self._folder.read_json(f"{write}/{DESCRIPTION}")
 
     def _write(self, rows: DataFrame, notes: dict[str, Any]) -> str:
         """Add a write, with one subfolder per value of the part column if there is one."""
@@ -110,7 +110,7 @@ class FolderTable:
             "schema": rows.drop(_PART).schema.toNullable().jsonValue(),
             "notes": (self._description(last)["notes"] if last else {}) | notes,
         }
-        self._folder.write_json(f"{name}/{_DESCRIPTION}", description)
+        self._folder.write_json(f"{name}/{DESCRIPTION}", description)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             f"{self.path}/{name}",
             mode="append",
@@ -118,17 +118,26 @@ class FolderTable:
         )
         return name
 
-    def _parts(self, write: str) -> dict[int, str]:
-        return {_part_of(name): name for name in self._folder.find(f"{write}/{_PART}=*")}
+    def _kept(self) -> list[str]:
+        """List the subfolders of earlier writes that the last one builds on, oldest first."""
+        return self.notes().get("kept", [])
+
+    def _unfolded(self, layers: list[str], max_layers: int) -> list[str]:
+        """Return the oldest layers, which may stay as they are while the others become one.
+
+        A layer is folded only together with newer ones of at least half its size. So a row is
+        rewritten about as often as the table doubles.
+        """
+        if len(layers) < max_layers:
+            return layers
+        sizes, staying = [self._folder.size(layer) for layer in layers], len(layers) - 2
+        while staying > 0 and sizes[staying - 1] <= 2 * sum(sizes[staying:]):
+            staying -= 1
+        return layers[:staying]
 
-    def _newest_parts(self, wanted: Collection[int]) -> list[str]:
-        """Find the newest subfolder of each wanted part, going back only as far as is needed."""
-        found: dict[int, str] = {}
-        for write in self._writes():
-            found = self._parts(write) | found
-            if all(part in found for part in wanted):
-                break
-        return [found[part] for part in wanted if part in found]
+    def _pattern(self, subfolders: Sequence[str]) -> str:
+        listed = ",".join(subfolders)
+        return f"{self.path}/{{{listed}}}" if len(subfolders) > 1 else f"{self.path}/{listed}"
 
     def _scan(self, subfolders: Sequence[str], schema: StructType) -> DataFrame:
         if not subfolders:
@@ -138,20 +147,43 @@ class FolderTable:
 
 
 class SnapshotTable(FolderTable):
-    """A table whose rows and schema are replaced by every write."""
+    """A table whose rows and schema are replaced by every write, but for the folders it keeps."""
 
     kind = "snapshot"
 
-    def replace(self, rows: DataFrame, split_by: Column | None = None, **notes: Any) -> None:
-        """Make ``rows`` the content, in separate files for each value of ``split_by`` if given."""
-        self._write(rows if split_by is None else rows.withColumn(_PART, split_by), notes)
+    def replace(
+        self,
+        rows: DataFrame,
+        split_by: Column | None = None,
+        keep: Sequence[str] = (),
+        **notes: Any,
+    ) -> None:
+        """Make ``rows`` the content, together with those of the table's ``folders`` to ``keep``.
+
+        With ``split_by``, the rows of each of its values go into a part of that number.
+        """
+        parted = rows if split_by is None else rows.withColumn(_PART, split_by)
+        self._write(parted, notes | {"kept": list(keep)})
+
+    def folders(self) -> list[str]:
+        """List the subfolders that hold the current content, oldest first."""
+        last = self.last_write()
+        return self._kept() + (self._folder.find(f"{last}/{_PART}=*") or [last]) if last else []
+
+    def settled(self, part: int) -> list[str]:
+        """List the folders of one part that the next write can keep."""
+        own = [name for name in self.folders() if name.endswith(f"{_PART}={part}")]
+        return self._unfolded(own, MAX_LAYERS)
 
     def location(self) -> str:
-        """Return the plain Parquet folder that holds the current content."""
-        return f"{self.path}/{self._required_write()}"
+        """Return the Parquet folder of the current content, or a glob pattern if it has several."""
+        return self._pattern([*self._kept(), self._required_write()])
 
     def read(self) -> DataFrame:
-        return self.read_last_write()
+        return self.read_except(())
+
+    def read_except(self, folders: Collection[str]) -> DataFrame:
+        return self._scan([name for name in self.folders() if name not in folders], self.schema())
 
 
 class LoadTable(FolderTable):
@@ -160,11 +192,21 @@ class LoadTable(FolderTable):
     kind = "appended"
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add the rows of those loads (``load_ts``) that the table does not hold yet."""
-        if stored := self.loads():
-            rows = rows.where(~is_among("load_ts", stored))
+        """Add the rows of those loads (``load_ts``) that the table has never held."""
+        if known := self.loads() + self._withdrawn():
+            rows = rows.where(~is_among("load_ts", known))
         self._add(rows, notes)
 
+    def withdraw(self, load: int) -> None:
+        """Take a load out of the table for good. No other load is rewritten."""
+        if self.exists() and load not in self._withdrawn():
+            self._add(no_rows(self.spark, self.schema()), {"withdrawn": [*self._withdrawn(), load]})
+
+    def location(self) -> str | None:
+        """Return a glob pattern for the Parquet folders of all loads, if there are any."""
+        folders = self._folders(None)
+        return self._pattern(folders) if folders else None
+
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's micro-batch, which may hold part of a load, unless it is a replay."""
         if batch_id > self.notes().get("batch_id", -1):
@@ -184,8 +226,12 @@ class LoadTable(FolderTable):
             folders = [name for name in folders if _write_of(name) != last]
         return self._scan(folders, self.schema())
 
+    def _withdrawn(self) -> list[int]:
+        return self.notes().get("withdrawn", [])
+
     def _folders(self, loads: Collection[int] | None) -> list[str]:
-        found = self._folder.find(f"{_WRITE}/{_PART}=*")
+        stored, withdrawn = self._folder.find(f"{_WRITE}/{_PART}=*"), self._withdrawn()
+        found = [name for name in stored if _part_of(name) not in withdrawn]
         wanted = [name for name in found if loads is None or _part_of(name) in loads]
         complete = set(filter(self._is_complete, set(map(_write_of, wanted))))
         return [name for name in wanted if _write_of(name) in complete]
@@ -226,43 +272,63 @@ class WideningTable(LoadTable):
         return rows
 
 
-class BucketedTable(FolderTable):
-    """A table cut into buckets by a hash of its keys. A change rewrites only the buckets it hits.
+class KeyedTable(FolderTable):
+    """A table that is changed key by key. A key has the rows of the newest write that names it.
 
-    The number of buckets is fixed by the first write. It defaults to the cluster's cores.
+    A change writes only the keys that it touches. Files are ordered by key, and a read for some keys
+    skips what lies outside their range of the first key column. A key must have few rows.
     """
 
-    kind = "bucketed"
+    kind = "keyed"
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = MAX_LAYERS
     ):
         super().__init__(spark, path)
-        self.buckets = self.notes().get("buckets", buckets or spark.sparkContext.defaultParallelism)
-        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(self.buckets))
+        self.keys, self._max_layers = list(keys), max(2, max_layers)
+        if self.exists() and self._description(self.last_write())["kind"] != self.kind:
+            raise SchemaMismatchError(f"{self.path} holds another kind of table")
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """Scan the newest content of every bucket, or of the given ones."""
-        wanted = range(self.buckets) if buckets is None else buckets
-        return self._scan(self._newest_parts(wanted), self.schema())
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Scan the table, or the rows that match a stored frame of leading key columns."""
+        return self._newest([*self._kept(), self._required_write()], wanted)
 
     def upsert(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
-    ) -> list[int]:
-        """Merge rows into the table, and return the buckets that were rewritten.
+    ) -> None:
+        """Merge rows into the table.
 
         ``rows`` must be fit to store as they are. ``combine`` reduces their union with stored rows;
         it must treat each key alone and leave at least one row of it.
         """
         if self.exists():
-            rows, touched = materialize_and_measure(rows, buckets=F.collect_set(self._bucket))
-            rows = combine(self.read(touched["buckets"]).unionByName(rows))
-        return self.replace_buckets(rows, **notes)
-
-    def replace_buckets(self, rows: DataFrame, **notes: Any) -> list[int]:
-        """Make ``rows`` the whole content of the buckets they fall in, and return these."""
-        bucketed = rows.withColumn(_PART, self._bucket).hint("rebalance", _PART)
-        return list(self._parts(self._write(bucketed, {"buckets": self.buckets, **notes})))
+            rows = materialize(rows)
+            rows = combine(self.read(rows.select(*self.keys)).unionByName(rows))
+        self.replace_keys(rows, **notes)
+
+    def replace_keys(self, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` all that the table holds of their keys. They are then its last write."""
+        layers = [*self._kept(), self.last_write()] if self.exists() else []
+        kept = self._unfolded(layers, self._max_layers)
+        if folded := layers[len(kept) :]:
+            ranged = self._newest(folded).repartitionByRange(*self.keys)
+            kept = [*kept, self._write(ranged.sortWithinPartitions(*self.keys), {"kept": kept})]
+        self._write(rows.sortWithinPartitions(*self.keys), notes | {"kept": kept})
+
+    def _newest(self, layers: list[str], wanted: DataFrame | None = None) -> DataFrame:
+        schema = self.schema()
+        rows = union_all(
+            self._scan([layer], schema).withColumn("_layer", F.lit(number))
+            for number, layer in enumerate(layers)
+        )
+        if wanted is not None:
+            first = F.col(self.keys[0])
+            low, high = (end[0].as_py() for end in wanted.agg(F.min(first), F.max(first)).toArrow())
+            rows = rows.where(first.between(low, high)).join(wanted, wanted.columns, "left_semi")
+        if len(layers) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.select(*schema.names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

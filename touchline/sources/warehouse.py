@@ -1,21 +1,31 @@
 """The folders and catalog tables under one warehouse root."""
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from touchline.operators.layout import cluster
 from touchline.scratch import scratch_path
 from touchline.sources.filesystem import Folder, escape_glob
-from touchline.sources.tables import BucketedTable, FolderTable, LoadTable, SnapshotTable, no_rows
+from touchline.sources.tables import (
+    DESCRIPTION,
+    FolderTable,
+    LoadTable,
+    SnapshotTable,
+    no_rows,
+)
+
+_RETIRED = "retired"
 
 
 class CatalogTable(SnapshotTable):
     """A snapshot table that SQL can read by name.
 
-    The catalog entry is external and points at the newest complete write. The files decide: an
+    The catalog entry is external and points at the current content. The files decide: an
     entry that is missing or stale, as in a new session or after a stop, is set right on first use.
     """
 
@@ -31,8 +41,14 @@ class CatalogTable(SnapshotTable):
         else:
             self._register(self._folder.make_folder("empty"), schema)
 
-    def replace(self, rows: DataFrame, split_by: Column | None = None, **notes: Any) -> None:
-        super().replace(rows, split_by, **notes)
+    def replace(
+        self,
+        rows: DataFrame,
+        split_by: Column | None = None,
+        keep: Sequence[str] = (),
+        **notes: Any,
+    ) -> None:
+        super().replace(rows, split_by, keep, **notes)
         self._register(self.location(), self.schema())
 
     def read(self) -> DataFrame:
@@ -57,6 +73,42 @@ class CatalogTable(SnapshotTable):
         self._registered_location = location
 
 
+class PublishedTable:
+    """A plain Parquet folder at ``<root>/gold/<name>``, for consumers with any reader.
+
+    New content is written as a draft. Once that is complete, the old folder is set aside and the draft
+    takes its place. A stop between these two moves is mended by publishing again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark, self.name, self.path = spark, name, f"{root}/gold/{name}"
+        self._root, self._drafts = Folder(spark, root), SnapshotTable(spark, f"{root}/drafts/{name}")
+        self._description = f"gold/{name}/{DESCRIPTION}"
+
+    def exists(self) -> bool:
+        return self._root.has(self._description)
+
+    def notes(self) -> dict[str, Any]:
+        if not self.exists():
+            return self._drafts.notes()
+        return self._root.read_json(self._description)["notes"]
+
+    def schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been published to {self.path}")
+        return StructType.fromJson(self._root.read_json(self._description)["schema"])
+
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        self._drafts.replace(rows, **notes)
+        if self._root.has(f"gold/{self.name}"):
+            self._root.move(f"gold/{self.name}", f"{_RETIRED}/{self.name}/{uuid.uuid4().hex}")
+        self._root.move(f"drafts/{self.name}/{self._drafts.last_write()}", f"gold/{self.name}")
+
+    def read(self) -> DataFrame:
+        """Scan the folder. The scan is good until the table is published again."""
+        return self.spark.read.schema(self.schema()).parquet(self.path)
+
+
 class Warehouse:
     """Tables at ``<root>/<zone>/<name>``. Without a root, a new warehouse on scratch storage."""
 
@@ -79,24 +131,42 @@ class Warehouse:
     def appended(self, zone: str, name: str) -> LoadTable:
         return LoadTable(self.spark, self.path(zone, name))
 
-    def bucketed(
-        self, zone: str, name: str, keys: Sequence[str], buckets: int | None = None
-    ) -> BucketedTable:
-        return BucketedTable(self.spark, self.path(zone, name), keys, buckets)
+    def published(self, name: str) -> PublishedTable:
+        return PublishedTable(self.spark, self.root, name)
 
     def catalog(self, name: str) -> CatalogTable:
         if name not in self._catalog_tables:
-            location = _quoted(f"{self.root}/catalog")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
+            self._create_database(self.database, "catalog")
             table = CatalogTable(self.spark, self.path("catalog", name), f"{self.database}.{name}")
             self._catalog_tables.setdefault(name, table)
         return self._catalog_tables[name]
 
-    def publish(self, table: CatalogTable, folder: str) -> None:
-        """Copy a catalog table to a gold folder, unless that already holds this state of it."""
-        published, state = self.snapshot("gold", folder), table.last_write() or "empty"
-        if published.notes().get("copy_of") != state:
-            published.replace(table.read(), copy_of=state)
+    def expose(self, database: str, name: str, location: str | None, schema: StructType) -> None:
+        """Give Parquet folders a name in the catalog, in place of what had it, without a copy.
+
+        The entry is a view, so every query finds the files that are there by then. Without a location
+        it has no rows.
+        """
+        if location:
+            columns = ", ".join(map(_identifier, schema.names))
+            query = f"SELECT {columns} FROM parquet.{_identifier(location)}"
+        else:
+            query = f"SELECT inline(CAST(array() AS ARRAY<{schema.simpleString()}>))"
+        self._create_database(database, "catalog" if database == self.database else "views")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_identifier(database)}.{name} AS {query}")
+
+    def publish(self, table: CatalogTable, folder: str, cluster_by: str | None = None) -> None:
+        """Copy a catalog table to a gold folder, unless that already holds this state of it.
+
+        With ``cluster_by``, the copy's files have disjoint ranges of that column. They are as many as
+        a compaction of the table allowed, and else sized by their bytes.
+        """
+        published, state = self.published(folder), table.last_write() or "empty"
+        if not published.exists() or published.notes().get("copy_of") != state:
+            rows = table.read()
+            if cluster_by:
+                rows = cluster(rows, [cluster_by], table.notes().get("max_files"))
+            published.replace(rows, copy_of=state)
 
     def set_aside(self, name: str, rows: DataFrame, zone: str = "rejects") -> None:
         """Keep the rows that a step cannot use, once per load and gathered into few files."""
@@ -104,12 +174,21 @@ class Warehouse:
 
     def obsolete_folders(self) -> list[str]:
         """List what no table needs any more. Removing it is left to the warehouse's owner."""
-        tables = Folder(self.spark, self.root).find("*/*")
-        return [
+        root = Folder(self.spark, self.root)
+        superseded = [
             folder
-            for table in tables
+            for table in root.find("*/*")
             for folder in FolderTable(self.spark, f"{self.root}/{table}").obsolete()
         ]
+        return superseded + [f"{self.root}/{copy}" for copy in root.find(f"{_RETIRED}/*/*")]
+
+    def _create_database(self, name: str, folder: str) -> None:
+        location = _quoted(f"{self.root}/{folder}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {location}")
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _quoted(text: str) -> str:

@@ -30,7 +30,7 @@ def stream_dim_clubs_upsert(
     overwrites nothing.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    clubs = warehouse.bucketed("live", CLUBS.name, [CLUBS.key], options.buckets)
+    clubs = options.table(warehouse, CLUBS.name, [CLUBS.key])
 
     def absorb(source: DataFrame, batch_id: int) -> None:
         upsert = partial(clubs.upsert, CLUBS.latest(CLUBS.candidates(source)), CLUBS.latest)
@@ -51,25 +51,26 @@ def stream_dim_players_history(
     """Maintain a live player history that ends up equal to the batch one, whatever arrives when.
 
     A late document can split, move or remove a version in the past. So each player's last entry of
-    every load is kept, and the buckets that a batch touches are versioned again from these. A
+    every load is kept, and the players that a batch names are versioned again from these. A
     version that remains keeps its surrogate key, and no key is ever given out twice.
     """
     warehouse, view = Warehouse(spark, warehouse_root), PLAYERS.origin.entries
     key, surrogate_key, people = PLAYERS.key, PLAYERS.surrogate_key, PLAYERS.people
-    listings = warehouse.bucketed("live", "player_listings", [key], options.buckets)
-    history = warehouse.bucketed("live", PLAYERS.name, [key], listings.buckets)
+    listings = options.table(warehouse, "player_listings", [key, "load_ts"])
+    history = options.table(warehouse, PLAYERS.name, [key])
     last_per_load = partial(keep_last, keys=[key, "load_ts"], order=FETCH_ORDER)
 
     def restate(entries: DataFrame) -> None:
         last = people.last_entries(entries, "load_ts")
-        touched = listings.upsert(last.select(key, *people.attributes, *LOAD_ORDER), last_per_load)
+        listings.upsert(last.select(key, *people.attributes, *LOAD_ORDER), last_per_load)
+        touched = listings.read_last_write().select(key) if history.exists() else None
         versions = PLAYERS.versions(listings.read(touched))
         if history.exists():
             known = history.read(touched).select(key, "valid_from", surrogate_key)
             versions = versions.join(known, [key, "valid_from"], "left")
         given = history.notes().get("highest_key", 0)
         keyed = conform(assign_keys(versions, surrogate_key, after=given), PLAYERS.schema)
-        history.replace_buckets(keyed, highest_key=max(given, highest_key(keyed, surrogate_key)))
+        history.replace_keys(keyed, highest_key=max(given, highest_key(keyed, surrogate_key)))
 
     def absorb(documents: DataFrame, batch_id: int) -> None:
         entries = view.of(spread_documents(documents))

@@ -94,9 +94,9 @@ def stream_feed_activity(
     keeps the count of competitions exact.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    keys = ["feed", "week_start", "competition_id"]
+    keys = ["week_start", "feed", "competition_id"]
     ledger = warehouse.appended("live", "documents_seen")
-    activity = warehouse.bucketed("live", "feed_activity", keys, options.buckets)
+    activity = options.table(warehouse, "feed_activity", keys)
     documents, entries = (F.sum(name).alias(name) for name in ("documents", "entries"))
     worst_delay = F.max("max_delay_seconds").alias("max_delay_seconds")
 

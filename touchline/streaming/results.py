@@ -19,7 +19,7 @@ from touchline.streaming.runner import DEFAULT_OPTIONS, StreamOptions
 MAX_FETCH_GAP = HOUR
 # Documents are matched within slots of this length, so a busy competition spreads over many tasks.
 _SLOT = 6 * HOUR
-_SLOT_KEYS = ["competition_id", "slot"]
+_SLOT_KEYS = ["slot", "competition_id"]
 
 
 def stream_league_table(
@@ -30,7 +30,7 @@ def stream_league_table(
 ) -> DataFrame:
     """Keep the freshest standing of every season and club. Stale documents never overwrite it."""
     warehouse, keys = Warehouse(spark, warehouse_root), ["season_id", "club_id"]
-    table = warehouse.bucketed("live", "league_table", keys, options.buckets)
+    table = options.table(warehouse, "league_table", keys)
     freshest = partial(keep_last, keys=keys, order=FETCH_ORDER)
 
     def absorb(entries: DataFrame, _batch_id: int) -> None:
@@ -54,7 +54,7 @@ def stream_goal_increments(
     stored events are all the state that is needed.
     """
     warehouse, scorer = Warehouse(spark, warehouse_root), ["player_id", "season_id"]
-    events = warehouse.bucketed("live", "goal_events", scorer, options.buckets)
+    events = options.table(warehouse, "goal_events", scorer)
 
     def absorb(entries: DataFrame, _batch_id: int) -> None:
         reports = keep_last(entries, [*scorer, "doc_id"], LIST_POSITION)
@@ -75,15 +75,16 @@ def stream_scorers_with_standings(
     """Compare each club's goals in a scorer list with the table fetched nearest to it in time.
 
     A nearer table can arrive at any later time, so a match is never final. Both streams are kept as
-    one short row per document, and the buckets that a batch touches are matched again.
+    one short row per document, and the slots that a batch touches are matched again.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    documents = warehouse.bucketed("live", "goal_documents", _SLOT_KEYS, options.buckets)
-    matches = warehouse.bucketed("live", "scorers_with_standings", _SLOT_KEYS, documents.buckets)
+    documents = options.table(warehouse, "goal_documents", [*_SLOT_KEYS, "is_table", "doc_id"])
+    matches = options.table(warehouse, "scorers_with_standings", [*_SLOT_KEYS, "scorers_doc_id"])
 
     def absorb(batch: DataFrame, _batch_id: int) -> None:
-        touched = documents.upsert(batch.distinct(), lambda rows: rows.distinct())
-        matches.replace_buckets(_compare_goals(documents.read(touched)))
+        documents.replace_keys(batch.distinct())
+        touched = documents.read_last_write().select(*_SLOT_KEYS) if matches.exists() else None
+        matches.replace_keys(_compare_goals(documents.read(touched)))
 
     scorer_paths = ["scorers[].team.id", "scorers[].goals"]
     scorers = _filed(

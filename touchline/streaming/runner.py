@@ -5,15 +5,17 @@ instead reduces rows in a way that does not depend on their order or grouping in
 take a batch twice. That is what makes a restart from the checkpoint exact.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from touchline.scratch import scratch_scope
 from touchline.sources.feeds import document_schema
 from touchline.sources.filesystem import escape_glob
 from touchline.sources.schemas import Feed
+from touchline.sources.tables import MAX_LAYERS, KeyedTable
 from touchline.sources.warehouse import Warehouse
 
 
@@ -25,12 +27,15 @@ class StreamOptions:
         files_per_batch: The most input files that one micro-batch takes from a table.
         poll_interval: Keep running and look for files this often, as in ``"1 minute"``. By default
             the job takes what has arrived and returns.
-        buckets: Into how many pieces a new upserted table is cut. The default is one per core.
+        max_layers: How many batches of changes a table gathers before it folds some into one.
     """
 
     files_per_batch: int = 1000
     poll_interval: str | None = None
-    buckets: int | None = None
+    max_layers: int = MAX_LAYERS
+
+    def table(self, warehouse: Warehouse, name: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(warehouse.spark, warehouse.path("live", name), keys, self.max_layers)
 
     def read(self, spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
         # As a glob, the path matches a table that is a single file as well as a folder of files.
@@ -52,7 +57,12 @@ class StreamOptions:
         absorb: Callable[[DataFrame, int], None],
     ) -> None:
         """Hand each micro-batch and its id to ``absorb``, going on from the last checkpoint."""
-        writer = stream.writeStream.foreachBatch(absorb)
+
+        def absorb_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(warehouse.spark):
+                absorb(batch, batch_id)
+
+        writer = stream.writeStream.foreachBatch(absorb_and_tidy)
         writer = writer.option("checkpointLocation", warehouse.path("checkpoints", name))
         if self.poll_interval:
             writer = writer.trigger(processingTime=self.poll_interval)
