@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from touchline.llm.adam import Adam, Weights
-from touchline.llm.arrays import mix, offsets_of, owners_of, ranges, run_heads
+from touchline.llm.arrays import distinct, offsets_of, owners_of, ranges, run_heads
 from touchline.llm.texts import Texts, text_portions
 
 # A word is seen whole and by its first bytes, which inflected forms share. Each view adds up several
@@ -108,13 +108,15 @@ class ConvNet:
 
         Training subtracts that share, so that the filters see texts as they will see new ones.
         """
-        distinct, word = np.unique(words.hashes[view], return_inverse=True)
-        text = owners_of(words.counts)
+        known, _, word = distinct(words.hashes[view])
+        word, text = word.astype(np.int32), owners_of(words.counts).astype(np.int32)
         is_positive = labels[text]
 
         def companions(other: np.ndarray, among: np.ndarray) -> np.ndarray:
-            pairs = np.sort(word[among] << 32 | other[among])
-            return np.bincount(pairs[run_heads(pairs)] >> 32, minlength=len(distinct))
+            pairs = np.left_shift(word[among], 32, dtype=np.int64)
+            pairs |= other[among]
+            pairs.sort()
+            return np.bincount(pairs[run_heads(pairs)] >> 32, minlength=len(known))
 
         # Near copies repeat a word after the same word, and so count as one sighting.
         neighbours = companions(np.roll(word, 1), is_positive)
@@ -122,7 +124,7 @@ class ConvNet:
         negative = companions(text, ~is_positive)
         evidence = _evidence(positive, negative, prior)
         telling = evidence > 0
-        for rows in _table_rows(distinct[None, telling]):
+        for rows in _table_rows(known[None, telling]):
             np.add.at(self.table[:, view], rows, evidence[telling] / _ROWS_PER_VIEW)
         if_positive = evidence - _evidence(np.maximum(positive - 1, 0), negative, prior)
         if_negative = evidence - _evidence(positive, np.maximum(negative - 1, 0), prior)

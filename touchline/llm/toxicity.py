@@ -28,7 +28,7 @@ class ToxicityFilter:
     """
 
     max_fit_rows: int = 10_000
-    max_fit_bytes: int = 20 * 2**20
+    max_fit_bytes: int = 16 * 2**20
     calibration_share: float = 0.15
     id_column: str = "doc_id"
     text_column: str = "text"
