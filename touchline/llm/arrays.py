@@ -1,6 +1,7 @@
 """NumPy idioms for hashes, sorted runs and lists of lists held as flat arrays."""
 
 import numpy as np
+import pyarrow as pa
 
 # 2**64 divided by the golden ratio, and the multipliers of the SplitMix64 finalizer.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -65,3 +66,12 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ranks = np.empty(len(order), np.int64)
     ranks[order] = np.cumsum(heads) - 1
     return ordered[heads], order[heads], ranks
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Do as ``distinct`` does, in order of appearance. With many repeats this beats sorting."""
+    encoded = pa.array(values).dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.int64)
+    examples = np.empty(len(encoded.dictionary), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return encoded.dictionary.to_numpy(), examples, numbers

@@ -100,9 +100,11 @@ class _Pass:
         self.attention *= np.exp(weights["distance"])[self.distances] * (self.distances >= 0)
         self.attention /= self._by_window(_flat(self.attention) @ np.ones((2 * stride, 1), np.float32))
         self.gathered = _flat(self.attention @ self.context)
-        self.mixed = self.own + self.gathered @ weights["value"]
-        self.expanded = np.maximum(self.mixed @ weights["expand"], 0)
-        hidden = self.mixed + self.expanded @ weights["contract"]
+        self.mixed = self.gathered @ weights["value"]
+        self.mixed += self.own
+        self.expanded = self.mixed @ weights["expand"]
+        hidden = self.expanded.clip(0, np.inf, out=self.expanded) @ weights["contract"]
+        hidden += self.mixed
 
         targets = windows[:, stride + 1 :].ravel()
         classes = _classes(targets)
@@ -151,15 +153,14 @@ class _Choice:
     def __init__(self, weights: Weights, table: str, members: slice, rows, hidden, picks):
         self.table, self.members, self.rows, self.hidden = table, members, rows, hidden
         self.vectors = weights[table][members]
-        self.odds = self.vectors @ hidden.T
-        self.odds += weights[f"{table}_bias"][members, None]
-        self.totals = _exp(self.odds).sum(axis=0)
-        self.picked = picks, np.arange(len(picks))
-        self.chances = self.odds[self.picked] / self.totals
+        self.odds, self.priors = _exp(self.vectors @ hidden.T), np.exp(weights[f"{table}_bias"][members])
+        self.totals = self.priors @ self.odds
+        self.picked = np.multiply(picks, len(picks), dtype=np.int64) + np.arange(len(picks))
+        self.chances = self.odds.take(self.picked) / self.totals * self.priors.take(picks)
 
     def backward(self, shares: np.ndarray, by: Weights) -> np.ndarray:
-        by_score = self.odds * (shares / self.totals)
-        by_score[self.picked] -= shares
+        by_score = self.odds * (shares / self.totals) * self.priors[:, None]
+        by_score.ravel()[self.picked] -= shares
         by[self.table][self.members] = by_score @ self.hidden
         by[f"{self.table}_bias"][self.members] = by_score.sum(axis=1)
         return by_score.T @ self.vectors

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from touchline.llm.arrays import distinct, list_sums, offsets_of, ranges
+from touchline.llm.arrays import list_sums, numbered, offsets_of, ranges
 from touchline.llm.texts import Texts
 
 # Merging takes time with the square of a piece's length, so an endless word is cut into pieces.
@@ -39,7 +39,7 @@ class SubwordEncoder:
         """Return the ids of all texts, and each text's number of them. A word is merged only once."""
         texts = Texts(pc.ascii_lower(column))
         starts, ends, counts = texts.words()
-        _, example, word = distinct(texts.hashes(starts, ends))
+        _, example, word = numbered(texts.hashes(starts, ends))
         sizes = (ends - starts)[example] + 1
         listing = texts.data[ranges(starts[example] - 1, sizes)]
         listing[offsets_of(sizes)[:-1]] = ord(" ")

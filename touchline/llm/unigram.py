@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import distinct, list_sums
+from touchline.llm.arrays import list_sums, numbered
 from touchline.llm.blocks import KEYS_PER_SHARD, Block, Blocks, totals_by_key
 from touchline.llm.frames import ids_and_texts, store_and_measure
 from touchline.llm.texts import Texts
@@ -88,7 +88,7 @@ class _Vocabulary(NamedTuple):
     def of(cls, block: Block) -> "_Vocabulary":
         texts = Texts(pc.ascii_lower(block.rows["text"]))
         starts, ends, counts = texts.words()
-        keys, examples, entries = distinct(texts.hashes(starts, ends))
+        keys, examples, entries = numbered(texts.hashes(starts, ends))
         routes = texts.hashes(starts[examples], ends[examples], seed=1)
         return cls(routes, keys, examples, entries, counts)
 
