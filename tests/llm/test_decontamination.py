@@ -26,7 +26,9 @@ def fingerprints(words, size):
 
 
 def weighted_jaccard(one, other):
-    a, b = (Counter(" ".join(w[n : n + 3]) for n in range(max(len(w) - 2, 1))) for w in (one, other))
+    a, b = (
+        Counter(" ".join(w[n : n + 3]) for n in range(max(len(w) - 2, 1))) for w in (one, other)
+    )
     common, either = (sum(len(shingle) * n for shingle, n in bag.items()) for bag in (a & b, a | b))
     return common / either
 
@@ -49,7 +51,9 @@ def brute_force(rows, items, radius, stride):
 
 def test_every_window_within_the_radius_is_found_and_verified(documents, frame):
     prose = Prose(9)
-    items = list(enumerate([prose.text(14), prose.text(30), prose.text(6) + " ba do" * 9, prose.text(90)]))
+    items = list(
+        enumerate([prose.text(14), prose.text(30), prose.text(6) + " ba do" * 9, prose.text(90)])
+    )
     texts = []
     for _, item in items:
         shuffled = " ".join(prose.sample(item.split(), len(item.split())))
@@ -66,7 +70,9 @@ def test_every_window_within_the_radius_is_found_and_verified(documents, frame):
 
 def test_odd_rows_have_defined_results(documents, frame):
     prose, item = Prose(10), "Which river is longest?"
-    items = frame(ITEMS, [(1, item), (1, item), (2, item), (None, "zugzwang"), (3, None), (4, "?!")])
+    items = frame(
+        ITEMS, [(1, item), (1, item), (2, item), (None, "zugzwang"), (3, None), (4, "?!")]
+    )
     long = prose.text(30_000)
     rows = [(1, None), (2, ""), (3, long), (4, f"{long} WHICH river,\nis longest"), (5, "Zugzwang")]
     docs = documents([*rows, rows[-1], (None, item), (None, "a long river")])

@@ -30,7 +30,9 @@ def brute_force(rows, threshold=Fraction(3, 4), width=5):
 
 def awkward_rows():
     prose = Prose(3)
-    texts = [None, "", " \t\n", "", "One", "one", "one two", "one  TWO\n", "É", "é", "a " * 99, "a " * 5]
+    texts = [
+        None, "", " \t\n", "", "One", "one", "one two", "one  TWO\n", "É", "é", "a " * 99, "a " * 5
+    ]
     for words in (8, 20, 45, 100, 300):
         for copies in (2, 6, 30):
             base = prose.text(words)

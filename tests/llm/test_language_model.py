@@ -29,7 +29,9 @@ def model():
 def test_subwords_spell_their_words(vocabulary):
     texts = [*ODD_TEXTS, "The Cat's 12 hats,\tthe  cat", Prose(15).text(300)]
     ids, counts = SubwordEncoder(vocabulary).encode(pa.array(texts))
-    spelled = [b"".join(vocabulary[id] for id in own) for own in np.split(ids, np.cumsum(counts)[:-1])]
+    spelled = [
+        b"".join(vocabulary[id] for id in own) for own in np.split(ids, np.cumsum(counts)[:-1])
+    ]
     assert spelled == ["".join(f" {word}" for word in words_of(text)).encode() for text in texts]
 
 
@@ -67,7 +69,9 @@ def test_the_gradient_matches_finite_differences(model):
 
 def test_the_model_learns_word_order_from_training_rows_only(documents, vocabulary):
     prose = Prose(16)
-    phrases = ["the red fox runs home", "a small bird sings", "my old dog sleeps here", "we eat bread"]
+    phrases = [
+        "the red fox runs home", "a small bird sings", "my old dog sleeps here", "we eat bread"
+    ]
     texts = [" ".join(prose.choices(phrases, k=40)) for _ in range(1500)]
     unseen = " ".join(prose.choices(phrases, k=40))
     shuffled = " ".join(prose.sample(unseen.split(), len(unseen.split())))
@@ -97,7 +101,9 @@ def test_word_frequencies_match_brute_force(documents):
 
 
 def test_tables_without_rows_or_without_training_rows(documents, vocabulary):
-    docs, never, model = documents([(1, "one two")]), F.lit(False), LanguageModel(vocabulary, rounds=1)
+    docs, never, model = documents([(1, "one two")]), F.lit(False), LanguageModel(
+        vocabulary, rounds=1
+    )
     assert unigram_scores(docs, never).first()[1:] == (3, 0, 0, pytest.approx(0))
     uniform = -3 * math.log10(len(vocabulary) + 1)
     assert model.scores(docs, never).first().score == pytest.approx(uniform, rel=0.01)

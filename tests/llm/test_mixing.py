@@ -14,7 +14,9 @@ def brute_force_targets(sizes: dict) -> dict:
     weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(ordered)}
     targets, left = {}, 1.5 * sum(sizes.values())
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {
+            source: left * weight / sum(weights.values()) for source, weight in weights.items()
+        }
         full = [source for source, share in shares.items() if share > 2 * sizes[source]]
         if not full:
             return targets | shares

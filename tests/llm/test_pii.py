@@ -24,7 +24,10 @@ def rewritten(text: str, key: bytes = KEY) -> tuple[str, list[str]]:
 @pytest.mark.parametrize(
     ("original", "form"),
     [
-        ("Kim.Lee42@mail7.example.com", r"[A-Z][a-z]{2}\.[A-Z][a-z]{2}\d\d@[a-z]{4}\d\.[a-z]{7}\.com"),
+        (
+            "Kim.Lee42@mail7.example.com",
+            r"[A-Z][a-z]{2}\.[A-Z][a-z]{2}\d\d@[a-z]{4}\d\.[a-z]{7}\.com",
+        ),
         ("иван@пример.рф", r"[а-я]{4}@[а-я]{6}\.рф"),
         ("+1 (415) 555-0134", r"\+1 \([2-9]\d\d\) \d{3}-\d{4}"),
         ("+44 20 7946 0958", r"\+44 \d\d \d{4} \d{4}"),
@@ -47,7 +50,7 @@ def test_a_surrogate_has_the_form_of_its_original(original, form):
 
 
 def test_checksums_hold():
-    _, (card, iban) = rewritten("4000123412341235 and DE89370400440532013000")
+    _, (card, iban) = rewritten("4111111111111111 and DE89370400440532013000")
     assert (card_remainder(card), iban_remainder(iban)) == (0, 1)
 
 
@@ -61,14 +64,17 @@ def test_mentions_of_one_entity_stay_linked():
 
 
 def test_look_alikes_are_left_alone():
-    text = "Apache License, Version 2.0 of 2024-01-15 12:30:45, build 1.2.3.4.5, 1700000000000 ms, @all"
+    text = "Apache License 2.0 of 2024-01-15 12:30:45, build 1.2.3.4.5, 1700000000000 ms, @all"
     assert rewritten(text) == (text, [])
+    assert rewritten("order 4111111111111112")[1] == []
 
 
 def test_entities_stay_distinct_where_their_format_runs_short(documents):
     addresses = [".".join(digits) for digits in product("123456", repeat=4)]
     rows = list(enumerate(addresses * 2))
-    new = [row.text for row in replace_personal_data(documents(rows), KEY).orderBy("doc_id").collect()]
+    new = [
+        row.text for row in replace_personal_data(documents(rows), KEY).orderBy("doc_id").collect()
+    ]
     assert new[: len(addresses)] == new[len(addresses) :]
     assert len(set(map(ipaddress.IPv4Address, new))) == len(addresses)
     assert not set(new) & set(addresses)
@@ -76,12 +82,16 @@ def test_entities_stay_distinct_where_their_format_runs_short(documents):
 
 def test_odd_rows_have_defined_results(documents):
     long = Prose(11).text(30_000)
-    rows = [(1, None), (2, ""), (3, long), (4, "7" * 50_000), *[(None, f"{long} kim@example.org")] * 2]
+    rows = [
+        (1, None), (2, ""), (3, long), (4, "7" * 50_000), *[(None, f"{long} kim@example.org")] * 2
+    ]
     docs = documents(rows)
     replaced = replace_personal_data(docs, KEY, spans_column="row")
     assert replaced.columns == docs.columns
     first, second, *unchanged = replaced.orderBy("doc_id").collect()
-    assert [(row.doc_id, row.text, row.row) for row in unchanged] == [(*row, []) for row in rows[:4]]
+    assert [(row.doc_id, row.text, row.row) for row in unchanged] == [
+        (*row, []) for row in rows[:4]
+    ]
     assert first == second and first.text == rewritten(rows[-1][1])[0]
     assert first.row == [("email", len(long) + 1, len(first.text))]
     assert replace_personal_data(docs.limit(0), KEY).collect() == []

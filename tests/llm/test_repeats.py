@@ -35,7 +35,9 @@ def awkward_rows():
     prose = Prose(1)
     passage, line = prose.text(80), prose.text(12)
     texts = [prose.text(prose.randint(1, 200)) for _ in range(30)]
-    texts += [prose.around(passage[prose.randint(0, 99) :][: prose.randint(45, 300)]) for _ in range(40)]
+    texts += [
+        prose.around(passage[prose.randint(0, 99) :][: prose.randint(45, 300)]) for _ in range(40)
+    ]
     texts += [prose.around(line) for _ in range(40)]
     texts += [prose.edited(passage, 3) for _ in range(10)] + [passage] * 20
     texts += ["".join(prose.choices("a\0", (30, 1), k=400)) for _ in range(10)]

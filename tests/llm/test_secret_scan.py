@@ -15,7 +15,9 @@ from touchline.llm.secret_scan import TAGGED, fit_secret_tagger, scan_secrets
 @pytest.fixture(scope="module")
 def tagger(documents):
     prose = Prose(12)
-    return fit_secret_tagger(documents((id, f"{prose.text(50)}. {prose.text(50)}") for id in range(300)))
+    return fit_secret_tagger(
+        documents((id, f"{prose.text(50)}. {prose.text(50)}") for id in range(300))
+    )
 
 
 def path_score(crf, scores, tags):
@@ -30,7 +32,9 @@ def test_decoding_finds_the_best_of_all_paths():
         scores = random.normal(size=(3, 5, 3)) * 2 + [1.5, 0, 0]
         decoded = crf.decode(scores.reshape(-1, 3), np.arange(15) % 5 == 0).reshape(3, 5)
         for own, tags in zip(scores, decoded):
-            assert tuple(tags) == max(product(TAGS, repeat=5), key=lambda t: path_score(crf, own, t))
+            assert tuple(tags) == max(
+                product(TAGS, repeat=5), key=lambda t: path_score(crf, own, t)
+            )
 
 
 def test_the_gradient_matches_a_sum_over_all_paths():
@@ -41,7 +45,9 @@ def test_the_gradient_matches_a_sum_over_all_paths():
     def loss():
         return np.mean(
             [
-                np.logaddexp.reduce([path_score(crf, own, path) for path in product(TAGS, repeat=4)])
+                np.logaddexp.reduce(
+                    [path_score(crf, own, path) for path in product(TAGS, repeat=4)]
+                )
                 - path_score(crf, own, true)
                 for own, true in zip(crf.scores(features), tags)
             ]
@@ -58,7 +64,9 @@ def test_unseen_secrets_are_tagged_and_prose_is_not(tagger):
     settings = ["Authorization: Bearer {}", "pwd={};", "auth_key: {}", "{}", 'credential = "{}"']
     texts, expected = [prose.text(200) for _ in range(200)], set()
     for row in range(100):
-        secret = "".join(prose.choices(string.ascii_letters + string.digits, k=prose.randint(22, 44)))
+        secret = "".join(
+            prose.choices(string.ascii_letters + string.digits, k=prose.randint(22, 44))
+        )
         secret = prose.choice(["", "ghp_", "npm_"]) + secret
         texts[row] = prose.around(settings[row % 5].format(secret), 200)
         expected.add((row, texts[row].index(secret), texts[row].index(secret) + len(secret)))
@@ -81,9 +89,12 @@ def test_rules_and_odd_rows(documents, tagger):
     rows = [(id, text, "a.env") for id, (text, _) in enumerate(cases)]
     bearer = "é Bearer q8ZrT2mVx9LwK4pN7sYb3HcD6fJa"
     docs = documents([*rows, (None, bearer, None), (None, bearer, None)], "name string")
-    first, second, *found = scan_secrets(docs, tagger, name_column="name").orderBy("doc_id").collect()
+    scanned = scan_secrets(docs, tagger, name_column="name")
+    first, second, *found = scanned.orderBy("doc_id").collect()
     assert first.spans == second.spans == [(TAGGED, 9, len(bearer))]
-    assert [[s for s in row.spans if s.kind != TAGGED] for row in found] == [spans for _, spans in cases]
+    assert [[s for s in row.spans if s.kind != TAGGED] for row in found] == [
+        spans for _, spans in cases
+    ]
     assert len(found[-1].spans) == 1
 
 

@@ -17,11 +17,17 @@ def test_unlabelled_documents_are_judged_by_their_whole_text(documents, frame):
     prose = Prose(7)
     toxic = {id: id % 5 == 0 for id in range(700)}
     rows = [
-        (id, prose.around(prose.choice(INSULTS) if is_toxic else ""), prose.choice(["aa", "bb", None]))
+        (
+            id,
+            prose.around(prose.choice(INSULTS) if is_toxic else ""),
+            prose.choice(["aa", "bb", None]),
+        )
         for id, is_toxic in toxic.items()
     ]
     long = prose.text(40_000)
-    rows += [(-1, None, "aa"), (-2, "", None), (-3, long, "cc"), (-4, f"{long} BLARG!", "cc"), rows[1]]
+    rows += [
+        (-1, None, "aa"), (-2, "", None), (-3, long, "cc"), (-4, f"{long} BLARG!", "cc"), rows[1]
+    ]
     labels = [(id, int(is_toxic)) for id, is_toxic in toxic.items() if id < 500]
     labels = frame(LABELS, labels + [(None, 1), (1, None), (0, 0), (9999, 1)])
     docs = documents(rows, "lang string")
@@ -45,7 +51,9 @@ def test_without_labels_or_documents_nothing_is_rejected(documents, frame):
 
 
 def test_each_language_gets_the_threshold_that_its_examples_support(frame):
-    examples = [("harsh", 0.705, False), ("harsh", 0.9, True), ("mild", 0.1, False), ("mild", 0.305, True)]
+    examples = [
+        ("harsh", 0.705, False), ("harsh", 0.9, True), ("mild", 0.1, False), ("mild", 0.305, True)
+    ]
     examples = examples * 20 + [("plain", 0.0, False), ("plain", 1.0, True), ("rare", 0.02, True)]
     thresholds = calibrate(frame("language string, score double, toxic boolean", examples))
     assert dict(thresholds.collect()) == {"harsh": 0.71, "mild": 0.3, "plain": 0.5, "rare": 0.5}
@@ -71,7 +79,9 @@ def test_gradients_match_finite_differences():
         return np.mean(np.logaddexp(0, logits) - labels * logits)
 
     gradients, by_slot = network._gradients(vectors, bounds, labels)
-    for values, slope in [(vectors, by_slot), *((network.weights[n], gradients[n]) for n in gradients)]:
+    for values, slope in [
+        (vectors, by_slot), *((network.weights[n], gradients[n]) for n in gradients)
+    ]:
         before, nudge = loss(), random.normal(size=values.shape) * 1e-7
         values += nudge
         assert loss() - before == pytest.approx((slope * nudge).sum(), rel=1e-3)

@@ -26,8 +26,12 @@ def test_factor_one_is_exact_over_shards_and_blocks(frame, with_clashes):
     vectors = dict(enumerate(random.normal(size=(900, 4)).tolist()))
     vectors |= {id: vectors[0] for id in range(3, 900, 3)}
     vectors |= {1000: [1.0, 0.0], 1001: [0.0, 2.0], 1002: [0.0, -1.0], 1010: [5.0]}
-    unusable = [None, [], [0.0] * 4, [1.0, None, 1.0, 1.0], [math.nan] * 4, [math.inf, 0.0, 1.0, 1.0]]
-    rows = [*vectors.items(), *zip(range(2000, 2100, 10), unusable), (None, vectors[1]), (1, vectors[1])]
+    unusable = [
+        None, [], [0.0] * 4, [1.0, None, 1.0, 1.0], [math.nan] * 4, [math.inf, 0.0, 1.0, 1.0]
+    ]
+    rows = [
+        *vectors.items(), *zip(range(2000, 2100, 10), unusable), (None, vectors[1]), (1, vectors[1])
+    ]
     table = with_clashes(frame(SCHEMA, rows))
     index = VantageIndex.build(table, shard_values=1000, leaf_size=4)
     found = index.search(table.where("vec_id % 10 = 0"), 5, block_values=150)

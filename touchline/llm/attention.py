@@ -3,9 +3,9 @@
 It is one block of Vaswani et al., "Attention Is All You Need" (2017), with one head and a learned
 score for each distance. With one head, the key matrix folds into that of the queries.
 
-Symbols are numbered by falling frequency. A symbol's class is the integer square root of its number,
-and the model predicts first the class and then the symbol in it (Goodman, "Classes for Fast Maximum
-Entropy Training", 2001). That is an exact distribution, at a few dozen products per token.
+Symbols are numbered by falling frequency. A symbol's class is the integer square root of its
+number, and the model predicts first the class and then the symbol in it (Goodman, "Classes for Fast
+Maximum Entropy Training", 2001). That is an exact distribution, at a few dozen products per token.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ _SCORE_BOUND = 40.0
 
 @dataclass
 class Attention:
-    """Reads windows of twice ``stride`` symbols, and predicts the next at each of the second half."""
+    """Reads windows of twice ``stride`` symbols, and predicts a successor for the later half."""
 
     weights: Weights
     stride: int
@@ -54,8 +54,8 @@ class Attention:
     def windows(self, symbols: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.ndarray, ...]:
         """Cover texts with windows that overlap by half, so that each symbol is predicted once.
 
-        The symbol ``end`` closes each text and fills the room around it. Returns the windows, how many
-        of the predictions in each count, and the number of windows of each text.
+        The symbol ``end`` closes each text and fills the room around it. Returns the windows, how
+        many of the predictions in each count, and the number of windows of each text.
         """
         tiles = counts // self.stride + 1
         origins = offsets_of((tiles + 1) * self.stride + 1)
@@ -98,7 +98,9 @@ class _Pass:
         self.distances = np.arange(stride, 2 * stride)[:, None] - np.arange(2 * stride)
         self.attention = _exp(self.queries @ self.context.transpose(0, 2, 1))
         self.attention *= np.exp(weights["distance"])[self.distances] * (self.distances >= 0)
-        self.attention /= self._by_window(_flat(self.attention) @ np.ones((2 * stride, 1), np.float32))
+        self.attention /= self._by_window(
+            _flat(self.attention) @ np.ones((2 * stride, 1), np.float32)
+        )
         self.gathered = _flat(self.attention @ self.context)
         self.mixed = self.gathered @ weights["value"]
         self.mixed += self.own
@@ -112,9 +114,12 @@ class _Pass:
         self.chances = self.choices[0].chances.astype(np.float64)
         order, bounds = np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes))
         for number in np.flatnonzero(np.diff(bounds)).tolist():
-            rows, members = order[bounds[number] : bounds[number + 1]], slice(number**2, (number + 1) ** 2)
+            rows = order[bounds[number] : bounds[number + 1]]
+            members = slice(number**2, (number + 1) ** 2)
             picks = targets[rows] - members.start
-            self.choices.append(_Choice(weights, "symbol", members, rows, hidden.take(rows, 0), picks))
+            self.choices.append(
+                _Choice(weights, "symbol", members, rows, hidden.take(rows, 0), picks)
+            )
             self.chances[rows] *= self.choices[-1].chances
 
     def backward(self, shares: np.ndarray) -> Weights:
@@ -153,7 +158,8 @@ class _Choice:
     def __init__(self, weights: Weights, table: str, members: slice, rows, hidden, picks):
         self.table, self.members, self.rows, self.hidden = table, members, rows, hidden
         self.vectors = weights[table][members]
-        self.odds, self.priors = _exp(self.vectors @ hidden.T), np.exp(weights[f"{table}_bias"][members])
+        self.odds = _exp(self.vectors @ hidden.T)
+        self.priors = np.exp(weights[f"{table}_bias"][members])
         self.totals = self.priors @ self.odds
         self.picked = np.multiply(picks, len(picks), dtype=np.int64) + np.arange(len(picks))
         self.chances = self.odds.take(self.picked) / self.totals * self.priors.take(picks)

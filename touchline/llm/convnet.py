@@ -4,8 +4,8 @@ The network follows Kim, "Convolutional Neural Networks for Sentence Classificat
 of several widths slide over the word vectors, and a logistic layer reads each filter's maximum.
 
 Max pooling passes a gradient to one window per filter, so from a random start the few telling words
-of a long text are seldom found. The embeddings therefore start from how strongly each word goes with
-the label, and then all weights are trained together.
+of a long text are seldom found. The embeddings therefore start from how strongly each word goes
+with the label, and then all weights are trained together.
 """
 
 from typing import NamedTuple
@@ -18,8 +18,8 @@ from touchline.llm.adam import Adam, Weights
 from touchline.llm.arrays import distinct, offsets_of, owners_of, ranges, run_heads
 from touchline.llm.texts import Texts, text_portions
 
-# A word is seen whole and by its first bytes, which inflected forms share. Each view adds up several
-# rows of the table, so that one collision cannot pass for a telling word.
+# A word is seen whole and by its first bytes, which inflected forms share. Each view adds up
+# several rows of the table, so that one collision cannot pass for a telling word.
 _VIEWS, _STEM_BYTES = 2, 5
 _ROWS_PER_VIEW, _ROW_BITS = 3, 20
 
@@ -54,7 +54,8 @@ class ConvNet:
         self.table = np.zeros((2**_ROW_BITS, dimensions), np.float32)
         random = np.random.default_rng(0)
         weights = {
-            f"width_{width}": random.normal(0, 0.1, (width, filters, dimensions)) for width in widths
+            f"width_{width}": random.normal(0, 0.1, (width, filters, dimensions))
+            for width in widths
         }
         for kernel in weights.values():
             kernel[0, :, 0] += 0.3
@@ -93,7 +94,9 @@ class ConvNet:
         for step in range(steps):
             batch = random.integers(len(labels), size=_BATCH_TEXTS)
             chosen = ranges(offsets[batch], words.counts[batch])
-            vectors, bounds, slots = self._embed(_Words(words.hashes[:, chosen], words.counts[batch]))
+            vectors, bounds, slots = self._embed(
+                _Words(words.hashes[:, chosen], words.counts[batch])
+            )
             for view, share in enumerate(own_share):
                 vectors[slots, view] -= share[chosen]
             gradients, by_slot = self._gradients(vectors, bounds, labels[batch])
@@ -161,7 +164,11 @@ class ConvNet:
         logits, hidden = self._classify(responses[np.arange(len(responses)), peaks])
         by_logit = ((_sigmoid(logits) - labels) / len(labels)).astype(vectors.dtype)
         by_peak = by_logit[:, None] * self.weights["output"] * (hidden > 0)
-        gradients = {"bias": by_logit.sum(), "output": by_logit @ hidden, "shift": by_peak.sum(axis=0)}
+        gradients = {
+            "bias": by_logit.sum(),
+            "output": by_logit @ hidden,
+            "shift": by_peak.sum(axis=0),
+        }
         by_slot = np.zeros_like(vectors)
         for number, width in enumerate(self.widths):
             name, own = f"width_{width}", slice(number * self.filters, (number + 1) * self.filters)
@@ -174,7 +181,9 @@ class ConvNet:
 
 def _table_rows(hashes: np.ndarray) -> list[np.ndarray]:
     shifts = range(0, _ROWS_PER_VIEW * _ROW_BITS, _ROW_BITS)
-    return [(view.view(np.int64) >> shift) & (2**_ROW_BITS - 1) for view in hashes for shift in shifts]
+    return [
+        (view.view(np.int64) >> shift) & (2**_ROW_BITS - 1) for view in hashes for shift in shifts
+    ]
 
 
 def _evidence(positive: np.ndarray, negative: np.ndarray, prior: float) -> np.ndarray:

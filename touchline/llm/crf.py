@@ -13,14 +13,19 @@ OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 
 
 class Crf(NamedTuple):
-    """Scores by feature and tag, and by one tag and the next. Outside precedes and ends a sequence."""
+    """Scores by feature and tag, and by one tag and the next. Outside surrounds a sequence."""
 
     emission: np.ndarray
     transition: np.ndarray
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, tags: np.ndarray, size: int, steps: int = 300, decay: float = 1e-4
+        cls,
+        features: np.ndarray,
+        tags: np.ndarray,
+        size: int,
+        steps: int = 300,
+        decay: float = 1e-4,
     ) -> "Crf":
         """Maximize the likelihood of equally long tagged sequences, with a penalty on large scores.
 
@@ -49,7 +54,9 @@ class Crf(NamedTuple):
         forward, backward = seen.copy(), seen.copy()
         for ahead, behind in zip(range(1, length + 1), range(length, 0, -1)):
             forward[:, ahead] = _normalized(forward[:, ahead - 1] @ moves * odds[:, ahead - 1])
-            backward[:, behind] = _normalized(backward[:, behind + 1] @ moves.T * odds[:, behind - 1])
+            backward[:, behind] = _normalized(
+                backward[:, behind + 1] @ moves.T * odds[:, behind - 1]
+            )
         pairs = _normalized(forward[:, :-1, :, None] * moves * backward[:, 1:, None], axis=(2, 3))
         excess = (pairs - seen[:, :-1, :, None] * seen[:, 1:, None]) / count
 
@@ -62,7 +69,8 @@ class Crf(NamedTuple):
         """Return the best tags of sequences laid end to end, by the Viterbi algorithm.
 
         A token whose outside score leads by more than any two transitions can make up is outside on
-        the best path. Such tokens cut the rest into short stretches, which are decoded side by side.
+        the best path. Such tokens cut the rest into short stretches, which are decoded side by
+        side.
         """
         enter = (self.transition - self.transition[:, [OUTSIDE]]).max(axis=0)
         leave = (self.transition - self.transition[OUTSIDE]).max(axis=1)

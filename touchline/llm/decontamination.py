@@ -1,13 +1,13 @@
 """Find benchmark items inside documents, with DataFrame functions only.
 
 Windows about as long as the items slide over each document and get a 64-bit SimHash of their word
-pairs (Charikar, 2002). Fingerprints within the radius of each other are close in at least one of their four
-16-bit blocks, so an equi-join on blocks finds them all (Norouzi et al., "Fast Search in Hamming Space
-with Multi-Index Hashing", 2012). Each hit is then verified on the whole item.
+pairs (Charikar, 2002). Fingerprints within the radius of each other are close in at least one of
+their four 16-bit blocks, so an equi-join on blocks finds them all (Norouzi et al., "Fast Search in
+Hamming Space with Multi-Index Hashing", 2012). Each hit is then verified on the whole item.
 
-Document windows advance by a few words, and the items are indexed at every offset to make up for it.
-An item that a document holds word for word is therefore always found. The corpus is not shuffled for
-this search.
+Document windows advance by a few words, and the items are indexed at every offset to make up for
+it. An item that a document holds word for word is therefore always found. The corpus is not
+shuffled for this search.
 """
 
 import math
@@ -22,8 +22,8 @@ from touchline.llm.frames import identity, ids_and_texts, store, store_and_measu
 from touchline.operators.joins import lookup
 from touchline.operators.sets import union_all
 
-# In votes, and odd so that none is tied. An item is indexed in the two largest sizes that fit it, which
-# gives an edited copy several chances.
+# In votes, and odd so that none is tied. An item is indexed in the two largest sizes that fit it,
+# which gives an edited copy several chances.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 
 _MAX_STRIDE = 4
@@ -40,8 +40,9 @@ class Decontaminator:
     similarity of at least ``min_similarity`` with it. That is taken over runs of ``shingle_words``
     words, each weighing its length times its occurrences.
 
-    About ``max_index_rows`` of the index are broadcast at a time. A larger index takes one pass over
-    the corpus for each such part; a radius below 4 makes it 17 times smaller than the default does.
+    About ``max_index_rows`` of the index are broadcast at a time. A larger index takes one pass
+    over the corpus for each such part; a radius below 4 makes it 17 times smaller than the default
+    does.
 
     Null and empty texts hold no item, and such items are in no text. Long texts are searched whole.
     Documents with the same id are one document, and likewise items. Either table may be empty.
@@ -115,10 +116,13 @@ class Decontaminator:
 
     def _hits(self, rows: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
         """Return the ``start`` that an ``item`` of some ``length`` would have in a document."""
-        # Single words would let "the" outvote the rest, so they serve only if an item is that short.
+        # Single words would let "the" outvote the rest, so they serve only if an item is that
+        # short.
         width = min(2, *lengths)
         stride = max(1, min(_MAX_STRIDE, min(lengths) // 3))
-        fitting = [[size for size in WINDOW_SIZES if size + stride + width <= n + 2] for n in lengths]
+        fitting = [
+            [size for size in WINDOW_SIZES if size + stride + width <= n + 2] for n in lengths
+        ]
         sizes = sorted({size for own in fitting for size in own[-2:]})
         own = F.filter(F.lit(sizes[::-1]), lambda size: size + stride <= F.col("length") + 1)
         indexed = _fingerprints(items.selectExpr("item AS id", "words").distinct(), width, sizes, 1)
@@ -173,7 +177,7 @@ def _weight(shingles: Column) -> Column:
 
 
 def _fingerprints(rows: DataFrame, width: int, sizes: list[int], stride: int) -> DataFrame:
-    """Return the ``fingerprint`` of ``size`` runs of ``width`` words ``at`` every stride of each ``id``.
+    """Return the ``fingerprint`` of ``size`` runs of ``width`` words ``at`` every stride.
 
     The votes for all 64 bits are counted at once: column ``plane_n`` holds bit n of each count. The
     windows of one start share their counts, each going on where the shorter one stopped.
@@ -205,7 +209,7 @@ def _fingerprints(rows: DataFrame, width: int, sizes: list[int], stride: int) ->
 
 
 def _add_votes(planes: list[str], votes: list[Column], most: int) -> list[Column]:
-    """Return the planes after the votes are added, as adder circuits do. No count exceeds ``most``."""
+    """Add votes to the planes, as adder circuits do. No count exceeds ``most``."""
     sums = []
     for bit in range(most.bit_length()):
         total, *others = [*map(F.col, planes[bit : bit + 1]), *votes]
@@ -233,4 +237,5 @@ def _by_block(windows: DataFrame) -> DataFrame:
     """Give each window one ``key`` per block, made of its size, the block's number and its bits."""
     bits = f"shiftright(fingerprint, block * {_BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
     key = F.expr(f"shiftleft(size * {_BLOCKS} + block, {_BLOCK_BITS}) | ({bits})")
-    return windows.withColumn("block", F.explode(F.lit(list(range(_BLOCKS))))).withColumn("key", key)
+    blocks = F.explode(F.lit(list(range(_BLOCKS))))
+    return windows.withColumn("block", blocks).withColumn("key", key)

@@ -31,7 +31,9 @@ NUMBER_KINDS = ("iban", "card", "phone", "ssn")
 # Endings that mark the gender of a Russian or Greek surname. They stay, and the stem is replaced.
 SURNAME_ENDING = regex.compile(r"(?<=..)(?:(?:ов|ев|ин)а?|ск(?:ий|ая)|ο[ςυ]|ης?)$")
 
-_GENDER_OF = {word: kind for words in (GIVEN_NAMES, TITLES) for kind in words for word in words[kind]}
+_GENDER_OF = {
+    word: kind for words in (GIVEN_NAMES, TITLES) for kind in words for word in words[kind]
+}
 _TITLE = "|".join(title.replace(".", r"\.") for titles in TITLES.values() for title in titles)
 _GIVEN = "|".join(name.title() for names in GIVEN_NAMES.values() for name in names)
 _CAPITALIZED = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?\b"
@@ -126,8 +128,7 @@ def _formatted(text: str) -> Iterator[tuple[int, int, str]]:
 
 def _is_plausible(kind: str, value: str) -> bool:
     if kind == "card":
-        # A mistyped card number gives nearly as much away, so the usual length needs no checksum.
-        return value[0] in "3456" and len(value) == 16 or value[0] in "23456" and not card_remainder(value)
+        return value[0] in "23456" and card_remainder(value) == 0
     return kind != "iban" or iban_remainder(value) == 1
 
 

@@ -1,12 +1,12 @@
 """Exact Jaccard self-join on word shingles, reported as groups of linked documents.
 
 1. Documents with the same shingle set are represented by one of them.
-2. PartEnum signatures are counted over the corpus. Two similar sets meet in the bucket of the rarest
-   signature that they share, so each set enters only the buckets that can be that one.
-3. Members of crowded buckets are dealt out again by their rarest shingles. That parts documents with
-   no more in common than boilerplate, and keeps all similar ones together.
-4. Members are compared with a pivot of their bucket, which connects a crowd of near copies in linear
-   work. Only the pairs that then still lie in different groups are compared one by one.
+2. PartEnum signatures are counted over the corpus. Two similar sets meet in the bucket of the
+   rarest signature that they share, so each set enters only the buckets that can be that one.
+3. Members of crowded buckets are dealt out again by their rarest shingles. That parts documents
+   with no more in common than boilerplate, and keeps all similar ones together.
+4. Members are compared with a pivot of their bucket, which connects a crowd of near copies in
+   linear work. Only the pairs that then still lie in different groups are compared one by one.
 
 No step drops a pair that could change a group. Shingles are compared by 64-bit hashes.
 """
@@ -120,7 +120,9 @@ def _equal_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
     described = store(
         rows.mapInArrow(describe, "id long, version long, size long, low long, high long")
         .groupBy("id")
-        .agg(*(F.max_by(name, "version").alias(name) for name in ("version", "size", "low", "high")))
+        .agg(
+            *(F.max_by(name, "version").alias(name) for name in ("version", "size", "low", "high"))
+        )
     )
     digest = ["low", "high"]
     firsts = described.where("size > 0").groupBy(*digest).agg(F.min("id").alias("first"))

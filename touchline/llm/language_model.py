@@ -1,8 +1,9 @@
 """Score documents with a self-attention model that is trained on the corpus itself.
 
-The corpus is encoded once. Subword counts over all training documents give the model its symbols and
-its starting point. It is then trained in rounds: tasks improve copies of it on their own windows, and
-Spark averages the copies (McDonald, Hall and Mann, "Distributed Training Strategies", 2010).
+The corpus is encoded once. Subword counts over all training documents give the model its symbols
+and its starting point. It is then trained in rounds: tasks improve copies of it on their own
+windows, and Spark averages the copies (McDonald, Hall and Mann, "Distributed Training Strategies",
+2010).
 """
 
 import math
@@ -35,12 +36,13 @@ _WEIGHT_UNIT = 2.0**-24
 class LanguageModel:
     """The size of the model, and how much it is trained.
 
-    The ``symbols`` most frequent subwords have vectors of their own. The others share one, and split
-    its probability by their counts. A window predicts ``stride`` subwords, from up to twice as many.
+    The ``symbols`` most frequent subwords have vectors of their own. The others share one, and
+    split its probability by their counts. A window predicts ``stride`` subwords, from up to twice
+    as many.
 
-    Gradient steps cost several times what scoring does. They see ``train_share`` of the windows of the
-    training documents, and no fewer than about ``min_windows`` if there are that many. A task trains on
-    about ``task_windows`` of them in each of the ``rounds``.
+    Gradient steps cost several times what scoring does. They see ``train_share`` of the windows of
+    the training documents, and no fewer than about ``min_windows`` if there are that many. A task
+    trains on about ``task_windows`` of them in each of the ``rounds``.
     """
 
     vocabulary: list[bytes]
@@ -58,9 +60,9 @@ class LanguageModel:
         """Learn from the rows where ``train`` is true, and return one row per input row.
 
         That is the id, ``n_subwords`` and ``score``, the log10 probability of the lower-cased words
-        and of the text's end, which counts as a subword. A null or empty text is just that end, and a
-        long one is scored whole. Ids may be null or repeated. Without training rows all subwords are
-        about equally likely, and an empty table gives an empty result.
+        and of the text's end, which counts as a subword. A null or empty text is just that end, and
+        a long one is scored whole. Ids may be null or repeated. Without training rows all subwords
+        are about equally likely, and an empty table gives an empty result.
         """
         rows = ids_and_texts(docs, id_column, text_column, train=train)
         encoded = store(_encode(rows.withColumn("seed", F.xxhash64("id", "text")), self.vocabulary))

@@ -1,9 +1,9 @@
 """Mix the sources of a corpus to target weights, with DataFrame functions only.
 
 Every document draws a fixed ticket from a hash. A source is repeated whole as often as its target
-allows, and the rest of the target goes to its documents with the lowest tickets. The ticket at which
-to stop comes from histograms, so documents are never sorted and a large source stays spread out.
-Tickets do not depend on the budget: a smaller mix is always contained in a larger one.
+allows, and the rest of the target goes to its documents with the lowest tickets. The ticket at
+which to stop comes from histograms, so documents are never sorted and a large source stays spread
+out. Tickets do not depend on the budget: a smaller mix is always contained in a larger one.
 """
 
 from collections.abc import Sequence
@@ -23,15 +23,16 @@ _TICKET_BITS = 60
 class Mixer:
     """Shares ``budget`` times the words of a corpus among its sources.
 
-    No source, and no document, is taken more than ``max_repeats`` times. What a source cannot supply
-    is shared among the others by weight. Each source ends within half a document of its target.
+    No source, and no document, is taken more than ``max_repeats`` times. What a source cannot
+    supply is shared among the others by weight. Each source ends within half a document of its
+    target.
 
     ``weights`` are a table of source and weight, or a sequence that is dealt again and again to the
     sources in code point order. A source without a positive weight is left out.
 
-    A null source is a source, and the last in order. A null or blank text has size 0, and a long one
-    is taken whole or not at all. Rows with the same id share a ticket and count as one document;
-    rows without an id draw theirs from the text. An empty table gives an empty result.
+    A null source is a source, and the last in order. A null or blank text has size 0, and a long
+    one is taken whole or not at all. Rows with the same id share a ticket and count as one
+    document; rows without an id draw theirs from the text. An empty table gives an empty result.
     """
 
     weights: DataFrame | Sequence[float]
@@ -124,9 +125,9 @@ def share_budget(sources: DataFrame, budget: float, max_repeats: int) -> DataFra
 def ticket_thresholds(sizes: DataFrame, budgets: DataFrame, bits: int = 10) -> DataFrame:
     """Add to each budget the ``threshold`` below which tickets come closest to spending it.
 
-    Sizes are summed by key and by the first ``bits`` bits of the ticket. The bucket in which a budget
-    runs out is then summed by the next bits, and so on until it holds one ticket. That one is taken
-    if at least half of it fits.
+    Sizes are summed by key and by the first ``bits`` bits of the ticket. The bucket in which a
+    budget runs out is then summed by the next bits, and so on until it holds one ticket. That one
+    is taken if at least half of it fits.
 
     Args:
         sizes: Stored rows of ``key``, a 60-bit ``ticket`` and ``size``.
@@ -158,7 +159,7 @@ def ticket_thresholds(sizes: DataFrame, budgets: DataFrame, bits: int = 10) -> D
         )
         if not found["mixed"]:
             edge = F.col("bucket") + F.expr("IF(2 * unspent >= words, 1, 0)")
-            threshold = F.coalesce(F.shiftleft(edge, shift), F.lit(0))
+            threshold = F.coalesce(F.when(F.col("budget") > 0, F.shiftleft(edge, shift)), F.lit(0))
             return state.select(*columns, threshold.alias("threshold"))
 
 

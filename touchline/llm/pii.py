@@ -1,7 +1,7 @@
 """Replace personal data by keyed surrogates that are consistent over the whole corpus.
 
-A surrogate is a function of the key, the entity and an attempt number, so tasks agree on it without a
-table. Spark checks all surrogates against each other and against the real entities. Only the few
+A surrogate is a function of the key, the entity and an attempt number, so tasks agree on it without
+a table. Spark checks all surrogates against each other and against the real entities. Only the few
 entities that must try again are then joined back to their documents.
 """
 
@@ -33,27 +33,31 @@ def replace_personal_data(
 ) -> DataFrame:
     """Return every row with all its columns, and with surrogates in its text.
 
-    Replaces email, IPv4 and IPv6 addresses; card, IBAN, phone and social security numbers; and names
-    that follow a title or begin with a listed given name. An entity gets the same surrogate in every
-    document and spelling. Different entities of a kind get different ones, and but for listed given
-    names none is a real entity of the corpus. If two draw the same, the smaller value keeps it. Where
-    a format has no values left, the surrogate outgrows it.
+    Replaces email, IPv4 and IPv6 addresses; valid card numbers and IBANs; phone and social security
+    numbers; and names that follow a title or begin with a listed given name. An entity gets the
+    same surrogate in every document and spelling. Different entities of a kind get different ones,
+    and but for listed given names none is a real entity of the corpus. If two draw the same, the
+    smaller value keeps it. Where a format has no values left, the surrogate outgrows it.
 
-    Null, empty and clean texts stay as they are, and long ones are searched whole. Repeated rows stay
-    repeated, and an empty table gives an empty result.
+    Null, empty and clean texts stay as they are, and long ones are searched whole. Repeated rows
+    stay repeated, and an empty table gives an empty result.
 
     Args:
         key: A secret. Whoever has it can test guesses of the originals.
-        spans_column: Adds or replaces this column, with the ``kind``, ``start`` and exclusive ``end``
-            of each surrogate in code points of the new text.
+        spans_column: Adds or replaces this column, with the ``kind``, ``start`` and exclusive
+            ``end`` of each surrogate in code points of the new text.
     """
     if not key:
         raise ValueError("the key must not be empty")
     text = F.col(text_column).cast("string")
-    rows = docs.select(text.alias("text"), F.xxhash64(text).alias("doc"), F.struct("*").alias("row"))
+    rows = docs.select(
+        text.alias("text"), F.xxhash64(text).alias("doc"), F.struct("*").alias("row")
+    )
     mentions = store(rows.drop("row").mapInArrow(_list_entities, from_arrow_schema(_MENTIONS)))
     retried = lookup(mentions, settle_collisions(mentions.select(*_ENTITY), key), _ENTITY, "inner")
-    retries = store(retried.groupBy("doc").agg(F.collect_set(F.struct(*_ENTITY, "attempt")).alias("retries")))
+    retries = store(
+        retried.groupBy("doc").agg(F.collect_set(F.struct(*_ENTITY, "attempt")).alias("retries"))
+    )
 
     def rewrite(texts: pa.Array, retries: pa.Array) -> pa.Array:
         results = [(None, [])] * len(texts)
@@ -72,7 +76,7 @@ def replace_personal_data(
 
 
 def settle_collisions(entities: DataFrame, key: bytes) -> DataFrame:
-    """Return ``kind``, ``value`` and ``attempt`` of the entities whose first surrogate is not free."""
+    """Return ``kind``, ``value`` and ``attempt`` of entities whose first draw is not free."""
 
     @F.arrow_udf("string")
     def draw(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
@@ -93,7 +97,9 @@ def settle_collisions(entities: DataFrame, key: bytes) -> DataFrame:
         )
         retries.append(pending)
         if not left["entities"]:
-            return store(union_all(retries).groupBy(*_ENTITY).agg(F.max("attempt").alias("attempt")))
+            return store(
+                union_all(retries).groupBy(*_ENTITY).agg(F.max("attempt").alias("attempt"))
+            )
         taken = taken.union(drawn.select(*_CLAIM))
 
 

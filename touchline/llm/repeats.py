@@ -58,8 +58,9 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut out every byte of a ``min_bytes`` string that a document with a smaller id also holds.
 
-    Returns one row per input row: the id, ``n_bytes``, the maximal removed ``spans`` as byte offsets
-    with an exclusive end, and the ``kept`` bytes. These may begin or end inside a character.
+    Returns one row per input row: the id, ``n_bytes``, the maximal removed ``spans`` as byte
+    offsets with an exclusive end, and the ``kept`` bytes. These may begin or end inside a
+    character.
 
     Texts count as UTF-8, and a null text as empty. Strings are judged on the input and never cross
     documents. Rows with the same id do not cut each other, and a null id is the largest. A text of
@@ -84,8 +85,9 @@ def remove_repeats(
 class _Parse(NamedTuple):
     """The shared phrases of a block, in text order, and the distinct entries that they form.
 
-    A phrase is ``lead`` bytes and the trigger at ``start``. With the ``trail`` bytes after it, it is
-    an occurrence of the entry numbered ``entry``. The last three fields have one value per entry.
+    A phrase is ``lead`` bytes and the trigger at ``start``. With the ``trail`` bytes after it, it
+    is an occurrence of the entry numbered ``entry``. The last three fields have one value per
+    entry.
     """
 
     start: np.ndarray

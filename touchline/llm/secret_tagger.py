@@ -78,9 +78,8 @@ class _Tokens:
         opens = ~touches | is_mark | np.roll(is_mark, 1)
         heads = np.flatnonzero(opens)
         sizes = np.diff(heads, append=len(opens))
-        strings = _shape(
-            np.bitwise_or.reduceat(self.classes, heads), self.ends[heads + sizes - 1] - self.starts[heads]
-        )
+        lengths = self.ends[heads + sizes - 1] - self.starts[heads]
+        strings = _shape(np.bitwise_or.reduceat(self.classes, heads), lengths)
         turning = np.searchsorted(self.starts[heads], self.turns, "right") - 1
         turns = np.minimum(np.bincount(turning, minlength=len(heads)), _GRADES - 1)
         position = opens + 2 * np.roll(opens, -1) + 4 * touches + 8 * np.roll(touches, -1)
@@ -92,11 +91,13 @@ class _Tokens:
         ]
 
     def _file_traits(self) -> list[tuple[np.ndarray, int]]:
-        """Grade each file's share of numbers and of marks, which tell code from prose, and its type."""
+        """Give each file's type and its shares of numbers and marks, which set code apart."""
         traits = [(self.file_types % 256, 256)]
         for bit in (_DIGIT, _MARK):
             found = list_sums((self.classes & bit > 0).astype(np.int32), self.counts)
-            traits.append((np.searchsorted(_SHARE_GRADES, found / np.maximum(self.counts, 1)), _GRADES))
+            traits.append(
+                (np.searchsorted(_SHARE_GRADES, found / np.maximum(self.counts, 1)), _GRADES)
+            )
         return [(np.repeat(values, self.counts), size) for values, size in traits]
 
 
@@ -121,8 +122,10 @@ class SecretTagger(NamedTuple):
 
     @classmethod
     def fit(cls, examples: Sequence[Example]) -> "SecretTagger":
-        """Learn from the snippets around all secrets, as many around long or numeric tokens, and twice
-        as many from anywhere. There must be at least one secret.
+        """Learn from examples with at least one secret among them.
+
+        Training sees the snippets around all secrets, as many around long or numeric tokens, and
+        twice as many from anywhere.
         """
         texts, file_types, _ = zip(*examples)
         tokens = _Tokens(pa.array(texts, pa.string()), np.array(file_types))
@@ -142,7 +145,8 @@ class SecretTagger(NamedTuple):
 
         random = np.random.default_rng(0)
         begins = np.flatnonzero(tags == BEGIN)
-        striking = (tokens.classes & _DIGIT > 0) | (tokens.ends - tokens.starts > 15) | (tags == BEGIN)
+        striking = (tokens.classes & _DIGIT > 0) | (tokens.ends - tokens.starts > 15)
+        striking[begins] = True
         centres = [begins, random.choice(np.flatnonzero(striking), len(begins))]
         centres.append(random.integers(len(tags), size=2 * len(begins)))
         around = np.arange(_SNIPPET_TOKENS) - _SNIPPET_TOKENS // 3
@@ -159,11 +163,13 @@ class SecretTagger(NamedTuple):
         tagged = np.flatnonzero(tags != OUTSIDE)
         if not len(tagged):
             return []
-        opens = (tags[tagged] == BEGIN) | (tokens.places[tagged] == 0) | (tags[tagged - 1] == OUTSIDE)
+        follows = (tokens.places[tagged] > 0) & (tags[tagged - 1] != OUTSIDE)
+        opens = (tags[tagged] == BEGIN) | ~follows
         starts, ends = tokens.starts[tagged[opens]], tokens.ends[tagged[np.roll(opens, -1)]]
         rows = tokens.texts.rows_at(starts)
         trailing_bytes = np.flatnonzero(tokens.texts.data >> 6 == 0b10)
         origins, starts, ends = (
-            at - np.searchsorted(trailing_bytes, at) for at in (tokens.texts.starts[rows], starts, ends)
+            at - np.searchsorted(trailing_bytes, at)
+            for at in (tokens.texts.starts[rows], starts, ends)
         )
         return list(zip(rows.tolist(), (starts - origins).tolist(), (ends - origins).tolist()))

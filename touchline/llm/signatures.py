@@ -91,9 +91,9 @@ class Similarity:
     def signatures(self, sets: Sets) -> Keys:
         """Sign each set, none of them empty, for its size band and that of its largest partner.
 
-        A band cuts the range of hashes into groups of three parts. Similar sets differ in fewer than
-        twice as many shingles as there are groups, so in some group they differ in one part at most.
-        Every two parts of a group make a signature, and so the two sets have one in common.
+        A band cuts the range of hashes into groups of three parts. Similar sets differ in fewer
+        than twice as many shingles as there are groups, so in some group they differ in one part at
+        most. Every two parts of a group make a signature, and so the two sets have one in common.
         """
         tops = self._band_tops()
         largest_partner = sets.sizes * self.threshold.denominator // self.threshold.numerator

@@ -31,12 +31,14 @@ class SubwordEncoder:
 
     def __init__(self, vocabulary: list[bytes]):
         ranks = {token: number for number, token in enumerate(vocabulary)}
-        self._bpe = tiktoken.Encoding("words", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._bpe = tiktoken.Encoding(
+            "words", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}
+        )
         self._opens_word = np.array([token.startswith(b" ") for token in vocabulary])
         self._id_type = np.min_scalar_type(len(vocabulary))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ids of all texts, and each text's number of them. A word is merged only once."""
+        """Return all ids, and each text's number of them. A word is merged only once."""
         texts = Texts(pc.ascii_lower(column))
         starts, ends, counts = texts.words()
         _, example, word = numbered(texts.hashes(starts, ends))

@@ -101,7 +101,9 @@ def _stand_ins(character: str) -> str:
 def _invented_name(dice: _Dice, kind: str, value: str, extra: int) -> str:
     vowels, consonants, endings = _alphabet(value[0])
     while True:
-        syllables = [dice.pick(consonants) + dice.pick(vowels) for _ in range(len(value) // 3 + 1 + extra)]
+        syllables = [
+            dice.pick(consonants) + dice.pick(vowels) for _ in range(len(value) // 3 + 1 + extra)
+        ]
         name = "".join(syllables) + dice.pick(consonants) + endings.get(kind, "")
         if not (SURNAME_ENDING.search(name) if kind == "surname" else is_permuted(kind, name)):
             return name

@@ -20,11 +20,12 @@ class ToxicityFilter:
     """Learns from ``labels``, rows of an id and a label that is 1 for toxic and 0 for clean.
 
     The network is fitted on at most ``max_fit_rows`` labelled documents with ``max_fit_bytes`` of
-    text. The ``calibration_share`` of the labels is kept from it, and all of that sets the thresholds.
+    text. The ``calibration_share`` of the labels is kept from it, and all of that sets the
+    thresholds.
 
-    Null and empty texts get the score of a text without words, and long ones are scored whole. A null
-    language is a language. Labels with a null are ignored, and of an id's rival labels toxic wins.
-    Without labels nothing is rejected, and an empty table gives an empty result.
+    Null and empty texts get the score of a text without words, and long ones are scored whole. A
+    null language is a language. Labels with a null are ignored, and of an id's rival labels toxic
+    wins. Without labels nothing is rejected, and an empty table gives an empty result.
     """
 
     max_fit_rows: int = 10_000
@@ -47,7 +48,9 @@ class ToxicityFilter:
         def score(texts: pa.Array) -> pa.Array:
             return pa.array(network.scores(texts))
 
-        scored = store(rows.select("id", "language", F.arrow_udf(score, "double")("text").alias("score")))
+        scored = store(
+            rows.select("id", "language", F.arrow_udf(score, "double")("text").alias("score"))
+        )
         examples = lookup(scored, known.where("calibrates"), ["id"], "inner")
         threshold = F.coalesce("threshold", F.lit(0.5))
         return lookup(scored, store(calibrate(examples)), ["language"]).select(
@@ -84,8 +87,8 @@ class ToxicityFilter:
 def calibrate(examples: DataFrame) -> DataFrame:
     """Return the ``threshold`` of each ``language`` that makes the fewest errors, in hundredths.
 
-    It is drawn towards one half, so that a language with few examples of ``score`` and ``toxic`` does
-    not follow a single one.
+    It is drawn towards one half, so that a language with few examples of ``score`` and ``toxic``
+    does not follow a single one.
     """
     step = F.least(F.floor(F.col("score") * _STEPS), F.lit(_STEPS - 1))
     # Raising the threshold past a step frees its clean documents and misses its toxic ones.

@@ -33,9 +33,10 @@ def unigram_scores(
 ) -> DataFrame:
     """Count the tokens of all rows where ``train`` is true, and return one row per input row.
 
-    Tokens are the words, with A to Z lower-cased, and then one end. A token seen c times among N, of
-    which V are distinct, has the probability (c + smoothing) / (N + smoothing * (V + 1)). Returns the
-    id, ``n_tokens``, ``n_known`` with c above 0, N as ``train_tokens``, and the log10 ``score``.
+    Tokens are the words, with A to Z lower-cased, and then one end. A token seen c times among N,
+    of which V are distinct, has the probability (c + smoothing) / (N + smoothing * (V + 1)).
+    Returns the id, ``n_tokens``, ``n_known`` with c above 0, N as ``train_tokens``, and the log10
+    ``score``.
 
     A null or empty text is just the end, and a long one counts whole. Ids may be null or repeated,
     and every row counts. An empty table gives an empty result.

@@ -28,12 +28,13 @@ def judge_urls(
     """Return one row per input row: the id, ``host``, ``path``, winning ``rule`` and ``verdict``.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z lower-cased.
-    The path runs from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
+    The path runs from there to ``?`` or ``#``. Both are empty for a null URL or one without
+    ``://``.
 
-    A rule fits its host and all subdomains if the path starts with the rule's. The longest rule wins;
-    among equally long ones a block, and then the one with the longer host. Without a rule, ``rule`` is
-    null and the verdict is ``default``. However long a URL is, it has only as many expressions as the
-    rules have shapes. An empty table of pages gives an empty result.
+    A rule fits its host and all subdomains if the path starts with the rule's. The longest rule
+    wins; among equally long ones a block, and then the one with the longer host. Without a rule,
+    ``rule`` is null and the verdict is ``default``. However long a URL is, it has only as many
+    expressions as the rules have shapes. An empty table of pages gives an empty result.
 
     Args:
         rules: Rows of ``host``, ``path`` and ``verdict``. A null path is empty and fits every path.

@@ -71,9 +71,9 @@ class VantageIndex:
         vector_column: str = "embedding",
         block_values: int = 2**19,
     ) -> DataFrame:
-        """Return ``query_id``, ``rank`` from 1, ``vec_id`` and cosine ``score`` of the ``k`` nearest.
+        """Return ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest.
 
-        Ties go to the smaller id. Scores are computed in double precision from the given vectors.
+        Ties go to the smaller id. Scores are cosines of the given vectors, in double precision.
 
         Args:
             relax: A branch is skipped unless it could hold a vector this many times nearer than the
@@ -99,7 +99,8 @@ class VantageIndex:
             .cogroup(asked.groupBy(*cell))
             .applyInArrow(visit, "query_id long, vec_id long, score double")
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
@@ -145,11 +146,11 @@ def _distances(cosines: np.ndarray) -> np.ndarray:
 
 
 class _Tree(NamedTuple):
-    """Distinct vectors in tree order. Each stands for ``copies`` of the ``ids``, in ascending order.
+    """Distinct vectors in tree order. Each stands for ``copies`` of the ``ids``, ascending.
 
     A node is its first vector, the end of its vectors, and its inner child, which the outer one
-    follows. A leaf has 0 for a child. Otherwise the first vector is the vantage point, and the node's
-    radius parts the others.
+    follows. A leaf has 0 for a child. Otherwise the first vector is the vantage point, and the
+    node's radius parts the others.
     """
 
     vectors: np.ndarray
@@ -160,7 +161,9 @@ class _Tree(NamedTuple):
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> "_Tree":
-        distinct, place, copies = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
+        distinct, place, copies = np.unique(
+            vectors, axis=0, return_inverse=True, return_counts=True
+        )
         scaled, norms = _scaled(distinct)
         units = scaled / norms[:, None]
         order, random = np.arange(len(distinct)), np.random.default_rng(0)
@@ -172,7 +175,8 @@ class _Tree(NamedTuple):
                 continue
             # The best vantage point is one from which the distances spread the most.
             drawn = random.integers(start, end, _CANDIDATES)
-            best = drawn[_distances(units[order[drawn]] @ units[order[start:end]].T).var(1).argmax()]
+            spreads = _distances(units[order[drawn]] @ units[order[start:end]].T).var(axis=1)
+            best = drawn[spreads.argmax()]
             order[[start, best]] = order[[best, start]]
             others = order[start + 1 : end]
             distances = _distances(units[others] @ units[order[start]])
@@ -186,14 +190,18 @@ class _Tree(NamedTuple):
 
     @classmethod
     def load(cls, row: pa.Table) -> "_Tree":
-        vectors, copies, ids, nodes, radii = (row[name][0].values.to_numpy() for name in cls._fields)
+        vectors, copies, ids, nodes, radii = (
+            row[name][0].values.to_numpy() for name in cls._fields
+        )
         return cls(vectors.reshape(len(copies), -1), copies, ids, nodes.reshape(-1, 3), radii)
 
 
 class _Search:
     """A block of queries that walks one tree together, so that each node is one matrix product."""
 
-    def __init__(self, tree: _Tree, ids: np.ndarray, queries: np.ndarray, k: int, exclude_own: bool):
+    def __init__(
+        self, tree: _Tree, ids: np.ndarray, queries: np.ndarray, k: int, exclude_own: bool
+    ):
         self.tree, self.ids, self.k, self.exclude_own = tree, ids, k, exclude_own
         self.vectors, self.norms = _scaled(tree.vectors)
         self.queries, self.query_norms = _scaled(queries)
@@ -220,7 +228,7 @@ class _Search:
         return pa.table(found, ["query_id", "vec_id", "score"])
 
     def _descend(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Yield each node with the queries that took its sibling, and their least distance to it."""
+        """Yield each node with the queries that passed it by, and their least distance to it."""
         pending = [(0, np.arange(len(self.ids)))]
         while pending:
             node, askers = pending.pop()
@@ -231,7 +239,7 @@ class _Search:
                     yield inner + 1 - outward, askers[side], np.abs(beyond[side])
 
     def _visit(self, node: int, askers: np.ndarray) -> tuple[int, np.ndarray]:
-        """Offer a node's own vectors. Return its inner child and the distances beyond its radius."""
+        """Offer a node's vectors. Return its inner child and the distances beyond its radius."""
         start, end, inner = self.tree.nodes[node]
         cosines = self.query_units[askers] @ self.units[start : start + 1 if inner else end].T
         asker, vector = np.nonzero(cosines >= self.best_scores[askers, -1:] - _COSINE_SLACK)
