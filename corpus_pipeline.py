@@ -1,9 +1,9 @@
 """Turn the ``documents`` table of a folder into a training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder, where it
-finds ``labels`` and ``benchmark``. Columns pass through unchanged, whatever their names, except where
-a stage says otherwise. Null and empty texts stay, texts of any length are read whole, and an empty
-table stays empty.
+finds ``labels`` and ``benchmark``. Columns pass through unchanged, whatever their names, except
+where a stage says otherwise. Null and empty texts stay, texts of any length are read whole, and an
+empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from touchline.llm.jaccard import drop_near_duplicates
 from touchline.llm.pii import replace_personal_data
 from touchline.llm.queries import MIXER, benchmark_items, surrogate_key, toxicity_labels
 from touchline.llm.toxicity import ToxicityFilter
+from touchline.scratch import scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +54,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order. Each result is written as Parquet to the shared folder and reread."""
+    """Apply the stages in order. Each result goes to the shared folder as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with scratch_scope(spark) as keep:
+            docs = keep(store(stage(spark, docs, sf_dir)))
     return docs
