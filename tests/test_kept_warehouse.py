@@ -54,7 +54,9 @@ def test_facts_hold_the_loads_of_separate_deliveries(spark, tmp_path):
         points = gold_fact_league_standing(spark, root, warehouse)
     assert rows_of(goals, "goals", "updated_at") == [(2, day(3)), (3, day(3))]
     assert rows_of(points, "points", "manager_id") == [(2, 7), (3, 7)]
-    assert spark.table(f"{Warehouse(spark, warehouse).database}.fact_top_scorers_table").count() == 2
+    assert spark.table(
+        f"{Warehouse(spark, warehouse).database}.fact_top_scorers_table"
+    ).count() == 2
     current = fact_league_standing_current(spark, root, warehouse)
     assert rows_of(current, "manager_id", "player_id", "points") == [(7, 1, 3)]
 
@@ -79,7 +81,9 @@ def test_a_withdrawn_load_leaves_no_trace(spark, awkward_root, awkward_tables, t
     given = {row[:2]: row[2] for row in rows_of(PLAYERS.read(warehouse), *key)}
     loading.withdraw(warehouse, bad)
 
-    rest = {name: [r for r in rows if r.get("load_ts") != bad] for name, rows in awkward_tables.items()}
+    rest = {
+        name: [r for r in rows if r.get("load_ts") != bad] for name, rows in awkward_tables.items()
+    }
     remaining = write_inputs(tmp_path / "remaining", **rest)
     for name, rows in loading.stored_tables(warehouse).items():
         assert_same_rows(rows, defined(name, remaining))

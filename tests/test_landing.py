@@ -217,16 +217,20 @@ def test_no_field_is_lost_for_its_name_or_their_number(spark, tmp_path):
     odd = {"shirt-number": 1, "_rev": 2, "año": 3, "2ndName": 4, "height": 5, "ID": 6, "a.b": 7}
     many = {f"key {number}": number for number in range(20_001)}
     no_entries = {"feed": "teams", "body": '{"season": {"id": 1, "stage": "FINAL"}}'}
-    lines = [squad_line(1, [squad(1, player(1) | odd)]), squad_line(2, [squad(1, player(2) | many)])]
+    lines = [
+        squad_line(1, [squad(1, player(1) | odd)]), squad_line(2, [squad(1, player(2) | many)])
+    ]
     root = write_inputs(tmp_path / "in", landing_lines=[*lines, squad_line(3, None) | no_entries])
     report = bronze_schema_evolution(spark, root, str(tmp_path / "out"))
 
     warehouse = Warehouse(spark, str(tmp_path / "out"))
-    first, second = evolved_table(warehouse, bronze.PLAYERS_DETAILS).read().orderBy("doc_id").collect()
+    players = evolved_table(warehouse, bronze.PLAYERS_DETAILS).read()
+    first, second = players.orderBy("doc_id").collect()
     columns = dict(rows_of(report.where("change = 'added'"), "provider_field", "column_name"))
     assert {name: first[columns[f"teams[].squad[].{name}"]] for name in odd} == odd
     assert json.loads(second.teams_squad_other_fields) == many
-    assert evolved_table(warehouse, bronze.SEASON_INFO).read().first()[columns["season.stage"]] == "FINAL"
+    season = evolved_table(warehouse, bronze.SEASON_INFO).read().first()
+    assert season[columns["season.stage"]] == "FINAL"
 
 
 def test_a_line_cannot_imitate_the_end_of_a_line(spark, tmp_path):
@@ -264,12 +268,16 @@ def test_schemaless_tables_hold_every_value(spark, root, lines):
             rows[table] += path.endswith("[]")
             if kind(value) not in (None, "struct", "array"):
                 values[table].append(path)
-    expected = [(*table, n, len(values[table]), sorted(set(values[table]))) for table, n in rows.items()]
+    expected = [
+        (*table, n, len(values[table]), sorted(set(values[table]))) for table, n in rows.items()
+    ]
     assert rows_of(bronze_schemaless_tables(spark, root)) == sorted(expected)
 
 
 def test_schemaless_rows_link_to_their_parents_whatever_their_names(spark, tmp_path):
-    body = {"a.b": 1, "a": {"b": 2}, "": True, "l": [{"`x`": 7, "m": [[0.5, None]]}, {"`x`": 8}, None]}
+    body = {
+        "a.b": 1, "a": {"b": 2}, "": True, "l": [{"`x`": 7, "m": [[0.5, None]]}, {"`x`": 8}, None]
+    }
     body |= {f"key {number}": "v" for number in range(3000)}
     line = {"line_id": 5, "load_ts": day(1), "feed": "../é", "body": json.dumps(body)}
     root, warehouse = write_inputs(tmp_path / "in", landing_lines=[line]), str(tmp_path / "out")
@@ -302,7 +310,9 @@ def test_evolution_loses_no_row_that_the_declared_schemas_accept(spark, root, pa
 def test_inferred_fields_are_counted(spark, tmp_path):
     teams = [{"id": 1, "squad": [{"id": 1}, {"id": None}, {"id": 2, "height": 1.8}]}, {"id": 2}]
     lines = [squad_line(1, teams), squad_line(2, None), squad_line(3, "gone")]
-    lines += [squad_line(4, [{"id": 3}]) | {"feed": "teams"}, squad_line(5, None) | {"body": "<html>"}]
+    lines += [
+        squad_line(4, [{"id": 3}]) | {"feed": "teams"}, squad_line(5, None) | {"body": "<html>"}
+    ]
     assert rows_of(inferred_json_fields(spark, write_inputs(tmp_path, landing_lines=lines))) == [
         ("player_details", "malformed", None, None, 1),
         ("player_details", "usable", None, None, 2),

@@ -43,9 +43,14 @@ def test_no_plan_needs_a_broadcast_a_single_task_or_python(spark, awkward_root,
 
 @pytest.mark.parametrize(
     "module, name, feed",
-    [(league, "league_table_latest", "raw_standings"), (scorers, "scorer_leaderboard", "raw_scorers")],
+    [
+        (league, "league_table_latest", "raw_standings"),
+        (scorers, "scorer_leaderboard", "raw_scorers"),
+    ],
 )
-def test_a_ranking_scans_its_feed_once(spark, awkward_root, settings, monkeypatch, module, name, feed):
+def test_a_ranking_scans_its_feed_once(
+    spark, awkward_root, settings, monkeypatch, module, name, feed
+):
     plans = []
 
     def recording(rows):

@@ -50,8 +50,12 @@ def test_a_crowd_with_a_common_beginning_is_not_compared_pair_by_pair(frame, mon
         return pairs
 
     monkeypatch.setattr(edit_distance, "fan_out_join", counting)
-    found = rows_of(close_texts(materialize(frame("block int, name string", names)), ["block"], "name"))
-    assert ("abcdefg", "abdefgh", 2) in [(one[-7:], other[-7:], edits) for _, one, other, edits in found]
+    found = rows_of(
+        close_texts(materialize(frame("block int, name string", names)), ["block"], "name")
+    )
+    assert ("abcdefg", "abdefgh", 2) in [
+        (one[-7:], other[-7:], edits) for _, one, other, edits in found
+    ]
     assert len(busiest) == 1 and busiest[0] < 20 * len(names)
 
 

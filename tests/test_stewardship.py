@@ -46,7 +46,9 @@ def test_corrections_do_not_hold_up_the_next_load(spark, tmp_path, next_load):
     current = rows_of(versions.where("is_current"), "player_id", "club_id", "valid_from")
     assert current == [(1, 20, day(max(next_load, 2))), (2, 20, day(next_load))]
     lasting = versions.where("player_id = 1 AND (is_current OR valid_from < valid_to)")
-    assert all(one[1] == later[0] for one, later in pairwise(rows_of(lasting, "valid_from", "valid_to")))
+    assert all(
+        one[1] == later[0] for one, later in pairwise(rows_of(lasting, "valid_from", "valid_to"))
+    )
 
 
 def test_a_load_takes_no_credit_for_what_stewards_did(spark, tmp_path):

@@ -94,7 +94,9 @@ def test_of_overlapping_versions_the_newest_counts(frame):
     periods = [(1, 1, 0, None), (2, 1, 2, 4), (3, 1, 6, None), (4, 1, 6, None), (5, 1, 9, 9)]
     periods += [(6, 2, 0, 1), (7, 2, 3, 5), (8, None, 0, None)]
     rows = [(sk, key, day(start), end and day(end), end is None) for sk, key, start, end in periods]
-    versions = frame("sk int, id int, valid_from timestamp, valid_to timestamp, is_current boolean", rows)
+    versions = frame(
+        "sk int, id int, valid_from timestamp, valid_to timestamp, is_current boolean", rows
+    )
     assert rows_of(without_overlaps(versions, "id", "sk").drop("id")) == [
         (1, day(0), day(2), False),
         (1, day(4), day(6), False),

@@ -1,8 +1,8 @@
 """What Spark's parser cannot tell about a JSON line, or do with it.
 
 It reports neither the kind of every value at any depth, nor whether a field is absent or null, nor
-what is left when a repeated name overrides a bad value, and it needs all names in advance. These Arrow
-functions look at one line at a time; all counting is left to Spark.
+what is left when a repeated name overrides a bad value, and it needs all names in advance. These
+Arrow functions look at one line at a time; all counting is left to Spark.
 """
 
 import json
@@ -61,12 +61,14 @@ def departures(body: Column | str, schema: Column | str, schemas: dict[str, Stru
 def undeclared(body: Column | str, schema: Column | str, schemas: dict[str, StructType]) -> Column:
     """List what the schema of that name does not provide for, each with the ``kinds`` found.
 
-    A new field has the ``path`` of its declared object, ending in a dot unless empty, and its ``name``
-    as a JSON string. Nothing below it is listed. A declared value or list entry has no name.
+    A new field has the ``path`` of its declared object, ending in a dot unless empty, and its
+    ``name`` as a JSON string. Nothing below it is listed. A declared value or list entry has no
+    name.
     """
 
     def compare(value: dict, name: str) -> list[tuple[str, str | None, int]]:
-        return [found for found in _undeclared([value], schemas[name], "") if found[2] or not found[1]]
+        found = _undeclared([value], schemas[name], "")
+        return [(path, field, kinds) for path, field, kinds in found if kinds or field is None]
 
     summary = StructType().add("path", StringType()).add("name", StringType())
     return _summarize(body, compare, ArrayType(summary.add("kinds", IntegerType())), schema)
@@ -108,9 +110,10 @@ def with_names(
 def flat_rows(body: Column | str) -> Column:
     """List the object and every element of its lists as a row.
 
-    A row has the ``path`` of its list, or an empty one, its ``positions`` from 1 in the lists on the
-    way, and as ``cells`` the strings, numbers and booleans that lie in no deeper list. A cell has a
-    ``path``, its ``value`` as text, its ``kinds``, and is ``repeated`` if the row had its path before.
+    A row has the ``path`` of its list, or an empty one, its ``positions`` from 1 in the lists on
+    the way, and as ``cells`` the strings, numbers and booleans that lie in no deeper list. A cell
+    has a ``path``, its ``value`` as text, its ``kinds``, and is ``repeated`` if the row had its
+    path before.
     """
     cell = StructType().add("path", StringType()).add("value", StringType())
     cell.add("kinds", IntegerType()).add("repeated", BooleanType())
@@ -203,7 +206,9 @@ def _flat_rows(document: dict) -> list[tuple]:
             if type(value) is dict:
                 inside += [(f"{path}.{name}", child) for name, child in value.items()]
             elif type(value) is list:
-                pending += [(f"{path}[]", (*positions, n), child) for n, child in enumerate(value, 1)]
+                pending += [
+                    (f"{path}[]", (*positions, n), child) for n, child in enumerate(value, 1)
+                ]
             elif value is not None:
                 text, path = value if type(value) is str else json.dumps(value), _printable(path)
                 cells.append((path, text.encode(errors="replace"), _kinds([value]), path in seen))

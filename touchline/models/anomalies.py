@@ -50,8 +50,8 @@ def feed_anomaly_scores(
     which bad documents hardly move. ``score`` is the largest deviation in standard deviations and
     ``reason`` names its measure; the document is ``suspicious`` above the threshold.
 
-    A competition's quartiles are blended with those of its whole feed, which count as ``feed_weight``
-    documents. ``own_share`` says how much of the blend is the competition's.
+    A competition's quartiles are blended with those of its whole feed, which count as
+    ``feed_weight`` documents. ``own_share`` says how much of the blend is the competition's.
     """
     feeds = Feeds(spark, input_root)
     loads = instants(feeds.loads())

@@ -3,8 +3,8 @@
 Carrying the current pace forward trusts a few games too much. Both models predict what is still to
 come from paces that are damped by some imaginary extra games, and learn how to blend them.
 
-So that a mistyped counter cannot bend a model, the paces that it reads and learns to predict are held
-within ``max_pace`` per game. The returned counters are never changed.
+So that a mistyped counter cannot bend a model, the paces that it reads and learns to predict are
+held within ``max_pace`` per game. The returned counters are never changed.
 """
 
 from collections.abc import Sequence

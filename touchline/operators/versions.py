@@ -109,9 +109,9 @@ def merge_versions(
 def without_overlaps(versions: DataFrame, key: str, tie_breaker: str) -> DataFrame:
     """Cut rival versions so that a key has at most one at any moment. Null keys are dropped.
 
-    Where versions overlap, the one that began last counts, and of those the greatest ``tie_breaker``.
-    If it ends first, the longest lasting of the earlier ones resumes from there, as a further row. A
-    history without overlaps is returned as it is.
+    Where versions overlap, the one that began last counts, and of those the greatest
+    ``tie_breaker``. If it ends first, the longest lasting of the earlier ones resumes from there,
+    as a further row. A history without overlaps is returned as it is.
     """
     timeline = Window.partitionBy(key).orderBy("valid_from", tie_breaker)
     lasts = F.expr("valid_to IS NULL OR valid_from < valid_to")

@@ -131,7 +131,9 @@ class Dimension(ABC):
             return
         named = self.feed_source(run.withdrawn, run.source_label).select(self.key)
         named = materialize(named.dropna().distinct())
-        derived = self.derive(lookup(self.origin.read(run.warehouse), named, [self.key], "left_semi"))
+        derived = self.derive(
+            lookup(self.origin.read(run.warehouse), named, [self.key], "left_semi")
+        )
         loads = [load for load in _loads(table) if load != run.load]
         withdrawn = [*table.notes().get("withdrawn", []), run.load]
         self._substitute(table, named, derived, loads=loads, withdrawn=withdrawn)
@@ -153,7 +155,9 @@ class Dimension(ABC):
         """Scan the published copy."""
         return warehouse.published(self.folder).read()
 
-    def _replace(self, table: CatalogTable, rows: DataFrame, clock: int | None, **notes: Any) -> None:
+    def _replace(
+        self, table: CatalogTable, rows: DataFrame, clock: int | None, **notes: Any
+    ) -> None:
         table.replace(conform(rows, self.schema), clock=clock, **notes)
 
     def _substitute(
@@ -247,7 +251,9 @@ class Seasons(Dimension):
     def as_one_load(self, silver_rows: DataFrame, clock: int) -> DataFrame:
         return self.derive(silver_rows).withColumn("created_at", instant(clock))
 
-    def _replace(self, table: CatalogTable, rows: DataFrame, clock: int | None, **notes: Any) -> None:
+    def _replace(
+        self, table: CatalogTable, rows: DataFrame, clock: int | None, **notes: Any
+    ) -> None:
         stamped = rows.withColumn("updated_at", F.nullif(instant(clock), "created_at"))
         super()._replace(table, stamped, clock, **notes)
 
@@ -296,8 +302,8 @@ class History(Dimension):
     def rows(self, feeds: Feeds, warehouse_root: str | None = None) -> DataFrame:
         """Return a history in which a person has at most one version at any moment.
 
-        Hand-entered rows can lack a key or overlap others. The first are left out, and of the second
-        the newest counts.
+        Hand-entered rows can lack a key or overlap others. The first are left out, and of the
+        second the newest counts.
         """
         rows = super().rows(feeds, warehouse_root)
         return without_overlaps(rows, self.key, self.surrogate_key) if warehouse_root else rows
@@ -381,9 +387,12 @@ class History(Dimension):
         )
         return self.people.stamp(delayed, self.source)
 
-    def _replace(self, table: CatalogTable, rows: DataFrame, clock: int | None, **notes: Any) -> None:
+    def _replace(
+        self, table: CatalogTable, rows: DataFrame, clock: int | None, **notes: Any
+    ) -> None:
         part = F.col("is_current").cast("int")
-        ordered = cluster(conform(rows, self.schema), [self.key]).sortWithinPartitions(part, self.key)
+        ranged = cluster(conform(rows, self.schema), [self.key])
+        ordered = ranged.sortWithinPartitions(part, self.key)
         table.replace(ordered, split_by=part, clock=clock, max_files=None, **notes)
 
     def _substitute(

@@ -19,7 +19,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -83,7 +83,8 @@ def widen_payload(declared: DataType, kinds: Mapping[str, int], path: str = "")
     added = [
         StructField(match[1], _NEW_FIELD_TYPES.get(found, TEXT))
         for seen, found in sorted(kinds.items())
-        if (match := re.fullmatch(rf"{re.escape(prefix)}(\w+)", seen)) and match[1] not in declared.names
+        if (match := re.fullmatch(rf"{re.escape(prefix)}(\w+)", seen))
+        and match[1] not in declared.names
     ]
     kept = [
         StructField(field.name, widen_payload(field.dataType, kinds, prefix + field.name))
@@ -128,8 +129,8 @@ def bronze_schema_evolution(
     read back over all loads fill it. ``provider_field`` is the path as the provider spells it.
 
     Args:
-        max_new_fields: The most columns that a feed gains, the earliest and commonest first. Further
-            fields, and those of a line with more than this many, go into ``other_fields``.
+        max_new_fields: The most columns that a feed gains, the earliest and commonest first.
+            Further fields, and those of a line with more than this many, go into ``other_fields``.
     """
     warehouse = Warehouse(spark, warehouse_root)
     stored = [evolved_table(warehouse, table) for table in bronze.TABLES]
@@ -187,7 +188,8 @@ def _with_new_names(names: Names, findings: DataFrame, max_new_fields: int) -> N
     """Give plain names to the new fields, as long as their feed has room for columns."""
     turn = Window.partitionBy("feed").orderBy(F.min("load"), F.sum("lines").desc(), "path", "name")
     fields = findings.where("name != ''").groupBy("feed", "path", "name")
-    queue = fields.agg(F.row_number().over(turn).alias("turn")).where(F.col("turn") <= max_new_fields)
+    queued = fields.agg(F.row_number().over(turn).alias("turn"))
+    queue = queued.where(F.col("turn") <= max_new_fields)
     names = dict(names)
     for feed, parent, name, _ in sorted(queue.collect(), key=lambda field: field.turn):
         own = {field: plain for field, plain in names.items() if field[0] == feed}
@@ -198,7 +200,9 @@ def _with_new_names(names: Names, findings: DataFrame, max_new_fields: int) -> N
 
 
 def _declared_names(feed: str, parent: str) -> list[str]:
-    below = (path.removeprefix(parent) for path in leaves(_DECLARED[feed]) if path.startswith(parent))
+    below = (
+        path.removeprefix(parent) for path in leaves(_DECLARED[feed]) if path.startswith(parent)
+    )
     return [re.match(r"\w+", path)[0] for path in below] + ([] if parent else ENVELOPE.names)
 
 
@@ -208,7 +212,8 @@ def _plain_name(name: str, taken: list[str]) -> str:
     plain = re.sub(r"\W", "_", letters[:64])
     plain = plain if plain[:1].isalpha() else f"field_{plain.lstrip('_')}"
     lowered = {other.lower() for other in (*taken, OTHER_FIELDS)}
-    return next(p for n in count(1) if (p := plain if n == 1 else f"{plain}_{n}").lower() not in lowered)
+    spellings = chain([plain], (f"{plain}_{number}" for number in count(2)))
+    return next(spelling for spelling in spellings if spelling.lower() not in lowered)
 
 
 def _readable(escaped: str) -> str:
@@ -218,7 +223,8 @@ def _readable(escaped: str) -> str:
 def _sightings(findings: DataFrame, names: Names) -> set[Sighting]:
     """Fetch the kinds at each declared path and each named field, and whether there are others."""
     named = json.dumps({" ".join(field): plain for field, plain in names.items()})
-    plain = F.from_json(F.lit(named), "map<string, string>")[F.concat_ws(" ", "feed", "path", "name")]
+    field = F.concat_ws(" ", "feed", "path", "name")
+    plain = F.from_json(F.lit(named), "map<string, string>")[field]
     is_other = F.isnotnull("name") & plain.isNull()
     path = F.concat_ws("", "path", F.when(is_other, OTHER_FIELDS).otherwise(plain))
     kinds = F.when(is_other, json_shapes.STRUCT).otherwise(F.col("kinds"))

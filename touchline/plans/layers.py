@@ -1,7 +1,8 @@
 """Run one layer at a time, each from the stored tables of the layer below.
 
-This suits teams that schedule bronze, silver and gold as jobs of their own. Gold then sees only what
-silver holds when it runs: several loads that came in one delivery make at most one new version.
+This suits teams that schedule bronze, silver and gold as jobs of their own. Gold then sees only
+what silver holds when it runs: several loads that came in one delivery make at most one new
+version.
 """
 
 from collections.abc import Sequence
@@ -50,8 +51,8 @@ def run_silver(
 def run_gold(warehouse: Warehouse, clock: datetime | str | None, only: str | None = None) -> None:
     """Merge stored silver into the dimensions, rebuild the facts, and publish all or ``only`` one.
 
-    The clock stamps what the merges change. With a clock that has been used, or without one, nothing
-    is merged.
+    The clock stamps what the merges change. With a clock that has been used, or without one,
+    nothing is merged.
     """
     at = None if clock is None else to_micros(clock)
     steps, after = {}, {}
@@ -102,7 +103,9 @@ def gold_from_stored_silver(
 def _chosen(tables: Sequence, only: str | None) -> list:
     chosen = [table for table in tables if only in (None, table.name)]
     if not chosen:
-        raise ValueError(f"unknown table {only}; the tables are {', '.join(t.name for t in tables)}")
+        raise ValueError(
+            f"unknown table {only}; the tables are {', '.join(t.name for t in tables)}"
+        )
     return chosen
 
 

@@ -1,8 +1,8 @@
 """Store landed JSON without any declared schema, as flat tables that link to each other.
 
-Each feed gets a table ``documents``, a table for every list in them, and ``rejects`` for the lines that
-are no JSON object. A row carries its ``line_id`` and its ``positions`` in the lists above it; without
-the last position, these name its parent.
+Each feed gets a table ``documents``, a table for every list in them, and ``rejects`` for the lines
+that are no JSON object. A row carries its ``line_id`` and its ``positions`` in the lists above it;
+without the last position, these name its parent.
 
 Names come from the data and could be anything, so tables and columns get plain ones. The table
 ``schemaless/directory`` says which feed, list and path each of them holds.
@@ -65,7 +65,7 @@ def bronze_schemaless_tables(
             .withColumn("table_name", F.coalesce(name, F.lit("rejects")))
             .sortWithinPartitions(*_TABLE)
         )
-        rejects = rows.where("path IS NULL").select(*_TABLE, "line_id", "load_ts", "file_name", "body")
+        rejects = rows.where("path IS NULL").drop("path", "positions", "cells")
         rows = rows.where("path IS NOT NULL")
         directory = warehouse.snapshot(ZONE, "directory")
         plan = materialize(_directory(rows, max_tables, max_columns))
@@ -73,7 +73,7 @@ def bronze_schemaless_tables(
         tables = {"table_0": (lookup(rows, plan.select(*_TABLE), _TABLE, "left_anti"), [])}
         for (folder, feed, table), columns in groupby(sorted(plan.collect()), lambda row: row[:3]):
             own = rows.where((F.col("feed") == feed) & (F.col("table_name") == table))
-            tables[folder] = own, [Field(*column[3:]) for column in columns if column.path is not None]
+            tables[folder] = own, [Field(*row[3:]) for row in columns if row.path is not None]
         writes = [partial(_store, warehouse, folder, *table) for folder, table in tables.items()]
         stored = run_together(spark, writes)
         warehouse.snapshot(ZONE, "rejects").replace(rejects)
@@ -98,7 +98,9 @@ def bronze_schemaless_tables(
 def _directory(rows: DataFrame, max_tables: int, max_columns: int) -> DataFrame:
     """Return ``folder``, feed and list of each table, with each ``column``, ``path`` and type."""
     fullest = rows.groupBy(*_TABLE).count().orderBy(F.desc("count"), *_TABLE).limit(max_tables)
-    folder = F.concat(F.lit("table_"), F.substring(F.sha2(F.to_json(F.struct(*_TABLE)), 256), 1, 16))
+    folder = F.concat(
+        F.lit("table_"), F.substring(F.sha2(F.to_json(F.struct(*_TABLE)), 256), 1, 16)
+    )
     turn = Window.partitionBy(*_TABLE).orderBy(F.count("*").desc(), "path")
     types = F.create_map(*(F.lit(part) for pair in _COLUMN_TYPES.items() for part in pair))
     last_name = F.right(F.regexp_replace("path", r"(?s)\A.*\[\]\.?", ""), F.lit(64))
@@ -110,7 +112,9 @@ def _directory(rows: DataFrame, max_tables: int, max_columns: int) -> DataFrame:
             F.coalesce(types[F.bit_or("kinds")], F.lit("string")).alias("data_type"),
         )
         .where(F.col("number") <= max_columns)
-        .withColumn("column", F.format_string("c%d_%s", "number", F.regexp_replace(last_name, r"\W", "_")))
+        .withColumn(
+            "column", F.format_string("c%d_%s", "number", F.regexp_replace(last_name, r"\W", "_"))
+        )
     )
     described = fullest.join(fields, _TABLE, "left")
     return described.select(folder.alias("folder"), *_TABLE, *Field._fields)
@@ -124,7 +128,9 @@ def _store(warehouse: Warehouse, folder: str, rows: DataFrame, fields: list[Fiel
         return cell["path"].isin(paths) & ~cell["repeated"]
 
     def pairs(keep: Callable[[Column], Column]) -> Column:
-        return F.transform(F.filter("cells", keep), lambda cell: cell.dropFields("kinds", "repeated"))
+        return F.transform(
+            F.filter("cells", keep), lambda cell: cell.dropFields("kinds", "repeated")
+        )
 
     table = warehouse.snapshot(ZONE, folder)
     table.replace(
@@ -133,7 +139,10 @@ def _store(warehouse: Warehouse, folder: str, rows: DataFrame, fields: list[Fiel
             "line_id",
             "load_ts",
             "positions",
-            *(F.col("values")[field.path].cast(field.data_type).alias(field.column) for field in fields),
+            *(
+                F.col("values")[field.path].cast(field.data_type).alias(field.column)
+                for field in fields
+            ),
             pairs(lambda cell: ~has_column(cell)).alias("other_values"),
         )
     )

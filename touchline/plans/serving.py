@@ -30,8 +30,8 @@ def serve(warehouse: Warehouse, database: str) -> None:
 def club_overview(spark: SparkSession, database: str) -> DataFrame:
     """Describe every club from the served tables alone: staff, standings and best scorer.
 
-    The best scorer is that of the fact row with the most goals. Ties go to the smallest player id, and
-    then to the newest version of the player.
+    The best scorer is that of the fact row with the most goals. Ties go to the smallest player id,
+    and then to the newest version of the player.
     """
 
     def table(name: str) -> DataFrame:

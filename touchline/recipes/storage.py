@@ -26,13 +26,15 @@ from touchline.sources.warehouse import Warehouse
 def inferred_json_fields(spark: SparkSession, input_root: str) -> DataFrame:
     """Read every feed's landed objects without a schema, and count the values of each field.
 
-    This is what a plain ``spark.read.json`` makes of the files. One line with text in place of a list
-    turns the whole list into text, so the ``usable`` lines and those of a ``wrong_type`` are read
-    apart. A row without a path counts the lines of each feed and status, also those left unread.
+    This is what a plain ``spark.read.json`` makes of the files. One line with text in place of a
+    list turns the whole list into text, so the ``usable`` lines and those of a ``wrong_type`` are
+    read apart. A row without a path counts the lines of each feed and status, also those left
+    unread.
     """
     status = F.when(F.col("status").isin(*USABLE), "usable").otherwise(F.col("status"))
-    rated = parse_lines(read_lines(spark, input_root)).select("feed", status.alias("status"), "body")
-    lines, folder = materialize(rated), Folder(spark, scratch_path(spark, "json"))
+    parsed = parse_lines(read_lines(spark, input_root))
+    lines = materialize(parsed.select("feed", status.alias("status"), "body"))
+    folder = Folder(spark, scratch_path(spark, "json"))
     objects = lines.where(F.col("status").isin("usable", "wrong_type"))
     objects = objects.withColumn("body", rewritten_object("body"))
     objects.write.partitionBy("feed", "status").text(folder.path)

@@ -22,7 +22,8 @@ def scorer_leaderboard(
     """List every season's leading scorers by goals, then assists. Ties share a place."""
     feeds = Feeds(spark, input_root)
     entries = freshest_scorers(feeds, "club_id", "playedMatches", "assists", "penalties")
-    # With a limit on the rank, every task drops its own also-rans before a season is brought together.
+    # With a limit on the rank, every task drops its own also-rans before a season is brought
+    # together.
     best_first = Window.partitionBy("season_id").orderBy(F.desc("goals"), F.desc("assists"))
     ranked = clean_scorers(entries).withColumn("scorer_rank", F.rank().over(best_first))
     leaders = materialize(ranked.where(F.col("scorer_rank") <= places).drop(*LOAD_ORDER))

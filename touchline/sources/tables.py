@@ -275,8 +275,8 @@ class WideningTable(LoadTable):
 class KeyedTable(FolderTable):
     """A table that is changed key by key. A key has the rows of the newest write that names it.
 
-    A change writes only the keys that it touches. Files are ordered by key, and a read for some keys
-    skips what lies outside their range of the first key column. A key must have few rows.
+    A change writes only the keys that it touches. Files are ordered by key, and a read for some
+    keys skips what lies outside their range of the first key column. A key must have few rows.
     """
 
     kind = "keyed"

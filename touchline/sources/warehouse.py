@@ -76,13 +76,14 @@ class CatalogTable(SnapshotTable):
 class PublishedTable:
     """A plain Parquet folder at ``<root>/gold/<name>``, for consumers with any reader.
 
-    New content is written as a draft. Once that is complete, the old folder is set aside and the draft
-    takes its place. A stop between these two moves is mended by publishing again.
+    New content is written as a draft. Once that is complete, the old folder is set aside and the
+    draft takes its place. A stop between these two moves is mended by publishing again.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark, self.name, self.path = spark, name, f"{root}/gold/{name}"
-        self._root, self._drafts = Folder(spark, root), SnapshotTable(spark, f"{root}/drafts/{name}")
+        self._root = Folder(spark, root)
+        self._drafts = SnapshotTable(spark, f"{root}/drafts/{name}")
         self._description = f"gold/{name}/{DESCRIPTION}"
 
     def exists(self) -> bool:
@@ -144,8 +145,8 @@ class Warehouse:
     def expose(self, database: str, name: str, location: str | None, schema: StructType) -> None:
         """Give Parquet folders a name in the catalog, in place of what had it, without a copy.
 
-        The entry is a view, so every query finds the files that are there by then. Without a location
-        it has no rows.
+        The entry is a view, so every query finds the files that are there by then. Without a
+        location it has no rows.
         """
         if location:
             columns = ", ".join(map(_identifier, schema.names))
@@ -158,8 +159,8 @@ class Warehouse:
     def publish(self, table: CatalogTable, folder: str, cluster_by: str | None = None) -> None:
         """Copy a catalog table to a gold folder, unless that already holds this state of it.
 
-        With ``cluster_by``, the copy's files have disjoint ranges of that column. They are as many as
-        a compaction of the table allowed, and else sized by their bytes.
+        With ``cluster_by``, the copy's files have disjoint ranges of that column. They are as many
+        as a compaction of the table allowed, and else sized by their bytes.
         """
         published, state = self.published(folder), table.last_write() or "empty"
         if not published.exists() or published.notes().get("copy_of") != state:
