@@ -84,7 +84,9 @@ def test_repeated_passages_are_summed_up(spark, root, texts):
     assert set(map(tuple, queries.repeated_passages(spark, root).collect())) == expected
 
 
-def test_secrets_are_listed_and_digested(spark, root, texts):
+def test_secrets_are_listed_and_digested(spark, sample_root):
+    root = sample_root("sf0.01")
+    texts = dict(columns(root, "documents", "doc_id", "text"))
     rows = queries.secret_spans(spark, root).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
