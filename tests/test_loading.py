@@ -124,8 +124,8 @@ def test_a_run_survives_a_stop_right_after_every_write(spark, awkward_root, tmp_
     given = player_keys(Warehouse(spark, str(tmp_path)))
     write, stopped = FolderTable._write, set()
 
-    def write_then_stop(table, rows, notes):
-        name = write(table, rows, notes)
+    def write_then_stop(table, *arguments):
+        name = write(table, *arguments)
         if table.path not in stopped:
             stopped.add(table.path)
             raise InterruptedError

@@ -101,13 +101,14 @@ class FolderTable:
     def _description(self, write: str) -> dict[str, Any]:
         return self._folder.read_json(f"{write}/{DESCRIPTION}")
 
-    def _write(self, rows: DataFrame, notes: dict[str, Any]) -> str:
+    def _write(self, rows: DataFrame, notes: dict[str, Any], keep: Sequence[str] = ()) -> str:
         """Add a write, with one subfolder per value of the part column if there is one."""
         last = self.last_write()
         name = f"{_number(last) + 1 if last else 1:08d}-{uuid.uuid4().hex[:8]}"
         description = {
             "kind": self.kind,
             "schema": rows.drop(_PART).schema.toNullable().jsonValue(),
+            "kept": list(keep),
             "notes": (self._description(last)["notes"] if last else {}) | notes,
         }
         self._folder.write_json(f"{name}/{DESCRIPTION}", description)
@@ -120,7 +121,8 @@ class FolderTable:
 
     def _kept(self) -> list[str]:
         """List the subfolders of earlier writes that the last one builds on, oldest first."""
-        return self.notes().get("kept", [])
+        last = self.last_write()
+        return self._description(last).get("kept", []) if last else []
 
     def _unfolded(self, layers: list[str], max_layers: int) -> list[str]:
         """Return the oldest layers, which may stay as they are while the others become one.
@@ -163,7 +165,7 @@ class SnapshotTable(FolderTable):
         With ``split_by``, the rows of each of its values go into a part of that number.
         """
         parted = rows if split_by is None else rows.withColumn(_PART, split_by)
-        self._write(parted, notes | {"kept": list(keep)})
+        self._write(parted, notes, keep)
 
     def folders(self) -> list[str]:
         """List the subfolders that hold the current content, oldest first."""
@@ -312,8 +314,8 @@ class KeyedTable(FolderTable):
         kept = self._unfolded(layers, self._max_layers)
         if folded := layers[len(kept) :]:
             ranged = self._newest(folded).repartitionByRange(*self.keys)
-            kept = [*kept, self._write(ranged.sortWithinPartitions(*self.keys), {"kept": kept})]
-        self._write(rows.sortWithinPartitions(*self.keys), notes | {"kept": kept})
+            kept = [*kept, self._write(ranged.sortWithinPartitions(*self.keys), {}, kept)]
+        self._write(rows.sortWithinPartitions(*self.keys), notes, kept)
 
     def _newest(self, layers: list[str], wanted: DataFrame | None = None) -> DataFrame:
         schema = self.schema()
