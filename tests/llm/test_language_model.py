@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.prose import Prose, words_of
-from touchline.llm.attention import Attention, _Pass
+from touchline.llm.attention import Attention
 from touchline.llm.language_model import LanguageModel, _Alphabet
 from touchline.llm.subwords import SubwordEncoder, read_vocabulary
 from touchline.llm.unigram import unigram_scores
@@ -38,7 +38,7 @@ def test_subwords_spell_their_words(vocabulary):
 def test_predictions_are_causal_and_sum_to_one(model):
     windows = np.tile([1, 7, 3, 0, 9, 2, 5], (11, 1))
     windows[:, 5] = np.arange(11)
-    chances = _Pass(model, windows).chances.reshape(11, 3)
+    chances = model.chances(windows)
     assert chances[:, 0] == pytest.approx(chances[0, 0])
     assert chances[:, 1].sum() == pytest.approx(1)
     alphabet = _Alphabet.of(np.array([0, 9, 2, 0, 5, 1]), size=3)

@@ -16,7 +16,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from touchline.llm.adam import Weights
 from touchline.llm.arrays import list_sums, offsets_of, ranges
 
-_WINDOWS_AT_ONCE = 512
+# Attention is fastest on as few windows as the cache holds, and the loop over classes on many.
+_WINDOWS_TO_ATTEND, _WINDOWS_TO_PREDICT = 128, 2048
 # Scores are held within this bound, so that their exponentials need no shifting.
 _SCORE_BOUND = 40.0
 
@@ -66,27 +67,40 @@ class Attention:
         used = np.minimum(np.repeat(counts + 1, tiles) - passed, self.stride)
         return sliding_window_view(padded, 2 * self.stride + 1)[starts], used, tiles
 
+    def chances(self, windows: np.ndarray) -> np.ndarray:
+        """Return the probabilities of the true next symbols, by window and place."""
+        parts = np.split(windows, range(_WINDOWS_TO_ATTEND, len(windows), _WINDOWS_TO_ATTEND))
+        hidden = np.concatenate([_Reading(self, part).hidden for part in parts])
+        return _Prediction(self, windows, hidden).chances.reshape(-1, self.stride)
+
     def log_probabilities(self, symbols: np.ndarray, counts: np.ndarray, end: int) -> np.ndarray:
         """Return the natural log probability of each text, with its end."""
         windows, used, tiles = self.windows(symbols, counts, end)
         totals = np.empty(len(windows))
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
-            chances = _Pass(self, windows[part]).chances.reshape(-1, self.stride)
-            totals[part] = np.log(chances).sum(axis=1, where=self._counted(used[part]))
+        for first in range(0, len(windows), _WINDOWS_TO_PREDICT):
+            part = slice(first, first + _WINDOWS_TO_PREDICT)
+            logs = np.log(self.chances(windows[part]))
+            totals[part] = logs.sum(axis=1, where=self._counted(used[part]))
         return list_sums(totals, tiles)
 
     def gradient(self, windows: np.ndarray, used: np.ndarray) -> Weights:
         """Return that of the mean negative log probability of the predictions that count."""
         shares = self._counted(used).ravel() / used.sum()
-        return _Pass(self, windows).backward(shares.astype(self.weights["query"].dtype))
+        by = {name: np.zeros_like(values) for name, values in self.weights.items()}
+        reading = _Reading(self, windows)
+        by_hidden = np.zeros_like(reading.hidden)
+        for choice in _Prediction(self, windows, reading.hidden).choices:
+            own_shares = shares[choice.rows].astype(by_hidden.dtype)
+            by_hidden[choice.rows] += choice.backward(own_shares, by)
+        reading.backward(by_hidden, by)
+        return by
 
     def _counted(self, used: np.ndarray) -> np.ndarray:
         return np.arange(self.stride) < used[:, None]
 
 
-class _Pass:
-    """The forward pass over a batch of windows. ``chances`` are those of the true next symbols."""
+class _Reading:
+    """The pass of some windows through the block, to a ``hidden`` vector for each prediction."""
 
     def __init__(self, model: Attention, windows: np.ndarray):
         self.weights = weights = model.weights
@@ -105,30 +119,11 @@ class _Pass:
         self.mixed = self.gathered @ weights["value"]
         self.mixed += self.own
         self.expanded = self.mixed @ weights["expand"]
-        hidden = self.expanded.clip(0, np.inf, out=self.expanded) @ weights["contract"]
-        hidden += self.mixed
+        self.hidden = self.expanded.clip(0, np.inf, out=self.expanded) @ weights["contract"]
+        self.hidden += self.mixed
 
-        targets = windows[:, stride + 1 :].ravel()
-        classes = _classes(targets)
-        self.choices = [_Choice(weights, "class", slice(None), slice(None), hidden, classes)]
-        self.chances = self.choices[0].chances.astype(np.float64)
-        order, bounds = np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes))
-        for number in np.flatnonzero(np.diff(bounds)).tolist():
-            rows = order[bounds[number] : bounds[number + 1]]
-            members = slice(number**2, (number + 1) ** 2)
-            picks = targets[rows] - members.start
-            self.choices.append(
-                _Choice(weights, "symbol", members, rows, hidden.take(rows, 0), picks)
-            )
-            self.chances[rows] *= self.choices[-1].chances
-
-    def backward(self, shares: np.ndarray) -> Weights:
+    def backward(self, by_hidden: np.ndarray, by: Weights) -> None:
         weights = self.weights
-        by = {name: np.zeros_like(values) for name, values in weights.items()}
-        by_hidden = np.zeros_like(self.mixed)
-        for choice in self.choices:
-            by_hidden[choice.rows] += choice.backward(shares[choice.rows], by)
-
         by["contract"] = self.expanded.T @ by_hidden
         by_expanded = by_hidden @ weights["contract"].T * (self.expanded > 0)
         by["expand"] = self.mixed.T @ by_expanded
@@ -146,12 +141,31 @@ class _Pass:
         by_context[:, self.stride :] += self._by_window(by_mixed + by_query @ weights["query"].T)
         for column, slopes in zip(by["embedding"].T, _flat(by_context).T):
             column += np.bincount(self.inputs.ravel(), slopes, len(column))
-        return by
 
     def _by_window(self, rows: np.ndarray) -> np.ndarray:
         return rows.reshape(-1, self.stride, rows.shape[1])
 
 
+class _Prediction:
+    """The choice of a class and then of a symbol. ``chances`` are those of the true symbols."""
+
+    def __init__(self, model: Attention, windows: np.ndarray, hidden: np.ndarray):
+        weights, stride = model.weights, model.stride
+        targets = windows[:, stride + 1 :].ravel()
+        classes = _classes(targets)
+        self.choices = [_Choice(weights, "class", slice(None), slice(None), hidden, classes)]
+        self.chances = self.choices[0].chances.astype(np.float64)
+        order, bounds = np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes))
+        for number in np.flatnonzero(np.diff(bounds)).tolist():
+            rows = order[bounds[number] : bounds[number + 1]]
+            members = slice(number**2, (number + 1) ** 2)
+            picks = targets[rows] - members.start
+            self.choices.append(
+                _Choice(weights, "symbol", members, rows, hidden.take(rows, 0), picks)
+            )
+            self.chances[rows] *= self.choices[-1].chances
+
+
 class _Choice:
     """A softmax over some ``members`` of an output table, for some ``rows`` of a batch."""
 
@@ -177,7 +191,7 @@ def _classes(symbols: np.ndarray) -> np.ndarray:
 
 
 def _exp(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_SCORE_BOUND, _SCORE_BOUND, out=scores), out=scores)
+    return np.exp(scores.clip(-_SCORE_BOUND, _SCORE_BOUND, out=scores), out=scores)
 
 
 def _flat(by_window: np.ndarray) -> np.ndarray:
