@@ -9,16 +9,21 @@ from hypothesis import strategies as st
 from tests.llm.prose import Prose, words_of
 from touchline.llm import jaccard
 from touchline.llm.components import label_components
-from touchline.llm.jaccard import drop_near_duplicates, similarity_groups
+from touchline.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
 from touchline.llm.signatures import Sets, Similarity
 
 
-def brute_force(rows, threshold=Fraction(3, 4), width=5):
+def shingle_sets(rows, width):
     sets = {}
     for id, text in rows:
         words = words_of(text)
         starts = range(max(len(words) - width + 1, bool(words)))
         sets[id] = {tuple(words[start : start + width]) for start in starts}
+    return sets
+
+
+def brute_force(rows, threshold, width):
+    sets = shingle_sets(rows, width)
     component = {id: id for id in sets}
     for one, other in combinations(sets, 2):
         common = len(sets[one] & sets[other])
@@ -61,6 +66,20 @@ def test_groups_match_brute_force(documents, threshold, width, plan):
     assert set(map(tuple, found)) == brute_force(rows, threshold, width) | {(None, 1, None)}
 
 
+def test_no_link_between_different_texts_is_lost(documents):
+    sets = shingle_sets(awkward_rows(), 5)
+    links, membership = similar_pairs(documents(awkward_rows()))
+    classes = {
+        id: min(n for n in sets if sets[n] == own) if own else id for id, own in sets.items()
+    }
+    assert dict(membership.collect()) == classes
+    assert sorted(links.collect()) == sorted(
+        (high, low)
+        for low, high in combinations(sorted(set(classes.values())), 2)
+        if 4 * len(sets[low] & sets[high]) >= 3 * len(sets[low] | sets[high]) > 0
+    )
+
+
 def test_crowds_are_settled_without_comparing_all_pairs(documents, monkeypatch):
     prose = Prose(4)
     base, boilerplate = prose.text(120), prose.text(70)

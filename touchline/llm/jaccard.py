@@ -1,4 +1,4 @@
-"""Exact Jaccard self-join on word shingles, reported as groups of linked documents.
+"""Exact Jaccard self-join on word shingles, reported as links or as groups of linked documents.
 
 1. Documents with the same shingle set are represented by one of them.
 2. PartEnum signatures are counted over the corpus. Two similar sets meet in the bucket of the
@@ -12,7 +12,6 @@ No step drops a pair that could change a group. Shingles are compared by 64-bit
 """
 
 from collections.abc import Iterator
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -62,20 +61,11 @@ def similarity_groups(
         crowd: The most members of a signature's bucket before it is dealt out again.
         block_bytes: The text that a task signs at once. Neither setting changes the result.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must lie in (0, 1] and a shingle must have words")
-    similarity = Similarity(Fraction(threshold).limit_denominator(10_000), shingle_words)
-    rows = ids_and_texts(docs, id_column, text_column, version=_version(F.col(text_column)))
-    classes = store(_equal_sets(rows, similarity))
-    chosen = classes.where("id = class AND size > 0").selectExpr("id AS class", "version AS chosen")
-    # No version is above the chosen one. Unlike "=", this keeps the join partitioned by id alone.
-    representatives = rows.join(chosen, F.expr("id = class AND version >= chosen"), "left_semi")
+    similarity = Similarity.of(threshold, shingle_words)
     with scratch_scope(docs.sparkSession) as keep:
-        blocks = Blocks.of(representatives.select("id", "text").dropDuplicates(["id"]), block_bytes)
-        suspects = store(_suspects(blocks, similarity, crowd))
-        crowded = Blocks.of(suspects.where("crowded").select("id", "text"), block_bytes)
-        members = store(_signature_buckets(suspects).union(_shingle_buckets(crowded, similarity)))
-        labels = keep(_connect(members, suspects.select("id", "text"), similarity))
+        rows = ids_and_texts(docs, id_column, text_column)
+        classes, members, texts = _candidates(rows, similarity, crowd, block_bytes)
+        classes, labels = keep(classes), keep(_connect(members, texts, similarity))
     return lookup(classes, labels.withColumnRenamed("id", "class"), ["class"]).select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
@@ -83,6 +73,32 @@ def similarity_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    crowd: int = 16,
+    block_bytes: int = BLOCK_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """Return every link between different shingle sets, and the class of every document.
+
+    The links are ``class_id`` and a smaller ``other_class_id``. A ``class_id`` is the smallest id
+    with that set. Many near copies of one text have very many links; where only their groups
+    matter, use ``similarity_groups``, which also says how odd rows are treated.
+    """
+    similarity = Similarity.of(threshold, shingle_words)
+    with scratch_scope(docs.sparkSession) as keep:
+        rows = ids_and_texts(docs, id_column, text_column)
+        classes, members, texts = _candidates(rows, similarity, crowd, block_bytes)
+        no_labels = classes.selectExpr("id", "id AS component").limit(0)
+        members, _ = _open_members(members, no_labels, similarity)
+        links = keep(store(_links(_open_pairs(members, similarity), texts, similarity)))
+        membership = keep(classes).select("id", "class")
+    return links.toDF("class_id", "other_class_id"), membership.toDF(id_column, "class_id")
+
+
 def drop_near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
 ) -> DataFrame:
@@ -107,6 +123,22 @@ def _version(text: Column) -> Column:
     return F.xxhash64(text.cast("string"))
 
 
+def _candidates(
+    rows: DataFrame, similarity: Similarity, crowd: int, block_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return the classes of equal sets, the bucket members among them, and the members' texts."""
+    rows = rows.withColumn("version", _version(F.col("text")))
+    classes = store(_equal_sets(rows, similarity))
+    chosen = classes.where("id = class AND size > 0").selectExpr("id AS class", "version AS chosen")
+    # No version is above the chosen one. Unlike "=", this keeps the join partitioned by id alone.
+    representatives = rows.join(chosen, F.expr("id = class AND version >= chosen"), "left_semi")
+    blocks = Blocks.of(representatives.select("id", "text").dropDuplicates(["id"]), block_bytes)
+    suspects = store(_suspects(blocks, similarity, crowd))
+    crowded = Blocks.of(suspects.where("crowded").select("id", "text"), block_bytes)
+    members = store(_signature_buckets(suspects).union(_shingle_buckets(crowded, similarity)))
+    return classes, members, suspects.select("id", "text")
+
+
 def _equal_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each id its set's ``size`` and its ``class``, the smallest id with the same set."""
 

@@ -61,6 +61,12 @@ class Similarity:
     threshold: Fraction
     shingle_words: int
 
+    @classmethod
+    def of(cls, threshold: float, shingle_words: int) -> "Similarity":
+        if not 0 < threshold <= 1 or shingle_words < 1:
+            raise ValueError("the threshold must lie in (0, 1] and a shingle must have words")
+        return cls(Fraction(threshold).limit_denominator(10_000), shingle_words)
+
     def sets(self, column: pa.Array) -> Sets:
         """Hash each text's distinct shingles. A text with too few words is a single shingle."""
         texts = Texts(pc.ascii_lower(column))
