@@ -1,6 +1,6 @@
 """The Spark session used by the command line and the tests.
 
-The jobs run on any session. They do not depend on its time zone and never change its settings.
+The jobs run on any session. They do not depend on its time zone and leave its settings as is.
 """
 
 from collections.abc import Mapping
