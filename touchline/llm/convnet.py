@@ -24,6 +24,8 @@ _VIEWS, _STEM_BYTES = 2, 5
 _ROWS_PER_VIEW, _ROW_BITS = 3, 20
 
 _IS_WORD_BYTE = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
+# Repeats within a text count towards a word's evidence, but one text must not decide it.
+_MAX_SIGHTINGS = 4
 _BATCH_TEXTS, _MIN_STEPS = 32, 300
 _RATE, _TABLE_RATE = 0.02, 0.05
 
@@ -82,7 +84,7 @@ class ConvNet:
 
     def fit(self, column: pa.Array, labels: np.ndarray, epochs: int = 2) -> "ConvNet":
         """Train on texts with boolean labels. Without any, every score is just below one half."""
-        prior = (labels.sum() + 0.49) / (len(labels) + 1)
+        prior = (int(labels.sum()) + 0.49) / (len(labels) + 1)
         self.weights["bias"][:] = np.log(prior / (1 - prior))
         if not len(labels):
             return self
@@ -112,26 +114,27 @@ class ConvNet:
         Training subtracts that share, so that the filters see texts as they will see new ones.
         """
         known, _, word = distinct(words.hashes[view])
-        word, text = word.astype(np.int32), owners_of(words.counts).astype(np.int32)
-        is_positive = labels[text]
-
-        def companions(other: np.ndarray, among: np.ndarray) -> np.ndarray:
-            pairs = np.left_shift(word[among], 32, dtype=np.int64)
-            pairs |= other[among]
-            pairs.sort()
-            return np.bincount(pairs[run_heads(pairs)] >> 32, minlength=len(known))
-
-        # Near copies repeat a word after the same word, and so count as one sighting.
-        neighbours = companions(np.roll(word, 1), is_positive)
-        positive = np.minimum(companions(text, is_positive), neighbours)
-        negative = companions(text, ~is_positive)
+        # Near copies repeat a word after the same word, which counts as one sighting.
+        contexts = np.sort((word << 32 | np.roll(word, 1))[np.repeat(labels, words.counts)])
+        variety = np.bincount(contexts[run_heads(contexts)] >> 32, minlength=len(known))
+        word *= len(labels)
+        word += owners_of(words.counts)
+        uses, _, use = distinct(word)
+        word, is_positive = uses // len(labels), labels[uses % len(labels)]
+        sightings = np.minimum(np.bincount(use), _MAX_SIGHTINGS).astype(np.float32)
+        own = sightings * is_positive, sightings * ~is_positive
+        positive, negative = (np.bincount(word, side, len(known)) for side in own)
+        positive = np.minimum(positive, variety)
+
         evidence = _evidence(positive, negative, prior)
         telling = evidence > 0
         for rows in _table_rows(known[None, telling]):
             np.add.at(self.table[:, view], rows, evidence[telling] / _ROWS_PER_VIEW)
-        if_positive = evidence - _evidence(np.maximum(positive - 1, 0), negative, prior)
-        if_negative = evidence - _evidence(positive, np.maximum(negative - 1, 0), prior)
-        return np.where(is_positive, if_positive[word], if_negative[word])
+        elsewhere = (
+            np.maximum(total.astype(np.float32)[word] - side, 0)
+            for total, side in zip((positive, negative), own)
+        )
+        return (evidence[word] - _evidence(*elsewhere, prior))[use]
 
     def _embed(self, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return vectors with zeros around each text, the texts' bounds and the words' slots."""
