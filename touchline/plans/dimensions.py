@@ -39,7 +39,7 @@ from touchline.sources.schemas import (
 from touchline.sources.warehouse import CatalogTable, Warehouse
 
 # The part of a stored history that holds closed versions, which no merge changes.
-_CLOSED = 0
+CLOSED = 0
 
 
 class Dimension(ABC):
@@ -361,7 +361,7 @@ class History(Dimension):
         earlier_clock = table.notes().get("clock") or clock
         if earlier_clock > max(_loads(table), default=earlier_clock):
             arriving = self._after_corrections(table, arriving)
-        settled = table.settled(_CLOSED)
+        settled = table.settled(CLOSED)
         rows = merge_versions(
             table.read_except(settled),
             arriving,
