@@ -113,14 +113,16 @@ class ConvNet:
 
         Training subtracts that share, so that the filters see texts as they will see new ones.
         """
-        known, _, word = distinct(words.hashes[view])
+        known, word = distinct(words.hashes[view])[::2]
         # Near copies repeat a word after the same word, which counts as one sighting.
         contexts = np.sort((word << 32 | np.roll(word, 1))[np.repeat(labels, words.counts)])
         variety = np.bincount(contexts[run_heads(contexts)] >> 32, minlength=len(known))
         word *= len(labels)
         word += owners_of(words.counts)
-        uses, _, use = distinct(word)
-        word, is_positive = uses // len(labels), labels[uses % len(labels)]
+        # From here on there is one entry per word and text, and ``use`` leads each token to its
+        # own.
+        word, use = distinct(word)[::2]
+        word, is_positive = word // len(labels), labels[word % len(labels)]
         sightings = np.minimum(np.bincount(use), _MAX_SIGHTINGS).astype(np.float32)
         own = sightings * is_positive, sightings * ~is_positive
         positive, negative = (np.bincount(word, side, len(known)) for side in own)
