@@ -64,6 +64,14 @@ def test_the_mix_follows_the_plan_on_any_partitioning(documents, plan, rows):
     assert Counter((row.doc_id, row.epoch) for row in mixed.collect()) == Counter(planned)
 
 
+def test_weights_are_dealt_in_order_over_many_tasks(documents, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    sizes = {None: 3} | {f"site{number}": number % 7 + 1 for number in range(500)}
+    rows = [(id, "word " * size, source) for id, (source, size) in enumerate(sizes.items())]
+    planned = MIXER.plan(documents(rows, "source string")).collect()
+    assert {row.source: row.target for row in planned} == pytest.approx(brute_force_targets(sizes))
+
+
 def test_weights_can_be_a_table(documents, frame):
     rows = [(id, "one two", ("a", None, "unlisted")[id % 3]) for id in range(300)]
     weights = frame("name string, share int", [("a", 1), (None, 2), ("absent", 9)])

@@ -97,8 +97,8 @@ class Mixer:
             keyed = given.groupBy(_key(F.col("source"))).agg(F.max("weight").alias("weight"))
             sources, weight = sources.join(keyed, "key", "left"), F.col("weight")
         else:
-            place = F.row_number().over(Window.orderBy(F.asc_nulls_last("key.source"))) - 1
-            weight = F.lit([float(value) for value in self.weights])[place % len(self.weights)]
+            sources, turn = _numbered(sources), F.col("place") % len(self.weights)
+            weight = F.lit([float(value) for value in self.weights])[turn]
         return sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
 
 
@@ -163,6 +163,16 @@ def ticket_thresholds(sizes: DataFrame, budgets: DataFrame, bits: int = 10) -> D
             return state.select(*columns, threshold.alias("threshold"))
 
 
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Add each source's ``place`` in order, from 0. Tasks number a range of the sources each."""
+    order = F.asc_nulls_last("key.source")
+    ranged = store(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    firsts = ranged.groupBy("range").count().select("range", before.alias("first"))
+    place = F.col("first") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    return ranged.join(firsts, "range").select(*sources.columns, place.alias("place"))
+
+
 def _key(source: Column) -> Column:
     """Wrap a source so that null joins with null."""
     return F.struct(source.cast("string").alias("source")).alias("key")
