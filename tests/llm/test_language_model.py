@@ -101,10 +101,9 @@ def test_word_frequencies_match_brute_force(documents):
 
 
 def test_tables_without_rows_or_without_training_rows(documents, vocabulary):
-    docs, never, model = documents([(1, "one two")]), F.lit(False), LanguageModel(
-        vocabulary, rounds=1
-    )
-    assert unigram_scores(docs, never).first()[1:] == (3, 0, 0, pytest.approx(0))
+    docs, never = documents([(1, "one two")]), F.lit(False)
+    model = LanguageModel(vocabulary, rounds=1)
+    assert unigram_scores(docs, never).first()[1:5] == (3, 0, 0, pytest.approx(0))
     uniform = -3 * math.log10(len(vocabulary) + 1)
     assert model.scores(docs, never).first().score == pytest.approx(uniform, rel=0.01)
     empty = docs.limit(0)

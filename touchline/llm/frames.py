@@ -30,6 +30,11 @@ def ids_and_texts(docs: DataFrame, id_column: str, text_column: str, **more: Col
     return spread(chosen, _BYTES_PER_TASK)
 
 
+def with_row_hash(rows: DataFrame) -> DataFrame:
+    """Add ``row_hash``, which rows share if they have the same ``id`` and ``text``."""
+    return rows.withColumn("row_hash", F.xxhash64("id", "text"))
+
+
 def identity(id_column: str, text_column: str) -> Column:
     """Return the id of a document, or a hash of its text if it has none."""
     return F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text_column))

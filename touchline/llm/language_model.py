@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from touchline.llm.adam import Adam
 from touchline.llm.arrays import list_sums, mix, offsets_of, ranges
 from touchline.llm.attention import Attention
-from touchline.llm.frames import ids_and_texts, store
+from touchline.llm.frames import ids_and_texts, store, with_row_hash
 from touchline.llm.subwords import SubwordEncoder
 from touchline.llm.texts import small_batches
 
@@ -61,11 +61,12 @@ class LanguageModel:
 
         That is the id, ``n_subwords`` and ``score``, the log10 probability of the lower-cased words
         and of the text's end, which counts as a subword. A null or empty text is just that end, and
-        a long one is scored whole. Ids may be null or repeated. Without training rows all subwords
-        are about equally likely, and an empty table gives an empty result.
+        a long one is scored whole. Ids may be null or repeated, and ``row_hash`` tells different
+        texts of one id apart. Without training rows all subwords are about equally likely, and an
+        empty table gives an empty result.
         """
         rows = ids_and_texts(docs, id_column, text_column, train=train)
-        encoded = store(_encode(rows.withColumn("seed", F.xxhash64("id", "text")), self.vocabulary))
+        encoded = store(_encode(with_row_hash(rows), self.vocabulary))
         counts = _count(encoded.where("train"), len(self.vocabulary))
         alphabet = _Alphabet.of(counts, self.symbols)
         model = Attention.untrained(alphabet.frequencies, self.dimensions, self.stride)
@@ -115,9 +116,9 @@ def _encode(rows: DataFrame, vocabulary: list[bytes]) -> DataFrame:
             encoder = encoder or SubwordEncoder(vocabulary)
             ids, counts = encoder.encode(batch["text"])
             packed = [part.tobytes() for part in np.split(ids, offsets_of(counts)[1:-1])]
-            yield batch.select(["id", "train", "seed"]).append_column("subwords", pa.array(packed))
+            yield batch.drop_columns("text").append_column("subwords", pa.array(packed))
 
-    return rows.mapInArrow(encode, "id long, train boolean, seed long, subwords binary")
+    return rows.mapInArrow(encode, "id long, train boolean, row_hash long, subwords binary")
 
 
 def _unpack(column: pa.Array, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +150,7 @@ def _lessons(encoded: DataFrame, alphabet: _Alphabet, model: Attention, share: f
         for batch in _portions(batches):
             ids, counts = alphabet.read(batch)
             windows, used, tiles = model.windows(alphabet.symbols.take(ids), counts, alphabet.end)
-            lots = mix(ranges(batch["seed"].to_numpy(), tiles))
+            lots = mix(ranges(batch["row_hash"].to_numpy(), tiles))
             drawn = lots <= share * 2.0**64
             bounds = np.arange(drawn.sum() + 1) * windows.shape[1]
             lists = pa.ListArray.from_arrays(bounds, windows[drawn].ravel())
@@ -157,7 +158,7 @@ def _lessons(encoded: DataFrame, alphabet: _Alphabet, model: Attention, share: f
             yield pa.record_batch(columns, ["ticket", "used", "symbols"])
 
     schema = "ticket long, used long, symbols array<int>"
-    return encoded.select("seed", "subwords").mapInArrow(draw, schema).distinct()
+    return encoded.select("row_hash", "subwords").mapInArrow(draw, schema).distinct()
 
 
 def _train_round(
@@ -189,11 +190,11 @@ def _score(encoded: DataFrame, alphabet: _Alphabet, model: Attention) -> DataFra
             ids, counts = alphabet.read(batch)
             logs = model.log_probabilities(alphabet.symbols.take(ids), counts, alphabet.end)
             logs += list_sums(alphabet.log_shares.take(ids), counts)
-            columns = [batch["id"], counts + 1, logs / math.log(10)]
-            yield pa.record_batch(columns, ["id", "n_subwords", "score"])
+            columns = [batch["id"], counts + 1, logs / math.log(10), batch["row_hash"]]
+            yield pa.record_batch(columns, ["id", "n_subwords", "score", "row_hash"])
 
-    schema = "id long, n_subwords long, score double"
-    return encoded.select("id", "subwords").mapInArrow(score, schema)
+    schema = "id long, n_subwords long, score double, row_hash long"
+    return encoded.select("id", "row_hash", "subwords").mapInArrow(score, schema)
 
 
 def _flattened(model: Attention) -> np.ndarray:

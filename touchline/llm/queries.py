@@ -16,6 +16,7 @@ from touchline.llm.toxicity import ToxicityFilter
 from touchline.llm.unigram import unigram_scores
 from touchline.llm.urls import ALLOW, BLOCK, judge_urls
 from touchline.llm.vantage import VantageIndex
+from touchline.operators.joins import lookup
 
 MIXER = Mixer(weights=(5, 2, 1), budget=1.5, max_repeats=2)
 
@@ -126,11 +127,17 @@ def secret_spans(spark: SparkSession, input_root: str) -> DataFrame:
 def language_model_scores(
     spark: SparkSession, input_root: str, vocabulary_path: str | None = None
 ) -> DataFrame:
-    """Score every document by word frequencies and by the attention model. A tenth is held out."""
+    """Score every document by word frequencies and by the attention model. A tenth is held out.
+
+    Each row is scored on its own text, even if its id is repeated. Rows without an id are scored
+    but not learned from, and their ``held_out`` is null.
+    """
     docs, held_out = read_table(spark, input_root, "documents"), _held_out(10)
     base = unigram_scores(docs, ~held_out).withColumnRenamed("score", "base_score")
     learned = LanguageModel(read_vocabulary(vocabulary_path)).scores(docs, ~held_out)
-    return base.join(learned.dropDuplicates(["doc_id"]), "doc_id", "left").select(
+    row = F.struct("doc_id", "row_hash").alias("row")
+    by_row = learned.groupBy(row).agg(*(F.max(n).alias(n) for n in ("score", "n_subwords")))
+    return lookup(base.withColumn("row", row), by_row, ["row"]).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import list_sums, numbered
 from touchline.llm.blocks import KEYS_PER_SHARD, Block, Blocks, totals_by_key
-from touchline.llm.frames import ids_and_texts, store_and_measure
+from touchline.llm.frames import ids_and_texts, store_and_measure, with_row_hash
 from touchline.llm.texts import Texts
 from touchline.scratch import scratch_scope
 
@@ -20,7 +20,7 @@ _QUESTION = np.dtype([("key", "u8"), ("count", "u4")])
 # Of all blocks that hold a word, one is told that it ``owns`` it, and counts it as a distinct word.
 _ANSWER = np.dtype([("count", "i8"), ("owns", "?")])
 _BYTES_PER_QUESTION = 12
-_SUMS = "id long, train boolean, words long, known long, owned long, logs double"
+_SUMS = "id long, row_hash long, train boolean, words long, known long, owned long, logs double"
 
 
 def unigram_scores(
@@ -35,8 +35,8 @@ def unigram_scores(
 
     Tokens are the words, with A to Z lower-cased, and then one end. A token seen c times among N,
     of which V are distinct, has the probability (c + smoothing) / (N + smoothing * (V + 1)).
-    Returns the id, ``n_tokens``, ``n_known`` with c above 0, N as ``train_tokens``, and the log10
-    ``score``.
+    Returns the id, ``n_tokens``, ``n_known`` with c above 0, N as ``train_tokens``, the log10
+    ``score``, and a ``row_hash`` that tells different texts of one id apart.
 
     A null or empty text is just the end, and a long one counts whole. Ids may be null or repeated,
     and every row counts. An empty table gives an empty result.
@@ -50,12 +50,12 @@ def unigram_scores(
         known = (answers["count"] > 0).astype(np.int64)[words.entries]
         logs = np.log10(answers["count"] + smoothing)[words.entries]
         sums = [list_sums(values, words.counts) for values in (known, owned, logs)]
-        columns = [block.rows["id"], block.rows["train"], words.counts, *sums]
-        return pa.table(columns, ["id", "train", "words", "known", "owned", "logs"])
+        columns = [*block.rows.select(["id", "row_hash", "train"]).columns, words.counts, *sums]
+        return pa.table(columns, ["id", "row_hash", "train", "words", "known", "owned", "logs"])
 
     rows = ids_and_texts(docs, id_column, text_column, train=F.coalesce(train, F.lit(False)))
     with scratch_scope(docs.sparkSession) as keep:
-        blocks = Blocks.of(rows, block_bytes)
+        blocks = Blocks.of(with_row_hash(rows), block_bytes)
         shards = blocks.text_bytes / _BYTES_PER_QUESTION / KEYS_PER_SHARD
         sums, total = store_and_measure(
             blocks.consult(_WORDS, _ask, _answer, (_QUESTION, _ANSWER), shards).map(add_up, _SUMS),
@@ -73,6 +73,7 @@ def unigram_scores(
         (F.col("known") + end_is_known).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + math.log10(total["ends"] + smoothing) - n_tokens * scale).alias("score"),
+        "row_hash",
     )
 
 
