@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.llm import blocks, shards, unigram
+
 # Names that the operators use for columns of their own.
 CLASHING = ("id", "size", "key", "rank", "row", "score", "bucket", "block", "version", "ticket")
 
@@ -20,3 +22,11 @@ def documents(spark, with_clashes):
         return with_clashes(spark.createDataFrame(list(rows), schema))
 
     return build
+
+
+@pytest.fixture
+def relayed(monkeypatch):
+    """Make a few kilobytes of text take the relays that a corpus of terabytes takes."""
+    monkeypatch.setattr(shards, "FAN_OUT", 4)
+    for module in (blocks, unigram):
+        monkeypatch.setattr(module, "KEYS_PER_SHARD", 500)

@@ -100,6 +100,10 @@ def test_word_frequencies_match_brute_force(documents):
         assert row.score == pytest.approx(sum(math.log10((c + 0.1) / scale) for c in seen))
 
 
+def test_relays_change_no_word_frequency(documents, relayed):
+    test_word_frequencies_match_brute_force(documents)
+
+
 def test_tables_without_rows_or_without_training_rows(documents, vocabulary):
     docs, never = documents([(1, "one two")]), F.lit(False)
     model = LanguageModel(vocabulary, rounds=1)

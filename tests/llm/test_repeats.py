@@ -65,6 +65,11 @@ def test_removal_matches_brute_force(documents, length, plan):
     assert Counter(found) == Counter(brute_force(rows, length))
 
 
+def test_relays_change_no_removal(documents, relayed):
+    plan = {"block_bytes": 3000, "shard_bytes": 5000, "crowd": 25}
+    test_removal_matches_brute_force(documents, 50, plan)
+
+
 def test_a_string_does_not_cross_documents(documents):
     text = Prose(2).text(30).replace("é", "e")[:80]
     rows = [(1, text[:40]), (2, text[40:]), (3, text[:40] + "\n" + text[40:]), (4, text)]

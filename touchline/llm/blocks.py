@@ -2,11 +2,11 @@
 
 Some operators need a corpus-wide fact, such as a count, about nearly every word. One Spark row per
 word would cost many times the corpus in shuffle. So documents are stored in blocks, a block asks
-about each of its distinct keys once, and its questions for one shard of the keys travel as a single
-compressed row. Spark groups these rows by shard, and then the answers by block.
+about each of its distinct keys once, and its questions travel in a few compressed rows. Spark
+groups these by shard of the keys, and then the answers by block.
 
-A task holds one block or one shard at a time. However frequent a key is, it adds one small record
-per block to its shard.
+A task holds one block or about one shard at a time. Equal questions are merged on their way, so
+even a key that every block holds adds a bounded number of records to its shard.
 """
 
 import math
@@ -16,19 +16,19 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import offsets_of, over_runs, run_heads
+from touchline.llm.arrays import over_runs, run_heads
 from touchline.llm.frames import store, store_and_measure
+from touchline.llm.shards import REQUESTS, Topic, by_shard, levels, replies, requests, unpacked
 from touchline.llm.texts import small_batches
+from touchline.scratch import scratch_scope
 
 BLOCK_BYTES = 2 * 2**20
 KEYS_PER_SHARD = 2**21
 
-_PARCELS = "block long, shard long, payload binary"
 _DOCUMENTS = "documents"
 _COUNTS = "counts"
 _COUNT_QUESTION = np.dtype([("key", "u4"), ("count", "u4")])
@@ -40,7 +40,7 @@ class Block:
 
     def __init__(self, parcels: pa.Table, topics: dict[str, tuple[int, np.dtype]]):
         self._parcels, self._topics = parcels, topics
-        (documents,) = self._payloads(_DOCUMENTS)
+        (documents,) = self._payloads(_DOCUMENTS).to_pylist()
         self.number = parcels["block"][0].as_py()
         self.rows = pa.ipc.open_stream(documents).read_next_batch()
 
@@ -49,8 +49,8 @@ class Block:
         shards, dtype = self._topics[topic]
         answers = np.empty(len(routes), dtype)
         if len(routes):
-            received = [_unpack(payload, dtype) for payload in self._payloads(topic)]
-            answers[_by_shard(routes, shards)[0]] = np.concatenate(received)
+            received = unpacked(self._payloads(topic), dtype)
+            answers[by_shard(routes, shards)[0]] = np.concatenate(received)
         return answers
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
@@ -58,9 +58,9 @@ class Block:
         distinct, places = np.unique(hashes, return_inverse=True)
         return self.answers(_COUNTS, distinct)[places]
 
-    def _payloads(self, topic: str) -> list[bytes]:
+    def _payloads(self, topic: str) -> pa.ChunkedArray:
         parcels = self._parcels.filter(pc.equal(self._parcels["topic"], topic))
-        return parcels["payload"].take(pc.sort_indices(parcels["shard"])).to_pylist()
+        return parcels["payload"].take(pc.sort_indices(parcels["shard"]))
 
 
 @dataclass(frozen=True)
@@ -85,10 +85,10 @@ class Blocks:
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
                     writer.write_batch(batch)
-                parcel = _parcel_rows([number], [0], [sink.getvalue().to_pybytes()])
-                yield from parcel.append_column("bytes", [[batch["text"].nbytes]]).to_batches()
+                parcel = {"block": number, "shard": 0, "payload": sink.getvalue().to_pybytes()}
+                yield pa.RecordBatch.from_pylist([parcel | {"bytes": batch["text"].nbytes}])
 
-        cuts = rows.mapInArrow(cut, f"{_PARCELS}, bytes long")
+        cuts = rows.mapInArrow(cut, "block long, shard long, payload binary, bytes long")
         stored, measured = store_and_measure(cuts, bytes=F.sum("bytes"))
         parcels = stored.drop("bytes").withColumn("topic", F.lit(_DOCUMENTS))
         return cls(parcels, measured["bytes"] or 0, {})
@@ -110,43 +110,28 @@ class Blocks:
         return self.parcels.groupBy("block").applyInArrow(with_answers, schema)
 
     def consult(
-        self,
-        topic: str,
-        ask: Callable[[Block], tuple[np.ndarray, np.ndarray]],
-        answer: Callable[[np.ndarray], np.ndarray],
-        dtypes: tuple[np.dtype, np.dtype],
-        shards: float,
+        self, topic: Topic, ask: Callable[[Block], tuple[np.ndarray, np.ndarray]], shards: float
     ) -> "Blocks":
         """Let every block ask questions, and return the blocks with the answers at hand.
 
         Args:
             ask: Returns routing hashes and one question for each. Equal routes meet in one shard.
-            answer: Takes all questions of a shard and returns one answer for each.
-            dtypes: The types of a question and of an answer.
         """
-        question_type, answer_type = dtypes
         shards = max(1, math.ceil(shards))
+        span, *further = levels(shards)
 
         def send(block: Block) -> pa.Table:
             routes, questions = ask(block)
-            order, addresses = _by_shard(routes, shards)
-            heads = np.flatnonzero(run_heads(addresses))
-            payloads = [_pack(part) for part in np.split(questions.take(order), heads)[1:]]
-            return _parcel_rows([block.number] * len(heads), addresses[heads], payloads)
-
-        def reply(parcels: pa.Table) -> pa.Table:
-            parcels = parcels.take(pc.sort_indices(parcels["block"]))
-            received = [_unpack(payload.as_py(), question_type) for payload in parcels["payload"]]
-            cuts = offsets_of([len(part) for part in received])[1:-1]
-            answers = answer(np.concatenate(received)).astype(answer_type, copy=False)
-            payloads = [_pack(part) for part in np.split(answers, cuts)]
-            return _parcel_rows(parcels["block"].to_numpy(), parcels["shard"].to_numpy(), payloads)
-
-        replies = store(self.map(send, _PARCELS).groupBy("shard").applyInArrow(reply, _PARCELS))
+            order, addresses = by_shard(routes, shards)
+            return requests(block.number, addresses, questions.take(order), span)
+
+        with scratch_scope(self.parcels.sparkSession) as keep:
+            answers = keep(replies(self.map(send, REQUESTS), topic, further))
+        parcels = answers.toDF("block", "shard", "payload").withColumn("topic", F.lit(topic.name))
         return replace(
             self,
-            parcels=self.parcels.union(replies.withColumn("topic", F.lit(topic))),
-            topics={**self.topics, topic: (shards, answer_type)},
+            parcels=self.parcels.union(parcels),
+            topics={**self.topics, topic.name: (shards, topic.answer_type)},
         )
 
     def count(self, hashes_of: Callable[[Block], np.ndarray], expected: float) -> "Blocks":
@@ -163,39 +148,16 @@ class Blocks:
             return distinct, questions
 
         def answer(questions: np.ndarray) -> np.ndarray:
-            totals, _ = totals_by_key(questions["key"], questions["count"])
-            return np.minimum(totals, np.iinfo(_COUNT_ANSWER).max)
-
-        dtypes = (_COUNT_QUESTION, _COUNT_ANSWER)
-        return self.consult(_COUNTS, ask, answer, dtypes, expected / KEYS_PER_SHARD)
-
-
-def totals_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the total count of every record's key, and the place of one record per key."""
-    order = np.argsort(keys)
-    heads = run_heads(keys[order])
-    totals = np.empty(len(keys), np.int64)
-    totals[order] = over_runs(np.add, counts[order].astype(np.int64), heads)
-    return totals, order[heads]
-
-
-def _by_shard(routes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the stable order of the routes by shard, and their shards in that order."""
-    addresses = (routes.astype(np.uint32) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(addresses, kind="stable")
-    return order, addresses[order]
-
-
-def _parcel_rows(blocks, shards, payloads: list[bytes]) -> pa.Table:
-    columns = pa.array(blocks, pa.int64()), pa.array(shards, pa.int64())
-    return pa.table([*columns, pa.array(payloads, pa.binary())], ["block", "shard", "payload"])
-
+            return np.minimum(totals_by_key(questions), np.iinfo(_COUNT_ANSWER).max)
 
-def _pack(records: np.ndarray) -> bytes:
-    """Compress records with their first bytes together, then their second bytes, and so on."""
-    return zstandard.compress(records.view(np.uint8).reshape(len(records), -1).T.tobytes(), 1)
+        topic = Topic(_COUNTS, _COUNT_QUESTION, _COUNT_ANSWER, answer, "count", np.add)
+        return self.consult(topic, ask, expected / KEYS_PER_SHARD)
 
 
-def _unpack(payload: bytes, dtype: np.dtype) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(dtype.itemsize, -1)
-    return planes.T.flatten().view(dtype)
+def totals_by_key(records: np.ndarray) -> np.ndarray:
+    """Give every record the sum of ``count`` over all records with its ``key``."""
+    order = np.argsort(records["key"])
+    heads = run_heads(records["key"][order])
+    totals = np.empty(len(records), np.int64)
+    totals[order] = over_runs(np.add, records["count"][order].astype(np.int64), heads)
+    return totals

@@ -35,6 +35,7 @@ from touchline.llm.arrays import (
 )
 from touchline.llm.blocks import BLOCK_BYTES, Block, Blocks
 from touchline.llm.frames import ids_and_texts
+from touchline.llm.shards import Topic
 from touchline.llm.texts import Texts
 
 # The rolling hash reads four bytes as a number and scrambles it with an odd multiplier.
@@ -43,7 +44,7 @@ _ROLL_MULTIPLIER = np.uint32(0x9E3779B1)
 
 _LAST_ID = np.iinfo(np.int64).max
 _REPEATS = "repeats"
-_COVER = np.dtype([("lead", "i2"), ("trail", "i2")])
+_COVER = np.dtype([("lead", "i2"), ("trail", "i2"), ("doc", "i8")])
 _RESULT = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -77,8 +78,8 @@ def remove_repeats(
     parser = PrefixFreeParser(min_bytes, crowd)
     blocks = Blocks.of(ids_and_texts(docs, id_column, text_column), block_bytes)
     counted = blocks.count(parser.trigger_hashes, blocks.text_bytes * parser.trigger_density)
-    dtypes, shards = (parser.entry_type, _COVER), blocks.text_bytes / shard_bytes
-    ordered = counted.consult(_REPEATS, parser.entries, parser.covers, dtypes, shards)
+    topic = Topic(_REPEATS, parser.entry_type, _COVER, parser.covers, "doc", np.minimum)
+    ordered = counted.consult(topic, parser.entries, blocks.text_bytes / shard_bytes)
     return ordered.map(parser.cut, _RESULT).withColumnRenamed("id", id_column)
 
 
@@ -159,7 +160,7 @@ class PrefixFreeParser:
         return parse.route, entries
 
     def covers(self, entries: np.ndarray) -> np.ndarray:
-        """Say how far around each entry's trigger the strings of earlier documents extend."""
+        """Name each entry's first document, and how far strings of earlier ones cover it there."""
         phrase, suffix_ranks = self._sort_dictionary(entries)
         sequel, sequel_classes = self._sort_parse(entries)
         _, example, place = distinct(phrase * len(entries) + sequel)
@@ -178,11 +179,11 @@ class PrefixFreeParser:
         runs = run_heads(head, sequel_classes[tail, self.reach - lead])
         repeated = over_runs(np.minimum, first_doc[owner], runs) < first_doc[owner]
         covers = np.empty(len(entries), _COVER)
-        is_later = entries["doc"] > first_doc[place]
+        covers["doc"] = first_doc[place]
         for side, extent in (("lead", lead), ("trail", self.reach - lead)):
             furthest = np.full(len(example), -1)
             np.maximum.at(furthest, owner[repeated], extent[repeated])
-            covers[side] = np.where(is_later, entries[side], furthest[place])
+            covers[side] = furthest[place]
         return covers
 
     def cut(self, block: Block) -> pa.Table:
@@ -190,7 +191,7 @@ class PrefixFreeParser:
         texts = Texts(block.rows["text"])
         parse = self._parse(block, texts)
         covers = block.answers(_REPEATS, parse.route)[parse.entry]
-        is_later = parse.doc > parse.first_doc[parse.entry]
+        is_later = parse.doc > covers["doc"]
         lead = np.where(is_later, parse.lead, covers["lead"])
         trail = np.where(is_later, parse.trail, covers["trail"])
         covered = lead >= 0

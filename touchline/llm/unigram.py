@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import list_sums, numbered
 from touchline.llm.blocks import KEYS_PER_SHARD, Block, Blocks, totals_by_key
 from touchline.llm.frames import ids_and_texts, store_and_measure, with_row_hash
+from touchline.llm.shards import Topic
 from touchline.llm.texts import Texts
 from touchline.scratch import scratch_scope
 
-_WORDS = "words"
-_QUESTION = np.dtype([("key", "u8"), ("count", "u4")])
-# Of all blocks that hold a word, one is told that it ``owns`` it, and counts it as a distinct word.
-_ANSWER = np.dtype([("count", "i8"), ("owns", "?")])
+_QUESTION = np.dtype([("key", "u8"), ("count", "i8")])
+_WORDS = Topic("words", _QUESTION, np.dtype("i8"), totals_by_key, "count", np.add)
 _BYTES_PER_QUESTION = 12
-_SUMS = "id long, row_hash long, train boolean, words long, known long, owned long, logs double"
+_SUMS = "id long, row_hash long, train boolean, words long, known long, shares double, logs double"
 
 
 def unigram_scores(
@@ -44,28 +43,26 @@ def unigram_scores(
 
     def add_up(block: Block) -> pa.Table:
         words = _Vocabulary.of(block)
-        answers = block.answers(_WORDS, words.routes)
-        owned = np.zeros(len(words.entries), np.int64)
-        owned[words.examples] = answers["owns"] & (answers["count"] > 0)
-        known = (answers["count"] > 0).astype(np.int64)[words.entries]
-        logs = np.log10(answers["count"] + smoothing)[words.entries]
-        sums = [list_sums(values, words.counts) for values in (known, owned, logs)]
+        seen = block.answers(_WORDS.name, words.routes)
+        # A word's shares add up to one over the training rows, which so counts the distinct words.
+        by_word = (np.sign(seen), 1 / np.maximum(seen, 1), np.log10(seen + smoothing))
+        sums = [list_sums(values[words.entries], words.counts) for values in by_word]
         columns = [*block.rows.select(["id", "row_hash", "train"]).columns, words.counts, *sums]
-        return pa.table(columns, ["id", "row_hash", "train", "words", "known", "owned", "logs"])
+        return pa.table(columns, ["id", "row_hash", "train", "words", "known", "shares", "logs"])
 
     rows = ids_and_texts(docs, id_column, text_column, train=F.coalesce(train, F.lit(False)))
     with scratch_scope(docs.sparkSession) as keep:
         blocks = Blocks.of(with_row_hash(rows), block_bytes)
         shards = blocks.text_bytes / _BYTES_PER_QUESTION / KEYS_PER_SHARD
         sums, total = store_and_measure(
-            blocks.consult(_WORDS, _ask, _answer, (_QUESTION, _ANSWER), shards).map(add_up, _SUMS),
+            blocks.consult(_WORDS, _ask, shards).map(add_up, _SUMS),
             ends=F.count_if("train"),
             tokens=F.sum(F.expr("IF(train, words + 1, 0)")),
-            distinct=F.sum("owned"),
+            distinct=F.sum(F.expr("IF(train, shares, 0)")),
         )
         keep(sums)
     tokens, end_is_known = total["tokens"] or 0, int(total["ends"] > 0)
-    scale = math.log10(tokens + smoothing * ((total["distinct"] or 0) + end_is_known + 1))
+    scale = math.log10(tokens + smoothing * (round(total["distinct"] or 0) + end_is_known + 1))
     n_tokens = F.col("words") + 1
     return sums.select(
         F.col("id").alias(id_column),
@@ -82,7 +79,6 @@ class _Vocabulary(NamedTuple):
 
     routes: np.ndarray
     keys: np.ndarray
-    examples: np.ndarray
     entries: np.ndarray
     counts: np.ndarray
 
@@ -92,7 +88,7 @@ class _Vocabulary(NamedTuple):
         starts, ends, counts = texts.words()
         keys, examples, entries = numbered(texts.hashes(starts, ends))
         routes = texts.hashes(starts[examples], ends[examples], seed=1)
-        return cls(routes, keys, examples, entries, counts)
+        return cls(routes, keys, entries, counts)
 
 
 def _ask(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +98,3 @@ def _ask(block: Block) -> tuple[np.ndarray, np.ndarray]:
     questions["key"] = words.keys
     questions["count"] = np.bincount(words.entries[trains], minlength=len(words.keys))
     return words.routes, questions
-
-
-def _answer(questions: np.ndarray) -> np.ndarray:
-    answers = np.zeros(len(questions), _ANSWER)
-    answers["count"], owners = totals_by_key(questions["key"], questions["count"])
-    answers["owns"][owners] = True
-    return answers
