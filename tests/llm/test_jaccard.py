@@ -66,6 +66,10 @@ def test_groups_match_brute_force(documents, threshold, width, plan):
     assert set(map(tuple, found)) == brute_force(rows, threshold, width) | {(None, 1, None)}
 
 
+def test_relays_change_no_group(documents, relayed):
+    test_groups_match_brute_force(documents, Fraction(3, 4), 5, {"block_bytes": 20_000})
+
+
 def test_no_link_between_different_texts_is_lost(documents):
     sets = shingle_sets(awkward_rows(), 5)
     links, membership = similar_pairs(documents(awkward_rows()))
