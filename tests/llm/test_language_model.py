@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.prose import Prose, words_of
+from touchline.llm import language_model
 from touchline.llm.attention import Attention
 from touchline.llm.language_model import LanguageModel, _Alphabet
 from touchline.llm.subwords import SubwordEncoder, read_vocabulary
@@ -86,6 +87,26 @@ def test_the_model_learns_word_order_from_training_rows_only(documents, vocabula
     assert rate[52] == pytest.approx(rate[53])
 
 
+def test_every_training_subword_enters_a_gradient_step(spark, documents, vocabulary, monkeypatch):
+    predictions = spark.sparkContext.accumulator(0)
+
+    class Counting(Attention):
+        def gradient(self, windows, used):
+            predictions.add(int(used.sum()))
+            return Attention.gradient(self, windows, used)
+
+    def counting(model, flattened):
+        return Counting({name: w.copy() for name, w in model.weights.items()}, model.stride)
+
+    monkeypatch.setattr(language_model, "_with_weights", counting)
+    prose = Prose(18)
+    texts = [prose.text(2000) for _ in range(10)] * 60 + ODD_TEXTS
+    docs = documents([*enumerate(texts), *[(20, texts[20])] * 3])
+    scored = LanguageModel(vocabulary).scores(docs, F.col("doc_id") >= 10).collect()
+    subwords = sum(row.n_subwords for row in scored if row.doc_id >= 10)
+    assert predictions.value == subwords > 2_000_000
+
+
 def test_word_frequencies_match_brute_force(documents):
     prose = Prose(17)
     texts = [prose.text(prose.randint(1, 80)) for _ in range(200)] + ODD_TEXTS * 2

@@ -40,17 +40,14 @@ class LanguageModel:
     split its probability by their counts. A window predicts ``stride`` subwords, from up to twice
     as many.
 
-    Gradient steps cost several times what scoring does. They see ``train_share`` of the windows of
-    the training documents, and no fewer than about ``min_windows`` if there are that many. A task
-    trains on about ``task_windows`` of them in each of the ``rounds``.
+    Every window of every training row enters one gradient step, which costs several times what
+    scoring it does. A task trains on about ``task_windows`` of them in each of the ``rounds``.
     """
 
     vocabulary: list[bytes]
     symbols: int = 1024
     dimensions: int = 16
     stride: int = 16
-    train_share: float = 1 / 32
-    min_windows: int = 2**16
     task_windows: int = 2**15
     rounds: int = 3
 
@@ -72,11 +69,10 @@ class LanguageModel:
         model = Attention.untrained(alphabet.frequencies, self.dimensions, self.stride)
 
         windows = max(1, counts.sum() // self.stride + counts[-1])
-        share = min(1.0, max(self.train_share, self.min_windows / windows))
-        lessons = store(_lessons(encoded.where("train"), alphabet, model, share))
-        copies = math.ceil(share * windows / self.rounds / self.task_windows)
+        texts = store(_seeded(encoded.where("train")))
+        copies = math.ceil(windows / self.rounds / self.task_windows)
         for number in range(self.rounds):
-            own = lessons.where(F.pmod("ticket", F.lit(self.rounds)) == number)
+            own = _lessons(texts, alphabet, model, number, self.rounds)
             progress = (number / self.rounds, (number + 1) / self.rounds)
             model = _train_round(own, model, copies, progress)
         return _score(encoded, alphabet, model).withColumnRenamed("id", id_column)
@@ -143,22 +139,35 @@ def _count(encoded: DataFrame, vocabulary_size: int) -> np.ndarray:
     return _vector_sum(encoded.select("subwords").mapInArrow(count, _ENTRIES), vocabulary_size + 1)
 
 
-def _lessons(encoded: DataFrame, alphabet: _Alphabet, model: Attention, share: float) -> DataFrame:
-    """Draw a share of all windows by a ``ticket``, which also shuffles them."""
+def _seeded(encoded: DataFrame) -> DataFrame:
+    """Give each row a ``seed`` of its own, so that the windows of equal rows are dealt apart."""
+    repeats = encoded.groupBy("row_hash", "subwords").count()
+    numbered = repeats.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    return numbered.select(F.xxhash64("row_hash", "repeat").alias("seed"), "subwords")
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _lessons(
+    texts: DataFrame, alphabet: _Alphabet, model: Attention, number: int, rounds: int
+) -> DataFrame:
+    """Return the windows of one round, with a ``ticket`` to shuffle by. Each is in one round."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches):
             ids, counts = alphabet.read(batch)
             windows, used, tiles = model.windows(alphabet.symbols.take(ids), counts, alphabet.end)
-            lots = mix(ranges(batch["row_hash"].to_numpy(), tiles))
-            drawn = lots <= share * 2.0**64
-            bounds = np.arange(drawn.sum() + 1) * windows.shape[1]
-            lists = pa.ListArray.from_arrays(bounds, windows[drawn].ravel())
-            columns = [mix(lots[drawn]).view(np.int64), used[drawn], lists]
+            lots = mix(ranges(batch["seed"].to_numpy(), tiles))
+            own = lots % rounds == number
+            packed = windows[own].astype(_symbol_type(model))
+            width = pa.binary(packed.itemsize * packed.shape[1])
+            symbols = pa.Array.from_buffers(width, len(packed), [None, pa.py_buffer(packed)])
+            columns = [mix(lots[own]).view(np.int64), used[own], symbols.cast(pa.binary())]
             yield pa.record_batch(columns, ["ticket", "used", "symbols"])
 
-    schema = "ticket long, used long, symbols array<int>"
-    return encoded.select("row_hash", "subwords").mapInArrow(draw, schema).distinct()
+    return texts.mapInArrow(deal, "ticket long, used long, symbols binary")
+
+
+def _symbol_type(model: Attention) -> np.dtype:
+    return np.min_scalar_type(len(model.weights["embedding"]))
 
 
 def _train_round(
@@ -168,7 +177,8 @@ def _train_round(
 
     def train(own: pa.Table) -> pa.Table:
         own = own.sort_by("ticket")
-        windows = own["symbols"].combine_chunks().flatten().to_numpy().reshape(len(own), -1)
+        packed = b"".join(own["symbols"].to_pylist())
+        windows = np.frombuffer(packed, _symbol_type(model)).astype(np.int32).reshape(len(own), -1)
         used = own["used"].to_numpy()
         copy = _with_weights(model, _flattened(model))
         adam, firsts = Adam(copy.weights), range(0, len(windows), _BATCH_WINDOWS)
@@ -214,7 +224,7 @@ def _entries(vector: np.ndarray) -> pa.RecordBatch:
 
 def _vector_sum(entries: DataFrame, size: int) -> np.ndarray:
     """Add up the vectors of all tasks on the cluster, and fetch the one that results."""
-    sums = entries.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    sums = store(entries.groupBy("place").agg(F.sum("value").alias("value"))).toArrow()
     vector = np.zeros(size, np.int64)
     vector[sums["place"].to_numpy()] = sums["value"].to_numpy()
     return vector
