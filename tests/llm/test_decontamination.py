@@ -1,14 +1,11 @@
 import re
 from collections import Counter
-from itertools import pairwise, product
+from itertools import product
 
-import numpy as np
 import pytest
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.llm.prose import Prose
-from touchline.llm.decontamination import WINDOW_SIZES, Decontaminator
+from touchline.llm.decontamination import Decontaminator
 
 ITEMS = "item_id long, text string"
 
@@ -17,14 +14,6 @@ def words_of(text):
     return re.findall(r"[^\W_]+", (text or "").lower())
 
 
-def fingerprints(words, size):
-    digest = xxhash.xxh64_intdigest
-    pairs = pairwise(word.encode() for word in words)
-    hashes = np.array([digest(second, digest(first, 42)) for first, second in pairs], np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    return sliding_window_view(votes, size, axis=0).sum(axis=2) > size // 2
-
-
 def weighted_jaccard(one, other):
     a, b = (
         Counter(" ".join(w[n : n + 3]) for n in range(max(len(w) - 2, 1))) for w in (one, other)
@@ -33,23 +22,18 @@ def weighted_jaccard(one, other):
     return common / either
 
 
-def brute_force(rows, items, radius, stride):
-    """Compare every window of every document with every window of every item."""
+def brute_force(rows, items, least=0.5):
+    """Compare every item with every document at every offset."""
     best = {}
-    for item_id, item in ((item_id, words_of(text)) for item_id, text in items if words_of(text)):
-        sizes = [size for size in WINDOW_SIZES if size + stride <= len(item)][-2:]
-        for size, (id, text) in product(sizes, rows):
-            if len(words := words_of(text)) <= size:
-                continue
-            apart = fingerprints(words, size)[::stride, None] != fingerprints(item, size)
-            for window, offset in np.argwhere(apart.sum(axis=2) <= radius):
-                start = window * stride - offset
-                similarity = weighted_jaccard(words[max(start, 0) : start + len(item)], item)
-                best[id, item_id] = max(similarity, best.get((id, item_id), 0))
-    return {pair: similarity for pair, similarity in best.items() if similarity >= 0.5}
-
-
-def test_every_window_within_the_radius_is_found_and_verified(documents, frame):
+    for (id, text), (item_id, item) in product(rows, items):
+        words, item = words_of(text), words_of(item)
+        starts = range(1 - len(item), len(words))
+        passages = (words[max(start, 0) : start + len(item)] for start in starts)
+        best[id, item_id] = max(weighted_jaccard(passage, item) for passage in passages)
+    return {pair: similarity for pair, similarity in best.items() if similarity >= least}
+
+
+def test_every_similar_passage_is_found_and_verified(documents, frame):
     prose = Prose(9)
     items = list(
         enumerate([prose.text(14), prose.text(30), prose.text(6) + " ba do" * 9, prose.text(90)])
@@ -60,14 +44,32 @@ def test_every_window_within_the_radius_is_found_and_verified(documents, frame):
         texts += [item, item.split(" ", 2)[2], prose.around(shuffled)]
         texts += [prose.around(prose.edited(item, changes % 4), 30) for changes in range(24)]
     rows = list(enumerate(texts))
-    search = Decontaminator(max_index_rows=5000)
+    search = Decontaminator(max_index_rows=50)
     found = search.matches(documents(rows), frame(ITEMS, items)).collect()
-    expected = brute_force(rows, items, search.radius, stride=4)
+    expected = brute_force(rows, items)
     assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
     assert all(expected[id, n] == 1 for id, text in rows for n, item in items if item in text)
     assert sum(similarity < 1 for similarity in expected.values()) > 20
 
 
+@pytest.mark.parametrize("least", [0.5, 0.2])
+def test_an_edit_at_any_word_hides_no_copy(documents, frame, least):
+    # The items and their corrupted copies are made up for the test.
+    prose = Prose(11)
+    items = list(enumerate(prose.text(length) for length in (12, 17, 26)))
+    texts = []
+    for words in (item.split() for _, item in items):
+        for at, (put, cut) in product(range(len(words)), [(["xx"], 1), (["xx"], 0), ([], 1)]):
+            texts.append(prose.around(" ".join(words[:at] + put + words[at + cut :]), 8))
+        texts.append(" ".join(words[len(words) // 2 :] + words[: len(words) // 2]))
+    rows = list(enumerate(texts))
+    search = Decontaminator(min_similarity=least)
+    found = search.matches(documents(rows), frame(ITEMS, items)).collect()
+    expected = brute_force(rows, items, least)
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
+    assert len(expected) > 150
+
+
 def test_odd_rows_have_defined_results(documents, frame):
     prose, item = Prose(10), "Which river is longest?"
     items = frame(

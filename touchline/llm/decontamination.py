@@ -1,54 +1,41 @@
 """Find benchmark items inside documents, with DataFrame functions only.
 
-Windows about as long as the items slide over each document and get a 64-bit SimHash of their word
-pairs (Charikar, 2002). Fingerprints within the radius of each other are close in at least one of
-their four 16-bit blocks, so an equi-join on blocks finds them all (Norouzi et al., "Fast Search in
-Hamming Space with Multi-Index Hashing", 2012). Each hit is then verified on the whole item.
-
-Document windows advance by a few words, and the items are indexed at every offset to make up for
-it. An item that a document holds word for word is therefore always found. The corpus is not
-shuffled for this search.
+A passage that is similar to an item holds a known share of the weight of its shingles. It so holds
+one of the item's anchors: its rarest shingles, as many as leave less than that share to the others
+(Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
+
+Every shingle of a document is looked up among the anchors. Where enough of the item's shingles lie
+around a hit, every passage that covers the hit is verified on the whole item. The result is that of
+comparing each item with each document at every offset. The corpus is not shuffled to find the hits.
 """
 
 import math
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import identity, ids_and_texts, store, store_and_measure, without
 from touchline.operators.joins import lookup
 from touchline.operators.sets import union_all
 
-# In votes, and odd so that none is tied. An item is indexed in the two largest sizes that fit it,
-# which gives an edited copy several chances.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
-
-_MAX_STRIDE = 4
-_BLOCKS, _BLOCK_BITS = 4, 16
-_VOTES_PER_STEP = 4
-
 
 @dataclass(frozen=True)
 class Decontaminator:
     """Compares documents with ``items``, rows of an id and a text.
 
-    Words are the lower-cased matches of ``word_pattern``. An item is found where a window is within
-    ``radius`` bits of one of its own, and the words in the item's place have a weighted Jaccard
-    similarity of at least ``min_similarity`` with it. That is taken over runs of ``shingle_words``
+    Words are the lower-cased matches of ``word_pattern``. An item is found where a passage of its
+    length, or the part of one within the text, has a weighted Jaccard similarity of at least
+    ``min_similarity`` with it, which must be above 0. That is taken over runs of ``shingle_words``
     words, each weighing its length times its occurrences.
 
-    About ``max_index_rows`` of the index are broadcast at a time. A larger index takes one pass
-    over the corpus for each such part; a radius below 4 makes it 17 times smaller than the default
-    does.
+    About ``max_index_rows`` shingles of items are broadcast at a time. A larger index takes one
+    pass over the corpus for each such part.
 
     Null and empty texts hold no item, and such items are in no text. Long texts are searched whole.
     Documents with the same id are one document, and likewise items. Either table may be empty.
     """
 
-    radius: int = 7
     min_similarity: float = 0.5
     shingle_words: int = 3
     word_pattern: str = r"[\p{L}\p{M}\p{N}]+"
@@ -65,15 +52,26 @@ class Decontaminator:
             .where(F.size("words") > 0)
             .distinct()
             .withColumns({"length": F.size("words"), "item": F.xxhash64("words")}),
-            lengths=F.collect_set(F.least("length", F.lit(WINDOW_SIZES[-1] + _MAX_STRIDE))),
+            widths=F.collect_set(self._width()),
         )
-        hits = self._hits(rows, items, list(found["lengths"]) or [1])
-        places = F.collect_set(F.struct("item", "start", "length")).alias("places")
-        suspects = store(hits.groupBy(F.col("id").alias("suspect")).agg(places))
+        hits = self._hits(rows, items, sorted(found["widths"]) or [1]).distinct()
+        # The starts of the passages that cover a hit, but not the hit before it.
+        previous = F.lag("at").over(Window.partitionBy("id", "item").orderBy("at"))
+        first = F.greatest(F.col("at") - F.col("length") + self._width(), previous + 1)
+        places = F.collect_list(F.struct("item", "first", "at", "length")).alias("places")
+        spans = hits.withColumn("first", first)
+        suspects = store(spans.groupBy(F.col("id").alias("suspect")).agg(places))
+        # The ids alone can be broadcast long after their places cannot, and spare the other texts.
+        ids, is_suspect = store(suspects.select("suspect")), F.expr("id <=> suspect")
+        start = F.greatest("offset", F.lit(0))
+        words = F.slice("words", start + 1, F.col("offset") + F.col("length") - start)
         passages = (
-            rows.join(suspects, F.col("id").eqNullSafe(F.col("suspect")))
+            rows.join(ids, is_suspect, "left_semi")
+            .join(suspects, is_suspect)
             .select("id", "places", self._words())
-            .select("id", F.inline(F.transform("places", _passage)))
+            .select("id", "words", F.inline("places"))
+            .withColumn("offset", F.explode(F.sequence("first", "at")))
+            .select("id", "item", start.alias("start"), words.alias("words"))
         )
         wanted = store(self._shingled(items).selectExpr("item", "item_id", "shingles AS wanted"))
         common, either = (
@@ -114,40 +112,55 @@ class Decontaminator:
         text = F.lower(F.coalesce("text", F.lit("")))
         return F.regexp_extract_all(text, F.lit(self.word_pattern), 0).alias("words")
 
-    def _hits(self, rows: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
-        """Return the ``start`` that an ``item`` of some ``length`` would have in a document."""
-        # Single words would let "the" outvote the rest, so they serve only if an item is that
-        # short.
-        width = min(2, *lengths)
-        stride = max(1, min(_MAX_STRIDE, min(lengths) // 3))
-        fitting = [
-            [size for size in WINDOW_SIZES if size + stride + width <= n + 2] for n in lengths
-        ]
-        sizes = sorted({size for own in fitting for size in own[-2:]})
-        own = F.filter(F.lit(sizes[::-1]), lambda size: size + stride <= F.col("length") + 1)
-        indexed = _fingerprints(items.selectExpr("item AS id", "words").distinct(), width, sizes, 1)
-        windows, measured = store_and_measure(
-            indexed.where(F.array_contains(F.slice(own, 1, 2), F.col("size"))), n=F.count("*")
-        )
-
-        flips = [
-            sum(1 << bit for bit in bits)
-            for count in range(self.radius // _BLOCKS + 1)
-            for bits in combinations(range(_BLOCK_BITS), count)
-        ]
-        parts = max(1, math.ceil(measured["n"] * _BLOCKS * len(flips) / self.max_index_rows))
-        probes = _by_block(_fingerprints(rows.select("id", self._words()), width, sizes, stride))
-        is_near = F.expr(f"key = item_key AND bit_count(fingerprint ^ item_print) <= {self.radius}")
+    def _width(self) -> Column:
+        """Return the words in an item's shingles. A shorter item is a single shingle."""
+        return F.least("length", F.lit(self.shingle_words))
+
+    def _hits(self, rows: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
+        """Return each word ``at`` which a document has an anchor of an ``item`` it may hold."""
+        index, measured = store_and_measure(self._index(items, widths), n=F.count("*"))
+        parts = max(1, math.ceil(measured["n"] / self.max_index_rows))
+        probes = _keyed(rows.select("id", self._words()), widths)
+        reach = F.col("length") - F.col("width")
+        first = F.greatest(F.col("at") - reach, F.lit(0))
+        around = F.slice("keys", first + 1, F.col("at") + reach + 1 - first)
         hits = []
         for part in range(parts):
-            index = (
-                _by_block(windows.where(F.pmod(F.xxhash64("id", "at"), F.lit(parts)) == part))
-                .withColumn("flip", F.explode(F.lit(flips)))
-                .selectExpr("key ^ flip", "fingerprint", "id", "at", f"length + {width - 1}")
-                .toDF("item_key", "item_print", "item", "offset", "length")
+            own = index.where(F.pmod("item", F.lit(parts)) == part)
+            anchors = own.where("anchor").select("width", "key", "item")
+            wholes = own.groupBy("item", "length").agg(
+                F.collect_list("key").alias("item_keys"), F.count_if("needed").alias("fewest")
+            )
+            hits.append(
+                probes.join(F.broadcast(anchors), ["width", "key"])
+                .join(F.broadcast(wholes), "item")
+                .where(F.size(F.array_intersect(around, "item_keys")) >= F.col("fewest"))
+                .select("id", "item", "at", "length")
             )
-            hits.append(probes.drop("length").join(F.broadcast(index), is_near))
-        return union_all(hits).selectExpr("id", "item", "at - offset AS start", "length")
+        return union_all(hits)
+
+    def _index(self, items: DataFrame, widths: list[int]) -> DataFrame:
+        """Return the ``key`` of each distinct shingle of an item, and whether it is an ``anchor``.
+
+        The heaviest are ``needed`` until they reach the similarity. No fewer shingles can reach it.
+        """
+        spelled = F.array_join(F.slice("words", F.col("at") + 1, "width"), " ")
+        shingles = (
+            _keyed(items.select("item", "length", "words").distinct(), widths)
+            .where((F.col("width") == self._width()) & F.expr("at + width <= length"))
+            .groupBy("item", "length", "width", "key")
+            .agg(F.sum(F.length(spelled)).alias("weight"))
+        )
+        whole = Window.partitionBy("item")
+        commonest = whole.orderBy(F.desc("count"), "weight", "key")
+        heaviest = whole.orderBy(F.desc("weight"), "key")
+        total, commoner, heavier = (F.sum("weight").over(w) for w in (whole, commonest, heaviest))
+        return shingles.join(shingles.groupBy("key").count(), "key").withColumns(
+            {
+                "anchor": commoner / total >= self.min_similarity,
+                "needed": (heavier - F.col("weight")) / total < self.min_similarity,
+            }
+        )
 
     def _shingled(self, rows: DataFrame) -> DataFrame:
         """Replace ``words`` by ``shingles``, with repeats numbered so that they form a set."""
@@ -156,17 +169,14 @@ class Decontaminator:
             f"transform(sequence(1, greatest(size(words) - {width - 1}, 1)),"
             f" first -> array_join(slice(words, first, {width}), ' '))"
         )
-        numbered = F.transform(
-            "runs", lambda run, n: F.concat_ws("#", run, n + 1 - F.array_position("runs", run))
-        )
-        listed = rows.withColumn("runs", F.sort_array(runs))
-        return listed.withColumn("shingles", numbered).drop("words", "runs")
 
+        def number(run: Column, n: Column) -> Column:
+            repeat = F.when(F.get("runs", n - 1) == run, n + 1 - F.array_position("runs", run))
+            return F.concat_ws("#", run, repeat.otherwise(0))
 
-def _passage(place: Column) -> Column:
-    start = F.greatest(place["start"], F.lit(0))
-    words = F.slice("words", start + 1, place["start"] + place["length"] - start)
-    return F.struct(place["item"].alias("item"), start.alias("start"), words.alias("words"))
+        numbered = F.transform("runs", number)
+        listed = rows.withColumn("runs", F.sort_array(runs))
+        return listed.withColumn("shingles", numbered).drop("words", "runs")
 
 
 def _weight(shingles: Column) -> Column:
@@ -176,66 +186,13 @@ def _weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0.0), add)
 
 
-def _fingerprints(rows: DataFrame, width: int, sizes: list[int], stride: int) -> DataFrame:
-    """Return the ``fingerprint`` of ``size`` runs of ``width`` words ``at`` every stride.
+def _keyed(rows: DataFrame, widths: list[int]) -> DataFrame:
+    """Return the hash ``key`` of ``width`` words ``at`` every word, beside all such ``keys``."""
 
-    The votes for all 64 bits are counted at once: column ``plane_n`` holds bit n of each count. The
-    windows of one start share their counts, each going on where the shorter one stopped.
-    """
-    runs = "transform(words, word -> xxhash64(word))"
-    if width == 2:
-        runs = "transform(words, (word, n) -> xxhash64(word, get(words, n + 1)))"
-    hashes = f"concat({runs}, array_repeat(0L, {sizes[-1]})) AS hashes"
-    rows = rows.selectExpr("id", hashes, f"greatest(size(words) - {width - 1}, 0) AS length")
-    rows = rows.withColumn("at", F.expr(f"explode(sequence(0, length, {stride}))"))
-    planes, prints, counted = [], [], 0
-    for size in sizes:
-        while counted < size:
-            places = range(counted, size)[:_VOTES_PER_STEP]
-            counted += len(places)
-            sums = _add_votes(planes, [F.expr(f"hashes[at + {n}]") for n in places], counted)
-            planes = [f"plane_{n}" for n in range(len(sums))]
-            named = [total.alias(name) for total, name in zip(sums, planes)]
-            rows = rows.select("id", "hashes", "length", "at", *prints, *named)
-            # A generator starts a new Java method. All steps in one would be too long for the JIT.
-            rows = rows.withColumn("once", F.explode(F.lit([0])))
-        prints.append(f"print_{size}")
-        rows = rows.withColumn(prints[-1], _at_least(planes, size // 2 + 1))
-    return (
-        rows.select("id", "length", "at", F.posexplode(F.array(*prints)).alias("n", "fingerprint"))
-        .select("id", "length", "at", F.lit(sizes)[F.col("n")].alias("size"), "fingerprint")
-        .where("at + size <= length")
-    )
-
-
-def _add_votes(planes: list[str], votes: list[Column], most: int) -> list[Column]:
-    """Add votes to the planes, as adder circuits do. No count exceeds ``most``."""
-    sums = []
-    for bit in range(most.bit_length()):
-        total, *others = [*map(F.col, planes[bit : bit + 1]), *votes]
-        votes = []
-        for first in range(0, len(others), 2):
-            carries = []
-            for vote in others[first : first + 2]:
-                carries.append(total.bitwiseAND(vote))
-                total = total.bitwiseXOR(vote)
-            # Two additions in a row carry at most once.
-            votes.append(reduce(lambda one, other: one.bitwiseOR(other), carries))
-        sums.append(total)
-    return sums
-
-
-def _at_least(planes: list[str], least: int) -> Column:
-    """Return the bits whose count is at least ``least``."""
-    reached = F.lit(-1).cast("long")
-    for bit, plane in enumerate(map(F.col, planes)):
-        reached = plane.bitwiseAND(reached) if least >> bit & 1 else plane.bitwiseOR(reached)
-    return reached
-
-
-def _by_block(windows: DataFrame) -> DataFrame:
-    """Give each window one ``key`` per block, made of its size, the block's number and its bits."""
-    bits = f"shiftright(fingerprint, block * {_BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
-    key = F.expr(f"shiftleft(size * {_BLOCKS} + block, {_BLOCK_BITS}) | ({bits})")
-    blocks = F.explode(F.lit(list(range(_BLOCKS))))
-    return windows.withColumn("block", blocks).withColumn("key", key)
+    def keys(width: int) -> Column:
+        run = ", ".join(f"get(words, n + {step})" for step in range(width))
+        hashes = F.expr(f"transform(words, (word, n) -> xxhash64({run}))")
+        return F.struct(F.lit(width).alias("width"), hashes.alias("keys"))
+
+    hashed = rows.select("*", F.inline(F.array(*map(keys, widths))))
+    return hashed.select("*", F.posexplode("keys").alias("at", "key"))
