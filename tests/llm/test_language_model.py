@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.prose import Prose, words_of
-from touchline.llm import language_model
+from touchline.llm import attention, language_model
 from touchline.llm.attention import Attention
 from touchline.llm.language_model import LanguageModel, _Alphabet
 from touchline.llm.subwords import SubwordEncoder, read_vocabulary
@@ -68,6 +68,15 @@ def test_the_gradient_matches_finite_differences(model):
         assert change == pytest.approx((slope * nudge).sum(), rel=1e-3), name
 
 
+def test_a_gradient_step_exponentiates_all_classes_together(monkeypatch):
+    calls, exp = [], attention._exp
+    monkeypatch.setattr(attention, "_exp", lambda scores: calls.append(1) or exp(scores))
+    model = Attention.untrained(np.arange(1024.0, 0, -1), 16, 16)
+    windows, used, _ = model.windows(np.arange(1024), np.array([1024]), 0)
+    assert model.gradient(windows, used)["symbol"][1:].any(axis=1).all()
+    assert len(calls) == 3
+
+
 def test_the_model_learns_word_order_from_training_rows_only(documents, vocabulary):
     prose = Prose(16)
     phrases = [

@@ -9,6 +9,7 @@ Maximum Entropy Training", 2001). That is an exact distribution, at a few dozen
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -85,14 +86,9 @@ class Attention:
 
     def gradient(self, windows: np.ndarray, used: np.ndarray) -> Weights:
         """Return that of the mean negative log probability of the predictions that count."""
-        shares = self._counted(used).ravel() / used.sum()
-        by = {name: np.zeros_like(values) for name, values in self.weights.items()}
-        reading = _Reading(self, windows)
-        by_hidden = np.zeros_like(reading.hidden)
-        for choice in _Prediction(self, windows, reading.hidden).choices:
-            own_shares = shares[choice.rows].astype(by_hidden.dtype)
-            by_hidden[choice.rows] += choice.backward(own_shares, by)
-        reading.backward(by_hidden, by)
+        reading, by = _Reading(self, windows), {}
+        shares = (self._counted(used).ravel() / used.sum()).astype(reading.hidden.dtype)
+        reading.backward(_Prediction(self, windows, reading.hidden).backward(shares, by), by)
         return by
 
     def _counted(self, used: np.ndarray) -> np.ndarray:
@@ -107,14 +103,13 @@ class _Reading:
         self.stride = stride = model.stride
         self.inputs = windows[:, :-1]
         self.context = weights["embedding"].take(self.inputs, axis=0)
+        self.keys = _turned(self.context)
         self.own = _flat(self.context[:, stride:])
         self.queries = self._by_window(self.own @ weights["query"])
         self.distances = np.arange(stride, 2 * stride)[:, None] - np.arange(2 * stride)
-        self.attention = _exp(self.queries @ self.context.transpose(0, 2, 1))
+        self.attention = _exp(self.queries @ self.keys)
         self.attention *= np.exp(weights["distance"])[self.distances] * (self.distances >= 0)
-        self.attention /= self._by_window(
-            _flat(self.attention) @ np.ones((2 * stride, 1), np.float32)
-        )
+        self.attention /= self._sums(_flat(self.attention))
         self.gathered = _flat(self.attention @ self.context)
         self.mixed = self.gathered @ weights["value"]
         self.mixed += self.own
@@ -125,65 +120,111 @@ class _Reading:
     def backward(self, by_hidden: np.ndarray, by: Weights) -> None:
         weights = self.weights
         by["contract"] = self.expanded.T @ by_hidden
-        by_expanded = by_hidden @ weights["contract"].T * (self.expanded > 0)
+        by_expanded = by_hidden @ _turned(weights["contract"])
+        by_expanded *= self.expanded > 0
         by["expand"] = self.mixed.T @ by_expanded
-        by_mixed = by_hidden + by_expanded @ weights["expand"].T
+        by_mixed = by_expanded @ _turned(weights["expand"])
+        by_mixed += by_hidden
         by["value"] = self.gathered.T @ by_mixed
-        by_gathered = self._by_window(by_mixed @ weights["value"].T)
-        by_score = self.attention * (by_gathered @ self.context.transpose(0, 2, 1))
-        by_score -= self.attention * by_score.sum(axis=2, keepdims=True)
-        np.add.at(by["distance"], self.distances, by_score.sum(axis=0))
+        by_gathered = self._by_window(by_mixed @ _turned(weights["value"]))
+        by_score = by_gathered @ self.keys
+        by_score -= self._sums(_flat(by_gathered) * self.gathered)
+        by_score *= self.attention
+        by["distance"] = np.zeros_like(weights["distance"])
+        np.add.at(by["distance"], self.distances.ravel(), by_score.sum(axis=0).ravel())
         by_query = _flat(by_score @ self.context)
         by["query"] = self.own.T @ by_query
 
-        by_context = self.attention.transpose(0, 2, 1) @ by_gathered
-        by_context += by_score.transpose(0, 2, 1) @ self.queries
-        by_context[:, self.stride :] += self._by_window(by_mixed + by_query @ weights["query"].T)
-        for column, slopes in zip(by["embedding"].T, _flat(by_context).T):
-            column += np.bincount(self.inputs.ravel(), slopes, len(column))
+        by_context = self.attention.mT @ by_gathered
+        by_context += by_score.mT @ self.queries
+        by_mixed += by_query @ _turned(weights["query"])
+        by_context[:, self.stride :] += self._by_window(by_mixed)
+        by["embedding"] = table = np.zeros_like(weights["embedding"], order="C")
+        cells = np.arange(table.size).reshape(table.shape).take(self.inputs, axis=0)
+        np.add.at(table.ravel(), cells.ravel(), by_context.ravel())
 
     def _by_window(self, rows: np.ndarray) -> np.ndarray:
         return rows.reshape(-1, self.stride, rows.shape[1])
 
+    def _sums(self, rows: np.ndarray) -> np.ndarray:
+        return self._by_window(rows @ np.ones((rows.shape[1], 1), rows.dtype))
+
 
 class _Prediction:
     """The choice of a class and then of a symbol. ``chances`` are those of the true symbols."""
 
     def __init__(self, model: Attention, windows: np.ndarray, hidden: np.ndarray):
-        weights, stride = model.weights, model.stride
-        targets = windows[:, stride + 1 :].ravel()
+        weights, size = model.weights, len(model.weights["class"])
+        targets = windows[:, model.stride + 1 :].ravel()
         classes = _classes(targets)
-        self.choices = [_Choice(weights, "class", slice(None), slice(None), hidden, classes)]
-        self.chances = self.choices[0].chances.astype(np.float64)
-        order, bounds = np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes))
-        for number in np.flatnonzero(np.diff(bounds)).tolist():
-            rows = order[bounds[number] : bounds[number + 1]]
-            members = slice(number**2, (number + 1) ** 2)
-            picks = targets[rows] - members.start
-            self.choices.append(
-                _Choice(weights, "symbol", members, rows, hidden.take(rows, 0), picks)
-            )
-            self.chances[rows] *= self.choices[-1].chances
+        self.of_class = _Choice(weights, "class", hidden, classes, [0, size], [len(classes)])
+
+        self.order = order = np.argsort(classes, kind="stable")
+        self.places = np.empty_like(order)
+        self.places[order] = np.arange(len(order))
+        bounds = np.minimum(np.arange(size + 1) ** 2, len(weights["symbol"])).tolist()
+        counts = np.bincount(classes, minlength=size).tolist()
+        self.of_symbol = _Choice(
+            weights, "symbol", hidden.take(order, 0), targets.take(order), bounds, counts
+        )
 
+    @property
+    def chances(self) -> np.ndarray:
+        return self.of_class.chances.astype(np.float64) * self.of_symbol.chances.take(self.places)
 
-class _Choice:
-    """A softmax over some ``members`` of an output table, for some ``rows`` of a batch."""
+    def backward(self, shares: np.ndarray, by: Weights) -> np.ndarray:
+        by_hidden = self.of_class.backward(shares, by)
+        by_hidden += self.of_symbol.backward(shares.take(self.order), by).take(self.places, 0)
+        return by_hidden
 
-    def __init__(self, weights: Weights, table: str, members: slice, rows, hidden, picks):
-        self.table, self.members, self.rows, self.hidden = table, members, rows, hidden
-        self.vectors = weights[table][members]
-        self.odds = _exp(self.vectors @ hidden.T)
-        self.priors = np.exp(weights[f"{table}_bias"][members])
-        self.totals = self.priors @ self.odds
-        self.picked = np.multiply(picks, len(picks), dtype=np.int64) + np.arange(len(picks))
-        self.chances = self.odds.take(self.picked) / self.totals * self.priors.take(picks)
+
+class _Choice:
+    """For each row, a softmax over the members of its group in an output table.
+
+    The groups lie between the ``bounds`` of the table, and have ``counts`` consecutive rows each.
+    All their odds share one array, so that only the matrix products are done group by group.
+    """
+
+    def __init__(self, weights: Weights, table: str, hidden, picks, bounds: list, counts: list):
+        self.table, self.hidden, self.picks = table, hidden, picks
+        self.vectors, self.priors = weights[table], np.exp(weights[f"{table}_bias"])
+        cells = sum((end - first) * count for (first, end), count in zip(pairwise(bounds), counts))
+        self.odds, self.totals = np.empty(cells, hidden.dtype), np.empty(len(picks), hidden.dtype)
+        self.groups, origins, row, cell = [], [], 0, 0
+        turned = _turned(hidden)
+        for (first, end), count in zip(pairwise(bounds), counts):
+            origins.append(cell - first * count - row)
+            if count:
+                members, rows = slice(first, end), slice(row, row + count)
+                odds = self.odds[cell : cell + (end - first) * count].reshape(-1, count)
+                np.matmul(self.vectors[members], turned[:, rows], odds)
+                self.groups.append((members, rows, odds))
+                row, cell = rows.stop, cell + odds.size
+        _exp(self.odds)
+        for members, rows, odds in self.groups:
+            self.priors[members].dot(odds, self.totals[rows])
+        origin, width = np.array([origins, counts]).repeat(counts, axis=1)
+        self.picked = origin + picks * width + np.arange(len(picks))
+
+    @property
+    def chances(self) -> np.ndarray:
+        return self.odds.take(self.picked) / self.totals * self.priors.take(self.picks)
 
     def backward(self, shares: np.ndarray, by: Weights) -> np.ndarray:
-        by_score = self.odds * (shares / self.totals) * self.priors[:, None]
-        by_score.ravel()[self.picked] -= shares
-        by[self.table][self.members] = by_score @ self.hidden
-        by[f"{self.table}_bias"][self.members] = by_score.sum(axis=1)
-        return by_score.T @ self.vectors
+        """Use up the odds. Priors and totals are applied to the smaller factor of each product."""
+        self.odds[self.picked] -= self.totals / self.priors.take(self.picks)
+        scales, priors = shares / self.totals, self.priors[:, None]
+        scaled = np.column_stack((self.hidden * scales[:, None], scales))
+        weighted = self.vectors * priors
+        by_member = np.zeros((len(priors), scaled.shape[1]), scaled.dtype)
+        by_hidden = np.empty_like(self.hidden)
+        for members, rows, odds in self.groups:
+            odds.dot(scaled[rows], by_member[members])
+            odds.T.dot(weighted[members], by_hidden[rows])
+        by_member *= priors
+        by[self.table], by[f"{self.table}_bias"] = by_member[:, :-1].copy(), by_member[:, -1]
+        by_hidden *= scales[:, None]
+        return by_hidden
 
 
 def _classes(symbols: np.ndarray) -> np.ndarray:
@@ -196,3 +237,8 @@ def _exp(scores: np.ndarray) -> np.ndarray:
 
 def _flat(by_window: np.ndarray) -> np.ndarray:
     return by_window.reshape(-1, by_window.shape[2])
+
+
+def _turned(matrices: np.ndarray) -> np.ndarray:
+    """Transpose into a copy: small products are far slower with a transposed view on the right."""
+    return np.ascontiguousarray(matrices.mT)
