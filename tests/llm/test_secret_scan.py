@@ -80,7 +80,7 @@ def test_rules_and_odd_rows(documents, tagger):
     cases = [
         (None, []),
         ("", []),
-        (f'😀 API_Key" : "{digest}"', [("assign", 14, 46), ("hex", 14, 46)]),
+        (f'😀 API_Key" : "{digest}"', [("assign", 2, 46), ("hex", 14, 46)]),
         ("token=secret: abcdefgh", []),
         ("ſecret=abcdefgh passwd=abcdefgé", []),
         (f"xAKIA{'Z' * 12} AKIA{'Z' * 11} {digest[1:]}", [("access", 1, 17)]),
@@ -98,6 +98,12 @@ def test_rules_and_odd_rows(documents, tagger):
     assert len(found[-1].spans) == 1
 
 
+def test_an_assignment_is_spanned_from_its_name_and_judged_by_its_value(documents, tagger):
+    docs = documents([(1, "my Password = 'abcdefgh' and my password = 'abcdefg'")])
+    spans = scan_secrets(docs, tagger).first().spans
+    assert [span for span in spans if span.kind != TAGGED] == [("assign", 3, 23)]
+
+
 def test_an_empty_table_trains_and_gives_no_rows(documents):
     docs = documents([])
     assert scan_secrets(docs, fit_secret_tagger(docs)).collect() == []
