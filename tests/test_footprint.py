@@ -81,3 +81,7 @@ def test_splits_are_only_lowered_and_then_put_back(spark, settings, given, insid
 def test_a_retraction_shuffles_no_hashes_and_stores_compactly(shuffles, tmp_path):
     assert with_hashes(shuffles("warehouse_load_retraction", str(tmp_path))) == []
     assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
+
+
+def test_a_merge_and_its_report_shuffle_no_hashes(shuffles):
+    assert with_hashes(shuffles("warehouse_incremental_load")) == []
