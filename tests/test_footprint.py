@@ -10,8 +10,9 @@ from tests.compare import assert_same_rows
 from touchline.jobs import all_jobs
 from touchline.operators.dedupe import MAX_SLOTS, keep_last, keep_last_at
 from touchline.operators.layout import cluster
+from touchline.plans import bronze
 from touchline.session import small_splits
-from touchline.sources.feeds import load_times
+from touchline.sources.feeds import Feeds, load_times
 
 
 def shuffles_of(rows) -> list[dict[str, str]]:
@@ -85,3 +86,12 @@ def test_a_retraction_shuffles_no_hashes_and_stores_compactly(shuffles, tmp_path
 
 def test_a_merge_and_its_report_shuffle_no_hashes(shuffles):
     assert with_hashes(shuffles("warehouse_incremental_load")) == []
+
+
+@pytest.mark.parametrize("table", [bronze.TEAMS_INFO, bronze.CLUBS_INFO], ids=lambda t: t.name)
+def test_a_club_is_shuffled_once_for_all_its_loads(spark, awkward_root, table):
+    feeds = Feeds(spark, awkward_root)
+    entries = feeds.entries(table.entries)
+    rows = table.rows(entries, feeds.loads(table.entries.feed))
+    assert ["load_ts" in moved for moved in shuffles_of(rows)] == [False]
+    assert_same_rows(rows, table.rows(entries))

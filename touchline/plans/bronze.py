@@ -4,11 +4,14 @@ Besides the columns that the jobs return, the stored tables keep each row's fetc
 position, so that later layers can tell which entry came last.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.dedupe import aggregate_at
 from touchline.operators.nested import collect_children
 from touchline.plans.run import Run, Withdrawal
 from touchline.sources.feeds import FETCH_ORDER, Entries
@@ -53,19 +56,18 @@ class BronzeTable:
     def with_children(self, entries: DataFrame) -> DataFrame:
         return entries.where(F.size(self.children) > 0)
 
-    def rows(self, entries: DataFrame) -> DataFrame:
+    def rows(self, entries: DataFrame, loads: Sequence[int] = ()) -> DataFrame:
+        """Return the table's rows. Naming all ``loads`` keeps the rows of a parent together."""
         if not self.children:
             return entries
-        parent = [name for name in self.columns if name != self.children]
-        return (
-            self.with_children(entries)
-            .groupBy(*parent)
-            .agg(
-                collect_children(self.children, self.distinct_children).alias(self.children),
-                F.max(F.struct(*FETCH_ORDER)).alias("_last"),
-            )
-            .select(*self.columns, "_last.*")
-        )
+        parent = [name for name in self.entries.fields if name != self.children]
+        collect = partial(collect_children, distinct=self.distinct_children)
+        totals = {
+            self.children: (collect, F.col(self.children)),
+            "_last": (F.max, F.struct(*FETCH_ORDER)),
+        }
+        combined = aggregate_at(self.with_children(entries), parent, "load_ts", loads, **totals)
+        return combined.select(*self.columns, "_last.*")
 
     def table(self, warehouse: Warehouse) -> LoadTable | SnapshotTable:
         return (warehouse.appended if self.appended else warehouse.snapshot)("bronze", self.name)
@@ -87,7 +89,8 @@ class BronzeTable:
         return table.read(loads) if self.appended else table.read()
 
     def _write(self, run: Run) -> None:
-        table, rows = self.table(run.warehouse), self.rows(run.feeds.entries(self.entries))
+        loads = run.feeds.loads(self.entries.feed) if self.children else ()
+        table, rows = self.table(run.warehouse), self.rows(run.feeds.entries(self.entries), loads)
         (table.append if self.appended else table.replace)(rows)
 
 
