@@ -10,9 +10,10 @@ from tests.compare import assert_same_rows
 from touchline.jobs import all_jobs
 from touchline.operators.dedupe import MAX_SLOTS, keep_last, keep_last_at
 from touchline.operators.layout import cluster
-from touchline.plans import bronze
+from touchline.plans import bronze, layers, silver
 from touchline.session import small_splits
 from touchline.sources.feeds import Feeds, load_times
+from touchline.sources.warehouse import Warehouse
 
 
 def shuffles_of(rows) -> list[dict[str, str]]:
@@ -95,3 +96,14 @@ def test_a_club_is_shuffled_once_for_all_its_loads(spark, awkward_root, table):
     rows = table.rows(entries, feeds.loads(table.entries.feed))
     assert ["load_ts" in moved for moved in shuffles_of(rows)] == [False]
     assert_same_rows(rows, table.rows(entries))
+
+
+def test_a_layer_on_its_own_reads_small_splits(spark, monkeypatch):
+    seen = set()
+
+    def refresh(*_):
+        seen.add(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+    monkeypatch.setattr(silver.SilverTable, "refresh", refresh)
+    layers.run_silver(Warehouse(spark))
+    assert seen == {str(32 * 2**20)}

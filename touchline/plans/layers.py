@@ -20,6 +20,7 @@ from touchline.plans.dimensions import DIMENSIONS, Dimension, History
 from touchline.plans.facts import FACTS, Fact
 from touchline.plans.run import SOURCE_LABEL, Run
 from touchline.scratch import materialize, scratch_scope
+from touchline.session import small_splits
 from touchline.sources.feeds import Feeds
 from touchline.sources.warehouse import Warehouse
 
@@ -37,15 +38,17 @@ _SUBJECTS = {
 def run_bronze(delivery: Feeds, warehouse: Warehouse) -> None:
     """Store a delivery in bronze. The tables of a feed that it lacks stay as they are."""
     run = Run(delivery, warehouse)
-    run_together(run.spark, [partial(table.store, run) for table in bronze.TABLES])
+    with small_splits(run.spark):
+        run_together(run.spark, [partial(table.store, run) for table in bronze.TABLES])
 
 
 def run_silver(
     warehouse: Warehouse, source_label: str = SOURCE_LABEL, only: str | None = None
 ) -> None:
     """Bring all silver tables, or the one named ``only``, up to date with stored bronze."""
-    tables = _chosen(silver.TABLES, only)
-    run_together(warehouse.spark, [partial(t.refresh, warehouse, source_label) for t in tables])
+    steps = [partial(t.refresh, warehouse, source_label) for t in _chosen(silver.TABLES, only)]
+    with small_splits(warehouse.spark):
+        run_together(warehouse.spark, steps)
 
 
 def run_gold(warehouse: Warehouse, clock: datetime | str | None, only: str | None = None) -> None:
@@ -64,7 +67,7 @@ def run_gold(warehouse: Warehouse, clock: datetime | str | None, only: str | Non
         if at is not None:
             steps[table.step] = partial(table.merge_silver, warehouse, at)
         steps[table.name], after[table.name] = partial(table.publish, warehouse), [table.step]
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), small_splits(warehouse.spark):
         run_when_ready(warehouse.spark, steps, after)
 
 
