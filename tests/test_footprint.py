@@ -107,3 +107,8 @@ def test_a_layer_on_its_own_reads_small_splits(spark, monkeypatch):
     monkeypatch.setattr(silver.SilverTable, "refresh", refresh)
     layers.run_silver(Warehouse(spark))
     assert seen == {str(32 * 2**20)}
+
+
+def test_a_release_shuffles_no_hashes_of_the_whole_dimension(shuffles):
+    moved = shuffles("dim_players_release")
+    assert with_hashes(moved[-2:]) == []

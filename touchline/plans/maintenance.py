@@ -1,6 +1,8 @@
 """Rewrite tables so that lookups skip most files. The rows themselves never change."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.layout import cluster, with_file_numbers
@@ -13,13 +15,18 @@ from touchline.scratch import materialize
 from touchline.sources.tables import SnapshotTable
 
 
-def compact(table: SnapshotTable, columns: list[str], max_files: int | None) -> None:
+def compact(
+    table: SnapshotTable,
+    columns: list[str],
+    max_files: int | None,
+    derived: Mapping[str, Column] | None = None,
+) -> None:
     """Replace a table's files by at most ``max_files`` that are clustered on the columns.
 
     The old files stay the table's content until the new ones are complete. Without a limit, which
-    takes a single column, files are sized by their bytes.
+    takes a single column, files are sized by their bytes. See ``cluster`` for ``derived``.
     """
-    table.replace(cluster(table.read(), columns, max_files), max_files=max_files)
+    table.replace(cluster(table.read(), columns, max_files, derived), max_files=max_files)
 
 
 def dim_players_compaction(

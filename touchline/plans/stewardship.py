@@ -142,7 +142,7 @@ def dim_players_release(
     table = PLAYERS.merge(run)
     _correct(run, table, correct_players, delay_hours)
     _insert_manual_players(run, table)
-    compact(table, [PLAYERS.key], max_files)
+    compact(table, [PLAYERS.key], max_files, PLAYERS.derived)
     PLAYERS.publish(run.warehouse)
     return with_file_numbers(PLAYERS.read(run.warehouse), PLAYERS.key)
 
