@@ -112,3 +112,7 @@ def test_a_layer_on_its_own_reads_small_splits(spark, monkeypatch):
 def test_a_release_shuffles_no_hashes_of_the_whole_dimension(shuffles):
     moved = shuffles("dim_players_release")
     assert with_hashes(moved[-2:]) == []
+
+
+def test_corrections_shuffle_no_hashes(shuffles):
+    assert with_hashes(shuffles("player_corrections_merge")) == []

@@ -70,9 +70,11 @@ def correct_players(table: CatalogTable, corrections: DataFrame, at: int) -> Non
     """Open a corrected version at ``at`` for every player whose values the corrections change."""
     fields = CORRECTABLE_PLAYER_FIELDS
     fixes = winning_corrections(corrections, "player_id", fields)
-    fixed = lookup(table.read().where("is_current"), fixes, ["player_id"], "inner")
+    order = ["valid_from", "player_sk"]
+    current = table.read().where("is_current").select(*silver.PLAYERS.hashed, *order)
+    fixed = lookup(current, fixes, ["player_id"], "inner")
     # Hand-entered rows can leave a player with several current ones. The newest is corrected.
-    newest = keep_last(fixed, ["player_id"], ["valid_from", "player_sk"])
+    newest = keep_last(fixed, ["player_id"], order)
     corrected = newest.withColumn("before", F.struct(*fields)).withColumns(corrected_values(fields))
     observed, found = materialize_and_measure(
         corrected.where(F.col("before") != F.struct(*fields)).select(
