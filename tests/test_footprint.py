@@ -1,12 +1,16 @@
 """Jobs move, store and hold no more than they need, and give the same rows for it."""
 
+import json
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from touchline.functions import json_shapes
 from touchline.jobs import all_jobs
 from touchline.operators.dedupe import MAX_SLOTS, keep_last, keep_last_at
 from touchline.operators.layout import cluster
@@ -116,3 +120,17 @@ def test_a_release_shuffles_no_hashes_of_the_whole_dimension(shuffles):
 
 def test_corrections_shuffle_no_hashes(shuffles):
     assert with_hashes(shuffles("player_corrections_merge")) == []
+
+
+@pytest.mark.parametrize("summary", [json_shapes.flat_rows])
+def test_a_batch_of_json_lines_is_never_held_whole_as_objects(monkeypatch, summary):
+    line = json.dumps({f"field_{number}": "x" * 50 for number in range(40)})
+    lines = pa.array([line] * 2000)
+    monkeypatch.setattr(F, "arrow_udf", lambda function, _: lambda _: function)
+    summarize = summary("body")
+    tracemalloc.start()
+    try:
+        assert sum(map(len, summarize(iter([lines])))) == len(lines)
+        assert tracemalloc.get_traced_memory()[1] < lines.nbytes / 2
+    finally:
+        tracemalloc.stop()

@@ -31,6 +31,8 @@ STRUCT, ARRAY, BOOLEAN, STRING, BIGINT, DOUBLE = 1, 2, 4, 8, 16, 32
 _VALUE_KINDS = {dict: STRUCT, list: ARRAY, bool: BOOLEAN, str: STRING, int: BIGINT, float: DOUBLE}
 _DECLARED_KINDS = {StructType: STRUCT, ArrayType: ARRAY, StringType: STRING, LongType: BIGINT}
 _BIGINT_RANGE = range(-(2**63), 2**63)
+# As Python objects, summaries take many times the room of their text. So few are held at once.
+_CHARACTERS_AT_ONCE = 2**17
 
 # Executors receive these functions with the job and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -127,12 +129,19 @@ def _summarize(
     """Apply ``summary`` where the body is exactly one standard JSON object; else give null."""
     arrow_type = to_arrow_type(result)
 
-    def summarize_json(*columns: pa.Array) -> pa.Array:
-        summaries = []
-        for text, *arguments in zip(*(column.to_pylist() for column in columns), strict=True):
-            value = _parse_object(text)
-            summaries.append(None if value is None else summary(value, *arguments))
-        return pa.array(summaries, arrow_type)
+    def summarize_json(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            summaries, characters = [], 0
+            for row in zip(*(batch if extra else [batch]), strict=True):
+                text, *arguments = (cell.as_py() for cell in row)
+                value = _parse_object(text)
+                summaries.append(None if value is None else summary(value, *arguments))
+                characters += len(text or "")
+                if characters >= _CHARACTERS_AT_ONCE:
+                    yield pa.array(summaries, arrow_type)
+                    summaries, characters = [], 0
+            if summaries:
+                yield pa.array(summaries, arrow_type)
 
     return F.arrow_udf(summarize_json, result)(body, *extra)
 
