@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 from touchline.functions import json_shapes
 from touchline.jobs import all_jobs
 from touchline.operators.dedupe import MAX_SLOTS, keep_last, keep_last_at
-from touchline.operators.layout import cluster
+from touchline.operators.layout import cluster, gather
 from touchline.plans import bronze, layers, silver
 from touchline.session import small_splits
 from touchline.sources.feeds import Feeds, load_times
@@ -134,3 +134,14 @@ def test_a_batch_of_json_lines_is_never_held_whole_as_objects(monkeypatch, summa
         assert tracemalloc.get_traced_memory()[1] < lines.nbytes / 2
     finally:
         tracemalloc.stop()
+
+
+def test_gathered_tasks_are_bounded_and_a_hot_key_is_left_alone(spark):
+    rows = spark.range(20_000).selectExpr("id % 5000 AS even", "least(id, 10000) AS hot")
+    tasks = gather(rows, ["even"], task_rows=1000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in tasks) == 20_000 and max(size for _, size in tasks) < 1500
+    assert gather(rows, ["hot"], task_rows=1000) is rows
+
+
+def test_history_by_fetch_time_takes_one_shuffle(shuffles):
+    assert len(shuffles("dim_players_by_fetch_time")) == 1

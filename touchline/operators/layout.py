@@ -1,5 +1,6 @@
 """Arrange rows over partitions, and so over the files they are written to."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Below this input size per core, a scan may have fewer row groups than the cluster has cores.
 _SMALL_INPUT_BYTES = 16 * 2**20
+# The rows that a task can sort in memory several times over.
+_TASK_ROWS = 1_000_000
 
 
 def without_derived(rows: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
@@ -83,6 +86,20 @@ def with_file_numbers(stored: DataFrame, order_by: str) -> DataFrame:
     return located.withColumn("file_no", number.cast("int")).drop("_file")
 
 
+def gather(rows: DataFrame, keys: Sequence[str], task_rows: int = _TASK_ROWS) -> DataFrame:
+    """Bring each key's rows together, in as many tasks as keep each near ``task_rows`` or below.
+
+    Later groups and windows that include the keys then need no shuffle of their own. The keys are
+    counted first. If one alone would overfill a task, the rows are returned as they are, and left
+    to the finer shuffles of those later steps.
+    """
+    total, most = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    if not total or most > task_rows:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(total / (cores * task_rows)), *keys)
+
+
 def spread(scan: DataFrame, bytes_per_task: int) -> DataFrame:
     """Deal a small input out to idle cores ahead of work that costs far more than reading it.
 

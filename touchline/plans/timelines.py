@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.dedupe import keep_last
 from touchline.operators.joins import lookup
+from touchline.operators.layout import gather
 from touchline.operators.versions import join_abutting, to_versions, to_versions_by_period
 from touchline.plans.run import SOURCE_LABEL
 from touchline.plans.silver import CLUB_ENTRIES, MANAGERS, PLAYERS, clean_club_entries
@@ -70,8 +71,8 @@ def spells(feeds: Feeds) -> DataFrame:
 
 def dim_players_by_fetch_time(spark: SparkSession, input_root: str) -> DataFrame:
     """Restate player history by fetch time, so late documents no longer undo newer facts."""
-    entries = Feeds(spark, input_root).entries(PLAYERS.entries)
-    observed = PLAYERS.observations(entries, at="fetched_at")
+    entries = Feeds(spark, input_root).entries(PLAYERS.entries).dropna(subset="player_id")
+    observed = PLAYERS.observations(gather(entries, ["player_id"]), at="fetched_at")
     return to_versions_by_period(observed, ["player_id"], PLAYERS.attributes, at="fetched_at")
 
 
