@@ -145,3 +145,10 @@ def test_gathered_tasks_are_bounded_and_a_hot_key_is_left_alone(spark):
 
 def test_history_by_fetch_time_takes_one_shuffle(shuffles):
     assert len(shuffles("dim_players_by_fetch_time")) == 1
+
+
+@pytest.mark.parametrize("name", ["dim_players_with_departures"])
+def test_the_listings_of_a_player_are_not_dealt_out_by_load(spark, awkward_root, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = all_jobs()[name](spark, awkward_root)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\((player_id|_lookup_club_id)#\w+, \w*load_ts", plan)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.dedupe import keep_last
+from touchline.operators.dedupe import MAX_SLOTS, keep_last
 from touchline.operators.joins import lookup
 from touchline.operators.layout import gather
 from touchline.operators.versions import join_abutting, to_versions, to_versions_by_period
@@ -28,8 +28,15 @@ def squad_memberships(feeds: Feeds) -> DataFrame:
         .distinct()
         .withColumn("next_roll_call", next_of_club)
     )
-    listed = PLAYERS.observations(feeds.entries(PLAYERS.entries))
-    listed = lookup(listed, roll_calls, ["club_id", "load_ts"])
+    # While loads are few, a club's roll calls are looked up together. A player's listings then stay
+    # side by side in the shuffles, where their repeats compress away.
+    loads = feeds.loads(PLAYER_DETAILS)
+    keys = ["club_id"] if len(loads) <= MAX_SLOTS else ["club_id", "load_ts"]
+    following = F.map_from_entries(F.collect_list(F.struct("load_ts", "next_roll_call")))
+    calendars = roll_calls.dropna().groupBy(*keys).agg(following.alias("following"))
+    listed = PLAYERS.observations(feeds.entries(PLAYERS.entries), moments=loads)
+    next_roll_call = F.try_element_at("following", "load_ts")
+    listed = lookup(listed, calendars, keys).withColumn("next_roll_call", next_roll_call)
 
     # A departure is one more observation: at the club's next roll call, the player was not there.
     next_listing = F.lead("load_ts").over(Window.partitionBy("player_id").orderBy("load_ts"))
