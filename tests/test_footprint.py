@@ -152,3 +152,7 @@ def test_the_listings_of_a_player_are_not_dealt_out_by_load(spark, awkward_root,
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = all_jobs()[name](spark, awkward_root)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\((player_id|_lookup_club_id)#\w+, \w*load_ts", plan)
+
+
+def test_compaction_shuffles_no_hashes(shuffles):
+    assert with_hashes(shuffles("dim_players_compaction")) == []

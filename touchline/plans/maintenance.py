@@ -12,6 +12,7 @@ from touchline.plans import silver
 from touchline.plans.dimensions import PLAYERS
 from touchline.plans.run import Run
 from touchline.scratch import materialize
+from touchline.session import small_splits
 from touchline.sources.tables import SnapshotTable
 
 
@@ -45,14 +46,16 @@ def dim_players_compaction(
     table = PLAYERS.table(run.warehouse)
     if not table.exists():
         loads = run.loads(PLAYERS.feed)
-        versions = assign_keys(PLAYERS.rows(run.feeds), PLAYERS.surrogate_key)
+        versions = PLAYERS.derive(PLAYERS.feed_source(run.feeds, run.source_label), loads)
+        with small_splits(spark):
+            keyed = assign_keys(versions.drop(*PLAYERS.derived), PLAYERS.surrogate_key)
         table.replace(
-            conform(versions, PLAYERS.schema),
+            conform(keyed.withColumns(PLAYERS.derived), PLAYERS.schema),
             split_by=F.unix_micros("valid_from"),
             loads=loads,
             clock=max(loads, default=None),
         )
-    compact(table, ["player_id"], max_files)
+    compact(table, ["player_id"], max_files, PLAYERS.derived)
     PLAYERS.publish(run.warehouse)
     return with_file_numbers(table.read(), "player_id").select(
         "player_id", "club_id", "valid_from", "valid_to", "is_current", "record_hash", "file_no"
