@@ -122,7 +122,7 @@ def test_corrections_shuffle_no_hashes(shuffles):
     assert with_hashes(shuffles("player_corrections_merge")) == []
 
 
-@pytest.mark.parametrize("summary", [json_shapes.flat_rows])
+@pytest.mark.parametrize("summary", [json_shapes.flat_rows, json_shapes.path_kinds])
 def test_a_batch_of_json_lines_is_never_held_whole_as_objects(monkeypatch, summary):
     line = json.dumps({f"field_{number}": "x" * 50 for number in range(40)})
     lines = pa.array([line] * 2000)
