@@ -156,3 +156,7 @@ def test_the_listings_of_a_player_are_not_dealt_out_by_load(spark, awkward_root,
 
 def test_compaction_shuffles_no_hashes(shuffles):
     assert with_hashes(shuffles("dim_players_compaction")) == []
+
+
+def test_a_manual_insert_shuffles_no_derived_hashes(shuffles):
+    assert with_hashes(shuffles("dim_players_manual_insert")) == []
