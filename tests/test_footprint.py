@@ -160,3 +160,7 @@ def test_compaction_shuffles_no_hashes(shuffles):
 
 def test_a_manual_insert_shuffles_no_derived_hashes(shuffles):
     assert with_hashes(shuffles("dim_players_manual_insert")) == []
+
+
+def test_the_scorer_stream_shuffles_no_hashes(shuffles):
+    assert with_hashes(shuffles("stream_fact_top_scorers")) == []
