@@ -170,3 +170,7 @@ def test_the_entries_of_a_history_are_shuffled_once(shuffles):
     moved = shuffles("gold_dim_players")
     keyless = [own for own in moved if "player_sk" not in own and "club_name" not in own]
     assert len(keyless) == 1 and with_hashes(moved) == []
+
+
+def test_cutting_overlaps_shuffles_no_hashes(shuffles):
+    assert with_hashes(shuffles("fact_top_scorers_as_of")) == []

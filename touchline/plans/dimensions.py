@@ -323,7 +323,10 @@ class History(Dimension):
         second the newest counts.
         """
         rows = super().rows(feeds, warehouse_root)
-        return without_overlaps(rows, self.key, self.surrogate_key) if warehouse_root else rows
+        if not warehouse_root:
+            return rows
+        cut = without_overlaps(without_derived(rows, self.derived), self.key, self.surrogate_key)
+        return with_derived(cut, self.derived)
 
     def rows_of(self, feeds: Feeds, warehouse_root: str | None, wanted: DataFrame) -> DataFrame:
         """Return the versions of the people whose keys are in ``wanted``, and build no others."""
