@@ -147,7 +147,9 @@ def test_history_by_fetch_time_takes_one_shuffle(shuffles):
     assert len(shuffles("dim_players_by_fetch_time")) == 1
 
 
-@pytest.mark.parametrize("name", ["dim_players_with_departures", "squad_profile"])
+@pytest.mark.parametrize(
+    "name", ["dim_players_with_departures", "squad_profile", "player_manager_overlap"]
+)
 def test_the_listings_of_a_player_are_not_dealt_out_by_load(spark, awkward_root, settings, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = all_jobs()[name](spark, awkward_root)._jdf.queryExecution().executedPlan().toString()
