@@ -176,3 +176,8 @@ def test_the_entries_of_a_history_are_shuffled_once(shuffles):
 
 def test_cutting_overlaps_shuffles_no_hashes(shuffles):
     assert with_hashes(shuffles("fact_top_scorers_as_of")) == []
+
+
+def test_the_player_stream_sorts_entries_only_after_sharing_them_out(shuffles):
+    moved = shuffles("stream_dim_players_history")
+    assert any("inner_no" in own and "club_name" not in own for own in moved)

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from touchline.concurrency import run_together
 from touchline.operators.dedupe import keep_last
+from touchline.operators.layout import gather
 from touchline.operators.merge import conform
 from touchline.operators.surrogate_keys import assign_keys, highest_key
 from touchline.plans import silver
 from touchline.plans.dimensions import CLUBS, PLAYERS, Dimension
 from touchline.plans.run import SOURCE_LABEL
-from touchline.sources.feeds import FETCH_ORDER, LOAD_ORDER, spread_documents
+from touchline.session import small_splits
+from touchline.sources.feeds import FETCH_ORDER, LOAD_ORDER
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.runner import DEFAULT_OPTIONS, StreamOptions
 
@@ -61,21 +63,23 @@ def stream_dim_players_history(
     last_per_load = partial(keep_last, keys=[key, "load_ts"], order=FETCH_ORDER)
 
     def restate(entries: DataFrame) -> None:
-        last = people.last_entries(entries, "load_ts")
+        last = people.last_entries(gather(entries.dropna(subset=key), [key]), "load_ts")
         listings.upsert(last.select(key, *people.attributes, *LOAD_ORDER), last_per_load)
         touched = listings.read_last_write().select(key) if history.exists() else None
-        versions = PLAYERS.versions(listings.read(touched))
+        versions = PLAYERS.versions(gather(listings.read(touched), [key])).drop(*PLAYERS.derived)
         if history.exists():
             known = history.read(touched).select(key, "valid_from", surrogate_key)
             versions = versions.join(known, [key, "valid_from"], "left")
         given = history.notes().get("highest_key", 0)
-        keyed = conform(assign_keys(versions, surrogate_key, after=given), PLAYERS.schema)
+        keyed = assign_keys(versions, surrogate_key, after=given)
+        keyed = conform(keyed.withColumns(PLAYERS.derived), PLAYERS.schema)
         history.replace_keys(keyed, highest_key=max(given, highest_key(keyed, surrogate_key)))
 
     def absorb(documents: DataFrame, batch_id: int) -> None:
-        entries = view.of(spread_documents(documents))
+        entries = view.of(documents)
         set_aside = partial(_set_aside, warehouse, PLAYERS, entries, batch_id)
-        run_together(spark, [partial(restate, entries), set_aside])
+        with small_splits(documents.sparkSession):
+            run_together(spark, [partial(restate, entries), set_aside])
 
     documents = options.documents(spark, input_root, view.feed, view.paths)
     options.run(documents, warehouse, PLAYERS.name, absorb)
