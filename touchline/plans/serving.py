@@ -10,13 +10,15 @@ from touchline.operators.joins import lookup
 from touchline.plans import loading
 from touchline.plans.dimensions import DIMENSIONS
 from touchline.plans.facts import FACTS
+from touchline.session import small_splits
 from touchline.sources.feeds import Feeds
 from touchline.sources.warehouse import Warehouse
 
 
 def publish(warehouse: Warehouse) -> None:
     """Copy each dimension to its gold folder, unless that is up to date."""
-    run_together(warehouse.spark, [partial(table.publish, warehouse) for table in DIMENSIONS])
+    with small_splits(warehouse.spark):
+        run_together(warehouse.spark, [partial(table.publish, warehouse) for table in DIMENSIONS])
 
 
 def serve(warehouse: Warehouse, database: str) -> None:
@@ -46,18 +48,32 @@ def club_overview(spark: SparkSession, database: str) -> DataFrame:
         .groupBy("club_id")
         .agg(F.count("*").alias("standing_rows"), F.max("points").alias("best_points"))
     )
-    versions = table("dim_players").select("player_sk", "valid_from", "player_name")
+    # A name is fetched only for the version that leads a club. Ties between players are settled
+    # first, and leave just the few versions of one player.
+    goals = F.collect_set(F.when(F.isnotnull("goals"), F.struct("goals", "player_sk")))
     tallies = (
         table("fact_top_scorers")
-        .groupBy("club_id", "player_id", "player_sk")
-        .agg(F.max("goals").alias("goals"))
+        .groupBy("club_id", "player_id")
+        .agg(F.max("goals").alias("goals"), goals.alias("tallies"))
     )
-    merit = F.struct("goals", F.bitwise_not("player_id"), "valid_from", "player_id", "player_name")
+    best = F.filter("tallies", lambda tally: tally.goals == F.col("goals"))["player_sk"]
+    lead = F.struct("goals", F.bitwise_not("player_id"), "player_id", best.alias("keys"))
+    leaders = (
+        tallies.groupBy("club_id")
+        .agg(
+            F.count("player_id").alias("scorers"),
+            F.max(F.when(F.isnotnull("goals"), lead)).alias("lead"),
+        )
+        .withColumn("player_sk", F.explode_outer("lead.keys"))
+        .select("club_id", "scorers", "lead.goals", "lead.player_id", "player_sk")
+    )
+    versions = table("dim_players").select("player_sk", "valid_from", "player_name")
+    merit = F.struct("goals", "valid_from", "player_id", "player_name")
     scorers = (
-        lookup(tallies, versions, ["player_sk"])
+        lookup(leaders, versions, ["player_sk"])
         .groupBy("club_id")
         .agg(
-            F.count_distinct("player_id").alias("scorers"),
+            F.max("scorers").alias("scorers"),
             F.max(F.when(F.isnotnull("goals"), merit)).alias("top"),
         )
     )

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.times import instants
 from touchline.operators.dedupe import MAX_SLOTS, keep_last
 from touchline.operators.joins import lookup
 from touchline.operators.layout import gather
 from touchline.operators.versions import join_abutting, to_versions, to_versions_by_period
 from touchline.plans.run import SOURCE_LABEL
-from touchline.plans.silver import CLUB_ENTRIES, MANAGERS, PLAYERS, clean_club_entries
+from touchline.plans.silver import CLUB_ENTRIES, MANAGERS, PLAYERS, People, clean_club_entries
+from touchline.scratch import materialize
+from touchline.session import small_splits
 from touchline.sources.feeds import FETCH_ORDER, LOAD_ORDER, Entries, Feeds
 from touchline.sources.schemas import PLAYER_DETAILS
 
@@ -16,10 +19,15 @@ _CLUB_TRACKED = ("football_club", "club_abbreviation", "venue", "club_website")
 _SQUADS = Entries(
     PLAYER_DETAILS, "teams[]", {"club_id": "teams[].id", "squad": "teams[].squad[].id"}
 )
+# The most loads among which every listing looks for the one after its own.
+_MAX_SEARCHED_LOADS = 1000
 
 
-def squad_memberships(feeds: Feeds) -> DataFrame:
-    """Return player versions that also end when the club lists a squad without the player."""
+def squad_memberships(feeds: Feeds, players: People = PLAYERS) -> DataFrame:
+    """Return player versions that also end when the club lists a squad without the player.
+
+    ``players`` can be narrowed to the attributes that matter, which must include ``club_id``.
+    """
     next_of_club = F.lead("load_ts").over(Window.partitionBy("club_id").orderBy("load_ts"))
     roll_calls = (
         feeds.entries(_SQUADS)
@@ -28,31 +36,58 @@ def squad_memberships(feeds: Feeds) -> DataFrame:
         .distinct()
         .withColumn("next_roll_call", next_of_club)
     )
-    # While loads are few, a club's roll calls are looked up together. A player's listings then stay
-    # side by side in the shuffles, where their repeats compress away.
+    # While loads are few, a club's roll calls are looked up together.
     loads = feeds.loads(PLAYER_DETAILS)
     keys = ["club_id"] if len(loads) <= MAX_SLOTS else ["club_id", "load_ts"]
     following = F.map_from_entries(F.collect_list(F.struct("load_ts", "next_roll_call")))
     calendars = roll_calls.dropna().groupBy(*keys).agg(following.alias("following"))
-    listed = PLAYERS.observations(feeds.entries(PLAYERS.entries), moments=loads)
-    next_roll_call = F.try_element_at("following", "load_ts")
-    listed = lookup(listed, calendars, keys).withColumn("next_roll_call", next_roll_call)
+    with small_splits(feeds.spark):
+        stints = materialize(_stints(feeds, players, loads))
 
     # A departure is one more observation: at the club's next roll call, the player was not there.
-    next_listing = F.lead("load_ts").over(Window.partitionBy("player_id").orderBy("load_ts"))
-    missed = F.coalesce(F.col("next_roll_call") < next_listing, F.lit(True))
-    moments = F.array("load_ts", F.when(missed, F.col("next_roll_call")))
-    observed = (
-        listed.withColumn("moments", moments)
-        .select("player_id", *PLAYERS.attributes, F.posexplode("moments").alias("gone", "moment"))
-        .dropna(subset="moment")
+    ends = stints.where("absent_next").select("player_id", "club_id", "load_ts", "next_listing")
+    departures = (
+        lookup(ends, calendars, keys, "inner")
+        .withColumn("moment", F.try_element_at("following", "load_ts"))
+        .where(F.coalesce(F.col("moment") < F.col("next_listing"), F.isnotnull("moment")))
+        .select("player_id", "moment", F.lit(1).alias("gone"))
     )
-    versions = to_versions(observed, ["player_id"], [*PLAYERS.attributes, "gone"], at="moment")
+    arrivals = stints.select("player_id", *players.attributes, "moment", F.lit(0).alias("gone"))
+    observed = arrivals.unionByName(departures, allowMissingColumns=True)
+    versions = to_versions(observed, ["player_id"], [*players.attributes, "gone"], at="moment")
     gone_next = F.lead("gone").over(Window.partitionBy("player_id").orderBy("valid_from"))
     reason = F.when(gone_next == 1, "departed").when(gone_next == 0, "changed")
     return versions.withColumn("close_reason", reason).where("gone = 0").drop("gone")
 
 
+def _stints(feeds: Feeds, players: People, loads: list[int]) -> DataFrame:
+    """Fuse a player's equal listings in consecutive loads, between which no departure can lie.
+
+    A stint runs from the listing at ``moment`` to that at ``load_ts``. ``absent_next`` says that
+    the load after it may lack the player. Among very many loads, each listing stays on its own.
+    """
+    listed = players.observations(feeds.entries(players.entries), moments=loads)
+    career = Window.partitionBy("player_id").orderBy("load_ts")
+    whole_career = career.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    next_listing, absent_next = F.lead("load_ts").over(career), F.lit(True)
+    if len(loads) <= _MAX_SEARCHED_LOADS:
+        place = F.array_position(instants(loads), F.col("load_ts")).cast("int")
+        absent_next = ~next_listing.eqNullSafe(F.get(instants(loads), place))
+    values = F.struct(*players.attributes)
+    marked = listed.dropna(subset="load_ts").withColumns(
+        {
+            "first_listing": F.min("load_ts").over(whole_career),
+            "next_listing": next_listing,
+            "absent_next": absent_next,
+            "changes_next": ~values.eqNullSafe(F.lead(values).over(career)),
+        }
+    )
+    start = F.coalesce(F.lag("next_listing").over(career), "first_listing").alias("moment")
+    return marked.where("absent_next OR changes_next").select(
+        "player_id", *players.attributes, start, "load_ts", "next_listing", "absent_next"
+    )
+
+
 def club_listings(feeds: Feeds, *extra: str) -> DataFrame:
     """Return each club's ``manager_id``, possibly null, at every load that lists the club."""
     view = MANAGERS.entries.only("club_id", "manager_id", *extra)
@@ -109,7 +144,8 @@ def manager_spells(spark: SparkSession, input_root: str) -> DataFrame:
 def player_manager_overlap(spark: SparkSession, input_root: str) -> DataFrame:
     """Find the longest periods that each player spent at a club under one manager."""
     feeds = Feeds(spark, input_root)
-    stays = squad_memberships(feeds).select("player_id", "club_id", "valid_from", "valid_to")
+    memberships = squad_memberships(feeds, PLAYERS.only("club_id"))
+    stays = memberships.select("player_id", "club_id", "valid_from", "valid_to")
     start, end = F.greatest("valid_from", "spell_start"), F.least("valid_to", "spell_end")
     shared = lookup(stays, spells(feeds), ["club_id"], "inner", end.isNull() | (start < end))
     pair = ["player_id", "manager_id", "club_id"]

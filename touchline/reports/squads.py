@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import instants, utc_date
 from touchline.operators.graph import nearest_sources
+from touchline.operators.layout import gather
 from touchline.plans.silver import PLAYERS, SCORER_ENTRIES
 from touchline.plans.timelines import squad_memberships
-from touchline.scratch import materialize_all
+from touchline.scratch import materialize, materialize_all
+from touchline.session import small_splits
 from touchline.sources.feeds import Feeds
 
 DAYS_PER_YEAR = 365.25
 
+# The most squad members, over all loads, that a task should sort, and the versions worth a task.
+_TASK_MEMBERS, _MIN_TASK_VERSIONS = 4_000_000, 1000
+
 
 def squad_profile(spark: SparkSession, input_root: str) -> DataFrame:
     """Describe every club's squad as it stood at each load: size, nationalities, newcomers, ages.
@@ -29,17 +34,27 @@ def squad_profile(spark: SparkSession, input_root: str) -> DataFrame:
     carried_over = F.equal_null(F.lag("valid_to").over(career), "valid_from") & F.equal_null(
         F.lag("club_id").over(career), "club_id"
     )
-    members = (
-        squad_memberships(feeds)
-        .withColumn("joined_at", F.when(~carried_over, F.col("valid_from")))
-        .dropna(subset="club_id")
-        .withColumn("load_ts", F.explode(F.slice(loads, first, beyond - first)))
+    versions = squad_memberships(feeds).select(
+        "club_id",
+        "player_nationality",
+        "date_of_birth",
+        "valid_from",
+        "valid_to",
+        (F.col("position") == "goalkeeper").alias("keeper"),
+        F.when(~carried_over, F.col("valid_from")).alias("joined_at"),
+    )
+    with small_splits(spark):
+        versions = materialize(versions.dropna(subset="club_id"))
+    # A club's versions meet before they are repeated for each load, and are not shuffled after.
+    task_versions = _TASK_MEMBERS // max(1, len(load_times))
+    members = gather(versions, ["club_id"], max(task_versions, _MIN_TASK_VERSIONS)).withColumn(
+        "load_ts", F.explode(F.slice(loads, first, beyond - first))
     )
     age = F.datediff(utc_date("load_ts"), "date_of_birth")
     return members.groupBy("load_ts", "club_id").agg(
         F.count("*").alias("players"),
-        F.count_if(F.col("position") == "goalkeeper").alias("goalkeepers"),
-        F.count_distinct("player_nationality").alias("nationalities"),
+        F.count_if("keeper").alias("goalkeepers"),
+        F.size(F.collect_set("player_nationality")).cast("bigint").alias("nationalities"),
         F.count_if(F.col("joined_at") == F.col("load_ts")).alias("newcomers"),
         (F.avg(age) / DAYS_PER_YEAR).alias("mean_age"),
         (F.median(age) / DAYS_PER_YEAR).alias("median_age"),

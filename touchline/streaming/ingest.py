@@ -14,6 +14,7 @@ from touchline.plans import bronze, silver
 from touchline.plans.dimensions import PLAYERS
 from touchline.plans.run import Run
 from touchline.scratch import materialize
+from touchline.session import small_splits
 from touchline.sources.feeds import LIST_POSITION, load_times
 from touchline.sources.landing import as_documents, parse_lines, unusable_lines, without_usable_text
 from touchline.sources.schemas import FEEDS, PLAYER_DETAILS, SIDE_INPUTS
@@ -59,7 +60,8 @@ def stream_fact_top_scorers(
     run = Run.of_all_loads(spark, input_root, warehouse_root)
     PLAYERS.merge(run)
     current = PLAYERS.current(run.feeds, run.warehouse.root, "player_sk", "valid_from")
-    players = materialize(current.withColumnRenamed("valid_from", "player_valid_from"))
+    with small_splits(spark):
+        players = materialize(current.withColumnRenamed("valid_from", "player_valid_from"))
     facts = run.warehouse.appended("live", "fact_top_scorers")
     rejects = run.warehouse.appended("rejects", "live_fact_top_scorers")
     columns = ("doc_id", "load_ts", "player_sk", "player_id", "club_id", *silver.SCORER_COUNTERS)
@@ -71,9 +73,12 @@ def stream_fact_top_scorers(
         new = _unseen(silver.clean_scorers(scorers), ["doc_id"], [facts, rejects], batch_id)
         linked = lookup(new, players, ["player_id"]).select(*columns, "player_valid_from")
         linked = materialize(linked)
-        facts.append_batch(linked.dropna(subset="player_sk"), batch_id)
-        # The rest is judged by what was stored: a replayed batch may meet a newer dimension.
-        rest = linked.join(facts.read_last_write(), ["doc_id", "player_id"], "left_anti")
+        if batch_id > facts.notes().get("batch_id", -1):
+            facts.append_batch(linked.dropna(subset="player_sk"), batch_id)
+            rest = linked.where(F.isnull("player_sk"))
+        else:
+            # The rest is judged by what was stored: a replayed batch may meet a newer dimension.
+            rest = linked.join(facts.read_last_write(), ["doc_id", "player_id"], "left_anti")
         rejects.append_batch(rest.drop("player_sk", "player_valid_from"), batch_id)
 
     view = silver.SCORER_ENTRIES

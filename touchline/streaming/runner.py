@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.scratch import scratch_scope
+from touchline.session import small_splits
 from touchline.sources.feeds import document_schema
 from touchline.sources.filesystem import escape_glob
 from touchline.sources.schemas import Feed
@@ -68,7 +69,9 @@ class StreamOptions:
             writer = writer.trigger(processingTime=self.poll_interval)
         else:
             writer = writer.trigger(availableNow=True)
-        query = writer.start()
+        # A stream keeps the settings that it was started with.
+        with small_splits(warehouse.spark):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
