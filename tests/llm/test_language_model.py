@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.prose import Prose, words_of
 from touchline.llm import attention, language_model
+from touchline.llm.adam import Adam, FusedAdam
 from touchline.llm.attention import Attention
 from touchline.llm.language_model import LanguageModel, _Alphabet
 from touchline.llm.subwords import SubwordEncoder, read_vocabulary
@@ -77,6 +78,43 @@ def test_a_gradient_step_exponentiates_all_classes_together(monkeypatch):
     assert len(calls) == 3
 
 
+def test_a_gradient_step_takes_fewer_products_than_there_are_classes(monkeypatch):
+    calls, matmul = [], np.matmul
+    model = Attention.untrained(np.arange(4096.0, 0, -1), 16, 16)
+    windows, used, _ = model.windows(np.arange(4096), np.array([4096]), 0)
+    monkeypatch.setattr(np, "matmul", lambda *arrays: calls.append(1) or matmul(*arrays))
+    model.gradient(windows, used)
+    assert len(calls) < len(model.weights["class"])
+
+
+@pytest.mark.parametrize("symbols, dimensions, length", [(2, 1, 1), (17, 3, 2), (70, 5, 200)])
+def test_padded_classes_keep_the_distribution_and_its_gradient(symbols, dimensions, length):
+    random = np.random.default_rng(2)
+    shapes = Attention.untrained(np.arange(symbols, 0.0, -1), dimensions, 3).weights
+    model = Attention({n: random.normal(0, 0.5, w.shape) for n, w in shapes.items()}, 3)
+    endings = np.column_stack((np.ones((symbols, 6), int), np.arange(symbols)))
+    assert model.chances(endings)[:, -1].sum() == pytest.approx(1)
+    text, counts = random.integers(symbols, size=length, dtype=np.uint8), np.array([length])
+    windows, used, _ = model.windows(text, counts, 0)
+    for name, slope in model.gradient(windows, used).items():
+        before = model.log_probabilities(text, counts, 0).sum()
+        nudge = random.normal(size=slope.shape) * 1e-7
+        model.weights[name] += nudge
+        change = (before - model.log_probabilities(text, counts, 0).sum()) / used.sum()
+        assert change == pytest.approx((slope * nudge).sum(), rel=1e-3), name
+
+
+def test_the_fused_optimizer_takes_the_same_steps(model):
+    random, separate = np.random.default_rng(3), {n: w.copy() for n, w in model.weights.items()}
+    optimizers = Adam(separate), FusedAdam(model.weights)
+    for scale in (1e-8, 0, 1, 1e-3, 0, 5):
+        gradients = {name: random.normal(0, scale, w.shape) for name, w in separate.items()}
+        for optimizer in optimizers:
+            optimizer.step(gradients, 0.02)
+    for name, values in separate.items():
+        assert model.weights[name] == pytest.approx(values, rel=1e-9)
+
+
 def test_the_model_learns_word_order_from_training_rows_only(documents, vocabulary):
     prose = Prose(16)
     phrases = [

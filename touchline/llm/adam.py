@@ -21,3 +21,38 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
             self._weights[name] -= unbiased * mean / (np.sqrt(square) + 1e-8)
+
+
+class FusedAdam:
+    """Takes the steps of ``Adam`` on one vector, for models whose arrays are many and small.
+
+    The arrays in ``weights`` are replaced by views of that vector.
+    """
+
+    def __init__(self, weights: Weights):
+        self._vector, self._steps = np.concatenate([w.ravel() for w in weights.values()]), 0
+        self._sum, self._squares, self._work = (np.zeros_like(self._vector) for _ in range(3))
+        self._gradients = views_of(self._work, weights)
+        weights.update(views_of(self._vector, weights))
+
+    def step(self, gradients: Weights, rate: float) -> None:
+        """The moments are kept as decaying sums, 10 and 100 times the means. That cancels out."""
+        self._steps += 1
+        for name, view in self._gradients.items():
+            view[...] = gradients[name]
+        work = self._work
+        self._sum *= 0.9
+        self._sum += work
+        self._squares *= 0.99
+        self._squares += np.square(work, work)
+        np.sqrt(self._squares, work)
+        work += 1e-7
+        np.divide(self._sum, work, work)
+        work *= rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self._vector -= work
+
+
+def views_of(vector: np.ndarray, like: Weights) -> Weights:
+    """Cut a vector into arrays with the names and shapes of ``like``."""
+    parts = np.split(vector, np.cumsum([values.size for values in like.values()])[:-1])
+    return {name: part.reshape(like[name].shape) for name, part in zip(like, parts)}

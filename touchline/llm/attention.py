@@ -6,10 +6,13 @@ score for each distance. With one head, the key matrix folds into that of the qu
 Symbols are numbered by falling frequency. A symbol's class is the integer square root of its
 number, and the model predicts first the class and then the symbol in it (Goodman, "Classes for Fast
 Maximum Entropy Training", 2001). That is an exact distribution, at a few dozen products per token.
+
+Arrays hold one column per prediction, as NumPy is far quicker along a few long rows than along many
+short ones. A row of ones lets a matrix product add the biases on its way.
 """
 
+import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -17,10 +20,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from touchline.llm.adam import Weights
 from touchline.llm.arrays import list_sums, offsets_of, ranges
 
-# Attention is fastest on as few windows as the cache holds, and the loop over classes on many.
-_WINDOWS_TO_ATTEND, _WINDOWS_TO_PREDICT = 128, 2048
+# About as many windows as the cache holds. With a power of two, all rows would share cache lines.
+_WINDOWS_TO_PREDICT = 239
 # Scores are held within this bound, so that their exponentials need no shifting.
 _SCORE_BOUND = 40.0
+# Powers of two are quicker than those of e, so one factor of each score is scaled by this.
+_BITS = 1 / math.log(2)
 
 
 @dataclass
@@ -30,6 +35,9 @@ class Attention:
     weights: Weights
     stride: int
 
+    def __post_init__(self) -> None:
+        self.layout = _Layout(*self.weights["embedding"].shape, self.stride)
+
     @classmethod
     def untrained(cls, frequencies: np.ndarray, dimensions: int, stride: int) -> "Attention":
         """Start out predicting the given frequencies, which must be positive and falling."""
@@ -70,8 +78,7 @@ class Attention:
 
     def chances(self, windows: np.ndarray) -> np.ndarray:
         """Return the probabilities of the true next symbols, by window and place."""
-        parts = np.split(windows, range(_WINDOWS_TO_ATTEND, len(windows), _WINDOWS_TO_ATTEND))
-        hidden = np.concatenate([_Reading(self, part).hidden for part in parts])
+        hidden = _Reading(self, windows).hidden
         return _Prediction(self, windows, hidden).chances.reshape(-1, self.stride)
 
     def log_probabilities(self, symbols: np.ndarray, counts: np.ndarray, end: int) -> np.ndarray:
@@ -96,149 +103,232 @@ class Attention:
 
 
 class _Reading:
-    """The pass of some windows through the block, to a ``hidden`` vector for each prediction."""
+    """The pass of some windows through the block, to ``hidden`` vectors below a row of ones."""
 
     def __init__(self, model: Attention, windows: np.ndarray):
         self.weights = weights = model.weights
         self.stride = stride = model.stride
-        self.inputs = windows[:, :-1]
-        self.context = weights["embedding"].take(self.inputs, axis=0)
-        self.keys = _turned(self.context)
-        self.own = _flat(self.context[:, stride:])
-        self.queries = self._by_window(self.own @ weights["query"])
-        self.distances = np.arange(stride, 2 * stride)[:, None] - np.arange(2 * stride)
-        self.attention = _exp(self.queries @ self.keys)
-        self.attention *= np.exp(weights["distance"])[self.distances] * (self.distances >= 0)
-        self.attention /= self._sums(_flat(self.attention))
-        self.gathered = _flat(self.attention @ self.context)
-        self.mixed = self.gathered @ weights["value"]
-        self.mixed += self.own
-        self.expanded = self.mixed @ weights["expand"]
-        self.hidden = self.expanded.clip(0, np.inf, out=self.expanded) @ weights["contract"]
-        self.hidden += self.mixed
+        self.layout = layout = model.layout
+        embedding, size = weights["embedding"], len(weights["query"])
+        self.inputs = inputs = windows[:, :-1].astype(np.intp)
+        self.context = embedding.take(inputs, axis=0)
+        self.own = self.context[:, stride:].reshape(-1, size)
+        self.mixed = self.own.T.copy()
+        self.hidden = np.empty((size + 1, len(self.own)), embedding.dtype)
+        self.hidden[0], spare = 1, self.hidden[1:]
+        queries = np.matmul(weights["query"].T * _BITS, self.mixed, spare)
+        self.odds = _exp(self.context @ self._by_window(queries))
+        self.odds *= np.exp(weights["distance"]).take(layout.distances) * layout.visible
+        self.scales = 1 / (np.ones(2 * stride, embedding.dtype) @ self.odds).ravel()
+        self.gathered = self._gather(self.odds, np.empty_like(spare))
+        self.gathered *= self.scales
+        self.mixed += np.matmul(weights["value"].T, self.gathered, spare)
+        self.expanded = weights["expand"].T @ self.mixed
+        self.expanded.clip(0, np.inf, out=self.expanded)
+        np.matmul(weights["contract"].T, self.expanded, spare)
+        spare += self.mixed
 
     def backward(self, by_hidden: np.ndarray, by: Weights) -> None:
-        weights = self.weights
-        by["contract"] = self.expanded.T @ by_hidden
-        by_expanded = by_hidden @ _turned(weights["contract"])
-        by_expanded *= self.expanded > 0
-        by["expand"] = self.mixed.T @ by_expanded
-        by_mixed = by_expanded @ _turned(weights["expand"])
+        """Each result overwrites an array that is done with, so that the step stays in cache."""
+        weights, shape = self.weights, (-1, self.stride, len(by_hidden))
+        by["contract"] = self.expanded @ by_hidden.T
+        active = self.expanded > 0
+        by_expanded = np.matmul(weights["contract"], by_hidden, self.expanded)
+        by_expanded *= active
+        by["expand"] = self.mixed @ by_expanded.T
+        by_mixed = np.matmul(weights["expand"], by_expanded, self.mixed)
         by_mixed += by_hidden
-        by["value"] = self.gathered.T @ by_mixed
-        by_gathered = self._by_window(by_mixed @ _turned(weights["value"]))
-        by_score = by_gathered @ self.keys
-        by_score -= self._sums(_flat(by_gathered) * self.gathered)
-        by_score *= self.attention
-        by["distance"] = np.zeros_like(weights["distance"])
-        np.add.at(by["distance"], self.distances.ravel(), by_score.sum(axis=0).ravel())
-        by_query = _flat(by_score @ self.context)
-        by["query"] = self.own.T @ by_query
-
-        by_context = self.attention.mT @ by_gathered
-        by_context += by_score.mT @ self.queries
-        by_mixed += by_query @ _turned(weights["query"])
-        by_context[:, self.stride :] += self._by_window(by_mixed)
-        by["embedding"] = table = np.zeros_like(weights["embedding"], order="C")
-        cells = np.arange(table.size).reshape(table.shape).take(self.inputs, axis=0)
-        np.add.at(table.ravel(), cells.ravel(), by_context.ravel())
-
-    def _by_window(self, rows: np.ndarray) -> np.ndarray:
-        return rows.reshape(-1, self.stride, rows.shape[1])
-
-    def _sums(self, rows: np.ndarray) -> np.ndarray:
-        return self._by_window(rows @ np.ones((rows.shape[1], 1), rows.dtype))
+        by["value"] = self.gathered @ by_mixed.T
+
+        by_gathered = np.matmul(weights["value"], by_mixed, by_hidden)
+        by_gathered *= self.scales
+        by_score = self.context @ self._by_window(by_gathered)
+        self.gathered *= by_gathered
+        expected = np.ones(len(by_mixed), by_mixed.dtype) @ self.gathered
+        by_score -= expected.reshape(-1, 1, self.stride).repeat(2 * self.stride, axis=1)
+        by_score *= self.odds
+        by_distance = np.ones(len(by_score), by_score.dtype) @ by_score.reshape(len(by_score), -1)
+        by["distance"] = np.zeros(2 * self.stride, by_score.dtype)
+        np.add.at(by["distance"], self.layout.distances.ravel(), by_distance)
+        by_query = self._gather(by_score, self.gathered)
+        by["query"] = (by_query @ self.own).T
+
+        spare = self.hidden[1:]
+        by_mixed += np.matmul(weights["query"], by_query, spare)
+        rows = spare.reshape(self.own.shape)
+        np.matmul(self.own, weights["query"], rows)
+        by_context = np.matmul(by_score, rows.reshape(shape), self.context)
+        identity = self.layout.identity
+        by_context += self.odds @ np.matmul(by_gathered.T, identity, rows).reshape(shape)
+        by_context[:, self.stride :] += np.matmul(by_mixed.T, identity, rows).reshape(shape)
+        by["embedding"] = self.layout.sums_by_symbol(by_context, self.inputs)
+
+    def _by_window(self, columns: np.ndarray) -> np.ndarray:
+        return columns.reshape(len(columns), -1, self.stride).swapaxes(0, 1)
+
+    def _gather(self, odds: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Give each prediction the weighted sum of the vectors in its window."""
+        np.matmul(self.context.mT, odds, self._by_window(out))
+        return out
 
 
 class _Prediction:
     """The choice of a class and then of a symbol. ``chances`` are those of the true symbols."""
 
     def __init__(self, model: Attention, windows: np.ndarray, hidden: np.ndarray):
-        weights, size = model.weights, len(model.weights["class"])
         targets = windows[:, model.stride + 1 :].ravel()
         classes = _classes(targets)
-        self.of_class = _Choice(weights, "class", hidden, classes, [0, size], [len(classes)])
-
-        self.order = order = np.argsort(classes, kind="stable")
-        self.places = np.empty_like(order)
-        self.places[order] = np.arange(len(order))
-        bounds = np.minimum(np.arange(size + 1) ** 2, len(weights["symbol"])).tolist()
-        counts = np.bincount(classes, minlength=size).tolist()
-        self.of_symbol = _Choice(
-            weights, "symbol", hidden.take(order, 0), targets.take(order), bounds, counts
-        )
+        self.of_class = _ClassChoice(model.weights, hidden, classes)
+        self.of_symbol = _SymbolChoice(model, hidden, classes, targets)
 
     @property
     def chances(self) -> np.ndarray:
-        return self.of_class.chances.astype(np.float64) * self.of_symbol.chances.take(self.places)
+        return self.of_class.chances.astype(np.float64) * self.of_symbol.chances
 
     def backward(self, shares: np.ndarray, by: Weights) -> np.ndarray:
-        by_hidden = self.of_class.backward(shares, by)
-        by_hidden += self.of_symbol.backward(shares.take(self.order), by).take(self.places, 0)
+        by_hidden = self.of_symbol.backward(shares, by)
+        by_hidden += self.of_class.backward(shares, by)
         return by_hidden
 
 
-class _Choice:
-    """For each row, a softmax over the members of its group in an output table.
+class _ClassChoice:
+    """For each prediction, a softmax over all classes."""
+
+    def __init__(self, weights: Weights, hidden: np.ndarray, classes: np.ndarray):
+        self.hidden, self.vectors = hidden, weights["class"]
+        scoring = np.concatenate((weights["class_bias"][:, None], self.vectors), axis=1)
+        self.odds = _exp((scoring * _BITS) @ hidden)
+        self.totals = np.ones(len(scoring), hidden.dtype) @ self.odds
+        self.picked = classes.astype(np.intp) * len(classes) + np.arange(len(classes))
+
+    @property
+    def chances(self) -> np.ndarray:
+        return self.odds.take(self.picked) / self.totals
+
+    def backward(self, shares: np.ndarray, by: Weights) -> np.ndarray:
+        """Use up the odds."""
+        self.odds.ravel()[self.picked] -= self.totals
+        self.odds *= shares / self.totals
+        by_class = self.odds @ self.hidden.T
+        by["class"], by["class_bias"] = by_class[:, 1:], by_class[:, 0]
+        return self.vectors.T @ self.odds
+
+
+class _SymbolChoice:
+    """For each prediction, a softmax over the symbols of its true class.
 
-    The groups lie between the ``bounds`` of the table, and have ``counts`` consecutive rows each.
-    All their odds share one array, so that only the matrix products are done group by group.
+    Classes of like size form a band, in which all get as many ``seats`` for predictions as the
+    fullest needs. One stacked product then serves the whole band. Spare seats count for nothing.
     """
 
-    def __init__(self, weights: Weights, table: str, hidden, picks, bounds: list, counts: list):
-        self.table, self.hidden, self.picks = table, hidden, picks
-        self.vectors, self.priors = weights[table], np.exp(weights[f"{table}_bias"])
-        cells = sum((end - first) * count for (first, end), count in zip(pairwise(bounds), counts))
-        self.odds, self.totals = np.empty(cells, hidden.dtype), np.empty(len(picks), hidden.dtype)
-        self.groups, origins, row, cell = [], [], 0, 0
-        turned = _turned(hidden)
-        for (first, end), count in zip(pairwise(bounds), counts):
-            origins.append(cell - first * count - row)
-            if count:
-                members, rows = slice(first, end), slice(row, row + count)
-                odds = self.odds[cell : cell + (end - first) * count].reshape(-1, count)
-                np.matmul(self.vectors[members], turned[:, rows], odds)
-                self.groups.append((members, rows, odds))
-                row, cell = rows.stop, cell + odds.size
+    def __init__(self, model: Attention, hidden, classes: np.ndarray, targets: np.ndarray):
+        weights = model.weights
+        self.layout = layout = model.layout
+        counts = np.bincount(classes, minlength=len(layout.band))
+        widths = np.maximum.reduceat(counts, layout.firsts)
+        room = widths.take(layout.band)
+        seat_ends, cell_ends = room.cumsum(), (room * layout.height).cumsum()
+        first_seats, order = seat_ends - room, classes.argsort(kind="stable")
+        taken = (first_seats - counts.cumsum() + counts).repeat(counts) + np.arange(len(order))
+        self.seats, self.seated = np.empty_like(order), np.zeros(seat_ends[-1], np.intp)
+        self.seats[order], self.seated[taken] = taken, order
+        origins = (cell_ends - first_seats).take(classes)
+        self.picked = origins - layout.from_end.take(targets) * room.take(classes) + self.seats
+
+        self.hidden = _columns(hidden, self.seated)
+        table = np.zeros((len(layout.rows) + 1, len(hidden)), hidden.dtype)
+        table[:-1, 0], table[:-1, 1:] = weights["symbol_bias"], weights["symbol"]
+        table = table.take(layout.symbols, axis=0)
+        table *= _BITS
+        self.odds, self.bands = np.empty(cell_ends[-1], hidden.dtype), []
+        seat = cell = 0
+        for (rows, real), width in zip(layout.bands, widths.tolist()):
+            if width:
+                size, _, height = real.shape
+                seats = slice(seat, seat + size * width)
+                odds = self.odds[cell : cell + size * height * width].reshape(size, height, width)
+                vectors = table[rows].reshape(size, height, -1)
+                own = self.hidden[:, seats].reshape(-1, size, width).swapaxes(0, 1)
+                np.matmul(vectors, own, odds)
+                self.bands.append((rows, real, vectors, own, odds))
+                seat, cell = seats.stop, cell + odds.size
         _exp(self.odds)
-        for members, rows, odds in self.groups:
-            self.priors[members].dot(odds, self.totals[rows])
-        origin, width = np.array([origins, counts]).repeat(counts, axis=1)
-        self.picked = origin + picks * width + np.arange(len(picks))
+        totals = [(real @ odds).ravel() for _, real, *_, odds in self.bands]
+        self.totals = np.concatenate(totals).take(self.seats)
 
     @property
     def chances(self) -> np.ndarray:
-        return self.odds.take(self.picked) / self.totals * self.priors.take(self.picks)
+        return self.odds.take(self.picked) / self.totals
 
     def backward(self, shares: np.ndarray, by: Weights) -> np.ndarray:
-        """Use up the odds. Priors and totals are applied to the smaller factor of each product."""
-        self.odds[self.picked] -= self.totals / self.priors.take(self.picks)
-        scales, priors = shares / self.totals, self.priors[:, None]
-        scaled = np.column_stack((self.hidden * scales[:, None], scales))
-        weighted = self.vectors * priors
-        by_member = np.zeros((len(priors), scaled.shape[1]), scaled.dtype)
-        by_hidden = np.empty_like(self.hidden)
-        for members, rows, odds in self.groups:
-            odds.dot(scaled[rows], by_member[members])
-            odds.T.dot(weighted[members], by_hidden[rows])
-        by_member *= priors
-        by[self.table], by[f"{self.table}_bias"] = by_member[:, :-1].copy(), by_member[:, -1]
-        by_hidden *= scales[:, None]
+        """Use up the odds. Their totals are applied to the smaller factor of each product."""
+        self.odds[self.picked] -= self.totals
+        scales, by_seat = shares / self.totals, np.zeros(len(self.seated), shares.dtype)
+        by_seat[self.seats] = scales
+        self.hidden *= by_seat
+        by_row = np.zeros((len(self.layout.symbols), len(self.hidden)), shares.dtype)
+        for rows, _, vectors, own, odds in self.bands:
+            np.matmul(odds, own.mT, by_row[rows].reshape(vectors.shape))
+            np.matmul(vectors.mT[:, 1:], odds, own[:, 1:])
+        by_symbol = by_row.take(self.layout.rows, axis=0)
+        by["symbol"], by["symbol_bias"] = by_symbol[:, 1:], by_symbol[:, 0]
+        by_hidden = _columns(self.hidden[1:], self.seats)
+        by_hidden *= scales / _BITS
         return by_hidden
 
 
+class _Layout:
+    """What follows from a model's shape alone.
+
+    In the padded symbol table, all classes of a ``band`` have one ``height``. ``bands`` gives each
+    band's rows and marks the real ones. ``rows`` leads from a symbol to its row, and ``symbols``
+    leads back, for padding to a row of zeros after the last symbol.
+    """
+
+    def __init__(self, size: int, dimensions: int, stride: int):
+        classes = _classes(np.arange(size)).astype(np.intp)
+        members = np.bincount(classes)
+        bit_lengths = np.frexp(np.arange(len(members)))[1]
+        _, self.firsts, self.band = np.unique(bit_lengths, return_index=True, return_inverse=True)
+        heights = np.maximum.reduceat(members, self.firsts)
+        self.height = heights[self.band]
+        starts = offsets_of(self.height)
+        self.rows = starts[classes] + np.arange(size) - classes**2
+        self.from_end = starts[classes + 1] - self.rows
+        self.symbols = np.full(starts[-1], size)
+        self.symbols[self.rows] = np.arange(size)
+        real = (self.symbols < size).astype(np.float32)
+        spans = map(slice, starts[self.firsts].tolist(), starts[[*self.firsts[1:], -1]].tolist())
+        self.bands = [(span, real[span].reshape(-1, 1, own)) for span, own in zip(spans, heights)]
+
+        # By place in a window and by prediction: how far the place lies back.
+        self.distances = np.arange(stride, 2 * stride) - np.arange(2 * stride)[:, None]
+        self.visible = (self.distances >= 0).astype(np.float32)
+        # A product with this turns columns into rows sooner than a copy does.
+        self.identity = np.identity(dimensions, np.float32)
+        self._paired = dimensions % 2 == 0
+        self._cells = np.arange(size * dimensions // (1 + self._paired)).reshape(size, -1)
+
+    def sums_by_symbol(self, vectors: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Read as complex numbers, the values of a vector are added two at a time."""
+        unit = np.result_type(vectors, np.complex64) if self._paired else vectors.dtype
+        sums = np.zeros(self._cells.shape, unit)
+        cells = self._cells.take(symbols, axis=0)
+        np.add.at(sums.ravel(), cells.ravel(), vectors.view(unit).ravel())
+        return sums.view(vectors.dtype)
+
+
 def _classes(symbols: np.ndarray) -> np.ndarray:
     return np.sqrt(symbols, dtype=np.float32).astype(np.uint16)
 
 
 def _exp(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_SCORE_BOUND, _SCORE_BOUND, out=scores), out=scores)
-
-
-def _flat(by_window: np.ndarray) -> np.ndarray:
-    return by_window.reshape(-1, by_window.shape[2])
+    """Turn scores, in bits, into odds. Looking for outliers costs less than clipping."""
+    bound = _SCORE_BOUND * _BITS
+    if scores.max() > bound or scores.min() < -bound:
+        scores.clip(-bound, bound, out=scores)
+    return np.exp2(scores, out=scores)
 
 
-def _turned(matrices: np.ndarray) -> np.ndarray:
-    """Transpose into a copy: small products are far slower with a transposed view on the right."""
-    return np.ascontiguousarray(matrices.mT)
+def _columns(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return matrix.take(places, axis=1, mode="wrap")

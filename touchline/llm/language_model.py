@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.adam import Adam
+from touchline.llm.adam import FusedAdam, views_of
 from touchline.llm.arrays import list_sums, mix, offsets_of, ranges
 from touchline.llm.attention import Attention
 from touchline.llm.frames import ids_and_texts, store, with_row_hash
@@ -118,10 +118,16 @@ def _encode(rows: DataFrame, vocabulary: list[bytes]) -> DataFrame:
 
 
 def _unpack(column: pa.Array, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(b"".join(column.to_pylist()), np.min_scalar_type(vocabulary_size))
+    ids = np.frombuffer(_joined(column), np.min_scalar_type(vocabulary_size))
     return ids, pc.binary_length(column).to_numpy().astype(np.int64) // ids.itemsize
 
 
+def _joined(column: pa.Array) -> pa.Buffer:
+    """Return the values of a binary column end to end."""
+    whole = pa.LargeListArray.from_arrays([0, len(column)], column)
+    return pc.binary_join(whole, pa.scalar(b"", column.type))[0].as_buffer()
+
+
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return small_batches(batches, column="subwords")
 
@@ -154,10 +160,11 @@ def _lessons(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches):
             ids, counts = alphabet.read(batch)
-            windows, used, tiles = model.windows(alphabet.symbols.take(ids), counts, alphabet.end)
+            read = alphabet.symbols.astype(_symbol_type(model)).take(ids)
+            windows, used, tiles = model.windows(read, counts, alphabet.end)
             lots = mix(ranges(batch["seed"].to_numpy(), tiles))
             own = lots % rounds == number
-            packed = windows[own].astype(_symbol_type(model))
+            packed = windows.compress(own, axis=0)
             width = pa.binary(packed.itemsize * packed.shape[1])
             symbols = pa.Array.from_buffers(width, len(packed), [None, pa.py_buffer(packed)])
             columns = [mix(lots[own]).view(np.int64), used[own], symbols.cast(pa.binary())]
@@ -177,19 +184,19 @@ def _train_round(
 
     def train(own: pa.Table) -> pa.Table:
         own = own.sort_by("ticket")
-        packed = b"".join(own["symbols"].to_pylist())
-        windows = np.frombuffer(packed, _symbol_type(model)).astype(np.int32).reshape(len(own), -1)
+        packed = _joined(own["symbols"].combine_chunks())
+        windows = np.frombuffer(packed, _symbol_type(model)).reshape(len(own), -1)
         used = own["used"].to_numpy()
         copy = _with_weights(model, _flattened(model))
-        adam, firsts = Adam(copy.weights), range(0, len(windows), _BATCH_WINDOWS)
+        adam, firsts = FusedAdam(copy.weights), range(0, len(windows), _BATCH_WINDOWS)
         for first, done in zip(firsts, np.linspace(*progress, len(firsts), endpoint=False)):
             batch = slice(first, first + _BATCH_WINDOWS)
             adam.step(copy.gradient(windows[batch], used[batch]), _RATE * (1 - float(done)))
         units = np.rint(_flattened(copy) / _WEIGHT_UNIT).astype(np.int64)
         return pa.table(_entries(np.append(units, 1)))
 
-    dealt = lessons.withColumn("copy", F.pmod(F.xxhash64("ticket"), F.lit(copies)))
-    trained = dealt.repartition(4 * copies, "copy").groupBy("copy").applyInArrow(train, _ENTRIES)
+    dealt = lessons.withColumn("copy", F.pmod(F.xxhash64("ticket"), F.lit(copies)).cast("int"))
+    trained = dealt.repartitionById(copies, "copy").groupBy("copy").applyInArrow(train, _ENTRIES)
     sums = _vector_sum(trained, len(_flattened(model)) + 1)
     return _with_weights(model, sums[:-1] / sums[-1] * _WEIGHT_UNIT) if sums[-1] else model
 
@@ -212,9 +219,7 @@ def _flattened(model: Attention) -> np.ndarray:
 
 
 def _with_weights(model: Attention, flattened: np.ndarray) -> Attention:
-    cuts = offsets_of([values.size for values in model.weights.values()])[1:-1]
-    parts = zip(model.weights.items(), np.split(flattened.astype(np.float32), cuts))
-    return Attention({name: new.reshape(old.shape) for (name, old), new in parts}, model.stride)
+    return Attention(views_of(flattened.astype(np.float32), model.weights), model.stride)
 
 
 def _entries(vector: np.ndarray) -> pa.RecordBatch:
