@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.compare import assert_same_rows
+from tests.inputs import document, player, squad, write_inputs
 from touchline import session
 from touchline.jobs import all_jobs
+from touchline.plans.dimensions import PLAYERS
 from touchline.sources.feeds import Feeds
 from touchline.sources.landing import LandedFeeds
 from touchline.sources.schemas import PLAYER_DETAILS, TEAMS
@@ -55,3 +58,14 @@ def test_feeds_know_their_stored_size(spark, tmp_path):
     assert (feeds.size(), feeds.size(TEAMS), feeds.size(PLAYER_DETAILS)) == (20, 20, 0)
     assert LandedFeeds(spark, str(tmp_path)).size(TEAMS) == 30
     assert LandedFeeds(spark, str(tmp_path / "absent")).size() == 0
+
+
+def test_repeated_listings_are_dropped_before_cleaning_and_change_no_version(spark, tmp_path):
+    clubs = [None, None, 1, 1, 1, 2, 1, 1]
+    documents = [document(n, n, teams=[squad(club, player(1))]) for n, club in enumerate(clubs)]
+    feeds = Feeds(spark, write_inputs(tmp_path, raw_player_details=documents))
+    people, loads = PLAYERS.people, feeds.loads()
+    entries = feeds.entries(people.entries)
+    news = people.news(entries, loads).orderBy("load_ts")
+    assert [row.club_id for row in news.collect()] == [None, 1, 2, 1]
+    assert_same_rows(PLAYERS.derive(entries, loads), PLAYERS.versions(people.observations(entries)))

@@ -39,13 +39,15 @@ def aggregate_at(
     keys: Sequence[str],
     at: str,
     moments: Sequence[int],
+    essence: Callable[[Column], Column] | None = None,
     **totals: tuple[Callable[[Column], Column], Column],
 ) -> DataFrame:
     """Group by the keys and the timestamp ``at``. Each of ``totals`` is an aggregate and its input.
 
     ``moments`` must name every value of ``at`` once, or be empty if they are not known. If they are
     few, a key is shuffled as one row with a slot for each. What its moments repeat then compresses
-    away, and a later window over the key needs no further shuffle.
+    away, and a later window over the key needs no further shuffle. With ``essence``, a function of
+    a slot, those few moments are also thinned: one is left out if it repeats the one before.
     """
     if not 0 < len(moments) <= MAX_SLOTS:
         named = (total(value).alias(name) for name, (total, value) in totals.items())
@@ -57,16 +59,35 @@ def aggregate_at(
         return F.when(F.bool_or(then), F.struct(moment.alias(at), *named))
 
     slots = F.array_compact(F.array(*(slot(instant(moment)) for moment in moments)))
-    return rows.groupBy(*keys).agg(F.inline(slots))
+    if not essence:
+        return rows.groupBy(*keys).agg(F.inline(slots))
+
+    def differs(own: Column, place: Column) -> Column:
+        return (place == 0) | ~essence(own).eqNullSafe(essence(F.get("_slots", place - 1)))
+
+    gathered = rows.groupBy(*keys).agg(slots.alias("_slots"))
+    return gathered.select(*keys, F.inline(F.filter("_slots", differs)))
 
 
 def keep_last_at(
-    rows: DataFrame, keys: Sequence[str], at: str, moments: Sequence[int], order: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    moments: Sequence[int],
+    order: Sequence[str],
+    tracked: Sequence[str] = (),
 ) -> DataFrame:
-    """Do as ``keep_last`` does for each key and moment. See ``aggregate_at`` for ``moments``."""
+    """Do as ``keep_last`` does for each key and moment. See ``aggregate_at`` for ``moments``.
+
+    A row that repeats the key's previous one in all ``tracked`` columns may be left out.
+    """
+
+    def essence(slot: Column) -> Column:
+        return F.struct(*(slot["_last"][name].alias(name) for name in tracked))
+
     payload = [name for name in rows.columns if name not in (*keys, at)]
     entry = F.struct(*dict.fromkeys([*order, *payload]))
-    kept = aggregate_at(rows, keys, at, moments, _last=(F.max, entry))
+    kept = aggregate_at(rows, keys, at, moments, essence if tracked else None, _last=(F.max, entry))
     return kept.select(*(f"_last.{name}" if name in payload else name for name in rows.columns))
 
 

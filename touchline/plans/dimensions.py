@@ -307,7 +307,7 @@ class History(Dimension):
             super().store(run, source)
 
     def derive(self, source: DataFrame, loads: Sequence[int] = ()) -> DataFrame:
-        return self.versions(self.people.observations(source, moments=loads))
+        return self.versions(self.people.news(source, loads))
 
     def as_one_load(self, silver_rows: DataFrame, clock: int) -> DataFrame:
         observed = instant(clock).alias("load_ts")

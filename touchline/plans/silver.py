@@ -98,6 +98,16 @@ class People:
         """Say what each person's attributes were at each load, or at each fetch."""
         return self.last_entries(rows, at, moments).select(self.key, *self.attributes, at)
 
+    def news(self, rows: DataFrame, loads: Sequence[int] = ()) -> DataFrame:
+        """Return the ``observations`` by load, possibly without those that repeat the one before.
+
+        Most do, and are then neither cleaned nor sorted. ``loads``, if given, must name all loads.
+        """
+        identified = rows.select(*self.entries.fields, *LOAD_ORDER).dropna(subset=self.key)
+        delivered = [name for name in self.entries.fields if name != self.key]
+        kept = keep_last_at(identified, [self.key], "load_ts", loads, FETCH_ORDER, delivered)
+        return self.clean(kept).select(self.key, *self.attributes, "load_ts")
+
     def stamp(self, versions: DataFrame, source: str) -> DataFrame:
         """Add a version's audit columns. ``ingestion_ts`` is when it was last written."""
         return versions.withColumns(
