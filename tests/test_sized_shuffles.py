@@ -19,6 +19,7 @@ SEVEN_PARTITIONS = 7 * 6 * 2**20
 
 JOBS = [
     "gold_club_overview",
+    "squad_profile",
 ]
 
 

@@ -41,7 +41,7 @@ def squad_memberships(feeds: Feeds, players: People = PLAYERS) -> DataFrame:
     keys = ["club_id"] if len(loads) <= MAX_SLOTS else ["club_id", "load_ts"]
     following = F.map_from_entries(F.collect_list(F.struct("load_ts", "next_roll_call")))
     calendars = roll_calls.dropna().groupBy(*keys).agg(following.alias("following"))
-    with small_splits(feeds.spark):
+    with small_splits(feeds.spark, feeds.size(PLAYER_DETAILS)):
         stints = materialize(_stints(feeds, players, loads))
 
     # A departure is one more observation: at the club's next roll call, the player was not there.

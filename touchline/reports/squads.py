@@ -43,7 +43,7 @@ def squad_profile(spark: SparkSession, input_root: str) -> DataFrame:
         (F.col("position") == "goalkeeper").alias("keeper"),
         F.when(~carried_over, F.col("valid_from")).alias("joined_at"),
     )
-    with small_splits(spark):
+    with small_splits(spark, feeds.size(PLAYERS.entries.feed)):
         versions = materialize(versions.dropna(subset="club_id"))
     # A club's versions meet before they are repeated for each load, and are not shuffled after.
     task_versions = _TASK_MEMBERS // max(1, len(load_times))
