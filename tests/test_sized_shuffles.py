@@ -21,6 +21,7 @@ JOBS = [
     "gold_club_overview",
     "squad_profile",
     "gold_fact_league_standing",
+    "dim_players_manual_insert",
 ]
 
 

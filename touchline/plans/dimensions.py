@@ -125,7 +125,7 @@ class Dimension(ABC):
             if source is None:
                 source = self.feed_source(run.feeds, run.source_label)
             arriving = self.derive(source.where(is_among("load_ts", pending)), pending)
-            with small_splits(run.spark):
+            with small_splits(run.spark, run.feeds.size(self.feed)):
                 self.absorb(table, arriving, pending[-1], loads=_loads(table) + pending)
         return table
 
