@@ -22,6 +22,7 @@ JOBS = [
     "squad_profile",
     "gold_fact_league_standing",
     "dim_players_manual_insert",
+    "stream_fact_top_scorers",
 ]
 
 

@@ -60,7 +60,7 @@ def stream_fact_top_scorers(
     run = Run.of_all_loads(spark, input_root, warehouse_root)
     PLAYERS.merge(run)
     current = PLAYERS.current(run.feeds, run.warehouse.root, "player_sk", "valid_from")
-    with small_splits(spark):
+    with small_splits(spark, run.feeds.size(PLAYERS.feed)):
         players = materialize(current.withColumnRenamed("valid_from", "player_valid_from"))
     facts = run.warehouse.appended("live", "fact_top_scorers")
     rejects = run.warehouse.appended("rejects", "live_fact_top_scorers")
@@ -83,7 +83,7 @@ def stream_fact_top_scorers(
 
     view = silver.SCORER_ENTRIES
     entries = view.of(options.documents(spark, input_root, view.feed, view.paths))
-    options.run(entries, run.warehouse, "fact_top_scorers", absorb)
+    options.run(entries, run.warehouse, "fact_top_scorers", absorb, run.feeds.size(view.feed))
     return facts.read()
 
 

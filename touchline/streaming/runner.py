@@ -56,8 +56,12 @@ class StreamOptions:
         warehouse: Warehouse,
         name: str,
         absorb: Callable[[DataFrame, int], None],
+        input_bytes: int = 0,
     ) -> None:
-        """Hand each micro-batch and its id to ``absorb``, going on from the last checkpoint."""
+        """Hand each micro-batch and its id to ``absorb``, going on from the last checkpoint.
+
+        Shuffles get enough partitions for a batch of ``input_bytes``.
+        """
 
         def absorb_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(warehouse.spark):
@@ -70,7 +74,7 @@ class StreamOptions:
         else:
             writer = writer.trigger(availableNow=True)
         # A stream keeps the settings that it was started with.
-        with small_splits(warehouse.spark):
+        with small_splits(warehouse.spark, input_bytes):
             query = writer.start()
         try:
             query.awaitTermination()
