@@ -23,6 +23,7 @@ JOBS = [
     "gold_fact_league_standing",
     "dim_players_manual_insert",
     "stream_fact_top_scorers",
+    "gold_dim_players",
 ]
 
 

@@ -532,7 +532,7 @@ def gold_dim_players(
 
 
 def _build(dimension: Dimension, run: Run) -> DataFrame:
-    with small_splits(run.spark), integer_timestamps(run.spark):
+    with small_splits(run.spark, run.feeds.size(dimension.feed)), integer_timestamps(run.spark):
         dimension.store(run, dimension.feed_source(run.feeds, run.source_label))
         dimension.publish(run.warehouse)
     return dimension.read(run.warehouse)
