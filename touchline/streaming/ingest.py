@@ -83,7 +83,8 @@ def stream_fact_top_scorers(
 
     view = silver.SCORER_ENTRIES
     entries = view.of(options.documents(spark, input_root, view.feed, view.paths))
-    options.run(entries, run.warehouse, "fact_top_scorers", absorb, run.feeds.size(view.feed))
+    with small_splits(spark, run.feeds.size(view.feed)):
+        options.run(entries, run.warehouse, "fact_top_scorers", absorb)
     return facts.read()
 
 
