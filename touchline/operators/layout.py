@@ -98,11 +98,16 @@ def recluster(
     total = sum(file.rows for file in files)
     cores = stored.sparkSession.sparkContext.defaultParallelism
     range_rows = min(task_rows, max(total // cores, _MIN_RANGE_ROWS))
-    cuts, waiting = [], 0
+    cuts, gaps, waiting, highest = [], [], 0, None
     for file in sorted((file for file in files if file.ids), key=lambda file: file.low):
         if waiting >= range_rows and file.low not in cuts[-1:]:
             cuts, waiting = [*cuts, file.low], 0
+        if highest is not None and file.low > highest:
+            gaps.append(file.low)
         waiting += file.rows
+        highest = file.high if highest is None else max(highest, file.high)
+    # A table too small to be cut by its rows keeps the ranges that it is stored in.
+    cuts = cuts or gaps
 
     # Range n begins at the cut before it. Null ids belong to the first.
     reading = [[] for _ in range(len(cuts) + 1)]
