@@ -145,3 +145,20 @@ def test_the_overlap_moves_no_details_of_a_player(writes):
     steps = writes("player_manager_overlap")
     assert not re.search("player_name|nationality", str([step.shuffles for step in steps]))
     assert_parallel(steps)
+
+
+def test_the_overlap_leaves_no_shuffle_to_large_tasks(writes):
+    *stored, result = writes("player_manager_overlap")
+    assert {step.split for step in stored} == {SMALL} and result.shuffles == []
+
+
+def test_more_stints_are_versioned_in_more_tasks(spark, tmp_path, monkeypatch):
+    documents = [
+        document(load, load, teams=[squad(1, *map(player, range(size)))])
+        for load, size in enumerate((400, 300))
+    ]
+    root = write_inputs(tmp_path, raw_player_details=documents)
+    monkeypatch.setattr(timelines, "_TASK_STINTS", 25, raising=False)
+    versions = timelines.squad_memberships(Feeds(spark, root))
+    assert max(size for _, size in versions.groupBy(F.spark_partition_id()).count().collect()) < 50
+    assert_same_rows(versions, defined("dim_players_with_departures", root))

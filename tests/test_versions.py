@@ -110,3 +110,14 @@ def test_of_overlapping_versions_the_newest_counts(frame):
 def test_only_abutting_periods_are_joined(frame):
     periods = frame("id int, start int, end int", [(1, 1, 2), (1, 2, 4), (1, 5, 6), (1, 6, None)])
     assert rows_of(join_abutting(periods, ["id"], "start", "end")) == [(1, 1, 4), (1, 5, None)]
+
+
+def test_periods_are_fused_with_one_sort_and_no_aggregation(frame):
+    chain = [(1, start, start + 1) for start in (0, 1, 2, 3, 6, 7)]
+    others = [(2, 1, 2), (2, 1, 2), (3, 4, None), (None, 1, 2), (None, 2, None)]
+    periods = frame("id int, start int, end int", chain + others)
+    fused = join_abutting(periods, ["id"], "start", "end")
+    plan = fused._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+    expected = [(None, 1, None), (1, 0, 4), (1, 6, 8), (2, 1, 2), (3, 4, None)]
+    assert fused.orderBy("id", "start").collect() == expected

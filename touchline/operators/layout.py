@@ -152,8 +152,13 @@ def gather(rows: DataFrame, keys: Sequence[str], task_rows: int = _TASK_ROWS) ->
     total, most = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     if not total or most > task_rows:
         return rows
+    return share_out(rows, keys, total, task_rows)
+
+
+def share_out(rows: DataFrame, keys: Sequence[str], total: int, task_rows: int) -> DataFrame:
+    """Do as ``gather`` does, for a known ``total`` of rows among which no key is frequent."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores * math.ceil(total / (cores * task_rows)), *keys)
+    return rows.repartition(cores * max(1, math.ceil(total / (cores * task_rows))), *keys)
 
 
 def spread(scan: DataFrame, bytes_per_task: int) -> DataFrame:

@@ -134,15 +134,23 @@ def without_overlaps(versions: DataFrame, key: str, tie_breaker: str) -> DataFra
 
 
 def join_abutting(periods: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Fuse the periods of a key where one ends exactly as the next starts. None may overlap."""
+    """Fuse the periods of a key where one ends exactly as the next starts. None may overlap.
+
+    The last period of each run takes over the start of its first, so a task sorts its rows once
+    and holds no table of runs. Copies of a period count as one.
+    """
     timeline = Window.partitionBy(*keys).orderBy(start)
     after_gap = ~F.equal_null(F.lag(end).over(timeline), start)
+    repeats = F.equal_null(F.lag(start).over(timeline), start)
+    run = {
+        "_start": F.max(F.when(F.col("_opens"), F.col(start))).over(timeline),
+        "_closes": F.lead("_opens", default=True).over(timeline),
+    }
     return (
-        periods.withColumn("_after_gap", after_gap)
-        .withColumn("_run", F.count_if("_after_gap").over(timeline))
-        .groupBy(*keys, "_run")
-        .agg(F.min(start).alias(start), F.max_by(end, start).alias(end))
-        .drop("_run")
+        periods.withColumn("_opens", after_gap & ~repeats)
+        .withColumns(run)
+        .where("_closes")
+        .select(*keys, F.col("_start").alias(start), end)
     )
 
 

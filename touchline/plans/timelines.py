@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from touchline.functions.times import instants
 from touchline.operators.dedupe import MAX_SLOTS, keep_last
 from touchline.operators.joins import lookup
-from touchline.operators.layout import gather
+from touchline.operators.layout import gather, share_out
 from touchline.operators.versions import join_abutting, to_versions, to_versions_by_period
 from touchline.plans.run import SOURCE_LABEL
 from touchline.plans.silver import CLUB_ENTRIES, MANAGERS, PLAYERS, People, clean_club_entries
 from touchline.scratch import materialize
 from touchline.session import small_splits
 from touchline.sources.feeds import FETCH_ORDER, LOAD_ORDER, Entries, Feeds
-from touchline.sources.schemas import PLAYER_DETAILS
+from touchline.sources.schemas import PLAYER_DETAILS, TEAMS
 
 _CLUB_TRACKED = ("football_club", "club_abbreviation", "venue", "club_website")
 _SQUADS = Entries(
@@ -21,6 +21,8 @@ _SQUADS = Entries(
 )
 # The most loads among which every listing looks for the one after its own.
 _MAX_SEARCHED_LOADS = 1000
+# The stints that a task turns into versions. Each is an arrival and at most one departure.
+_TASK_STINTS = 500_000
 
 
 def squad_memberships(feeds: Feeds, players: People = PLAYERS) -> DataFrame:
@@ -54,6 +56,7 @@ def squad_memberships(feeds: Feeds, players: People = PLAYERS) -> DataFrame:
     )
     arrivals = stints.select("player_id", *players.attributes, "moment", F.lit(0).alias("gone"))
     observed = arrivals.unionByName(departures, allowMissingColumns=True)
+    observed = share_out(observed, ["player_id"], stints.count(), _TASK_STINTS)
     versions = to_versions(observed, ["player_id"], [*players.attributes, "gone"], at="moment")
     gone_next = F.lead("gone").over(Window.partitionBy("player_id").orderBy("valid_from"))
     reason = F.when(gone_next == 1, "departed").when(gone_next == 0, "changed")
@@ -150,4 +153,5 @@ def player_manager_overlap(spark: SparkSession, input_root: str) -> DataFrame:
     shared = lookup(stays, spells(feeds), ["club_id"], "inner", end.isNull() | (start < end))
     pair = ["player_id", "manager_id", "club_id"]
     periods = shared.select(*pair, start.alias("together_from"), end.alias("together_to"))
-    return join_abutting(periods, pair, "together_from", "together_to")
+    with small_splits(spark, feeds.size(PLAYER_DETAILS, TEAMS)):
+        return materialize(join_abutting(periods, pair, "together_from", "together_to"))
