@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.prose import Prose, words_of
-from touchline.llm import attention, language_model
+from touchline.llm import arrays, attention, language_model
 from touchline.llm.adam import Adam, FusedAdam
 from touchline.llm.attention import Attention
 from touchline.llm.language_model import LanguageModel, _Alphabet
@@ -104,6 +104,24 @@ def test_padded_classes_keep_the_distribution_and_its_gradient(symbols, dimensio
         assert change == pytest.approx((slope * nudge).sum(), rel=1e-3), name
 
 
+def test_scoring_weighs_only_the_symbols_of_the_true_class(monkeypatch):
+    sizes, exp = [], attention._exp
+    monkeypatch.setattr(attention, "_exp", lambda scores: sizes.append(scores.size) or exp(scores))
+    model = Attention.untrained(np.arange(1024.0, 0, -1), 16, 16)
+    windows, _, _ = model.windows(np.arange(1, 1024), np.array([1023]), 0)
+    model.chances(windows)
+    assert sum(sizes) == sum(32 + 32 + 2 * math.isqrt(symbol) + 1 for symbol in range(1024))
+
+
+def test_scores_do_not_depend_on_the_size_of_a_pass(model, monkeypatch):
+    symbols, counts = np.random.default_rng(4).integers(11, size=200), np.array([120, 0, 80])
+    whole = model.log_probabilities(symbols, counts, 0)
+    for name in ("_WINDOWS_TO_PREDICT", "_PREDICTIONS_AT_ONCE"):
+        monkeypatch.setattr(attention, name, 3, raising=False)
+    monkeypatch.setattr(attention, "_WINDOWS_TO_SORT", 7, raising=False)
+    assert model.log_probabilities(symbols, counts, 0) == pytest.approx(whole, rel=1e-12)
+
+
 def test_the_fused_optimizer_takes_the_same_steps(model):
     random, separate = np.random.default_rng(3), {n: w.copy() for n, w in model.weights.items()}
     optimizers = Adam(separate), FusedAdam(model.weights)
@@ -154,6 +172,37 @@ def test_every_training_subword_enters_a_gradient_step(spark, documents, vocabul
     assert predictions.value == subwords > 2_000_000
 
 
+def test_windows_travel_in_few_rows_and_copies_may_share_a_task(documents, vocabulary, monkeypatch):
+    rows, train_round = [], language_model._train_round
+
+    def counting(lessons, *others):
+        rows.append(lessons.count())
+        return train_round(lessons, *others)
+
+    prose = Prose(19)
+    docs = documents([(number, prose.text(500)) for number in range(60)])
+    model = LanguageModel(vocabulary, task_windows=200, rounds=1)
+    shared = sorted(model.scores(docs, F.lit(True)).collect())
+    monkeypatch.setattr(language_model, "_train_round", counting)
+    monkeypatch.setattr(language_model, "_TASK_COPIES", 1, raising=False)
+    assert sorted(model.scores(docs, F.lit(True)).collect()) == shared
+    assert 10 * sum(rows) < sum(row.n_subwords for row in shared) / model.stride
+
+
+def test_only_repeated_rows_are_stored_anew_for_their_seeds(frame):
+    schema, rows = "row_hash long, subwords binary", [(1, b"ab"), (2, b"ab")]
+    distinct, twice = (language_model._seeded(frame(schema, rows * times)) for times in (1, 2))
+    assert distinct.inputFiles() == []
+    seeds = {row.seed for row in twice.collect()}
+    assert len(seeds) == 4 and len(seeds & {row.seed for row in distinct.collect()}) == 2
+
+
+def test_integers_are_hashed_as_in_sql(frame):
+    values = [0, 1, -1, 2**63 - 1, -(2**63), 123456789012345]
+    hashed = frame("value long", zip(values)).select(F.xxhash64("value")).collect()
+    assert arrays.xxhash64(np.array(values)).tolist() == [row[0] for row in hashed]
+
+
 def test_word_frequencies_match_brute_force(documents):
     prose = Prose(17)
     texts = [prose.text(prose.randint(1, 80)) for _ in range(200)] + ODD_TEXTS * 2

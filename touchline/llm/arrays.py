@@ -6,6 +6,13 @@ import pyarrow as pa
 # 2**64 divided by the golden ratio, and the multipliers of the SplitMix64 finalizer.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_XXHASH_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -19,6 +26,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def xxhash64(values: np.ndarray, seed: int = 42) -> np.ndarray:
+    """Return the signed XXH64 of 64-bit integers, as the SQL function of that name does."""
+    first, second, third, fourth, fifth = _XXHASH_PRIMES
+    state = values.astype(np.uint64) * second
+    state = ((state << 31 | state >> 33) * first) ^ (seed + fifth + 8)
+    state = (state << 27 | state >> 37) * first + fourth
+    state = (state ^ state >> 33) * second
+    state = (state ^ state >> 29) * third
+    return (state ^ state >> 32).view(np.int64)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Return where lists of these sizes begin when laid end to end, and where the last ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

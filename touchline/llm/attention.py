@@ -13,6 +13,7 @@ short ones. A row of ones lets a matrix product add the biases on its way.
 
 import math
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -21,7 +22,10 @@ from touchline.llm.adam import Weights
 from touchline.llm.arrays import list_sums, offsets_of, ranges
 
 # About as many windows as the cache holds. With a power of two, all rows would share cache lines.
-_WINDOWS_TO_PREDICT = 239
+_WINDOWS_TO_PREDICT = 113
+# The windows whose predictions are sorted by class together, and those of a class in one product.
+_WINDOWS_TO_SORT = 16 * _WINDOWS_TO_PREDICT
+_PREDICTIONS_AT_ONCE = 2000
 # Scores are held within this bound, so that their exponentials need no shifting.
 _SCORE_BOUND = 40.0
 # Powers of two are quicker than those of e, so one factor of each score is scaled by this.
@@ -70,36 +74,64 @@ class Attention:
         tiles = counts // self.stride + 1
         origins = offsets_of((tiles + 1) * self.stride + 1)
         padded = np.full(origins[-1] + 2 * self.stride + 1, end, symbols.dtype)
-        padded[ranges(origins[:-1] + self.stride + 1, counts)] = symbols
+        firsts = origins[:-1] + self.stride + 1
+        edges = np.column_stack((firsts, firsts + counts)).ravel()
+        stretches = np.diff(edges, prepend=0, append=len(padded))
+        padded[np.repeat(np.arange(len(stretches)) % 2 == 1, stretches)] = symbols
         passed = ranges(0, tiles) * self.stride
         starts = np.repeat(origins[:-1], tiles) + passed
         used = np.minimum(np.repeat(counts + 1, tiles) - passed, self.stride)
         return sliding_window_view(padded, 2 * self.stride + 1)[starts], used, tiles
 
     def chances(self, windows: np.ndarray) -> np.ndarray:
-        """Return the probabilities of the true next symbols, by window and place."""
-        hidden = _Reading(self, windows).hidden
-        return _Prediction(self, windows, hidden).chances.reshape(-1, self.stride)
+        """Return the probabilities of the true next symbols, by window and place.
+
+        The predictions are sorted by class, so each meets just the symbols of its own class.
+        """
+        targets = windows[:, self.stride + 1 :].ravel()
+        classes, hidden = _classes(targets), self._hidden_rows(windows)
+        of_class, of_symbol = _scoring(self.weights, "class"), _scoring(self.weights, "symbol")
+        by_class = np.split(classes.argsort(kind="stable"), np.bincount(classes).cumsum()[:-1])
+        chances = np.empty(len(targets))
+        for number, places in enumerate(by_class):
+            scoring = np.concatenate((of_class, of_symbol[number**2 : (number + 1) ** 2]))
+            for first in range(0, len(places), _PREDICTIONS_AT_ONCE):
+                own = places[first : first + _PREDICTIONS_AT_ONCE]
+                odds = _exp(scoring @ hidden.take(own, axis=0).T)
+                upper, lower = odds[: len(of_class)], odds[len(of_class) :]
+                members = targets.take(own).astype(np.intp) - number**2
+                within = lower.take(members * len(own) + np.arange(len(own))) / _totals(lower)
+                chances[own] = (upper[number] / _totals(upper)).astype(np.float64) * within
+        return chances.reshape(-1, self.stride)
 
     def log_probabilities(self, symbols: np.ndarray, counts: np.ndarray, end: int) -> np.ndarray:
         """Return the natural log probability of each text, with its end."""
         windows, used, tiles = self.windows(symbols, counts, end)
         totals = np.empty(len(windows))
-        for first in range(0, len(windows), _WINDOWS_TO_PREDICT):
-            part = slice(first, first + _WINDOWS_TO_PREDICT)
+        for first in range(0, len(windows), _WINDOWS_TO_SORT):
+            part = slice(first, first + _WINDOWS_TO_SORT)
             logs = np.log(self.chances(windows[part]))
-            totals[part] = logs.sum(axis=1, where=self._counted(used[part]))
+            totals[part] = _totals((logs * self._counted(used[part])).T)
         return list_sums(totals, tiles)
 
     def gradient(self, windows: np.ndarray, used: np.ndarray) -> Weights:
         """Return that of the mean negative log probability of the predictions that count."""
         reading, by = _Reading(self, windows), {}
-        shares = (self._counted(used).ravel() / used.sum()).astype(reading.hidden.dtype)
+        shares = self._counted(used).ravel() * reading.hidden.dtype.type(1 / sum(used.tolist()))
         reading.backward(_Prediction(self, windows, reading.hidden).backward(shares, by), by)
         return by
 
     def _counted(self, used: np.ndarray) -> np.ndarray:
-        return np.arange(self.stride) < used[:, None]
+        return self.layout.counted.take(used, axis=0)
+
+    def _hidden_rows(self, windows: np.ndarray) -> np.ndarray:
+        """Return a row for each prediction, as rows are far quicker to reorder than columns."""
+        identity = np.identity(len(self.weights["query"]) + 1, self.weights["query"].dtype)
+        rows = np.empty((len(windows) * self.stride, len(identity)), identity.dtype)
+        for first in range(0, len(windows), _WINDOWS_TO_PREDICT):
+            hidden = _Reading(self, windows[first : first + _WINDOWS_TO_PREDICT]).hidden.T
+            np.matmul(hidden, identity, rows[first * self.stride :][: len(hidden)])
+        return rows
 
 
 class _Reading:
@@ -119,12 +151,12 @@ class _Reading:
         queries = np.matmul(weights["query"].T * _BITS, self.mixed, spare)
         self.odds = _exp(self.context @ self._by_window(queries))
         self.odds *= np.exp(weights["distance"]).take(layout.distances) * layout.visible
-        self.scales = 1 / (np.ones(2 * stride, embedding.dtype) @ self.odds).ravel()
+        self.scales = 1 / _totals(self.odds).ravel()
         self.gathered = self._gather(self.odds, np.empty_like(spare))
         self.gathered *= self.scales
         self.mixed += np.matmul(weights["value"].T, self.gathered, spare)
         self.expanded = weights["expand"].T @ self.mixed
-        self.expanded.clip(0, np.inf, out=self.expanded)
+        np.maximum(self.expanded, np.zeros(self.expanded.shape, spare.dtype), out=self.expanded)
         np.matmul(weights["contract"].T, self.expanded, spare)
         spare += self.mixed
 
@@ -134,7 +166,7 @@ class _Reading:
         by["contract"] = self.expanded @ by_hidden.T
         active = self.expanded > 0
         by_expanded = np.matmul(weights["contract"], by_hidden, self.expanded)
-        by_expanded *= active
+        by_expanded *= active.view(np.uint8).astype(by_expanded.dtype)
         by["expand"] = self.mixed @ by_expanded.T
         by_mixed = np.matmul(weights["expand"], by_expanded, self.mixed)
         by_mixed += by_hidden
@@ -144,10 +176,10 @@ class _Reading:
         by_gathered *= self.scales
         by_score = self.context @ self._by_window(by_gathered)
         self.gathered *= by_gathered
-        expected = np.ones(len(by_mixed), by_mixed.dtype) @ self.gathered
+        expected = _totals(self.gathered)
         by_score -= expected.reshape(-1, 1, self.stride).repeat(2 * self.stride, axis=1)
         by_score *= self.odds
-        by_distance = np.ones(len(by_score), by_score.dtype) @ by_score.reshape(len(by_score), -1)
+        by_distance = _totals(by_score.reshape(len(by_score), -1))
         by["distance"] = np.zeros(2 * self.stride, by_score.dtype)
         np.add.at(by["distance"], self.layout.distances.ravel(), by_distance)
         by_query = self._gather(by_score, self.gathered)
@@ -173,7 +205,7 @@ class _Reading:
 
 
 class _Prediction:
-    """The choice of a class and then of a symbol. ``chances`` are those of the true symbols."""
+    """The choice of a class and then of a symbol, for the few windows of one gradient step."""
 
     def __init__(self, model: Attention, windows: np.ndarray, hidden: np.ndarray):
         targets = windows[:, model.stride + 1 :].ravel()
@@ -181,10 +213,6 @@ class _Prediction:
         self.of_class = _ClassChoice(model.weights, hidden, classes)
         self.of_symbol = _SymbolChoice(model, hidden, classes, targets)
 
-    @property
-    def chances(self) -> np.ndarray:
-        return self.of_class.chances.astype(np.float64) * self.of_symbol.chances
-
     def backward(self, shares: np.ndarray, by: Weights) -> np.ndarray:
         by_hidden = self.of_symbol.backward(shares, by)
         by_hidden += self.of_class.backward(shares, by)
@@ -196,15 +224,10 @@ class _ClassChoice:
 
     def __init__(self, weights: Weights, hidden: np.ndarray, classes: np.ndarray):
         self.hidden, self.vectors = hidden, weights["class"]
-        scoring = np.concatenate((weights["class_bias"][:, None], self.vectors), axis=1)
-        self.odds = _exp((scoring * _BITS) @ hidden)
-        self.totals = np.ones(len(scoring), hidden.dtype) @ self.odds
+        self.odds = _exp(_scoring(weights, "class") @ hidden)
+        self.totals = _totals(self.odds)
         self.picked = classes.astype(np.intp) * len(classes) + np.arange(len(classes))
 
-    @property
-    def chances(self) -> np.ndarray:
-        return self.odds.take(self.picked) / self.totals
-
     def backward(self, shares: np.ndarray, by: Weights) -> np.ndarray:
         """Use up the odds."""
         self.odds.ravel()[self.picked] -= self.totals
@@ -256,10 +279,6 @@ class _SymbolChoice:
         totals = [(real @ odds).ravel() for _, real, *_, odds in self.bands]
         self.totals = np.concatenate(totals).take(self.seats)
 
-    @property
-    def chances(self) -> np.ndarray:
-        return self.odds.take(self.picked) / self.totals
-
     def backward(self, shares: np.ndarray, by: Weights) -> np.ndarray:
         """Use up the odds. Their totals are applied to the smaller factor of each product."""
         self.odds[self.picked] -= self.totals
@@ -304,6 +323,8 @@ class _Layout:
         # By place in a window and by prediction: how far the place lies back.
         self.distances = np.arange(stride, 2 * stride) - np.arange(2 * stride)[:, None]
         self.visible = (self.distances >= 0).astype(np.float32)
+        # By how many predictions of a window are used: which of them count.
+        self.counted = np.tri(stride + 1, stride, -1, np.float32)
         # A product with this turns columns into rows sooner than a copy does.
         self.identity = np.identity(dimensions, np.float32)
         self._paired = dimensions % 2 == 0
@@ -322,10 +343,25 @@ def _classes(symbols: np.ndarray) -> np.ndarray:
     return np.sqrt(symbols, dtype=np.float32).astype(np.uint16)
 
 
+def _scoring(weights: Weights, name: str) -> np.ndarray:
+    """Return the biases and vectors of the classes or of the symbols, for scores in bits."""
+    return np.concatenate((weights[f"{name}_bias"][:, None], weights[name]), axis=1) * _BITS
+
+
+def _totals(matrices: np.ndarray) -> np.ndarray:
+    """Add up each column."""
+    return _ones(matrices.shape[-2], matrices.dtype) @ matrices
+
+
+@cache
+def _ones(size: int, dtype: np.dtype) -> np.ndarray:
+    return np.ones(size, dtype)
+
+
 def _exp(scores: np.ndarray) -> np.ndarray:
     """Turn scores, in bits, into odds. Looking for outliers costs less than clipping."""
     bound = _SCORE_BOUND * _BITS
-    if scores.max() > bound or scores.min() < -bound:
+    if scores.item(scores.argmax()) > bound or scores.item(scores.argmin()) < -bound:
         scores.clip(-bound, bound, out=scores)
     return np.exp2(scores, out=scores)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.adam import FusedAdam, views_of
-from touchline.llm.arrays import list_sums, mix, offsets_of, ranges
+from touchline.llm.arrays import list_sums, mix, offsets_of, ranges, xxhash64
 from touchline.llm.attention import Attention
 from touchline.llm.frames import ids_and_texts, store, with_row_hash
 from touchline.llm.subwords import SubwordEncoder
@@ -30,6 +30,9 @@ _BATCH_WINDOWS = 64
 _RATE = 0.02
 # Weights are summed as integers of this unit, so that their average does not depend on the order.
 _WEIGHT_UNIT = 2.0**-24
+# What bounds a task's memory: the subword bytes that it deals at once, and the copies it trains.
+_DEALT_BYTES = 2**23
+_TASK_COPIES = 6
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class LanguageModel:
     as many.
 
     Every window of every training row enters one gradient step, which costs several times what
-    scoring it does. A task trains on about ``task_windows`` of them in each of the ``rounds``.
+    scoring it does. A copy trains on about ``task_windows`` of them in each of the ``rounds``.
     """
 
     vocabulary: list[bytes]
@@ -69,10 +72,10 @@ class LanguageModel:
         model = Attention.untrained(alphabet.frequencies, self.dimensions, self.stride)
 
         windows = max(1, counts.sum() // self.stride + counts[-1])
-        texts = store(_seeded(encoded.where("train")))
+        texts = _seeded(encoded.where("train"))
         copies = math.ceil(windows / self.rounds / self.task_windows)
         for number in range(self.rounds):
-            own = _lessons(texts, alphabet, model, number, self.rounds)
+            own = _lessons(texts, alphabet, model, number, self.rounds, copies)
             progress = (number / self.rounds, (number + 1) / self.rounds)
             model = _train_round(own, model, copies, progress)
         return _score(encoded, alphabet, model).withColumnRenamed("id", id_column)
@@ -146,58 +149,88 @@ def _count(encoded: DataFrame, vocabulary_size: int) -> np.ndarray:
 
 
 def _seeded(encoded: DataFrame) -> DataFrame:
-    """Give each row a ``seed`` of its own, so that the windows of equal rows are dealt apart."""
+    """Give each row a ``seed`` of its own, so that the windows of equal rows are dealt apart.
+
+    The texts are shuffled and stored anew only if there are equal rows to number.
+    """
+    columns = F.xxhash64("row_hash", "repeat").alias("seed"), "subwords"
+    if not encoded.groupBy("row_hash").count().where("count > 1").count():
+        return encoded.withColumn("repeat", F.lit(1).cast("long")).select(*columns)
     repeats = encoded.groupBy("row_hash", "subwords").count()
     numbered = repeats.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
-    return numbered.select(F.xxhash64("row_hash", "repeat").alias("seed"), "subwords")
+    return store(numbered.select(*columns))
 
 
 def _lessons(
-    texts: DataFrame, alphabet: _Alphabet, model: Attention, number: int, rounds: int
+    texts: DataFrame, alphabet: _Alphabet, model: Attention, number: int, rounds: int, copies: int
 ) -> DataFrame:
-    """Return the windows of one round, with a ``ticket`` to shuffle by. Each is in one round."""
+    """Return the windows of one round, by the ``copy`` that learns them. Each is in one round.
+
+    A row packs the ``lessons`` that some megabytes of text hold for a copy, as Spark spends far
+    more on a row than on the few dozen bytes of a window.
+    """
+    lesson = _lesson_type(model)
+    symbols = alphabet.symbols.astype(lesson["symbols"].base)
+
+    def cut(batch: pa.RecordBatch) -> np.ndarray:
+        ids, counts = alphabet.read(batch)
+        windows, used, tiles = model.windows(symbols.take(ids), counts, alphabet.end)
+        lots = mix(ranges(batch["seed"].to_numpy(), tiles))
+        own = np.flatnonzero(lots % rounds == number)
+        lessons = np.empty(len(own), lesson)
+        lessons["ticket"], lessons["used"] = mix(lots[own]).view(np.int64), used[own]
+        lessons["symbols"] = windows.take(own, axis=0)
+        return lessons
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _portions(batches):
-            ids, counts = alphabet.read(batch)
-            read = alphabet.symbols.astype(_symbol_type(model)).take(ids)
-            windows, used, tiles = model.windows(read, counts, alphabet.end)
-            lots = mix(ranges(batch["seed"].to_numpy(), tiles))
-            own = lots % rounds == number
-            packed = windows.compress(own, axis=0)
-            width = pa.binary(packed.itemsize * packed.shape[1])
-            symbols = pa.Array.from_buffers(width, len(packed), [None, pa.py_buffer(packed)])
-            columns = [mix(lots[own]).view(np.int64), used[own], symbols.cast(pa.binary())]
-            yield pa.record_batch(columns, ["ticket", "used", "symbols"])
+        for batch in small_batches(batches, _DEALT_BYTES, "subwords"):
+            lessons = np.frombuffer(b"".join(map(cut, _portions([batch]))), lesson)
+            learners = xxhash64(lessons["ticket"]) % copies
+            order = np.argsort(learners.astype(np.min_scalar_type(copies)), kind="stable")
+            present, sizes = np.unique(learners, return_counts=True)
+            buffers = map(pa.py_buffer, (offsets_of(sizes) * lesson.itemsize, lessons.take(order)))
+            packed = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, *buffers])
+            yield pa.record_batch([present, packed.cast(pa.binary())], ["copy", "lessons"])
 
-    return texts.mapInArrow(deal, "ticket long, used long, symbols binary")
+    return texts.mapInArrow(deal, "copy long, lessons binary")
 
 
-def _symbol_type(model: Attention) -> np.dtype:
-    return np.min_scalar_type(len(model.weights["embedding"]))
+def _lesson_type(model: Attention) -> np.dtype:
+    """A window, how many of its predictions are ``used``, and a ``ticket`` to shuffle by."""
+    symbol = np.min_scalar_type(len(model.weights["embedding"]))
+    used = np.min_scalar_type(model.stride)
+    return np.dtype([("ticket", "i8"), ("used", used), ("symbols", symbol, 2 * model.stride + 1)])
 
 
 def _train_round(
     lessons: DataFrame, model: Attention, copies: int, progress: tuple[float, float]
 ) -> Attention:
-    """Train copies on disjoint windows and average them. The rate falls with the ``progress``."""
+    """Train copies on disjoint windows and average them. The rate falls with the ``progress``.
+
+    Where copies outnumber the cores, a task trains a few in turn and hands on only their sum.
+    """
 
-    def train(own: pa.Table) -> pa.Table:
-        own = own.sort_by("ticket")
-        packed = _joined(own["symbols"].combine_chunks())
-        windows = np.frombuffer(packed, _symbol_type(model)).reshape(len(own), -1)
-        used = own["used"].to_numpy()
+    def train(packed: pa.ChunkedArray) -> np.ndarray:
+        own = np.frombuffer(_joined(packed.combine_chunks()), _lesson_type(model))
+        own = own.take(np.argsort(own["ticket"]))
+        windows, used = own["symbols"].copy(), own["used"].astype(np.int64)
         copy = _with_weights(model, _flattened(model))
         adam, firsts = FusedAdam(copy.weights), range(0, len(windows), _BATCH_WINDOWS)
         for first, done in zip(firsts, np.linspace(*progress, len(firsts), endpoint=False)):
             batch = slice(first, first + _BATCH_WINDOWS)
             adam.step(copy.gradient(windows[batch], used[batch]), _RATE * (1 - float(done)))
-        units = np.rint(_flattened(copy) / _WEIGHT_UNIT).astype(np.int64)
-        return pa.table(_entries(np.append(units, 1)))
-
-    dealt = lessons.withColumn("copy", F.pmod(F.xxhash64("ticket"), F.lit(copies)).cast("int"))
-    trained = dealt.repartitionById(copies, "copy").groupBy("copy").applyInArrow(train, _ENTRIES)
-    sums = _vector_sum(trained, len(_flattened(model)) + 1)
+        return np.append(np.rint(_flattened(copy) / _WEIGHT_UNIT).astype(np.int64), 1)
+
+    def train_each(rows: pa.Table) -> pa.Table:
+        learners = rows["copy"].to_numpy()
+        trained = (train(rows["lessons"].filter(learners == copy)) for copy in np.unique(learners))
+        return pa.table(_entries(sum(trained)))
+
+    cores = lessons.sparkSession.sparkContext.defaultParallelism
+    tasks = min(copies, cores * math.ceil(copies / (cores * _TASK_COPIES)))
+    dealt = lessons.withColumn("task", (F.col("copy") % tasks).cast("int"))
+    by_task = dealt.repartitionById(tasks, "task").groupBy("task")
+    sums = _vector_sum(by_task.applyInArrow(train_each, _ENTRIES), len(_flattened(model)) + 1)
     return _with_weights(model, sums[:-1] / sums[-1] * _WEIGHT_UNIT) if sums[-1] else model
 
 
