@@ -4,10 +4,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from tests.llm.prose import Prose, words_of
-from touchline.llm import arrays, attention, language_model
+from touchline.llm import arrays, attention, language_model, subwords
 from touchline.llm.adam import Adam, FusedAdam
 from touchline.llm.attention import Attention
 from touchline.llm.language_model import LanguageModel, _Alphabet
@@ -37,6 +38,56 @@ def test_subwords_spell_their_words(vocabulary):
     assert spelled == ["".join(f" {word}" for word in words_of(text)).encode() for text in texts]
 
 
+def test_an_encoder_does_not_merge_the_words_of_earlier_calls_again(vocabulary, monkeypatch):
+    merged, encode = [], tiktoken.Encoding.encode_ordinary
+
+    def recording(bpe, text):
+        merged.extend(text.split())
+        return encode(bpe, text)
+
+    monkeypatch.setattr(tiktoken.Encoding, "encode_ordinary", recording)
+    encoder = SubwordEncoder(vocabulary)
+    for text in ("the red fox", "The fox runs", "runs red"):
+        encoder.encode(pa.array([text]))
+    assert merged == ["the", "red", "fox", "runs"]
+
+
+@pytest.mark.parametrize("remembered, slot_bits", [(10**6, 20), (10**6, 3), (300, 20), (0, 20)])
+def test_subwords_do_not_depend_on_what_is_remembered(
+    vocabulary, monkeypatch, remembered, slot_bits
+):
+    monkeypatch.setattr(subwords, "_REMEMBERED", remembered, raising=False)
+    monkeypatch.setattr(subwords, "_SLOT_BITS", slot_bits, raising=False)
+    plain = tiktoken.Encoding(
+        "plain",
+        pat_str=r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}",
+        mergeable_ranks={token: number for number, token in enumerate(vocabulary)},
+        special_tokens={},
+    )
+    runs = [(unit * 200)[:n] for unit in ("the", "é", "120", "=", "a1.") for n in (64, 65, 200)]
+    prose, encoder = Prose(20), SubwordEncoder(vocabulary)
+    mixed = [[prose.text(300), None, prose.around(" ".join(runs))] for _ in range(3)]
+    for texts in ([None], *mixed, ODD_TEXTS, runs, ["".join(runs), "a\xa0b\x1c c"], [""], *mixed):
+        ids, counts = encoder.encode(pa.array(texts, pa.string()))
+        expected = [plain.encode_ordinary("".join(f" {w}" for w in words_of(t))) for t in texts]
+        assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
+def test_small_splits_share_an_encoder(spark, documents, vocabulary, tmp_path, monkeypatch):
+    encoders = spark.sparkContext.accumulator(0)
+
+    def counting(tokens):
+        encoders.add(1)
+        return SubwordEncoder(tokens)
+
+    monkeypatch.setattr(language_model, "SubwordEncoder", counting)
+    prose, path = Prose(21), str(tmp_path / "documents")
+    documents([(number, prose.text(20)) for number in range(40)]).write.parquet(path)
+    docs = spark.read.parquet(path).union(spark.read.parquet(path))
+    assert LanguageModel(vocabulary, rounds=1).scores(docs, F.lit(True)).count() == 80
+    assert encoders.value == spark.sparkContext.defaultParallelism
+
+
 def test_predictions_are_causal_and_sum_to_one(model):
     windows = np.tile([1, 7, 3, 0, 9, 2, 5], (11, 1))
     windows[:, 5] = np.arange(11)
@@ -69,6 +120,18 @@ def test_the_gradient_matches_finite_differences(model):
         assert change == pytest.approx((slope * nudge).sum(), rel=1e-3), name
 
 
+@pytest.mark.parametrize("count", [0, 3, 4, 150])
+def test_batches_prepared_together_give_the_gradients_of_their_windows(model, count):
+    random = np.random.default_rng(5)
+    windows, used = random.integers(11, size=(count, 7)), random.integers(1, 4, size=count)
+    windows[4:8] = 0
+    for first, batch in zip(range(0, count, 4), model.batches(windows, 4), strict=True):
+        own = slice(first, first + 4)
+        alone = model.gradient(windows[own], used[own])
+        for name, slope in model.gradient(batch, used[own]).items():
+            assert np.array_equal(slope, alone[name]), name
+
+
 def test_a_gradient_step_exponentiates_all_classes_together(monkeypatch):
     calls, exp = [], attention._exp
     monkeypatch.setattr(attention, "_exp", lambda scores: calls.append(1) or exp(scores))

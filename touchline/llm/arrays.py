@@ -1,6 +1,7 @@
 """NumPy idioms for hashes, sorted runs and lists of lists held as flat arrays."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # 2**64 divided by the golden ratio, and the multipliers of the SplitMix64 finalizer.
@@ -61,6 +62,12 @@ def list_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums
 
 
+def packed_lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Return the bytes of each list as one large binary value, without a copy."""
+    buffers = map(pa.py_buffer, (offsets_of(sizes) * values.itemsize, values))
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, *buffers])
+
+
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """Mark the rows that differ from the row before them in any column."""
     heads = np.zeros(len(columns[0]), bool)
@@ -88,8 +95,7 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Do as ``distinct`` does, in order of appearance. With many repeats this beats sorting."""
-    encoded = pa.array(values).dictionary_encode()
-    numbers = encoded.indices.to_numpy().astype(np.int64)
-    examples = np.empty(len(encoded.dictionary), np.int64)
+    numbers, found = pd.factorize(values, size_hint=len(values) // 4)
+    examples = np.empty(len(found), np.int64)
     examples[numbers] = np.arange(len(numbers))
-    return encoded.dictionary.to_numpy(), examples, numbers
+    return found, examples, numbers

@@ -8,12 +8,15 @@ number, and the model predicts first the class and then the symbol in it (Goodma
 Maximum Entropy Training", 2001). That is an exact distribution, at a few dozen products per token.
 
 Arrays hold one column per prediction, as NumPy is far quicker along a few long rows than along many
-short ones. A row of ones lets a matrix product add the biases on its way.
+short ones. A row of ones lets a matrix product add the biases on its way. They stand in the first
+column of the ``class`` and ``symbol`` weights.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -26,12 +29,31 @@ _WINDOWS_TO_PREDICT = 113
 # The windows whose predictions are sorted by class together, and those of a class in one product.
 _WINDOWS_TO_SORT = 16 * _WINDOWS_TO_PREDICT
 _PREDICTIONS_AT_ONCE = 2000
+# The gradient steps whose indices are worked out together.
+_STEPS_AT_ONCE = 16
 # Scores are held within this bound, so that their exponentials need no shifting.
 _SCORE_BOUND = 40.0
 # Powers of two are quicker than those of e, so one factor of each score is scaled by this.
 _BITS = 1 / math.log(2)
 
 
+class Batch(NamedTuple):
+    """The windows of one gradient step, as the indices that follow from their symbols alone.
+
+    The ``cells`` are where each prediction's true class and symbol lie among the odds. ``seats``
+    leads from a prediction to its seat in ``_SymbolChoice``, ``seated`` leads back, and ``widths``
+    gives the seats of a class in each band.
+    """
+
+    inputs: np.ndarray
+    class_cells: np.ndarray
+    symbol_cells: np.ndarray
+    seats: np.ndarray
+    seated: np.ndarray
+    widths: list[int]
+    symbol_odds: int
+
+
 @dataclass
 class Attention:
     """Reads windows of twice ``stride`` symbols, and predicts a successor for the later half."""
@@ -40,7 +62,8 @@ class Attention:
     stride: int
 
     def __post_init__(self) -> None:
-        self.layout = _Layout(*self.weights["embedding"].shape, self.stride)
+        embedding = self.weights["embedding"]
+        self.layout = _Layout(*embedding.shape, self.stride, embedding.dtype)
 
     @classmethod
     def untrained(cls, frequencies: np.ndarray, dimensions: int, stride: int) -> "Attention":
@@ -51,6 +74,9 @@ class Attention:
         def matrix(rows: int, columns: int = dimensions, scale: float = 0.1) -> np.ndarray:
             return random.normal(0, scale, (rows, columns))
 
+        def choice(shares: np.ndarray) -> np.ndarray:
+            return np.column_stack((np.log(shares), matrix(len(shares), scale=0.01)))
+
         weights = {
             "embedding": matrix(len(frequencies), scale=0.3),
             "distance": -np.log1p(np.abs(np.arange(2 * stride) - 1.0)),
@@ -58,10 +84,8 @@ class Attention:
             "value": matrix(dimensions),
             "expand": matrix(dimensions, 2 * dimensions),
             "contract": matrix(2 * dimensions),
-            "class": matrix(len(classes), scale=0.01),
-            "class_bias": np.log(classes / classes.sum()),
-            "symbol": matrix(len(frequencies), scale=0.01),
-            "symbol_bias": np.log(frequencies / classes[_classes(np.arange(len(frequencies)))]),
+            "class": choice(classes / classes.sum()),
+            "symbol": choice(frequencies / classes[_classes(np.arange(len(frequencies)))]),
         }
         return cls({name: values.astype(np.float32) for name, values in weights.items()}, stride)
 
@@ -71,6 +95,11 @@ class Attention:
         The symbol ``end`` closes each text and fills the room around it. Returns the windows, how
         many of the predictions in each count, and the number of windows of each text.
         """
+        sliding, starts, used, tiles = self.tiling(symbols, counts, end)
+        return sliding[starts], used, tiles
+
+    def tiling(self, symbols: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.ndarray, ...]:
+        """Do as ``windows`` does, but copy none: give a view and the windows' rows in it."""
         tiles = counts // self.stride + 1
         origins = offsets_of((tiles + 1) * self.stride + 1)
         padded = np.full(origins[-1] + 2 * self.stride + 1, end, symbols.dtype)
@@ -81,7 +110,7 @@ class Attention:
         passed = ranges(0, tiles) * self.stride
         starts = np.repeat(origins[:-1], tiles) + passed
         used = np.minimum(np.repeat(counts + 1, tiles) - passed, self.stride)
-        return sliding_window_view(padded, 2 * self.stride + 1)[starts], used, tiles
+        return sliding_window_view(padded, 2 * self.stride + 1), starts, used, tiles
 
     def chances(self, windows: np.ndarray) -> np.ndarray:
         """Return the probabilities of the true next symbols, by window and place.
@@ -90,7 +119,7 @@ class Attention:
         """
         targets = windows[:, self.stride + 1 :].ravel()
         classes, hidden = _classes(targets), self._hidden_rows(windows)
-        of_class, of_symbol = _scoring(self.weights, "class"), _scoring(self.weights, "symbol")
+        of_class, of_symbol = self.weights["class"] * _BITS, self.weights["symbol"] * _BITS
         by_class = np.split(classes.argsort(kind="stable"), np.bincount(classes).cumsum()[:-1])
         chances = np.empty(len(targets))
         for number, places in enumerate(by_class):
@@ -114,11 +143,23 @@ class Attention:
             totals[part] = _totals((logs * self._counted(used[part])).T)
         return list_sums(totals, tiles)
 
-    def gradient(self, windows: np.ndarray, used: np.ndarray) -> Weights:
+    def batches(self, windows: np.ndarray, size: int) -> Iterator[Batch]:
+        """Cut windows into batches, several at a time. The last may be smaller than ``size``."""
+        whole = len(windows) // size * size
+        steps = windows[:whole].reshape(-1, size, windows.shape[1])
+        for first in range(0, len(steps), _STEPS_AT_ONCE):
+            yield from self.layout.batches(steps[first : first + _STEPS_AT_ONCE])
+        if whole < len(windows):
+            yield from self.layout.batches(windows[None, whole:])
+
+    def gradient(self, windows: np.ndarray | Batch, used: np.ndarray) -> Weights:
         """Return that of the mean negative log probability of the predictions that count."""
-        reading, by = _Reading(self, windows), {}
+        batch = windows if isinstance(windows, Batch) else next(self.layout.batches(windows[None]))
+        reading, by = _Reading(self, batch.inputs), {}
         shares = self._counted(used).ravel() * reading.hidden.dtype.type(1 / sum(used.tolist()))
-        reading.backward(_Prediction(self, windows, reading.hidden).backward(shares, by), by)
+        by_hidden = _ClassChoice(self.weights, reading.hidden, batch).backward(shares, by)
+        by_hidden += _SymbolChoice(self, reading.hidden, batch).backward(shares, by)
+        reading.backward(by_hidden, by)
         return by
 
     def _counted(self, used: np.ndarray) -> np.ndarray:
@@ -126,24 +167,25 @@ class Attention:
 
     def _hidden_rows(self, windows: np.ndarray) -> np.ndarray:
         """Return a row for each prediction, as rows are far quicker to reorder than columns."""
-        identity = np.identity(len(self.weights["query"]) + 1, self.weights["query"].dtype)
-        rows = np.empty((len(windows) * self.stride, len(identity)), identity.dtype)
-        for first in range(0, len(windows), _WINDOWS_TO_PREDICT):
-            hidden = _Reading(self, windows[first : first + _WINDOWS_TO_PREDICT]).hidden.T
-            np.matmul(hidden, identity, rows[first * self.stride :][: len(hidden)])
+        identity, inputs = self.layout.identity, windows[:, :-1]
+        rows = np.empty((len(inputs) * self.stride, len(identity) + 1), self.weights["query"].dtype)
+        for first in range(0, len(inputs), _WINDOWS_TO_PREDICT):
+            hidden = _Reading(self, inputs[first : first + _WINDOWS_TO_PREDICT]).hidden[1:].T
+            own = rows[first * self.stride :][: len(hidden)]
+            np.matmul(hidden, identity, own[:, 1:])
+            own[:, 0] = 1
         return rows
 
 
 class _Reading:
     """The pass of some windows through the block, to ``hidden`` vectors below a row of ones."""
 
-    def __init__(self, model: Attention, windows: np.ndarray):
+    def __init__(self, model: Attention, inputs: np.ndarray):
         self.weights = weights = model.weights
         self.stride = stride = model.stride
         self.layout = layout = model.layout
         embedding, size = weights["embedding"], len(weights["query"])
-        self.inputs = inputs = windows[:, :-1].astype(np.intp)
-        self.context = embedding.take(inputs, axis=0)
+        self.inputs, self.context = inputs, embedding.take(inputs, axis=0)
         self.own = self.context[:, stride:].reshape(-1, size)
         self.mixed = self.own.T.copy()
         self.hidden = np.empty((size + 1, len(self.own)), embedding.dtype)
@@ -156,7 +198,7 @@ class _Reading:
         self.gathered *= self.scales
         self.mixed += np.matmul(weights["value"].T, self.gathered, spare)
         self.expanded = weights["expand"].T @ self.mixed
-        np.maximum(self.expanded, np.zeros(self.expanded.shape, spare.dtype), out=self.expanded)
+        np.maximum(self.expanded, np.zeros(len(self.own), spare.dtype), out=self.expanded)
         np.matmul(weights["contract"].T, self.expanded, spare)
         spare += self.mixed
 
@@ -166,7 +208,7 @@ class _Reading:
         by["contract"] = self.expanded @ by_hidden.T
         active = self.expanded > 0
         by_expanded = np.matmul(weights["contract"], by_hidden, self.expanded)
-        by_expanded *= active.view(np.uint8).astype(by_expanded.dtype)
+        by_expanded *= active.view(np.uint8)
         by["expand"] = self.mixed @ by_expanded.T
         by_mixed = np.matmul(weights["expand"], by_expanded, self.mixed)
         by_mixed += by_hidden
@@ -204,36 +246,19 @@ class _Reading:
         return out
 
 
-class _Prediction:
-    """The choice of a class and then of a symbol, for the few windows of one gradient step."""
-
-    def __init__(self, model: Attention, windows: np.ndarray, hidden: np.ndarray):
-        targets = windows[:, model.stride + 1 :].ravel()
-        classes = _classes(targets)
-        self.of_class = _ClassChoice(model.weights, hidden, classes)
-        self.of_symbol = _SymbolChoice(model, hidden, classes, targets)
-
-    def backward(self, shares: np.ndarray, by: Weights) -> np.ndarray:
-        by_hidden = self.of_symbol.backward(shares, by)
-        by_hidden += self.of_class.backward(shares, by)
-        return by_hidden
-
-
 class _ClassChoice:
     """For each prediction, a softmax over all classes."""
 
-    def __init__(self, weights: Weights, hidden: np.ndarray, classes: np.ndarray):
-        self.hidden, self.vectors = hidden, weights["class"]
-        self.odds = _exp(_scoring(weights, "class") @ hidden)
+    def __init__(self, weights: Weights, hidden: np.ndarray, batch: Batch):
+        self.hidden, self.vectors, self.picked = hidden, weights["class"][:, 1:], batch.class_cells
+        self.odds = _exp((weights["class"] * _BITS) @ hidden)
         self.totals = _totals(self.odds)
-        self.picked = classes.astype(np.intp) * len(classes) + np.arange(len(classes))
 
     def backward(self, shares: np.ndarray, by: Weights) -> np.ndarray:
         """Use up the odds."""
         self.odds.ravel()[self.picked] -= self.totals
         self.odds *= shares / self.totals
-        by_class = self.odds @ self.hidden.T
-        by["class"], by["class_bias"] = by_class[:, 1:], by_class[:, 0]
+        by["class"] = self.odds @ self.hidden.T
         return self.vectors.T @ self.odds
 
 
@@ -242,30 +267,19 @@ class _SymbolChoice:
 
     Classes of like size form a band, in which all get as many ``seats`` for predictions as the
     fullest needs. One stacked product then serves the whole band. Spare seats count for nothing.
+    The first class leaves no choice, so its predictions share one idle seat and take no product.
     """
 
-    def __init__(self, model: Attention, hidden, classes: np.ndarray, targets: np.ndarray):
-        weights = model.weights
+    def __init__(self, model: Attention, hidden: np.ndarray, batch: Batch):
         self.layout = layout = model.layout
-        counts = np.bincount(classes, minlength=len(layout.band))
-        widths = np.maximum.reduceat(counts, layout.firsts)
-        room = widths.take(layout.band)
-        seat_ends, cell_ends = room.cumsum(), (room * layout.height).cumsum()
-        first_seats, order = seat_ends - room, classes.argsort(kind="stable")
-        taken = (first_seats - counts.cumsum() + counts).repeat(counts) + np.arange(len(order))
-        self.seats, self.seated = np.empty_like(order), np.zeros(seat_ends[-1], np.intp)
-        self.seats[order], self.seated[taken] = taken, order
-        origins = (cell_ends - first_seats).take(classes)
-        self.picked = origins - layout.from_end.take(targets) * room.take(classes) + self.seats
-
+        self.seats, self.seated, self.picked = batch.seats, batch.seated, batch.symbol_cells
         self.hidden = _columns(hidden, self.seated)
-        table = np.zeros((len(layout.rows) + 1, len(hidden)), hidden.dtype)
-        table[:-1, 0], table[:-1, 1:] = weights["symbol_bias"], weights["symbol"]
-        table = table.take(layout.symbols, axis=0)
-        table *= _BITS
-        self.odds, self.bands = np.empty(cell_ends[-1], hidden.dtype), []
-        seat = cell = 0
-        for (rows, real), width in zip(layout.bands, widths.tolist()):
+        table = model.weights["symbol"].take(layout.symbols, axis=0)
+        table *= layout.bits
+        self.odds, self.bands = np.empty(batch.symbol_odds, hidden.dtype), []
+        self.odds[0] = self.hidden[:, 0] = 0
+        seat = cell = 1
+        for (rows, real), width in zip(layout.bands[1:], batch.widths[1:]):
             if width:
                 size, _, height = real.shape
                 seats = slice(seat, seat + size * width)
@@ -277,7 +291,7 @@ class _SymbolChoice:
                 seat, cell = seats.stop, cell + odds.size
         _exp(self.odds)
         totals = [(real @ odds).ravel() for _, real, *_, odds in self.bands]
-        self.totals = np.concatenate(totals).take(self.seats)
+        self.totals = np.concatenate((self.odds[:1], *totals)).take(self.seats)
 
     def backward(self, shares: np.ndarray, by: Weights) -> np.ndarray:
         """Use up the odds. Their totals are applied to the smaller factor of each product."""
@@ -289,8 +303,7 @@ class _SymbolChoice:
         for rows, _, vectors, own, odds in self.bands:
             np.matmul(odds, own.mT, by_row[rows].reshape(vectors.shape))
             np.matmul(vectors.mT[:, 1:], odds, own[:, 1:])
-        by_symbol = by_row.take(self.layout.rows, axis=0)
-        by["symbol"], by["symbol_bias"] = by_symbol[:, 1:], by_symbol[:, 0]
+        by["symbol"] = by_row.take(self.layout.rows, axis=0)
         by_hidden = _columns(self.hidden[1:], self.seats)
         by_hidden *= scales / _BITS
         return by_hidden
@@ -301,10 +314,10 @@ class _Layout:
 
     In the padded symbol table, all classes of a ``band`` have one ``height``. ``bands`` gives each
     band's rows and marks the real ones. ``rows`` leads from a symbol to its row, and ``symbols``
-    leads back, for padding to a row of zeros after the last symbol.
+    leads back. ``bits`` scales the real rows for scores in bits, and blanks the padding.
     """
 
-    def __init__(self, size: int, dimensions: int, stride: int):
+    def __init__(self, size: int, dimensions: int, stride: int, dtype: np.dtype):
         classes = _classes(np.arange(size)).astype(np.intp)
         members = np.bincount(classes)
         bit_lengths = np.frexp(np.arange(len(members)))[1]
@@ -317,6 +330,8 @@ class _Layout:
         self.symbols = np.full(starts[-1], size)
         self.symbols[self.rows] = np.arange(size)
         real = (self.symbols < size).astype(np.float32)
+        self.bits = (real[:, None] > 0).repeat(dimensions + 1, axis=1) * dtype.type(_BITS)
+        self.symbols %= size
         spans = map(slice, starts[self.firsts].tolist(), starts[[*self.firsts[1:], -1]].tolist())
         self.bands = [(span, real[span].reshape(-1, 1, own)) for span, own in zip(spans, heights)]
 
@@ -330,6 +345,36 @@ class _Layout:
         self._paired = dimensions % 2 == 0
         self._cells = np.arange(size * dimensions // (1 + self._paired)).reshape(size, -1)
 
+    def batches(self, steps: np.ndarray) -> Iterator[Batch]:
+        """Seat the predictions of a stack of steps. A group is one class in one step."""
+        targets = steps[..., steps.shape[-1] // 2 + 1 :].reshape(len(steps), -1)
+        classes, places = _classes(targets).astype(np.intp), np.arange(targets.shape[1])
+        numbers, size = np.arange(len(steps))[:, None], len(steps) * len(self.band)
+        groups = classes + numbers * len(self.band)
+        counts = np.bincount(groups.ravel(), minlength=size)
+        order = groups.astype(np.min_scalar_type(size)).argsort(axis=None, kind="stable")
+        ranks = np.empty(groups.shape, np.intp)
+        ranks.ravel()[order] = ranges(0, counts)
+        ranks *= classes > 0
+
+        widths = np.maximum.reduceat(counts.reshape(len(steps), -1), self.firsts, axis=1)
+        widths[:, 0] = 1
+        room = widths.take(self.band, axis=1)
+        seat_ends, cell_ends = room.cumsum(axis=1), (room * self.height).cumsum(axis=1)
+        seats = (seat_ends - room).take(groups) + ranks
+        seated = np.zeros((len(steps), seat_ends.max()), np.intp)
+        seated.ravel()[seats + numbers * seated.shape[1]] = np.tile(places, (len(steps), 1))
+        return map(
+            Batch,
+            steps[..., :-1].astype(np.intp),
+            classes * len(places) + places,
+            cell_ends.take(groups) - self.from_end.take(targets) * room.take(groups) + ranks,
+            seats,
+            [own[:end] for own, end in zip(seated, seat_ends[:, -1].tolist())],
+            widths.tolist(),
+            cell_ends[:, -1].tolist(),
+        )
+
     def sums_by_symbol(self, vectors: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Read as complex numbers, the values of a vector are added two at a time."""
         unit = np.result_type(vectors, np.complex64) if self._paired else vectors.dtype
@@ -343,11 +388,6 @@ def _classes(symbols: np.ndarray) -> np.ndarray:
     return np.sqrt(symbols, dtype=np.float32).astype(np.uint16)
 
 
-def _scoring(weights: Weights, name: str) -> np.ndarray:
-    """Return the biases and vectors of the classes or of the symbols, for scores in bits."""
-    return np.concatenate((weights[f"{name}_bias"][:, None], weights[name]), axis=1) * _BITS
-
-
 def _totals(matrices: np.ndarray) -> np.ndarray:
     """Add up each column."""
     return _ones(matrices.shape[-2], matrices.dtype) @ matrices

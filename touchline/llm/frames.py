@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -10,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.layout import spread
-from touchline.scratch import materialize, materialize_and_measure
+from touchline.scratch import PARQUET_OPTIONS, materialize, materialize_and_measure
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BYTES_PER_TASK = 2**19
+_BYTES_PER_LONG_TASK = 2**27
+_LIGHT_COMPRESSION = PARQUET_OPTIONS | {"parquet.compression.codec.zstd.level": 1}
 
 
 def read_table(spark: SparkSession, input_root: str, name: str) -> DataFrame:
@@ -30,6 +33,17 @@ def ids_and_texts(docs: DataFrame, id_column: str, text_column: str, **more: Col
     return spread(chosen, _BYTES_PER_TASK)
 
 
+def in_long_tasks(scan: DataFrame) -> DataFrame:
+    """Join small splits, for a pass that streams its rows and whose tasks are costly to start.
+
+    Nothing is shuffled, and every core keeps a task.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    waves = max(1, math.ceil(size / (cores * _BYTES_PER_LONG_TASK)))
+    return scan.coalesce(min(cores * waves, 2**31 - 1))
+
+
 def with_row_hash(rows: DataFrame) -> DataFrame:
     """Add ``row_hash``, which rows share if they have the same ``id`` and ``text``."""
     return rows.withColumn("row_hash", F.xxhash64("id", "text"))
@@ -69,6 +83,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_lightly(rows: DataFrame) -> DataFrame:
+    """Do as ``store`` does, in a little more room, so that writing and reading cost less."""
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize(rows, _LIGHT_COMPRESSION)
+
+
 def store_and_measure(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Do as ``store`` does, and evaluate aggregates over all rows in the same pass."""
     with _freeing_shuffles(rows.sparkSession):

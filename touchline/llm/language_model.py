@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.adam import FusedAdam, views_of
-from touchline.llm.arrays import list_sums, mix, offsets_of, ranges, xxhash64
+from touchline.llm.arrays import list_sums, mix, packed_lists, ranges, xxhash64
 from touchline.llm.attention import Attention
-from touchline.llm.frames import ids_and_texts, store, with_row_hash
+from touchline.llm.frames import ids_and_texts, in_long_tasks, store, store_lightly, with_row_hash
 from touchline.llm.subwords import SubwordEncoder
 from touchline.llm.texts import small_batches
 
@@ -66,13 +66,13 @@ class LanguageModel:
         empty table gives an empty result.
         """
         rows = ids_and_texts(docs, id_column, text_column, train=train)
-        encoded = store(_encode(with_row_hash(rows), self.vocabulary))
-        counts = _count(encoded.where("train"), len(self.vocabulary))
+        encoded = store_lightly(_encode(in_long_tasks(with_row_hash(rows)), self.vocabulary))
+        counts = _count(in_long_tasks(encoded.where("train")), len(self.vocabulary))
         alphabet = _Alphabet.of(counts, self.symbols)
         model = Attention.untrained(alphabet.frequencies, self.dimensions, self.stride)
 
         windows = max(1, counts.sum() // self.stride + counts[-1])
-        texts = _seeded(encoded.where("train"))
+        texts = in_long_tasks(_seeded(encoded.where("train")))
         copies = math.ceil(windows / self.rounds / self.task_windows)
         for number in range(self.rounds):
             own = _lessons(texts, alphabet, model, number, self.rounds, copies)
@@ -114,8 +114,8 @@ def _encode(rows: DataFrame, vocabulary: list[bytes]) -> DataFrame:
         for batch in small_batches(batches, 2**23):
             encoder = encoder or SubwordEncoder(vocabulary)
             ids, counts = encoder.encode(batch["text"])
-            packed = [part.tobytes() for part in np.split(ids, offsets_of(counts)[1:-1])]
-            yield batch.drop_columns("text").append_column("subwords", pa.array(packed))
+            packed = packed_lists(ids, counts).cast(pa.binary())
+            yield batch.drop_columns("text").append_column("subwords", packed)
 
     return rows.mapInArrow(encode, "id long, train boolean, row_hash long, subwords binary")
 
@@ -174,12 +174,12 @@ def _lessons(
 
     def cut(batch: pa.RecordBatch) -> np.ndarray:
         ids, counts = alphabet.read(batch)
-        windows, used, tiles = model.windows(symbols.take(ids), counts, alphabet.end)
+        sliding, starts, used, tiles = model.tiling(symbols.take(ids), counts, alphabet.end)
         lots = mix(ranges(batch["seed"].to_numpy(), tiles))
         own = np.flatnonzero(lots % rounds == number)
         lessons = np.empty(len(own), lesson)
         lessons["ticket"], lessons["used"] = mix(lots[own]).view(np.int64), used[own]
-        lessons["symbols"] = windows.take(own, axis=0)
+        lessons["symbols"] = sliding[starts[own]]
         return lessons
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +188,7 @@ def _lessons(
             learners = xxhash64(lessons["ticket"]) % copies
             order = np.argsort(learners.astype(np.min_scalar_type(copies)), kind="stable")
             present, sizes = np.unique(learners, return_counts=True)
-            buffers = map(pa.py_buffer, (offsets_of(sizes) * lesson.itemsize, lessons.take(order)))
-            packed = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, *buffers])
+            packed = packed_lists(lessons.take(order), sizes)
             yield pa.record_batch([present, packed.cast(pa.binary())], ["copy", "lessons"])
 
     return texts.mapInArrow(deal, "copy long, lessons binary")
@@ -213,12 +212,12 @@ def _train_round(
     def train(packed: pa.ChunkedArray) -> np.ndarray:
         own = np.frombuffer(_joined(packed.combine_chunks()), _lesson_type(model))
         own = own.take(np.argsort(own["ticket"]))
-        windows, used = own["symbols"].copy(), own["used"].astype(np.int64)
+        windows, used = own["symbols"], own["used"].astype(np.int64)
         copy = _with_weights(model, _flattened(model))
         adam, firsts = FusedAdam(copy.weights), range(0, len(windows), _BATCH_WINDOWS)
-        for first, done in zip(firsts, np.linspace(*progress, len(firsts), endpoint=False)):
-            batch = slice(first, first + _BATCH_WINDOWS)
-            adam.step(copy.gradient(windows[batch], used[batch]), _RATE * (1 - float(done)))
+        rates = _RATE * (1 - np.linspace(*progress, len(firsts), endpoint=False))
+        for first, batch, rate in zip(firsts, copy.batches(windows, _BATCH_WINDOWS), rates):
+            adam.step(copy.gradient(batch, used[first : first + _BATCH_WINDOWS]), float(rate))
         return np.append(np.rint(_flattened(copy) / _WEIGHT_UNIT).astype(np.int64), 1)
 
     def train_each(rows: pa.Table) -> pa.Table:

@@ -7,13 +7,20 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 
-from touchline.llm.arrays import list_sums, numbered, offsets_of, ranges
+from touchline.llm.arrays import numbered, offsets_of, packed_lists, ranges
 from touchline.llm.texts import Texts
 
 # Merging takes time with the square of a piece's length, so an endless word is cut into pieces.
-_PIECES = r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"
+_LONGEST = 64
+_PIECES = r" ?\p{L}+| ?\p{N}+| ?[^ \n\p{L}\p{N}]+"
+_SHORT_PIECES = regex.compile(_PIECES.replace("+", f"{{1,{_LONGEST}}}"))
+# An encoder remembers the first words that it meets, up to this many subwords in all.
+_REMEMBERED = 2**22
+# So many leading bits of a word's hash pick its slot. A word that gets none is merged anew.
+_SLOT_BITS = 22
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:
@@ -36,18 +43,66 @@ class SubwordEncoder:
         )
         self._opens_word = np.array([token.startswith(b" ") for token in vocabulary])
         self._id_type = np.min_scalar_type(len(vocabulary))
+        self._words, self._spellings = np.empty(0, np.uint64), pa.array([], pa.large_binary())
+        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return all ids, and each text's number of them. A word is merged only once."""
+        """Return all ids, and each text's number of them.
+
+        A word is merged only once, and not at all if it is remembered from an earlier call.
+        """
         texts = Texts(pc.ascii_lower(column))
         starts, ends, counts = texts.words()
-        _, example, word = numbered(texts.hashes(starts, ends))
-        sizes = (ends - starts)[example] + 1
-        listing = texts.data[ranges(starts[example] - 1, sizes)]
-        listing[offsets_of(sizes)[:-1]] = ord(" ")
-
-        spelled = listing.tobytes().decode(errors="replace")
-        ids = np.array(self._bpe.encode_ordinary(spelled), self._id_type)
-        firsts = np.flatnonzero(self._opens_word[ids])
-        lengths = np.diff(firsts, append=len(ids))[word]
-        return ids[ranges(firsts[word], lengths)], list_sums(lengths, counts)
+        hashes = texts.hashes(starts, ends)
+        word, unknown = self._recall(hashes)
+        new, example, numbers = numbered(hashes[unknown])
+        word[unknown] = numbers + len(self._words)
+        merged = self._merge(texts.data, starts[unknown][example], ends[unknown][example])
+        spellings = pa.concat_arrays([self._spellings, merged])
+        self._remember(new, spellings)
+
+        spelled = spellings.take(word)
+        edges = self._offsets(spelled, offsets_of(counts))
+        return np.frombuffer(spelled.buffers()[2], self._id_type, edges[-1]), np.diff(edges)
+
+    def _recall(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray | slice]:
+        """Return the number of each remembered word, and the places of the other words."""
+        if not len(self._words):
+            return np.empty(len(hashes), self._slots.dtype), slice(None)
+        numbers = self._slots.take(_slots_of(hashes))
+        return numbers, np.flatnonzero(self._words.take(numbers) != hashes)
+
+    def _remember(self, new: np.ndarray, spellings: pa.Array) -> None:
+        known = len(self._words)
+        kept = np.searchsorted(self._offsets(spellings), _REMEMBERED, "right") - 1
+        new = new[: kept - known]
+        slots = _slots_of(new)
+        free = np.flatnonzero(self._slots.take(slots) == 0)[::-1]
+        self._slots[slots[free]] = known + free
+        self._words, self._spellings = np.concatenate((self._words, new)), spellings[:kept]
+
+    def _merge(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Return the packed ids of each word.
+
+        A pattern that counts characters is slow, so only long words meet it. Line feeds, which
+        belong to no piece, mark its cuts.
+        """
+        sizes = ends - starts + 1
+        listing, offsets = data[ranges(starts - 1, sizes)], offsets_of(sizes)
+        listing[offsets[:-1]] = ord(" ")
+        long = np.flatnonzero(sizes > _LONGEST + 1)
+        stretches = np.split(listing, offsets[np.column_stack((long, long + 1)).ravel()])
+        parts = [stretch.tobytes().decode(errors="replace") for stretch in stretches]
+        parts[1::2] = ["\n".join(_SHORT_PIECES.findall(word)) for word in parts[1::2]]
+        merged = self._bpe.encode_ordinary("".join(parts))
+        ids = np.fromiter(merged, self._id_type, len(merged))
+        return packed_lists(ids, np.diff(np.flatnonzero(self._opens_word[ids]), append=len(ids)))
+
+    def _offsets(self, spellings: pa.Array, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Return how many ids come before each of these places."""
+        offsets = np.frombuffer(spellings.buffers()[1], np.int64, len(spellings) + 1)
+        return offsets[places] // self._id_type.itemsize
+
+
+def _slots_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _SLOT_BITS)).view(np.int64)

@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache, partial
 from typing import Any
@@ -73,14 +73,14 @@ def release(scan: DataFrame) -> None:
     Folder(scan.sparkSession, _paths_by_scan.pop(scan)).remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, Any] = PARQUET_OPTIONS) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return a scan of it.
 
     This cuts the lineage as a checkpoint does. It also gives the planner the true size of the
     result, so a later join broadcasts it only if it really is small.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    rows.write.options(**options).parquet(path)
     scan = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _paths_by_scan[scan] = path
     return scan
